@@ -32,6 +32,11 @@ def is_alert(threshold: float = ALERT_THRESHOLD) -> Column:
     return (F.col("prediction") == 1) & (F.col("fraud_probability") >= threshold)
 
 
+def is_chargeback() -> Column:
+    """Whether an update reports that the payer disputed the payment as fraud."""
+    return F.col("change_kind") == "chargeback"
+
+
 def probability_bin() -> Column:
     """The tenth of the probability scale, 0 to 9, that holds a score."""
     scaled = F.floor(F.col("fraud_probability") * PROBABILITY_BINS)

@@ -48,7 +48,8 @@ def _leaf_pushes(store: ModelStore) -> DataFrame:
 
     MLlib saves a tree's nodes numbered in preorder, and numbers its leaves in the same order.
     """
-    nodes = store.spark.read.parquet(f"{store.model_path()}/stages/*RandomForest*/data").selectExpr(
+    saved = store.current() / "stages/*RandomForest*/data"
+    nodes = store.spark.read.parquet(saved.path).selectExpr(
         "treeID AS _tree",
         "nodeData.id AS id",
         "nodeData.rightChild AS right_child",

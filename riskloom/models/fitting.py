@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -14,6 +15,7 @@ from riskloom.functions.draws import DEFAULT_SEED
 from riskloom.functions.risk import DECISION_THRESHOLD, is_labelled
 from riskloom.schemas import PAYMENT_KEY
 from riskloom.scratch import cached
+from riskloom.session import concurrently
 
 # The model's inputs in the order of the feature vector. The type, one-hot encoded, comes last.
 NUMERIC_INPUTS = (
@@ -88,7 +90,12 @@ def usable(featured: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame, learner: Learner | None = None) -> PipelineModel:
-    """Learn the type encoding and a classifier, by default the forest, from the same rows.
+    """Learn the type encoding and a classifier, by default the forest, from the same rows."""
+    return fit_each(training, [learner or forest()])[0]
+
+
+def fit_each(training: DataFrame, learners: Sequence[Learner]) -> list[PipelineModel]:
+    """Fit several learners side by side, on one copy of the rows and with one encoding.
 
     MLlib draws its samples per partition and in row order. The rows are therefore laid out in a
     way that depends on nothing but themselves, so the same rows always give the same model.
@@ -101,9 +108,13 @@ def fit(training: DataFrame, learner: Learner | None = None) -> PipelineModel:
     row_count = rows.count()
     if not row_count:
         raise NothingToLearn("No labelled row with complete inputs is available for training.")
-    laid_out = rows.repartition(_partitions(row_count), "_order").sortWithinPartitions(*rows.columns)
-    with cached(laid_out.drop("_order")) as stable:
-        return Pipeline(stages=[*_encoding(), *(learner or forest())]).fit(stable)
+    spread = rows.repartition(_partitions(row_count), "_order")
+    with cached(spread.sortWithinPartitions(*rows.columns).drop("_order")) as stable:
+        encoding = Pipeline(stages=_encoding()).fit(stable)
+        encoded = encoding.transform(stable)
+        fits = [partial(Pipeline(stages=list(learner)).fit, encoded) for learner in learners]
+        fitted = concurrently(training.sparkSession, fits)
+    return [PipelineModel([*encoding.stages, *model.stages]) for model in fitted]
 
 
 def score(model: PipelineModel, featured: DataFrame) -> DataFrame:

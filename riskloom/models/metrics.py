@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import total
 from riskloom.functions.risk import is_fraud, is_legit
 from riskloom.operators.ordered import scan_groups
 
@@ -61,7 +62,7 @@ def roc_area(scored: DataFrame, by: Sequence[str], **additive: Column) -> DataFr
     ranked = scan_groups(levels, by, ["fraud_probability"], sums=["legit"])
     correct_pairs = "sum(frauds * (legit_so_far - legit / 2))"
     return ranked.groupBy(*by).agg(
-        *(F.expr(f"coalesce(sum({name}), 0)").alias(name) for name in ("frauds", "legit", *additive)),
+        *(total(F.col(name)).alias(name) for name in ("frauds", "legit", *additive)),
         F.expr(f"try_divide({correct_pairs}, double(sum(frauds)) * sum(legit))").alias("auc"),
     )
 
@@ -72,7 +73,7 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def metric_report(evaluation: DataFrame) -> DataFrame:
-    """One row per ``metric`` of an evaluation: its ``value``, or the ``problem`` that prevents one."""
+    """One row per ``metric`` of an evaluation: its ``value``, or the ``problem`` with it."""
     metrics = [*WEIGHTED_METRICS, *FRAUD_METRICS, "auc"]
     nothing_tested = F.col("frauds") + F.col("legit") == 0
     problem = F.when(nothing_tested, "there are no test rows").when(

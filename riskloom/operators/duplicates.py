@@ -9,21 +9,25 @@ COPIES_PER_TASK = 100_000
 
 
 def first_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    limit: int,
+    place: str = "place",
 ) -> DataFrame:
-    """The first ``limit`` rows of each group, with their ``place`` from 1.
+    """The first ``limit`` rows of each group, numbered from 1 in the column ``place``.
 
     For limits up to ``spark.sql.optimizer.windowGroupLimitThreshold`` Spark also applies the limit
     before the shuffle, so a hot group sends only that many rows from each task.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= limit)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(place, number).where(F.col(place) <= limit)
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by the given columns, nulls lowest."""
     order = [F.desc_nulls_last(column) for column in by]
-    return first_per_group(rows, keys, order, 1).drop("place")
+    return first_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
 def number_copies(rows: DataFrame, chunk: int = COPIES_PER_TASK) -> DataFrame:

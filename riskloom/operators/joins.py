@@ -1,4 +1,4 @@
-"""Joins in which null matches null, and a join of rows to their group's figures that has no skew."""
+"""Joins in which null matches null, and a skew-free join of rows to their group's figures."""
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce

@@ -74,7 +74,7 @@ def _moves(
     sending_seeds: int,
     pool_lanes: int,
 ) -> DataFrame:
-    """The transition matrix: which ``share`` of the mass at (``id``, ``lane``) goes to ``target``."""
+    """The transitions: which ``share`` of the mass at (``id``, ``lane``) goes to ``target``."""
     pool = (F.lit(_POOL).cast("long"), F.lit(pool_lanes).cast("long"))
     node, target = (F.col("id"), F.col("lanes")), (F.col("target"), F.col("target_lanes"))
 

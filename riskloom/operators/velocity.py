@@ -53,23 +53,26 @@ def with_velocity(payments: DataFrame, horizon: int = VELOCITY_HORIZON) -> DataF
     return with_cell_sums(payments, {"_rows": F.count("*")}, {"tx_velocity": ("_rows", horizon)})
 
 
-def restate_velocity(payments: DataFrame, moves: DataFrame) -> DataFrame:
-    """Recompute the velocity of just those payments that some moves may have affected.
+def near_moves(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    """The rows that it takes to restate velocities after some moves, marked if ``affected``.
 
-    ``moves`` has the place and time of every payment that arrived or left. A move matters in its
-    own clock hour and the next, and restating those takes the hour before as well.
+    Both sides have the columns of :func:`cell_and_second`. A move matters in its own clock hour and
+    the next, and restating those takes the hour before as well.
     """
-    zone = [*CELL, "_hour"]
-
-    def zoned(rows: DataFrame) -> DataFrame:
-        placed = rows.withColumns(cell_and_second())
-        return placed.withColumn("_hour", floor_div(F.col(SECOND), VELOCITY_HORIZON))
-
+    hour = floor_div(F.col(SECOND), VELOCITY_HORIZON)
     zones = (
-        zoned(moves)
-        .withColumn("_step", F.explode(F.lit([-1, 0, 1])))
-        .groupBy(*CELL, (F.col("_hour") + F.col("_step")).alias("_hour"))
-        .agg((F.max("_step") >= 0).alias("_affected"))
+        moves.withColumn("_step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy(*CELL, (hour + F.col("_step")).alias("_hour"))
+        .agg((F.max("_step") >= 0).alias("affected"))
     )
-    nearby = join_nulls_equal(zoned(payments), zones, zone).select(*payments.columns, "_affected")
-    return with_velocity(nearby).where("_affected").drop("_affected", *CELL)
+    return join_nulls_equal(rows.withColumn("_hour", hour), zones, [*CELL, "_hour"]).drop("_hour")
+
+
+def restate_velocity(payments: DataFrame, moves: DataFrame) -> DataFrame:
+    """Recompute the velocity of just those payments that some moves may have affected.
+
+    ``moves`` has the place and time of every payment that arrived or left.
+    """
+    placing = cell_and_second()
+    nearby = near_moves(payments.withColumns(placing), moves.withColumns(placing)).drop(*placing)
+    return with_velocity(nearby).where("affected").drop("affected", *CELL)

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import total
 from riskloom.functions.risk import is_alert
+from riskloom.jobs import job
 from riskloom.operators.duplicates import first_per_group
 from riskloom.operators.ordered import number_rows
+from riskloom.plans.lakehouse.scoring import scored_lakehouse
 from riskloom.schemas import GOLD, PAYMENT_KEY, SCORES
 from riskloom.session import concurrently, small_frame
 from riskloom.sources.health import read_input_or_empty, read_table_or_empty
@@ -133,6 +135,7 @@ def refresh_from_lakehouse(lake: Lakehouse) -> DataFrame:
     return write_dashboard(lake, gold.rows, scores.rows.withColumn("model_version", version))
 
 
+@job
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -147,22 +150,34 @@ def dashboard_refresh(
     return write_dashboard(Lakehouse(spark, output_dir), payments.rows, scores.rows)
 
 
+@job
+def dashboard_from_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train on and score the feeds, write their dashboard, and return its banner for display."""
+    return format_banner(refresh_from_lakehouse(scored_lakehouse(spark, data_dir, output_dir)))
+
+
+@job
 def geo_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's points: the cardholder's place for each payment whose id raised an alert."""
     history = read_input(spark, data_dir, "txn_history")
     return map_points(history, read_input(spark, data_dir, "score_log"))
 
 
+@job
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model's fraud probabilities are spread."""
     return probability_histogram(read_input(spark, data_dir, "score_log"))
 
 
+@job
 def volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction types, ranked by the money that went through them."""
     return type_volumes(read_input(spark, data_dir, "txn_history"))
 
 
+@job
 def top_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's hundred most certain alerts."""
     return alert_list(read_input(spark, data_dir, "score_log"))

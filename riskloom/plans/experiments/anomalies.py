@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.jobs import job
 from riskloom.operators.ordered import scan_groups
 from riskloom.schemas import MEASUREMENTS
 from riskloom.scratch import materialize
@@ -22,7 +23,8 @@ def with_anomaly_score(rows: DataFrame, measurements: Sequence[str] = MEASUREMEN
     themselves, and allowing for it would hide them.
     """
     known = [f"nanvl({name}, NULL)" for name in measurements]
-    usual = rows.selectExpr(*(f"array(avg({value}), stddev_pop({value}))" for value in known)).first()
+    moments = [f"array(avg({value}), stddev_pop({value}))" for value in known]
+    usual = rows.selectExpr(*moments).first()
     squares = [
         f"coalesce(pow(({value} - {mean!r}d) / {spread!r}d, 2), 0d)"
         for value, (mean, spread) in zip(known, usual, strict=True)
@@ -51,6 +53,7 @@ def flag_highest(scored: DataFrame, percent: int = ANOMALY_PERCENT) -> DataFrame
     return scored.withColumn("is_anomaly", F.col("anomaly_score") >= cut)
 
 
+@job
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the anonymised payments by how unusual they are, and flag the top hundredth."""
     scored = with_anomaly_score(read_input(spark, data_dir, "anon_txns"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import is_alert
+from riskloom.jobs import job
 from riskloom.models.attribution import BASE, attribute_scores
 from riskloom.models.fitting import MODEL_INPUTS, score
 from riskloom.plans.lakehouse.gold import gold_lakehouse
@@ -20,7 +21,8 @@ def alert_reasons(store: ModelStore, featured: DataFrame) -> DataFrame:
     """
     model = store.load()
     scored = score(model, featured.select(*PAYMENT_KEY, "source_tag", *MODEL_INPUTS))
-    explained = attribute_scores(store, model, scored.where(is_alert()).drop("prediction").distinct())
+    alerted = scored.where(is_alert()).drop("prediction").distinct()
+    explained = attribute_scores(store, model, alerted)
     reasons = ", ".join(
         f"struct(-pushes['{name}'] AS pull, '{name}' AS feature, string({name}) AS value)"
         for name in MODEL_INPUTS
@@ -38,6 +40,7 @@ def alert_reasons(store: ModelStore, featured: DataFrame) -> DataFrame:
     )
 
 
+@job
 def explain_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the forest on the feeds, and explain each alert that it raises on Gold."""
     lake = gold_lakehouse(spark, data_dir, output_dir)

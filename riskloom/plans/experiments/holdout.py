@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import is_alert
+from riskloom.jobs import job
 from riskloom.models.fitting import fit, has_inputs, score, usable
 from riskloom.operators.joins import union_all
 from riskloom.operators.sampling import TEST, TRAIN, poisson_copies, repeat_rows, subset
@@ -64,11 +65,13 @@ def featured_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(materialize(cleaned_feeds(spark, data_dir)))
 
 
+@job
 def train_leak_free(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on all labelled payments of the feeds, splitting before oversampling."""
     return split_then_train(Lakehouse(spark, output_dir), featured_feeds(spark, data_dir))
 
 
+@job
 def score_new_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on the booked history and score every new payment once, labelled or not."""
     lake = Lakehouse(spark, output_dir)

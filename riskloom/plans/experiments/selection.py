@@ -5,54 +5,38 @@ their holdout scores are judged together in one pass.
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from datetime import date
-from functools import partial
-from itertools import product
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import month_start
 from riskloom.functions.risk import is_alert, is_fraud
+from riskloom.jobs import job
 from riskloom.models.attribution import input_importances
 from riskloom.models.fitting import (
     MODEL_INPUTS,
     WEIGHT,
-    Learner,
-    NothingToLearn,
     boosted_trees,
     fit,
     forest,
     logistic,
-    score,
     usable,
 )
-from riskloom.models.metrics import confusion_counts, roc_area
-from riskloom.operators.joins import union_all
+from riskloom.models.metrics import confusion_counts
+from riskloom.models.trials import Trial, run_trials
 from riskloom.operators.sampling import class_sizes, class_weight, fixed_copies, fold, repeat_rows
 from riskloom.plans.features.inputs import HOLDOUT_START, before, featured_history
 from riskloom.schemas import PAYMENT_KEY
 from riskloom.scratch import materialize
-from riskloom.session import concurrently, small_frame
+from riskloom.session import small_frame
 from riskloom.sources.lakehouse import Lakehouse
 from riskloom.sources.model_store import ModelStore
 
 FOLDS = 3
 # The (number of trees, depth) settings that tuning chooses from.
 FOREST_SETTINGS = ((30, 5), (30, 8), (50, 5), (50, 8))
-# Each fit keeps its training rows on the executors, so only this many run at a time.
-FITS_AT_ONCE = 5
-
-
-@dataclass(frozen=True)
-class Trial:
-    """One model to fit, and the rows to test it on."""
-
-    learner: Learner
-    training: DataFrame
-    holdout: DataFrame
 
 
 def labelled_examples(featured: DataFrame) -> DataFrame:
@@ -60,41 +44,21 @@ def labelled_examples(featured: DataFrame) -> DataFrame:
     return materialize(usable(featured).select(*PAYMENT_KEY, "fraud_label", *MODEL_INPUTS))
 
 
-def run_trials(
-    spark: SparkSession, trials: Sequence[Trial], **counts: Column
-) -> list[dict[str, float | None]]:
-    """Fit and test each trial. Gives, in order, each one's ``auc`` and the named holdout counts."""
-
-    def holdout_scores(number: int, trial: Trial) -> DataFrame:
-        try:
-            scored = score(fit(trial.training, trial.learner), trial.holdout)
-        except NothingToLearn:
-            zeros = dict.fromkeys(("fraud_probability", "prediction"), F.lit(0.0))
-            scored = trial.holdout.limit(0).withColumns(zeros)
-        return scored.select(
-            F.lit(number).alias("trial"), "fraud_label", "fraud_probability", "prediction"
-        )
-
-    results = [{"auc": None, **dict.fromkeys(counts, 0)} for _ in trials]
-    if trials:
-        fits = [partial(holdout_scores, *numbered) for numbered in enumerate(trials)]
-        scores = union_all(concurrently(spark, fits, FITS_AT_ONCE))
-        for row in roc_area(scores, ["trial"], **counts).collect():
-            results[row.trial] = row.asDict()
-    return results
-
-
 def cross_validate(
     examples: DataFrame, store: ModelStore, settings: Sequence[tuple[int, int]] = FOREST_SETTINGS
 ) -> DataFrame:
     """Test each forest setting on the same folds; refit the best on all rows and save it."""
     spark, dealt = examples.sparkSession, fold(["transaction_id"], FOLDS)
     trials = [
-        Trial(forest(*setting), _oversampled(examples.where(dealt != n)), examples.where(dealt == n))
-        for setting, n in product(settings, range(FOLDS))
+        Trial(
+            {(setting, n): forest(*setting) for setting in settings},
+            _oversampled(examples.where(dealt != n)),
+            examples.where(dealt == n),
+        )
+        for n in range(FOLDS)
     ]
-    areas = iter(result["auc"] for result in run_trials(spark, trials))
-    by_fold = {setting: [next(areas) for _ in range(FOLDS)] for setting in settings}
+    results = run_trials(spark, trials)
+    by_fold = {s: [results[s, n]["auc"] for n in range(FOLDS)] for s in settings}
     means = {setting: _mean(aucs) for setting, aucs in by_fold.items()}
     best = min(settings, key=lambda s: (means[s] is None, -(means[s] or 0.0), s))
     store.save(fit(_oversampled(examples), forest(*best)))
@@ -116,21 +80,24 @@ def backtest(examples: DataFrame) -> DataFrame:
     )
     months = sorted(sizes.collect())
     trials = [
-        Trial(forest(), _oversampled(examples.where(before(day))), examples.where(month == day))
+        Trial(
+            {day: forest()}, _oversampled(examples.where(before(day))), examples.where(month == day)
+        )
         for day, _, _ in months[1:]
     ]
     results = run_trials(
         spark, trials, alerts=F.count_if(is_alert()), caught=F.count_if(is_alert() & is_fraud())
     )
 
-    def report(earlier: list[Row], tested: Row, result: dict) -> tuple:
+    def report(earlier: list[Row], tested: Row) -> tuple:
+        result = results[tested.start]
         rows, frauds = sum(m.rows for m in earlier), sum(m.frauds for m in earlier)
         auc = result["auc"] if 0 < frauds < rows else None
         return (tested.start, rows, frauds, *tested[1:], result["alerts"], result["caught"], auc)
 
     return small_frame(
         spark,
-        [report(months[:n], months[n], result) for n, result in enumerate(results, start=1)],
+        [report(months[:n], months[n]) for n in range(1, len(months))],
         "month_start date, train_rows long, train_frauds long, test_rows long, test_frauds long, "
         "alerts long, caught long, auc double",
     )
@@ -138,29 +105,27 @@ def backtest(examples: DataFrame) -> DataFrame:
 
 def compare(examples: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """Test three learners and three ways of balancing on the same, later, payments."""
-    spark = examples.sparkSession
-    training, holdout = examples.where(before(holdout_start)), examples.where(~before(holdout_start))
+    spark, earlier = examples.sparkSession, before(holdout_start)
+    training, holdout = examples.where(earlier), examples.where(~earlier)
     train_sizes, test_sizes = class_sizes(training), class_sizes(holdout)
-    balanced = {
-        "none": training,
-        "oversample": _oversampled(training),
-        "weights": training.withColumn(WEIGHT, class_weight(*train_sizes)),
-    }
-    contenders = {
+    weighted = training.withColumn(WEIGHT, class_weight(*train_sizes))
+    on_copies = {
+        ("forest", "oversample"): forest(),
         ("boosted_trees", "oversample"): boosted_trees(),
         ("logistic", "oversample"): logistic(),
-        ("forest", "none"): forest(),
-        ("forest", "oversample"): forest(),
-        ("forest", "weights"): forest(weighted=True),
     }
-    trials = [Trial(learner, balanced[way], holdout) for (_, way), learner in contenders.items()]
+    trials = [
+        Trial(on_copies, _oversampled(training), holdout),
+        Trial({("forest", "none"): forest()}, training, holdout),
+        Trial({("forest", "weights"): forest(weighted=True)}, weighted, holdout),
+    ]
     results = run_trials(spark, trials, **confusion_counts())
     sizes = (sum(train_sizes), sum(test_sizes), test_sizes[1])
     return small_frame(
         spark,
         [
-            (*names, *sizes, result["tp"], result["fp"], result["auc"] if all(train_sizes) else None)
-            for names, result in zip(contenders, results, strict=True)
+            (*name, *sizes, result["tp"], result["fp"], result["auc"] if all(train_sizes) else None)
+            for name, result in results.items()
         ],
         "learner string, balancing string, train_rows long, test_rows long, test_frauds long, "
         "tp long, fp long, auc double",
@@ -178,22 +143,26 @@ def ranked_inputs(examples: DataFrame) -> DataFrame:
     )
 
 
+@job
 def tune_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose the forest's size and depth by cross-validation, and save the winner."""
     examples = labelled_examples(featured_history(spark, data_dir))
     return cross_validate(examples, Lakehouse(spark, output_dir).model)
 
 
+@job
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay monthly retraining over the history."""
     return backtest(labelled_examples(featured_history(spark, data_dir)))
 
 
+@job
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the forest against other learners, and oversampling against weights and nothing."""
     return compare(labelled_examples(featured_history(spark, data_dir)))
 
 
+@job
 def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which of the eight inputs the fraud forest relies on."""
     return ranked_inputs(labelled_examples(featured_history(spark, data_dir)))

@@ -7,6 +7,7 @@ from riskloom.functions.clock import HOUR, epoch_second
 from riskloom.functions.geo import great_circle_km
 from riskloom.functions.numbers import share_or_zero
 from riskloom.functions.parsing import parse_timestamp
+from riskloom.jobs import job
 from riskloom.operators.joins import with_group_figures
 from riskloom.operators.ordered import scan_groups
 from riskloom.operators.trailing import SECOND, prior_days
@@ -105,16 +106,19 @@ def merchant_rates(card_feed: DataFrame, strength: float = PRIOR_STRENGTH) -> Da
     )
 
 
+@job
 def card_spend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each card payment against the same card's last thirty days."""
     return spend_history(read_input(spark, data_dir, "card_txns"))
 
 
+@job
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find cards used at two places in a row faster than anyone could travel."""
     return impossible_hops(read_input(spark, data_dir, "card_txns"))
 
 
+@job
 def merchant_prior_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each merchant a daily fraud rate that leaks no label of that day or later."""
     return merchant_rates(read_input(spark, data_dir, "card_txns"))

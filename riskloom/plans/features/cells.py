@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import DAY, HOUR
 from riskloom.functions.numbers import hundredths
+from riskloom.jobs import job
 from riskloom.operators.velocity import CELL, with_cell_sums, with_velocity
 from riskloom.schemas import PAYMENT_KEY
 from riskloom.sources.inputs import read_input
@@ -24,12 +25,14 @@ def horizon_features(payments: DataFrame) -> DataFrame:
     return with_cell_sums(timed, measures, sums).select(*PAYMENT_KEY, *sums)
 
 
+@job
 def cell_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every payment, the payments of the past hour in its map cell."""
     history = read_input(spark, data_dir, "txn_history")
     return with_velocity(history).select(*PAYMENT_KEY, *CELL, "tx_velocity")
 
 
+@job
 def multi_horizon_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell velocity as counts and money over ten minutes, an hour, a day and a week."""
     return horizon_features(read_input(spark, data_dir, "txn_history"))

@@ -1,4 +1,4 @@
-"""The model's inputs laid open: how types are encoded, and how the features tell the classes apart."""
+"""The model's inputs laid open: how types are encoded, and what tells the classes apart."""
 
 from datetime import date
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import is_fraud, is_legit
+from riskloom.jobs import job
 from riskloom.models.fitting import NUMERIC_INPUTS, has_inputs, usable
 from riskloom.operators.ordered import number_rows
 from riskloom.plans.lakehouse.gold import with_features
@@ -28,7 +29,7 @@ def featured_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_indexes(payments: DataFrame) -> DataFrame:
-    """Number the types from 0, most frequent first. A last row, without a type, is for unseen ones."""
+    """Number the types from 0, most frequent first. A last, typeless row is for unseen ones."""
     counts = (
         payments.where("transaction_type IS NOT NULL")
         .groupBy("transaction_type")
@@ -73,17 +74,20 @@ def class_statistics(featured: DataFrame) -> DataFrame:
     )
 
 
+@job
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the transaction types by frequency, as the model's encoding does."""
     return type_indexes(read_input(spark, data_dir, "txn_history"))
 
 
+@job
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the model's inputs for every payment, with an encoding learned on earlier months."""
     history = read_input(spark, data_dir, "txn_history")
     return input_vectors(with_features(history), type_indexes(history.where(before(HOLDOUT_START))))
 
 
+@job
 def feature_class_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per source how each numeric feature differs between fraud and honest payments."""
     return class_statistics(featured_history(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import hundredths, nan_as_null, total
+from riskloom.jobs import job
 from riskloom.sources.inputs import read_input
 
 _WINDOW_STEPS = 24
@@ -53,6 +54,7 @@ def recipient_activity(wallet_feed: DataFrame) -> DataFrame:
     )
 
 
+@job
 def recipient_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, senders and money that reached each mobile-money recipient in the last day."""
     return recipient_activity(read_input(spark, data_dir, "wallet_txns"))

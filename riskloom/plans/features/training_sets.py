@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.risk import is_labelled
+from riskloom.jobs import job
 from riskloom.operators.sampling import (
     class_sizes,
     class_weight,
@@ -38,6 +39,7 @@ def write_balanced(payments: DataFrame, table: Table) -> DataFrame:
     )
 
 
+@job
 def sample_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the training sample and split it, so that no payment id lands on both sides."""
     drawn = subset(["transaction_id"]).alias("subset")
@@ -45,6 +47,7 @@ def sample_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.select(*PAYMENT_KEY, "fraud_label", "source_tag", drawn)
 
 
+@job
 def rebalance_to_parity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -30,7 +30,7 @@ def overall_status(readings: Mapping[str, Reading]) -> str:
 
 
 def audit(lake: Lakehouse, expected_rows: Mapping[str, int] = EXPECTED_ROWS) -> DataFrame:
-    """Per layer: its status, version and row count. A count that is not as expected only informs."""
+    """Per layer: its status, version and row count. An unexpected count only informs."""
     readings = read_layers(lake)
     overall = overall_status(readings)
     found = small_frame(

@@ -13,18 +13,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.csv_fields import split_fields
 from riskloom.functions.numbers import total
 from riskloom.functions.parsing import parse_as
+from riskloom.jobs import job
 from riskloom.operators.joins import union_all
-from riskloom.scratch import scratch_folder
 from riskloom.session import concurrently
-from riskloom.sources.deliveries import (
-    Landing,
-    file_headers,
-    file_records,
-    malformation,
-    restore_files,
-)
+from riskloom.sources.archive import restore_files
+from riskloom.sources.deliveries import Landing, file_records, malformation
 from riskloom.sources.feeds import FEEDS, Feed
-from riskloom.sources.inputs import read_input
+from riskloom.sources.inputs import input_state, read_input
 from riskloom.sources.lakehouse import Lakehouse
 from riskloom.sources.versions import Marks
 
@@ -72,12 +67,12 @@ def quarantined_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def write_bronze(lake: Lakehouse, landing: Landing, marks: Marks | None = None) -> None:
     """Replace the Bronze tables and the quarantine with what lies in the landing folder."""
     lines = landing.lines()
-    lake.deliveries.replace(file_headers(lines), marks)
+    lake.deliveries.replace(landing.headers(lines), marks)
     headers = lake.deliveries.read()
     added = _added_headings(headers)
 
     def load(feed: Feed) -> None:
-        columns = _with_added(feed.headings, (name for tag, name in added if tag == feed.source_tag))
+        columns = _with_added(feed.headings, added.get(feed.source_tag, ()))
         rows = bronze_rows(landing.lines(feed), headers, feed, columns)
         lake.bronze[feed].replace(rows, marks, replace_schema=True)
 
@@ -122,32 +117,37 @@ def load_report(lake: Lakehouse) -> DataFrame:
     )
 
 
-def restore_landing(spark: SparkSession, data_dir: str) -> Landing:
-    """Lay the deliveries archived in ``landing_lines`` out as CSV files in scratch storage."""
-    archive = read_input(spark, data_dir, "landing_lines")
-    return restore_files(archive, scratch_folder(spark, "landing"))
+def restore_landing(lake: Lakehouse, data_dir: str) -> Landing:
+    """Lay the deliveries archived in ``landing_lines`` out as CSV files in the lakehouse."""
+    archive = read_input(lake.spark, data_dir, "landing_lines")
+    state = input_state(lake.spark, data_dir, "landing_lines")
+    return restore_files(archive, f"{lake.root}/landing", state)
 
 
+@job
 def ingest_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived CSV deliveries into Bronze, and report on each file."""
     lake = Lakehouse(spark, output_dir)
-    write_bronze(lake, restore_landing(spark, data_dir))
+    write_bronze(lake, restore_landing(lake, data_dir))
     return load_report(lake)
 
 
-def _added_headings(headers: DataFrame) -> list[tuple[str, str]]:
-    """The most common undeclared (source_tag, heading) pairs that make plain column names."""
+def _added_headings(headers: DataFrame) -> dict[str, list[str]]:
+    """Per source, its most common undeclared headings that make plain column names."""
     declared = [f"{feed.source_tag},{heading}" for feed in FEEDS for heading in feed.headings]
-    return (
+    commonest = (
         headers.select("source_tag", F.explode("headings").alias("heading"))
         .where(F.col("heading").rlike(r"\A[A-Za-z]\w*\z"))
         .where(~F.concat_ws(",", "source_tag", "heading").isin(declared))
         .groupBy("source_tag", "heading")
         .count()
         .orderBy(F.desc("count"), "source_tag", "heading")
-        .drop("count")
         .take(MAX_ADDED_COLUMNS)
     )
+    added: dict[str, list[str]] = {}
+    for row in commonest:
+        added.setdefault(row.source_tag, []).append(row.heading)
+    return added
 
 
 def _with_added(declared: Sequence[str], added: Iterable[str]) -> list[str]:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import calendar_features
 from riskloom.functions.geo import home_to_merchant_km
-from riskloom.functions.risk import is_fraud, is_labelled, outlier_flag
+from riskloom.functions.risk import is_fraud, is_labelled, is_legit, outlier_flag
+from riskloom.jobs import job
+from riskloom.operators.joins import union_all
 from riskloom.operators.sampling import poisson_copies, repeat_rows
 from riskloom.operators.velocity import with_velocity
 from riskloom.plans.lakehouse.silver import read_feeds, write_silver
@@ -42,9 +44,13 @@ def gold_lakehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -
     return lake
 
 
+@job
 def build_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write Silver and Gold, and return each labelled payment with its number of Gold copies."""
     lake = gold_lakehouse(spark, data_dir, output_dir)
-    written = lake.gold.read().groupBy(*GOLD.names).agg(F.count("*").alias("copies"))
+    gold = lake.gold.read()
+    # Only frauds have copies, so the honest majority need not be shuffled to be counted.
+    honest = gold.where(is_legit()).withColumn("copies", F.lit(1).cast("long"))
+    drawn = gold.where(is_fraud()).groupBy(*GOLD.names).agg(F.count("*").alias("copies"))
     never_drawn = with_features(lake.silver.read()).where(is_fraud() & (poisson_copies() == 0))
-    return written.unionByName(never_drawn.withColumn("copies", F.lit(0)))
+    return union_all([honest, drawn, never_drawn.withColumn("copies", F.lit(0))])

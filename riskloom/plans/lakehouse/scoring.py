@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import ALERT_THRESHOLD, is_alert, is_labelled
+from riskloom.jobs import job
 from riskloom.models.fitting import has_inputs, score
 from riskloom.operators.joins import join_nulls_equal, union_all
 from riskloom.plans.lakehouse.gold import gold_lakehouse
@@ -48,12 +49,18 @@ def write_scores(lake: Lakehouse, marks: Marks | None = None) -> dict[str, int]:
     return publish_scores(lake, score(lake.model.load(), gold), gold.where(~has_inputs()), marks)
 
 
-def score_and_alert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run from the feeds to the alerts, and return what was stored for each scorable payment."""
+def scored_lakehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Lakehouse:
+    """Take the three feed tables through Gold and the model to scores and alerts."""
     lake = gold_lakehouse(spark, data_dir, output_dir)
     write_model(lake)
     write_scores(lake)
+    return lake
+
 
+@job
+def score_and_alert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run from the feeds to the alerts, and return what was stored for each scorable payment."""
+    lake = scored_lakehouse(spark, data_dir, output_dir)
     alerts = lake.alerts.read().select(*PAYMENT_KEY, F.lit(True).alias("is_alert"))
     stored = (
         union_all([lake.scores.read(), alerts])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import anchor_plus_hours, anchor_plus_seconds
 from riskloom.functions.parsing import parse_timestamp
 from riskloom.functions.risk import OUTLIER_AMOUNT, outlier_flag
+from riskloom.jobs import job
 from riskloom.operators.duplicates import keep_greatest, number_copies
 from riskloom.operators.joins import union_all
 from riskloom.schemas import ANON_FEED, COORDINATES, PAYMENT_KEY, PAYMENTS
@@ -63,13 +64,21 @@ def survivors(payments: DataFrame) -> DataFrame:
 
 
 def clean(
-    harmonised: DataFrame, load: str | None = None, outlier_amount: float = OUTLIER_AMOUNT
+    harmonised: DataFrame,
+    load: str | None = None,
+    outlier_amount: float = OUTLIER_AMOUNT,
+    *,
+    deduplicate: bool = True,
 ) -> DataFrame:
-    """Turn harmonised rows into Silver rows. Each row is shuffled once."""
+    """Turn harmonised rows into Silver rows. Each row is shuffled once.
+
+    A caller that merges the rows with stored ones can leave choosing the survivors to that step.
+    """
     filled = fill_gaps(harmonised)
     anonymised = F.col("source_tag") == ANON.source_tag
     identified = give_ids(filled.where(anonymised), load).drop("occurrence")
-    payments = survivors(filled.where(~anonymised)).unionByName(identified)
+    others = filled.where(~anonymised)
+    payments = (survivors(others) if deduplicate else others).unionByName(identified)
     return payments.withColumn("is_outlier", outlier_flag(outlier_amount))
 
 
@@ -83,6 +92,7 @@ def write_silver(lake: Lakehouse, feeds: FeedRows, marks: Marks | None = None) -
     lake.silver.replace(clean(harmonise(feeds)), marks)
 
 
+@job
 def clean_silver(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the three feeds into the Silver table, and return it."""
     lake = Lakehouse(spark, output_dir)
@@ -90,6 +100,7 @@ def clean_silver(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return lake.silver.read()
 
 
+@job
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each anonymised payment a unique id that stays the same from run to run."""
     anon = read_input(spark, data_dir, ANON.table)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import is_fraud, is_legit
+from riskloom.jobs import job
 from riskloom.operators.joins import union_all
 from riskloom.plans.lakehouse.audit import overall_status, read_layers
 from riskloom.plans.lakehouse.bronze import read_feed, restore_landing, write_bronze
@@ -24,12 +25,11 @@ from riskloom.plans.lakehouse.training import write_model
 from riskloom.sources.deliveries import Landing
 from riskloom.sources.feeds import FEEDS
 from riskloom.sources.lakehouse import Lakehouse
-from riskloom.sources.versions import Marks, Versioned
+from riskloom.sources.versions import BUILT_FROM, Marks, Versioned
 
 log = logging.getLogger(__name__)
 
 STAGE_NAMES = ("bronze", "silver", "gold", "model", "scores")
-_BUILT_FROM = "built_from"
 
 
 @dataclass(frozen=True)
@@ -55,9 +55,9 @@ def run_stages(
     for name in sorted(names, key=STAGE_NAMES.index):
         stage = stages[name]
         state = stage.input_state()
-        if force or any(output.mark(_BUILT_FROM) != state for output in stage.outputs):
+        if force or any(output.mark(BUILT_FROM) != state for output in stage.outputs):
             log.info("Running stage %s.", name)
-            stage.build({_BUILT_FROM: state})
+            stage.build({BUILT_FROM: state})
             ran.append(name)
     return ran
 
@@ -90,10 +90,11 @@ def run_report(lake: Lakehouse) -> DataFrame:
     )
 
 
+@job
 def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the archived CSV deliveries all the way to audited alerts, and report per source."""
     lake = Lakehouse(spark, output_dir)
-    run_stages(lake, restore_landing(spark, data_dir))
+    run_stages(lake, restore_landing(lake, data_dir))
     return run_report(lake)
 
 

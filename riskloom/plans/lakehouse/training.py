@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import is_fraud, is_legit
+from riskloom.jobs import job
 from riskloom.models.fitting import MODEL_INPUTS, fit, score, usable
 from riskloom.models.metrics import CONFUSION_COUNTS, WEIGHTED_METRICS, evaluate, metric_report
 from riskloom.operators.duplicates import number_copies
@@ -58,6 +59,7 @@ def write_model(lake: Lakehouse, marks: Marks | None = None) -> DataFrame:
     )
 
 
+@job
 def train_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build Gold, train and save the forest on a sample of it, and report the holdout metrics."""
     return write_model(gold_lakehouse(spark, data_dir, output_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import is_fraud, probability_bin
+from riskloom.jobs import job
 from riskloom.operators.isotonic import isotonic_rates
 from riskloom.plans.monitoring.outcomes import read_outcomes
 
@@ -29,11 +30,13 @@ def calibration_map(outcomes: DataFrame) -> DataFrame:
     return fitted.withColumnRenamed("fitted_rate", "calibrated")
 
 
+@job
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each model's probabilities match the fraud rates actually seen."""
     return reliability(read_outcomes(spark, data_dir, "fraud_probability"))
 
 
+@job
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a map from scores to true fraud rates, which training on oversampled fraud distorts."""
     return calibration_map(read_outcomes(spark, data_dir, "fraud_probability"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import total
 from riskloom.functions.risk import is_alert, is_fraud, is_labelled, is_legit
+from riskloom.jobs import job
 from riskloom.models.metrics import confusion_counts, with_class_metrics
 from riskloom.operators.joins import union_all
 from riskloom.plans.monitoring.outcomes import read_outcomes
@@ -76,16 +77,19 @@ def version_differences(payments: DataFrame, score_log: DataFrame) -> DataFrame:
     )
 
 
+@job
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each model's predictions against the labels."""
     return prediction_metrics(read_outcomes(spark, data_dir, "prediction"))
 
 
+@job
 def segment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each model's hits and mistakes down by source and type, with subtotals."""
     return errors_by_segment(read_outcomes(spark, data_dir, "fraud_probability", "prediction"))
 
 
+@job
 def compare_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which alerts a switch of model would gain or lose, and how many of them are fraud."""
     history = read_input(spark, data_dir, "txn_history")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import month_start
 from riskloom.functions.risk import PROBABILITY_BINS, probability_bin
+from riskloom.jobs import job
 from riskloom.operators.joins import union_all
 from riskloom.operators.ordered import scan_groups
 from riskloom.plans.lakehouse.silver import cleaned_feeds
@@ -34,14 +35,15 @@ def monthly_stability(score_log: DataFrame) -> DataFrame:
         (F.sum("mass") / F.sum("scores")).alias("mean_probability"),
         F.array(*shares).alias("shares"),
     )
-    first_shares = F.first("shares").over(Window.partitionBy("model_version").orderBy("month_start"))
-    return months.withColumn("first_shares", first_shares).select(
-        *month, "payments", "mean_probability", _stability_index("shares", "first_shares").alias("psi")
+    in_order = Window.partitionBy("model_version").orderBy("month_start")
+    psi = _stability_index("shares", "first_shares").alias("psi")
+    return months.withColumn("first_shares", F.first("shares").over(in_order)).select(
+        *month, "payments", "mean_probability", psi
     )
 
 
 def amount_shift(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per source and type: both sides' rows and means, and the exact Kolmogorov-Smirnov distance."""
+    """Per source and type: both sides' rows and means, and their Kolmogorov-Smirnov distance."""
     segment = ["source_tag", "transaction_type"]
     sides = union_all(
         rows.select(*segment, "amount", F.lit(is_new).alias("is_new"))
@@ -66,11 +68,13 @@ def amount_shift(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+@job
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track month by month how far each model's scores have moved from its first month."""
     return monthly_stability(read_input(spark, data_dir, "score_log"))
 
 
+@job
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the new feeds' amounts with the history's, and reveal new or vanished types."""
     return amount_shift(read_input(spark, data_dir, "txn_history"), cleaned_feeds(spark, data_dir))

@@ -1,15 +1,21 @@
 """How well each model's probabilities put fraud ahead of honest payments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import month_start
-from riskloom.functions.numbers import total
+from riskloom.functions.numbers import hundredths, total
 from riskloom.functions.risk import is_fraud
+from riskloom.jobs import job
 from riskloom.models.metrics import roc_area, score_levels
 from riskloom.operators.ordered import number_rows, scan_groups
 from riskloom.plans.monitoring.outcomes import SCORE_KEY, read_outcomes
 
+# What it may cost to have an analyst look at one flagged payment.
+REVIEW_COSTS = (5, 25, 100, 500)
+
 _VERSION = ["model_version"]
 
 
@@ -31,6 +37,28 @@ def operating_points(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def best_thresholds(outcomes: DataFrame, costs: Sequence[int] = REVIEW_COSTS) -> DataFrame:
+    """Per version and cost of a review: the threshold that saves most, the highest of equal ones.
+
+    The saving is the fraud money flagged less the cost of all reviews. It is negative where no
+    threshold pays for itself. Money is added in whole cents, so that equal savings are equal.
+    """
+    cents = total(hundredths(F.col("amount")), where=is_fraud())
+    levels = score_levels(outcomes, _VERSION, cents=cents)
+    flagged = scan_groups(
+        levels, _VERSION, [F.desc("fraud_probability")], sums=["frauds", "legit", "cents"]
+    )
+    choice = """struct(
+        cents_so_far - 100L * review_cost * (frauds_so_far + legit_so_far) AS saved_cents,
+        fraud_probability AS threshold, frauds_so_far AS tp, legit_so_far AS fp)"""
+    return (
+        flagged.withColumn("review_cost", F.explode(F.lit(list(costs))))
+        .groupBy("model_version", "review_cost")
+        .agg(F.expr(f"max({choice})").alias("best"))
+        .select("model_version", "review_cost", "best.*")
+    )
+
+
 def decile_gains(outcomes: DataFrame) -> DataFrame:
     """Per version and tenth of its payments, highest scores first: the fraud found there."""
     order = [F.desc("fraud_probability"), F.asc_nulls_last("transaction_id"), "ts"]
@@ -54,11 +82,13 @@ def decile_gains(outcomes: DataFrame) -> DataFrame:
     )
 
 
+@job
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact area under the ROC curve."""
     return roc_area(read_outcomes(spark, data_dir, "fraud_probability"), _VERSION)
 
 
+@job
 def approximate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality per model, source and month.
 
@@ -70,11 +100,19 @@ def approximate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_area(monthly, ["model_version", "source_tag", "month_start"])
 
 
+@job
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ROC and precision-recall curves, for choosing an alert threshold."""
     return operating_points(read_outcomes(spark, data_dir, "fraud_probability", "amount"))
 
 
+@job
+def threshold_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert threshold that saves most money, for several costs of reviewing an alert."""
+    return best_thresholds(read_outcomes(spark, data_dir, "fraud_probability", "amount"))
+
+
+@job
 def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the fraud lies in each tenth of the payments, ranked by score."""
     return decile_gains(read_outcomes(spark, data_dir, "fraud_probability"))

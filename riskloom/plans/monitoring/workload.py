@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import total
 from riskloom.functions.risk import is_alert
+from riskloom.jobs import job
 from riskloom.operators.duplicates import first_per_group, keep_greatest
 from riskloom.plans.monitoring.outcomes import distinct_scores
 from riskloom.schemas import PAYMENT_KEY
@@ -28,9 +29,10 @@ def alert_trend(score_log: DataFrame) -> DataFrame:
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
 
-    # From here on a series has one row per calendar day. Each busy day brings the quiet ones after it.
+    # From here on a series has one row per day. Each busy day brings the quiet ones after it.
     calendar = Window.partitionBy(*series)
-    until = F.coalesce(F.date_sub(F.lead("busy_day").over(calendar.orderBy("busy_day")), 1), "busy_day")
+    next_busy_day = F.lead("busy_day").over(calendar.orderBy("busy_day"))
+    until = F.coalesce(F.date_sub(next_busy_day, 1), "busy_day")
     days = (
         busy_days.withColumn("until", until)
         .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.datediff("until", "busy_day"))))
@@ -59,11 +61,13 @@ def costliest_per_day(score_log: DataFrame, capacity: int = DAILY_CAPACITY) -> D
     return queue.select("txn_date", "place", *shown)
 
 
+@job
 def daily_alert_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow scored payments and alerts day by day, with a trailing weekly alert rate."""
     return alert_trend(read_input(spark, data_dir, "score_log"))
 
 
+@job
 def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each day's twenty payments with the highest expected loss."""
     return costliest_per_day(read_input(spark, data_dir, "score_log"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.geo import tile
 from riskloom.functions.risk import is_fraud
+from riskloom.jobs import job
 from riskloom.operators.components import both_ways, connected_components
 from riskloom.operators.joins import with_group_figures
 from riskloom.scratch import materialize
@@ -15,7 +16,7 @@ _NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
 def rings(wallet_feed: DataFrame) -> DataFrame:
-    """Per account with a fraudulent transfer: its ring, the ring's size, and its direct partners."""
+    """Per account with a fraudulent transfer: its ring, the ring's size, and its partners."""
     links = materialize(
         wallet_feed.where("txn_type = 'TRANSFER' AND is_fraud = 1 AND name_orig <> name_dest")
         .selectExpr("least(name_orig, name_dest) AS one", "greatest(name_orig, name_dest) AS other")
@@ -61,11 +62,13 @@ def regions(payments: DataFrame) -> DataFrame:
     )
 
 
+@job
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the mobile-money accounts that fraudulent transfers link into rings."""
     return rings(read_input(spark, data_dir, "wallet_txns"))
 
 
+@job
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join neighbouring map tiles where card fraud took place into regions."""
     return regions(read_input(spark, data_dir, "txn_history"))

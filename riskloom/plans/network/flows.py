@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import floor_div, hundredths
+from riskloom.jobs import job
 from riskloom.operators.random_walk import walk_with_restart
 from riskloom.scratch import materialize, scratch_folder
 from riskloom.sources.inputs import read_input
@@ -57,7 +58,8 @@ def reach_of_fraud(wallet_feed: DataFrame) -> DataFrame:
 
     This is a breadth-first search over arrivals, an account and a step, rather than over accounts:
     a later arrival can catch a transfer that an earlier one could not. Each hop's new arrivals are
-    written down, which also cuts the lineage.
+    written down, which also cuts the lineage. The hops search only the relays: the few transfers
+    that leave an account soon after any other has reached it.
     """
     spark = wallet_feed.sparkSession
     transfers = materialize(
@@ -65,6 +67,7 @@ def reach_of_fraud(wallet_feed: DataFrame) -> DataFrame:
         .groupBy("name_orig", F.col("name_dest").alias("account"), "step")
         .agg(F.bool_or(F.col("is_fraud") == 1).alias("fraudulent"))
     )
+    relays = materialize(_passing_on(transfers, transfers))
     folder = scratch_folder(spark, "arrivals")
     reader = spark.read.schema("account string, step int, hops int").option("basePath", folder)
     arrivals, hops = transfers.where("fraudulent").select("account", "step").distinct(), 1
@@ -73,7 +76,8 @@ def reach_of_fraud(wallet_feed: DataFrame) -> DataFrame:
         newest, reached = reader.parquet(f"{folder}/hops={hops}"), reader.parquet(folder)
         if newest.isEmpty():
             break
-        arrivals = _onward(newest, transfers).join(reached, ["account", "step"], "left_anti")
+        onward = _passing_on(newest, relays).select("account", "step").distinct()
+        arrivals = onward.join(reached, ["account", "step"], "left_anti")
         hops += 1
     return reached.groupBy("account").agg(
         F.min("step").alias("first_step"), F.min("hops").alias("min_hops")
@@ -87,26 +91,30 @@ def closeness_to_fraud(wallet_feed: DataFrame) -> DataFrame:
         .groupBy(F.col("name_orig").alias("sender"), F.col("name_dest").alias("recipient"))
         .agg(F.bool_or(F.col("is_fraud").eqNullSafe(1)).alias("seeds_recipient"))
     )
-    return walk_with_restart(edges, RISK_ITERATIONS, RISK_DAMPING).toDF("account", "is_seed", "risk")
+    walked = walk_with_restart(edges, RISK_ITERATIONS, RISK_DAMPING)
+    return walked.toDF("account", "is_seed", "risk")
 
 
+@job
 def transfer_cashout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the transfers that the recipient cashes out almost in full within a day."""
     return cashouts_after_transfers(read_input(spark, data_dir, "wallet_txns"))
 
 
+@job
 def trace_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow money from fraudulent transfers forward in time, over trails of any length."""
     return reach_of_fraud(read_input(spark, data_dir, "wallet_txns"))
 
 
+@job
 def account_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank accounts by their closeness to known fraud in the payment network."""
     return closeness_to_fraud(read_input(spark, data_dir, "wallet_txns"))
 
 
-def _onward(arrivals: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Where the transfers arrive that pass on any of the given arrivals.
+def _passing_on(arrivals: DataFrame, transfers: DataFrame) -> DataFrame:
+    """The transfers that pass on any of the given arrivals.
 
     Two arrivals decide this for a whole day: that day's first, and the last of the day before. So
     a transfer meets one row, however often money reached its sender.
@@ -124,8 +132,7 @@ def _onward(arrivals: DataFrame, transfers: DataFrame) -> DataFrame:
         transfers.withColumn("day", _day("step"))
         .join(funded, ["name_orig", "day"])
         .where("step >= funded_from OR step <= funded_to")
-        .select("account", "step")
-        .distinct()
+        .select("name_orig", "account", "step")
     )
 
 

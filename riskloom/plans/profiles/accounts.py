@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import anchor_plus_hours
+from riskloom.jobs import job
 from riskloom.sources.inputs import read_input
 
 # A sketch of 2 ** 15 registers takes 16 KiB and has a standard error of 0.6%.
@@ -29,8 +30,9 @@ def active_senders(wallet_feed: DataFrame) -> DataFrame:
     )
     calendar = Window.orderBy(F.unix_date("txn_date"))
     spans = {"senders_day": 0, "senders_7d": -6, "senders_to_date": Window.unboundedPreceding}
+    united = F.hll_union_agg("senders")
     estimates = {
-        name: F.hll_sketch_estimate(F.hll_union_agg("senders").over(calendar.rangeBetween(start, 0)))
+        name: F.hll_sketch_estimate(united.over(calendar.rangeBetween(start, 0)))
         for name, start in spans.items()
     }
     return daily.withColumns(estimates).drop("senders")
@@ -51,11 +53,13 @@ def busiest_recipients(wallet_feed: DataFrame, one_in: int = HEAVY_ONE_IN) -> Da
     )
 
 
+@job
 def distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different accounts are active per day, per trailing week and so far."""
     return active_senders(read_input(spark, data_dir, "wallet_txns"))
 
 
+@job
 def heavy_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the recipients that take a large share of all mobile-money payments."""
     return busiest_recipients(read_input(spark, data_dir, "wallet_txns"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import OUTLIER_AMOUNT, is_fraud
+from riskloom.jobs import job
 from riskloom.operators.joins import union_all
 from riskloom.operators.ordered import scan_groups
 from riskloom.plans.lakehouse.silver import read_feeds
@@ -59,11 +60,13 @@ def quantile_estimates(payments: DataFrame, accuracy: int = QUANTILE_ACCURACY) -
     )
 
 
+@job
 def type_outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive an outlier limit per source and type, and compare it with the fixed limit."""
     return outlier_limits(read_input(spark, data_dir, "txn_history"))
 
 
+@job
 def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the amount quantiles of each feed and of all together."""
     amounts = union_all(

@@ -7,6 +7,7 @@ from riskloom.functions.clock import calendar_features
 from riskloom.functions.geo import home_to_merchant_km, tile
 from riskloom.functions.numbers import total
 from riskloom.functions.risk import is_alert, is_fraud, label_counts
+from riskloom.jobs import job
 from riskloom.operators.joins import join_nulls_equal
 from riskloom.schemas import PAYMENT_KEY
 from riskloom.sources.inputs import read_input
@@ -54,16 +55,19 @@ def alerts_by_tile(payments: DataFrame, score_log: DataFrame) -> DataFrame:
     )
 
 
+@job
 def calendar_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per source at which hours and weekdays payments and fraud happen."""
     return risk_by_time_of_week(read_input(spark, data_dir, "txn_history"))
 
 
+@job
 def distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how fraud rises with the distance from home to merchant."""
     return risk_by_distance(read_input(spark, data_dir, "txn_history"))
 
 
+@job
 def hotspot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum alerts into map tiles, for a map that cannot show every point."""
     history = read_input(spark, data_dir, "txn_history")

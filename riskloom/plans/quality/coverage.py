@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.jobs import job
 from riskloom.operators.joins import join_nulls_equal, union_all
 from riskloom.schemas import PAYMENT_KEY
 from riskloom.sources.inputs import read_input
@@ -59,6 +60,7 @@ def coverage(payments: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+@job
 def score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the score log against the history, and count missed payments and stray scores."""
     history = read_input(spark, data_dir, "txn_history")

@@ -1,4 +1,4 @@
-"""Checks on CSV deliveries, run on their archive of ``file_path``, ``line_no`` and ``line_text``."""
+"""Checks on an archive of CSV deliveries, with ``file_path``, ``line_no`` and ``line_text``."""
 
 from collections.abc import Callable
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.csv_fields import split_fields
 from riskloom.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN, parse_timestamp
+from riskloom.jobs import job
 from riskloom.sources.deliveries import archive_headers, archive_records, malformation
 from riskloom.sources.feeds import ANON, CARD, FEEDS, WALLET, Feed
 from riskloom.sources.inputs import read_input
@@ -23,7 +24,7 @@ _IS_VALID_TIME: dict[Feed, Callable[[Column], Column]] = {
 
 
 def column_types(archive: DataFrame) -> DataFrame:
-    """Per source and heading: how many values are of each kind, and the type that holds them all."""
+    """Per source and heading: how many values are of each kind, and a type to hold them all."""
     records = archive_records(archive).where(malformation().isNull())
     values = records.select(
         "source_tag", "headings", F.posexplode(split_fields(F.col("line_text")))
@@ -76,11 +77,13 @@ def header_changes(archive: DataFrame) -> DataFrame:
     )
 
 
+@job
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each source's column types from all its values, and show what forces a wider one."""
     return column_types(read_input(spark, data_dir, "landing_lines"))
 
 
+@job
 def validate_csv_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -90,6 +93,7 @@ def validate_csv_records(
     return rejects.read()
 
 
+@job
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the deliveries whose columns were added, dropped or reordered."""
     return header_changes(read_input(spark, data_dir, "landing_lines"))

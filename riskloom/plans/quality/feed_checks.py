@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import nan_as_null, total
 from riskloom.functions.risk import is_fraud, is_labelled, is_legit, outlier_flag
+from riskloom.jobs import job
 from riskloom.operators.joins import union_all
 from riskloom.plans.lakehouse.silver import fill_gaps, harmonise, read_feeds, survivors
 from riskloom.schemas import PAYMENT_KEY
@@ -107,17 +108,20 @@ def row_ledger(harmonised: DataFrame) -> DataFrame:
     return ledger.select(*arrived.columns, dropped, *kept.columns[1:])
 
 
+@job
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the three feeds."""
     feeds = read_feeds(spark, data_dir)
     return column_profiles({feed.table: rows for feed, rows in feeds.items()})
 
 
+@job
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether cleaning would drop mere copies or differing payments."""
     return repeated_keys(fill_gaps(harmonise(read_feeds(spark, data_dir, CARD, WALLET))))
 
 
+@job
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every feed row on its way to scoring, so that no loss stays silent."""
     return row_ledger(harmonise(read_feeds(spark, data_dir)))

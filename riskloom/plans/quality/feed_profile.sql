@@ -12,10 +12,13 @@ WITH cells AS (
                               'txn_type', 'name_orig', 'name_dest') AS is_text,
            if(is_text, cell, NULL) AS words, CAST(if(is_text, NULL, cell) AS DOUBLE) AS x
     FROM cells
+), feed_columns AS (
+    SELECT table_name AS feed, column_name FROM information_schema.columns
+    WHERE table_name IN ('card_txns', 'anon_txns', 'wallet_txns')
 )
-SELECT feed, column_name, count(*) AS n_rows, count(*) - count(cell) AS n_null,
+SELECT feed, column_name, count(is_text) AS n_rows, count(is_text) - count(cell) AS n_null,
        count(*) FILTER (isnan(x)) AS n_nan, count(*) FILTER (words = '') AS n_empty,
        count(DISTINCT words) + count(DISTINCT x) FILTER (NOT isnan(x)) AS n_distinct,
        min(x) FILTER (NOT isnan(x)) AS min_value, max(x) FILTER (NOT isnan(x)) AS max_value,
        CAST(max(length(words)) AS INTEGER) AS max_length
-FROM typed GROUP BY feed, column_name
+FROM feed_columns LEFT JOIN typed USING (feed, column_name) GROUP BY feed, column_name

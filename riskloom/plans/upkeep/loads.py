@@ -1,11 +1,12 @@
 """Adding feed loads to the stored payments without rebuilding the table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.functions.risk import outlier_flag
+from riskloom.functions.risk import is_fraud, outlier_flag
 from riskloom.plans.lakehouse.silver import clean, survivors
 from riskloom.schemas import SILVER
-from riskloom.sources.tables import Grain, PeriodTable
+from riskloom.sources.periods import Grain, PeriodTable
 from riskloom.sources.versions import Marks
 
 
@@ -13,7 +14,7 @@ class PaymentStore:
     """A Silver table that takes loads one by one.
 
     A merge picks the same survivor whichever row was stored first, so neither the order of the
-    loads nor where they were cut matters. It rewrites only the periods that the load has rows in.
+    loads nor where they were cut matters. Files that a load does not touch stay in place.
     """
 
     def __init__(self, spark: SparkSession, path: str, grain: Grain = "day"):
@@ -21,13 +22,13 @@ class PaymentStore:
 
     def start_from(self, booked: DataFrame) -> None:
         """Begin with payments that are already unique. Does nothing once the table is in use."""
-        if self.table.require_latest().number == 0:
+        if self.table.is_new():
             self.table.append(booked.withColumn("is_outlier", outlier_flag()))
 
     def add_load(self, name: str, harmonised: DataFrame) -> bool:
         """Merge in a load, unless one of this name is in already. Returns whether it was new.
 
-        The name is published together with the rows, so a restart can simply offer all loads again.
+        The name is published together with the rows, so a restart can offer all loads again.
         """
         receipt = f"load {name}"
         if self.table.mark(receipt):
@@ -37,17 +38,15 @@ class PaymentStore:
 
     def merge(self, name: str, harmonised: DataFrame, marks: Marks | None = None) -> None:
         """Clean harmonised rows and merge them in. Doing so twice under one name is harmless."""
-        periods = self.table.periods_of(harmonised)
-        together = self.table.read_periods(periods).unionByName(clean(harmonised, name))
-        self.table.replace_periods(periods, survivors(together), marks)
+        offered = clean(harmonised, name, deduplicate=False)
+        self.table.merge(offered, survivors, marks, self.table.periods_of(harmonised))
 
 
 def daily_totals(silver: DataFrame) -> DataFrame:
     """Per source and date: payments, frauds, outliers and money."""
-    return silver.sparkSession.sql(
-        """SELECT source_tag, date(ts) AS txn_date, count(*) AS payments,
-                  count_if(fraud_label = 1) AS frauds, sum(is_outlier) AS outliers,
-                  sum(amount) AS volume
-           FROM {silver} GROUP BY ALL""",
-        silver=silver,
+    return silver.groupBy("source_tag", F.col("ts").cast("date").alias("txn_date")).agg(
+        F.count("*").alias("payments"),
+        F.count_if(is_fraud()).alias("frauds"),
+        F.sum("is_outlier").alias("outliers"),
+        F.sum("amount").alias("volume"),
     )

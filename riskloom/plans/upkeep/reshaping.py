@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import outlier_flag
+from riskloom.jobs import job
 from riskloom.schemas import PAYMENT_KEY
 from riskloom.sources.inputs import read_input
 from riskloom.sources.lakehouse import Lakehouse
@@ -29,6 +30,7 @@ def placeless_features(payments: DataFrame) -> DataFrame:
     )
 
 
+@job
 def replace_table_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.jobs import job
 from riskloom.operators.duplicates import keep_greatest
 from riskloom.operators.joins import join_nulls_equal, union_all
 from riskloom.operators.ordered import scan_groups
 from riskloom.schemas import PAYMENT_KEY, PAYMENTS
 from riskloom.sources.inputs import input_bytes, read_input
 from riskloom.sources.lakehouse import Lakehouse
-from riskloom.sources.tables import Grain, PeriodTable, grain_for
+from riskloom.sources.periods import Grain, PeriodTable, grain_for
 
 VOID = "void"
 UPDATE_ORDER = ("received_at", "update_id")
@@ -48,7 +49,7 @@ class Books:
 
     def start_from(self, payments: DataFrame) -> None:
         """Begin with the booked payments. Does nothing once the table is in use."""
-        if self.table.require_latest().number == 0:
+        if self.table.is_new():
             self.table.append(booked_entries(payments))
 
     def apply(self, updates: DataFrame) -> None:
@@ -62,7 +63,7 @@ class Books:
 
 
 def label_states(payments: DataFrame, updates: DataFrame) -> DataFrame:
-    """For each updated payment, the periods in which its label and its existence stayed the same."""
+    """Per updated payment, the periods in which its label and its existence stayed the same."""
     state = ("fraud_label", "is_void")
     changed = update_entries(updates).withColumn(
         "fraud_label", F.when(~F.col("is_void"), F.col("fraud_label"))
@@ -89,6 +90,7 @@ def label_states(payments: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+@job
 def merge_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history, apply its updates, and return the payments as they then stand."""
     grain = grain_for(input_bytes(spark, data_dir, "txn_history"))
@@ -98,6 +100,7 @@ def merge_updates(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return books.payments()
 
 
+@job
 def label_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which label a changed payment had when, so that training can use only what was known."""
     history = read_input(spark, data_dir, "txn_history")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.jobs import job
+from riskloom.operators.duplicates import keep_greatest
 from riskloom.operators.joins import join_nulls_equal, union_all
 from riskloom.operators.velocity import VELOCITY_HORIZON, restate_velocity, with_velocity
 from riskloom.plans.upkeep.updates import (
@@ -17,12 +19,13 @@ from riskloom.schemas import PAYMENT_KEY
 from riskloom.scratch import materialize
 from riskloom.sources.inputs import input_bytes, read_input
 from riskloom.sources.lakehouse import Lakehouse
-from riskloom.sources.tables import Grain, PeriodTable, grain_for
+from riskloom.sources.periods import Grain, PeriodTable, grain_for
 
 _PLACED = (*PAYMENT_KEY, "lat", "lon")
 _STORED = StructType([ENTRIES[name] for name in (*_PLACED, *UPDATE_ORDER, "is_void")]).add(
     "tx_velocity", "long"
 )
+_DIFFERS = "old_velocity IS DISTINCT FROM tx_velocity"
 
 
 class VelocityStore:
@@ -33,7 +36,7 @@ class VelocityStore:
 
     def start_from(self, payments: DataFrame) -> None:
         """Begin with the booked payments. Does nothing once the table is in use."""
-        if self.table.require_latest().number == 0:
+        if self.table.is_new():
             self.table.append(with_velocity(booked_entries(payments)).to(_STORED))
 
     def apply(self, updates: DataFrame) -> DataFrame:
@@ -51,16 +54,20 @@ class VelocityStore:
         after = materialize(join_nulls_equal(deciding_entries(offered), known, PAYMENT_KEY, "left"))
 
         entries = union_all([join_nulls_equal(stored, named, PAYMENT_KEY, "left_anti"), after])
-        restated = restate_velocity(_places(entries), _moves(before, after))
-        fresh = restated.select(*PAYMENT_KEY, F.col("tx_velocity").alias("restated"))
-        velocity = F.when(~F.col("is_void"), F.coalesce("restated", "tx_velocity"))
-        revised = join_nulls_equal(entries, fresh, PAYMENT_KEY, "left").withColumns(
-            {"old_velocity": F.col("tx_velocity"), "tx_velocity": velocity}
+        standing = entries.where("NOT is_void").withColumnRenamed("tx_velocity", "old_velocity")
+        restated = restate_velocity(standing, _moves(before, after)).where(_DIFFERS)
+        as_updated = after.withColumns(
+            {
+                "old_velocity": F.col("tx_velocity"),
+                "tx_velocity": F.when(~F.col("is_void"), F.col("tx_velocity")),
+            }
         )
-        revised = materialize(revised)
-        self.table.replace_periods(periods, revised.to(_STORED))
+        # An updated payment that was also restated takes its restated row.
+        candidates = union_all([as_updated, restated.withColumn("restated", F.lit(True))])
+        revised = materialize(keep_greatest(candidates, PAYMENT_KEY, ["restated"]))
+        self.table.replace_keys(periods, revised, revised.to(_STORED))
 
-        return revised.where("old_velocity IS DISTINCT FROM tx_velocity").selectExpr(
+        return revised.where(_DIFFERS).selectExpr(
             *PAYMENT_KEY,
             """CASE WHEN old_velocity IS NULL THEN 'added'
                     WHEN tx_velocity IS NULL THEN 'removed' ELSE 'changed' END AS effect""",
@@ -73,6 +80,7 @@ class VelocityStore:
         return self.table.read().where("NOT is_void").select(*PAYMENT_KEY, "tx_velocity")
 
 
+@job
 def refresh_velocity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

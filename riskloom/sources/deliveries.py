@@ -10,19 +10,16 @@ The functions here hand one another *records*: the non-empty lines that are not
 
 import re
 from dataclasses import dataclass
-from functools import partial
-from urllib.parse import quote, unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.csv_fields import count_fields, is_well_quoted, split_fields
-from riskloom.functions.numbers import floor_div
-from riskloom.session import concurrently
 from riskloom.sources.feeds import FEEDS, Feed
 from riskloom.sources.storage import Location
 
-LINES_PER_PIECE = 250_000
+# By default a file stream skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -39,14 +36,24 @@ class Landing:
 
     def lines(self, *feeds: Feed) -> DataFrame:
         """The lines of the feeds' files, or of all feeds' files."""
-        return self._describe(self.spark.read.options(**_options(feeds)).text(self.root))
+        return _lines(self.spark.read.options(**_options(feeds)).text(self.root))
 
     def line_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Like :meth:`lines`, but each file appears once, when it arrives."""
-        reader = self.spark.readStream.options(**_options(FEEDS))
+        reader = self.spark.readStream.options(**_options(FEEDS), maxFileAge=ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._describe(reader.text(self.root))
+        return _lines(reader.text(self.root))
+
+    def headers(self, lines: DataFrame) -> DataFrame:
+        """One row per file, with its header. The lines must still be in the order of reading."""
+        firsts = (
+            lines.where("in_first_split")
+            .withColumn("_read_order", F.monotonically_increasing_id())
+            .groupBy("file_uri")
+            .agg(F.min_by("line_text", "_read_order").alias("line_text"))
+        )
+        return _as_headers(firsts.withColumn("file_path", self._path_below_root("file_uri")))
 
     def inventory(self) -> tuple[int, str]:
         """How many deliveries there are, and a digest of their paths, sizes and times."""
@@ -54,30 +61,11 @@ class Landing:
         digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
         return tuple(files.agg(F.count("*"), F.coalesce(digest, F.lit("none"))).first())
 
-    def _describe(self, text: DataFrame) -> DataFrame:
-        uri = F.col("_metadata.file_path")
+    def _path_below_root(self, uri: str) -> Column:
         depth = Location(self.spark, self.root).depth()
         below_root = F.regexp_replace(uri, rf"\A[^/]*(?://[^/]*)?+(?:/[^/]*){{{depth}}}/", "")
-        file_path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
-        line = F.col("value")
-        without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
-        return text.select(
-            uri.alias("file_uri"),
-            (F.url_decode(file_path) if self.escaped else file_path).alias("file_path"),
-            (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-            without_return.otherwise(line).alias("line_text"),
-        )
-
-
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file of a :class:`Landing`, with its header. The lines must be unshuffled."""
-    firsts = (
-        lines.where("in_first_split")
-        .withColumn("_read_order", F.monotonically_increasing_id())
-        .groupBy("file_uri")
-        .agg(F.min_by(F.struct("file_path", "line_text"), "_read_order").alias("first"))
-    )
-    return _as_headers(firsts.select("file_uri", "first.*"))
+        path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+        return F.url_decode(path) if self.escaped else path
 
 
 def file_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -103,46 +91,15 @@ def malformation() -> Column:
     )
 
 
-def restore_files(
-    archive: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE
-) -> Landing:
-    """Write archived deliveries back out as CSV files under their own names, in a new folder.
-
-    Only one task can write a file, so a long delivery is written as several pieces, each with the
-    header and each at the same path below another root. Names are percent-encoded, so that none is
-    hidden from Spark or leads out of the folder.
-    """
-    spark = archive.sparkSession
-    pieces = archive.withColumn("piece", floor_div(F.col("line_no") - 1, lines_per_piece))
-    headers = archive.where("line_no = 1").join(
-        pieces.select("file_path", "piece").distinct(), "file_path"
-    )
-    root = Location(spark, folder)
-    (
-        pieces.where("line_no > 1")
-        .unionByName(headers)
-        .withColumn("name", F.url_encode("file_path"))
-        .repartition("piece", "name")
-        .sortWithinPartitions("piece", "name", "line_no")
-        .select("piece", "name", "line_text")
-        .write.partitionBy("piece", "name")
-        .option("maxRecordsPerFile", 0)
-        .text((root / "parts").path)
+def _lines(text: DataFrame) -> DataFrame:
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
+    return text.select(
+        F.col("_metadata.file_path").alias("file_uri"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        without_return.otherwise(line).alias("line_text"),
     )
 
-    def give_name(part: Location) -> None:
-        file_path = unquote_plus(unquote(part.parent.name.removeprefix("name=")))
-        piece = part.parent.parent.name.removeprefix("piece=")
-        part.move_to(root / "/".join(["pieces", piece, *map(_escape, file_path.split("/"))]))
-
-    (root / "pieces/0").make_folder()
-    concurrently(spark, [partial(give_name, part) for part in root.glob("parts/*/*/part-*")])
-    return Landing(spark, (root / "pieces/*").path, escaped=True)
-
-
-def _escape(name: str) -> str:
-    return re.sub(r"\A[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
-
 
 def _options(feeds: tuple[Feed, ...]) -> dict[str, str]:
     names = ",".join(feed.file_pattern for feed in feeds or FEEDS)

@@ -61,7 +61,7 @@ def _attempt(
 ) -> Reading:
     try:
         rows, version = opener()
-        # A plain count is answered from file footers; counting nulls makes Spark decode each column.
+        # A plain count is answered from file footers; counting nulls decodes every column.
         nulls = (f"count_if(`{name}` IS NULL)" for name in rows.columns)
         row_count = rows.selectExpr("count(*)", *nulls).first()[0]
     except _READ_ERRORS as error:

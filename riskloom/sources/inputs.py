@@ -1,5 +1,7 @@
 """The input tables: Parquet files or folders named ``NAME.parquet`` in one data folder."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.schemas import INPUT_TABLES
@@ -16,6 +18,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(input_location(spark, data_dir, name).path)
 
 
+def input_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A digest that changes when the table's files do. No row is read for it."""
+    location = input_location(spark, data_dir, name)
+    files = sorted(read_input(spark, data_dir, name).inputFiles())
+    described = repr((files, location.size(), location.modified_at()))
+    return hashlib.sha256(described.encode()).hexdigest()
+
+
 def input_bytes(spark: SparkSession, data_dir: str, *names: str) -> int:
     """The stored size of some input tables."""
     return sum(input_location(spark, data_dir, name).size() for name in names)

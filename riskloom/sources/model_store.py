@@ -2,21 +2,14 @@
 
 from pyspark.ml import PipelineModel
 
-from riskloom.sources.versions import Marks, Versioned
+from riskloom.sources.versions import Marks, VersionedFolder
 
 
-class ModelStore(Versioned):
-    """A folder that holds the latest saved model, encoding included."""
+class ModelStore(VersionedFolder):
+    """A folder that holds the latest saved model, encoding included, in MLlib's own format."""
 
     def save(self, model: PipelineModel, marks: Marks | None = None) -> None:
-        before, folder = self.latest(), self._new_folder()
-        model.save(folder.path)
-        self._publish(before, {folder.name: folder.size()}, {}, marks or {})
-
-    def model_path(self) -> str:
-        """Where the latest model lies, in MLlib's own format."""
-        (folder,) = self.require_latest().folders
-        return (self.location / folder).path
+        self.replace(lambda folder: model.save(folder.path), marks)
 
     def load(self) -> PipelineModel:
-        return PipelineModel.load(self.model_path())
+        return PipelineModel.load(self.current().path)

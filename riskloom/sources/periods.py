@@ -1,0 +1,158 @@
+"""Tables that take changes at a cost that follows the change rather than the table."""
+
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from riskloom.operators.joins import join_nulls_equal
+from riskloom.schemas import PAYMENT_KEY
+from riskloom.session import as_struct
+from riskloom.sources.tables import Table
+from riskloom.sources.versions import Marks, Version
+
+Grain = Literal["day", "week", "month"]
+Revision = Callable[[DataFrame], DataFrame]
+
+# A folder below this size is cheaper to rewrite than to search, and a period keeps only so many.
+SMALL_FOLDER_BYTES = 32 * 2**20
+MAX_SMALL_FOLDERS = 16
+
+_GIB = 2**30
+_PERIOD = "period"
+
+
+class PeriodTable(Table):
+    """A table cut into calendar periods, each made of the folders that writes have added to it.
+
+    A change looks only at the periods it has rows in. There it rewrites the folders that hold one
+    of its keys, so late rows with new keys are merely added, however far back they reach. Small
+    folders are taken along, which keeps them from piling up.
+
+    Rows with the same ``keys`` must lie in the same period. A table that does not exist yet is
+    created empty; one that exists keeps its grain.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        grain: Grain = "day",
+        keys: Sequence[str] = PAYMENT_KEY,
+        time_column: str = "ts",
+    ):
+        super().__init__(spark, path)
+        existing = self.latest()
+        self.grain = existing.layout["grain"] if existing else grain
+        self.keys = list(keys)
+        self.time_column = time_column
+        if existing is None:
+            self._publish(None, {}, self._layout(as_struct(schema)), {})
+
+    def is_new(self) -> bool:
+        """Whether nothing has been written since the table was created."""
+        return self.require_latest().number == 0
+
+    def periods_of(self, rows: DataFrame, reach_seconds: int = 0) -> set[str]:
+        """The periods that hold the rows' times, or a time within reach (at most a day) of one."""
+        time, reach = F.col(self.time_column), F.expr(f"INTERVAL {reach_seconds} SECONDS")
+        if reach_seconds:
+            rows = rows.select(F.explode(F.array(time - reach, time, time + reach)))
+            rows = rows.toDF(self.time_column)
+        return {row[0] for row in rows.select(self._period()).distinct().collect()}
+
+    def read_periods(self, periods: Collection[str]) -> DataFrame:
+        """The rows of some periods. The files of the others are not even listed."""
+        version = self.require_latest()
+        return self._scan(version, _folders_in(version, periods))
+
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Add ``rows``, and gather the small folders of any period that has too many."""
+        version = self.require_latest()
+        self._check_schema(version, rows)
+        small = [folder for folder, size in version.folders.items() if size < SMALL_FOLDER_BYTES]
+        per_period = Counter(map(_period_of, small))
+        crowded = {f for f in small if per_period[_period_of(f)] >= MAX_SMALL_FOLDERS}
+        gathered = self._scan(version, crowded).unionByName(rows) if crowded else rows
+        self._amend(version, crowded, gathered, marks)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        resolve: Revision,
+        marks: Marks | None = None,
+        periods: Collection[str] | None = None,
+    ) -> None:
+        """Upsert by a rule: ``resolve`` gets stored and new rows, and returns one row per key.
+
+        ``periods`` spares a pass over the changes where the caller already knows theirs.
+        """
+        touched = self.periods_of(changes) if periods is None else periods
+        self._revise(touched, changes, lambda stored: resolve(stored.unionByName(changes)), marks)
+
+    def replace_keys(
+        self,
+        periods: Collection[str],
+        named: DataFrame,
+        rows: DataFrame,
+        marks: Marks | None = None,
+    ) -> None:
+        """In one step, remove the periods' rows that have a key of ``named``, and add ``rows``."""
+
+        def exchange(stored: DataFrame) -> DataFrame:
+            kept = join_nulls_equal(stored, named.select(*self.keys), self.keys, "left_anti")
+            return kept.unionByName(rows)
+
+        self._revise(periods, named, exchange, marks)
+
+    def _revise(
+        self, periods: Collection[str], named: DataFrame, revise: Revision, marks: Marks | None
+    ) -> None:
+        version = self.require_latest()
+        folders = _folders_in(version, periods)
+        large = {folder for folder in folders if version.folders[folder] >= SMALL_FOLDER_BYTES}
+        rewritten = (folders - large) | self._folders_holding(version, large, named)
+        self._amend(version, rewritten, revise(self._scan(version, rewritten)), marks)
+
+    def _folders_holding(self, version: Version, folders: set[str], named: DataFrame) -> set[str]:
+        """Those of the folders that hold one of the keys. Only the key columns are read."""
+        if not folders:
+            return set()
+        stored = self._scan(version, folders).select(*self.keys, "_metadata.file_path")
+        hits = join_nulls_equal(stored, named.select(*self.keys).distinct(), self.keys, "left_semi")
+        folder = F.substring_index(F.substring_index("file_path", "/", -3), "/", 2)
+        return {row[0] for row in hits.select(folder).distinct().collect()}
+
+    def _period(self) -> Column:
+        day = F.col(self.time_column).cast("date")
+        first_day = day if self.grain == "day" else F.trunc(day, self.grain)
+        return F.coalesce(first_day.cast("string"), F.lit("undated"))
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        folder = self._new_folder()
+        # Rebalancing gathers a small period into one file and splits a large one over many tasks.
+        placed = rows.withColumn(_PERIOD, self._period()).hint("rebalance", _PERIOD)
+        placed.write.partitionBy(_PERIOD).parquet(folder.path)
+        return {f"{folder.name}/{part.name}": part.size() for part in folder.glob(f"{_PERIOD}=*")}
+
+    def _layout(self, schema: StructType) -> dict:
+        return super()._layout(schema) | {"grain": self.grain}
+
+
+def grain_for(table_bytes: int) -> Grain:
+    """The shortest period that still fills files of a useful size in a table this large."""
+    if table_bytes >= 64 * _GIB:
+        return "day"
+    return "week" if table_bytes >= 4 * _GIB else "month"
+
+
+def _folders_in(version: Version, periods: Collection[str]) -> set[str]:
+    return {folder for folder in version.folders if _period_of(folder) in periods}
+
+
+def _period_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

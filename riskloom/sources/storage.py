@@ -44,6 +44,10 @@ class Location:
         """Bytes in this file, or in all files below this folder."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
+    def modified_at(self) -> int:
+        """When this location was last changed, in milliseconds since 1970."""
+        return self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
+
     def glob(self, pattern: str) -> list["Location"]:
         """What matches the pattern below this folder, in name order."""
         return [self._located(status) for status in self._matches(pattern)]

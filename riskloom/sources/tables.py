@@ -1,20 +1,13 @@
 """Parquet tables that readers never see half written."""
 
-from collections.abc import Callable, Collection, Sequence
-from typing import Literal
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.session import as_struct, small_frame
+from riskloom.session import small_frame
 from riskloom.sources.versions import Marks, Version, Versioned
 
-Grain = Literal["day", "week", "month"]
-
-_GIB = 2**30
-_PERIOD = "period"
-
 
 class SchemaMismatch(ValueError):
     """Rows were offered to a table that has other columns."""
@@ -43,7 +36,7 @@ class Table(Versioned):
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add ``rows``, creating the table if need be."""
-        self._amend(rows, marks, drop=lambda folder: False)
+        self._amend(self.latest(), (), rows, marks)
 
     def verify_files(self) -> None:
         """Raise if data files were lost, added or resized after they were published."""
@@ -52,11 +45,13 @@ class Table(Versioned):
             if not found.exists() or found.size() != size:
                 raise OSError(f"The files in {found.path} are not those that were published.")
 
-    def _amend(self, rows: DataFrame, marks: Marks | None, drop: Callable[[str], bool]) -> None:
-        before = self.latest()
+    def _amend(
+        self, before: Version | None, dropped: Collection[str], rows: DataFrame, marks: Marks | None
+    ) -> None:
+        """Publish ``before`` with ``rows`` in place of some of its folders."""
         self._check_schema(before, rows)
         folders, earlier_marks = (before.folders, before.marks) if before else ({}, {})
-        kept = {folder: size for folder, size in folders.items() if not drop(folder)}
+        kept = {folder: size for folder, size in folders.items() if folder not in dropped}
         layout = self._layout(rows.schema)
         self._publish(before, kept | self._write(rows), layout, earlier_marks | (marks or {}))
 
@@ -76,7 +71,7 @@ class Table(Versioned):
         reader = reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
         if version.layout["partition_by"]:
             reader = reader.option("basePath", self.location.path)
-        paths = [(self.location / folder).path for folder in folders]
+        paths = [(self.location / folder).path for folder in sorted(folders)]
         return reader.parquet(*paths).to(schema.toNullable())
 
     def _check_schema(self, version: Version | None, rows: DataFrame) -> None:
@@ -86,81 +81,3 @@ class Table(Versioned):
         offered = rows.schema.simpleString()
         if stored != offered:
             raise SchemaMismatch(f"{self.location.path} holds {stored}, not {offered}.")
-
-
-class PeriodTable(Table):
-    """A table cut into calendar periods, so that a change rewrites only the periods it touches.
-
-    A table that does not exist yet is created empty. One that exists keeps its grain.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | StructType,
-        grain: Grain = "day",
-        time_column: str = "ts",
-    ):
-        super().__init__(spark, path)
-        existing = self.latest()
-        self.grain = existing.layout["grain"] if existing else grain
-        self.time_column = time_column
-        if existing is None:
-            self._publish(None, {}, self._layout(as_struct(schema)), {})
-
-    def periods_of(self, rows: DataFrame, reach_seconds: int = 0) -> set[str]:
-        """The periods that hold the rows' times, or a time within reach (at most a day) of one."""
-        time, reach = F.col(self.time_column), F.expr(f"INTERVAL {reach_seconds} SECONDS")
-        if reach_seconds:
-            rows = rows.select(F.explode(F.array(time - reach, time, time + reach)))
-            rows = rows.toDF(self.time_column)
-        return {row[0] for row in rows.select(self._period()).distinct().collect()}
-
-    def read_periods(self, periods: Collection[str]) -> DataFrame:
-        """The rows of some periods. The files of the others are not even listed."""
-        version = self.require_latest()
-        return self._scan(version, [f for f in version.folders if _period_of(f) in periods])
-
-    def replace_periods(
-        self, periods: Collection[str], rows: DataFrame, marks: Marks | None = None
-    ) -> None:
-        """Exchange the rows of some periods in one step, leaving all other files in place."""
-        self._amend(rows, marks, drop=lambda folder: _period_of(folder) in periods)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame],
-        marks: Marks | None = None,
-    ) -> None:
-        """Upsert: ``resolve`` gets stored and new rows together, and returns those to keep."""
-        periods = self.periods_of(changes)
-        merged = resolve(self.read_periods(periods).unionByName(changes))
-        self.replace_periods(periods, merged, marks)
-
-    def _period(self) -> Column:
-        day = F.col(self.time_column).cast("date")
-        first_day = day if self.grain == "day" else F.trunc(day, self.grain)
-        return F.coalesce(first_day.cast("string"), F.lit("undated"))
-
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        folder = self._new_folder()
-        # Rebalancing gathers a small period into one file and splits a large one over many tasks.
-        placed = rows.withColumn(_PERIOD, self._period()).hint("rebalance", _PERIOD)
-        placed.write.partitionBy(_PERIOD).parquet(folder.path)
-        return {f"{folder.name}/{part.name}": part.size() for part in folder.glob(f"{_PERIOD}=*")}
-
-    def _layout(self, schema: StructType) -> dict:
-        return super()._layout(schema) | {"grain": self.grain}
-
-
-def grain_for(table_bytes: int) -> Grain:
-    """The shortest period that still fills files of a useful size in a table this large."""
-    if table_bytes >= 64 * _GIB:
-        return "day"
-    return "week" if table_bytes >= 4 * _GIB else "month"
-
-
-def _period_of(folder: str) -> str:
-    return folder.rpartition("=")[2]

@@ -7,6 +7,7 @@ numbered file names it. Earlier folders are left in place. One writer at a time
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,9 @@ from riskloom.sources.storage import Location
 
 Marks = dict[str, str | int]
 
+# The mark that says which state of its inputs something was built from.
+BUILT_FROM = "built_from"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -41,7 +45,7 @@ class Versioned:
     def latest(self) -> Version | None:
         """The latest version, or None if nothing has been published."""
         newest = self.location.last("_versions/*.json")
-        return Version(**json.loads(newest.read_text())) if newest else None
+        return _read_version(newest) if newest else None
 
     def require_latest(self) -> Version:
         version = self.latest()
@@ -54,6 +58,21 @@ class Versioned:
         version = self.latest()
         return version.marks.get(name) if version else None
 
+    def leftovers(self, keep_versions: int = 2) -> list[Location]:
+        """The folders that none of the last versions names: replaced ones, and stopped writes.
+
+        Nothing here removes them, since only their owner knows whether someone is still reading.
+        """
+        recent = self.location.glob("_versions/*.json")[-keep_versions:]
+        in_use = {folder for entry in recent for folder in _read_version(entry).folders}
+        unused = []
+        for write in self.location.glob("write=*"):
+            if any(folder.startswith(f"{write.name}/") for folder in in_use):
+                unused += [p for p in write.glob("*=*") if f"{write.name}/{p.name}" not in in_use]
+            elif write.name not in in_use:
+                unused.append(write)
+        return unused
+
     def _new_folder(self) -> Location:
         return self.location / f"write={uuid.uuid4().hex}"
 
@@ -64,3 +83,35 @@ class Versioned:
         version = Version(after.number + 1 if after else 0, folders, layout, marks)
         entry = self.location / f"_versions/{version.number:012d}.json"
         entry.create_text(json.dumps(asdict(version)))
+
+
+class VersionedFolder(Versioned):
+    """Files of any kind that are replaced all together."""
+
+    def replace(self, fill: Callable[[Location], object], marks: Marks | None = None) -> None:
+        """Have ``fill`` write a new folder, and publish that."""
+        before, folder = self.latest(), self._new_folder()
+        fill(folder)
+        self._publish(before, {folder.name: folder.size()}, {}, marks or {})
+
+    def current(self) -> Location:
+        """Where the latest files lie."""
+        (folder,) = self.require_latest().folders
+        return self.location / folder
+
+    def built_from(self, state: str, fill: Callable[[Location], object]) -> Location:
+        """The files for that state of their input. ``fill`` is called only if there are none."""
+        if self.mark(BUILT_FROM) != state:
+            self.replace(fill, {BUILT_FROM: state})
+        return self.current()
+
+
+def find_stored(spark: SparkSession, root: str) -> list[Versioned]:
+    """Every table, model or other versioned folder that lies one or two levels below ``root``."""
+    top = Location(spark, root)
+    logs = top.glob("*/_versions") + top.glob("*/*/_versions")
+    return [Versioned(spark, log.parent.path) for log in logs]
+
+
+def _read_version(entry: Location) -> Version:
+    return Version(**json.loads(entry.read_text()))

@@ -11,6 +11,10 @@ _USES = "-- uses:"
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """The self-contained text of the statement called ``name``."""
     text = _FILES[name].read_text(encoding="utf-8")

@@ -2,6 +2,7 @@
 
 Payments may arrive months late and must still count, so no watermark could ever release state.
 The state therefore lives in tables cut into periods rather than in the state store: a batch reads
-and writes only the periods it touches, and the rest costs no executor memory. Each table records
-the batch it last took together with the data, so a replayed batch changes nothing.
+only the periods it touches, rewrites only the folders that hold its keys, and the rest costs the
+executors nothing. Each table records the batch it last took together with the data, so a replayed
+batch changes nothing.
 """

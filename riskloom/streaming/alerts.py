@@ -5,15 +5,16 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.risk import is_alert
+from riskloom.functions.risk import is_alert, is_chargeback
+from riskloom.jobs import job
 from riskloom.operators.joins import join_nulls_equal, union_all
 from riskloom.plans.monitoring.workload import SCORE_ORDER
 from riskloom.schemas import PAYMENT_KEY
 from riskloom.scratch import materialized
-from riskloom.sources.tables import PeriodTable
-from riskloom.streaming.runner import Batch, StreamJob, grain_of_inputs, replay_input
+from riskloom.sources.periods import PeriodTable
+from riskloom.streaming.replay import grain_of_inputs, replay_input
+from riskloom.streaming.runner import Batch, StreamJob
 
-CHARGEBACK = "chargeback"
 CONFIRMATION_DAYS = 30
 
 _LATEST_SCORE = (*SCORE_ORDER, "fraud_probability", "amount", "is_open")
@@ -96,25 +97,28 @@ class ChargebackMatchStream(StreamJob):
 def alerts_and_chargebacks(scores: DataFrame, updates: DataFrame) -> DataFrame:
     """The alerts among the scores and the chargebacks among the updates, as one stream."""
     alerts = scores.where(is_alert()).select(*PAYMENT_KEY, "model_version", "scored_at")
-    chargebacks = updates.where(F.col("change_kind") == CHARGEBACK)
-    chargebacks = chargebacks.select(*PAYMENT_KEY, "update_id", "received_at", "amount")
+    chargebacks = updates.where(is_chargeback()).select(
+        *PAYMENT_KEY, "update_id", "received_at", "amount"
+    )
     return union_all([alerts, chargebacks]).dropna(subset=PAYMENT_KEY)
 
 
+@job
 def stream_alert_queue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the score log into the alert queue."""
     job = AlertQueueStream(spark, output_dir, grain_of_inputs(spark, data_dir, "score_log"))
-    return job.catch_up(replay_input(spark, data_dir, "score_log"))
+    return job.catch_up(replay_input(job, data_dir, "score_log"))
 
 
+@job
 def stream_alert_chargebacks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream scores and updates, to see which alerts a chargeback confirmed and how soon."""
-    scores, updates = map(partial(replay_input, spark, data_dir), ("score_log", "txn_updates"))
     job = ChargebackMatchStream(spark, output_dir, grain_of_inputs(spark, data_dir, "txn_updates"))
+    scores, updates = map(partial(replay_input, job, data_dir), ("score_log", "txn_updates"))
     return job.catch_up(alerts_and_chargebacks(scores, updates))
 
 

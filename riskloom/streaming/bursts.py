@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import nan_as_null
+from riskloom.jobs import job
 from riskloom.plans.features.cards import timed_card_rows
-from riskloom.sources.tables import PeriodTable
-from riskloom.streaming.runner import Batch, StreamJob, grain_of_inputs, replay_input
+from riskloom.sources.periods import PeriodTable
+from riskloom.streaming.replay import grain_of_inputs, replay_input
+from riskloom.streaming.runner import Batch, StreamJob
 
 MAX_GAP_SECONDS = 600
 MIN_BURST_PAYMENTS = 3
@@ -21,27 +23,29 @@ _IS_BURST = f"payments >= {MIN_BURST_PAYMENTS}"
 _PAYMENTS = "card_id long, trans_num string, ts timestamp_ntz, max_amount double"
 _RUNS = """card_id long, first_ts timestamp_ntz, last_ts timestamp_ntz, payments long,
     max_amount double"""
+_PAYMENT = ("card_id", "trans_num", "ts")
+_CARD_DAY = ("card_id", "day")
 
 
 class BurstStream(StreamJob):
     """Keeps the bursts of a card feed current, open ones included. A late payment may join two.
 
     A busy card's run can last for months. Runs are therefore found day by day, over at most one row
-    per second, and only for the days that a batch touches. The pieces near midnight, at most two
-    per card and day, are then joined up.
+    per second, and only for the cards and days that a batch touches. The pieces near midnight, at
+    most two per card and day, are then joined up.
     """
 
     @cached_property
     def payments(self) -> PeriodTable:
-        return self._table("card_payments", _PAYMENTS)
+        return self._table("card_payments", _PAYMENTS, keys=_PAYMENT)
 
     @cached_property
     def pieces(self) -> PeriodTable:
-        return self._table("daily_runs", _RUNS, "first_ts")
+        return self._table("daily_runs", f"day date, {_RUNS}", keys=_CARD_DAY, time_column="day")
 
     @cached_property
     def bursts(self) -> PeriodTable:
-        return self._table("bursts", _RUNS, "first_ts")
+        return self._table("bursts", _RUNS, keys=["card_id", "first_ts"], time_column="first_ts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         amount = nan_as_null(F.col("amt")).alias("max_amount")
@@ -51,11 +55,12 @@ class BurstStream(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         periods = self.payments.periods_of(rows)
         if batch.is_due(self.payments):
-            together = self.payments.read_periods(periods).unionByName(rows)
-            self.payments.replace_periods(periods, _distinct_payments(together), batch.marks)
+            self.payments.merge(rows, _distinct_payments, batch.marks, periods)
         if batch.is_due(self.pieces):
-            pieces = _daily_runs(self.payments.read_periods(periods))
-            self.pieces.replace_periods(periods, pieces, batch.marks)
+            touched = _with_day(rows).select(*_CARD_DAY).distinct()
+            stored = _with_day(self.payments.read_periods(periods))
+            pieces = _daily_runs(stored.join(touched, list(_CARD_DAY), "left_semi"))
+            self.pieces.replace_keys(periods, touched, pieces, batch.marks)
         if batch.is_due(self.bursts):
             self.bursts.replace(_whole_bursts(self.pieces.read()), batch.marks)
 
@@ -63,31 +68,37 @@ class BurstStream(StreamJob):
         return self.bursts.read()
 
 
+@job
 def stream_card_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the card feed, and return the runs of three or more quick payments."""
     job = BurstStream(spark, output_dir, grain_of_inputs(spark, data_dir, "card_txns"))
-    return job.catch_up(replay_input(spark, data_dir, "card_txns"))
+    return job.catch_up(replay_input(job, data_dir, "card_txns"))
 
 
 def _distinct_payments(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("card_id", "trans_num", "ts").agg(F.max("max_amount").alias("max_amount"))
+    return rows.groupBy(*_PAYMENT).agg(F.max("max_amount").alias("max_amount"))
+
+
+def _with_day(payments: DataFrame) -> DataFrame:
+    return payments.withColumn("day", F.col("ts").cast("date"))
 
 
 def _daily_runs(payments: DataFrame) -> DataFrame:
     """Each day's runs that are bursts, or that might become one together with another day's."""
     seconds = (
-        payments.groupBy("card_id", F.col("ts").alias("first_ts"))
+        payments.groupBy(*_CARD_DAY, F.col("ts").alias("first_ts"))
         .agg(F.count("*").alias("payments"), F.max("max_amount").alias("max_amount"))
-        .selectExpr("*", "first_ts AS last_ts", "date(first_ts) AS day")
+        .withColumn("last_ts", F.col("first_ts"))
     )
-    return _join_up(seconds, ["card_id", "day"]).where(f"{_IS_BURST} OR {_NEAR_MIDNIGHT}")
+    return _join_up(seconds, _CARD_DAY).where(f"{_IS_BURST} OR {_NEAR_MIDNIGHT}")
 
 
 def _whole_bursts(pieces: DataFrame) -> DataFrame:
     overnight = _join_up(pieces.where(_NEAR_MIDNIGHT), ["card_id"])
-    return pieces.where(f"NOT ({_NEAR_MIDNIGHT})").unionByName(overnight).where(_IS_BURST)
+    within_a_day = pieces.where(f"NOT ({_NEAR_MIDNIGHT})").drop("day")
+    return within_a_day.unionByName(overnight).where(_IS_BURST)
 
 
 def _join_up(pieces: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -105,5 +116,5 @@ def _join_up(pieces: DataFrame, within: Sequence[str]) -> DataFrame:
             F.sum("payments").alias("payments"),
             F.max("max_amount").alias("max_amount"),
         )
-        .select("card_id", "first_ts", "last_ts", "payments", "max_amount")
+        .drop("run")
     )

@@ -6,19 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.plans.lakehouse.bronze import (
-    bronze_rows,
-    load_report,
-    quarantined_lines,
-    restore_landing,
-)
+from riskloom.jobs import job
+from riskloom.plans.lakehouse.bronze import bronze_rows, load_report, quarantined_lines
 from riskloom.scratch import materialized
 from riskloom.session import concurrently, small_frame
-from riskloom.sources.deliveries import file_headers
+from riskloom.sources.deliveries import Landing
 from riskloom.sources.feeds import FEEDS
 from riskloom.sources.lakehouse import Lakehouse
 from riskloom.sources.tables import Table
-from riskloom.streaming.runner import REPLAY_BATCHES, Batch, StreamJob
+from riskloom.streaming.replay import REPLAY_BATCHES, replay_landing
+from riskloom.streaming.runner import Batch, StreamJob
 
 _TOTALS = "rows_loaded long, rows_quarantined long, amount_total double, fraud_rows long"
 
@@ -29,12 +26,13 @@ class BronzeStream(StreamJob):
     Each source keeps its declared columns; any others that a file brings go to ``other_fields``.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        super().__init__(spark, root)
-        self.lake = Lakehouse(spark, self.root)
+    def __init__(self, lake: Lakehouse, landing: Landing):
+        super().__init__(lake.spark, lake.root)
+        self.lake = lake
+        self.landing = landing
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with materialized(file_headers(rows)) as headers:
+        with materialized(self.landing.headers(rows)) as headers:
             appends = [
                 partial(table.append, new_rows, batch.marks)
                 for table, new_rows in self._sort_out(rows, headers).items()
@@ -64,11 +62,13 @@ class BronzeStream(StreamJob):
         return loads | {self.lake.quarantine: quarantined_lines(lines, headers)}
 
 
+@job
 def stream_ingest_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the archived CSV deliveries into Bronze, a share of the files at a time."""
-    landing = restore_landing(spark, data_dir)
+    lake = Lakehouse(spark, output_dir)
+    landing = replay_landing(spark, data_dir, lake.root)
     files, _ = landing.inventory()
     stream = landing.line_stream(files_per_batch=files // REPLAY_BATCHES + 1)
-    return BronzeStream(spark, output_dir).catch_up(stream)
+    return BronzeStream(lake, landing).catch_up(stream)

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import is_alert
+from riskloom.jobs import job
 from riskloom.operators.joins import join_nulls_equal
 from riskloom.plans.monitoring.outcomes import SCORE_KEY
 from riskloom.scratch import materialized
-from riskloom.sources.tables import PeriodTable
-from riskloom.streaming.runner import Batch, StreamJob, grain_of_inputs, replay_input
+from riskloom.sources.periods import PeriodTable
+from riskloom.streaming.replay import grain_of_inputs, replay_input
+from riskloom.streaming.runner import Batch, StreamJob
 
 WINDOW_LENGTH, WINDOW_SLIDE = "1 hour", "15 minutes"
 
 _SEEN = "model_version int, transaction_id string, ts timestamp_ntz"
 _FIGURES = """model_version int, window_start timestamp_ntz, payments long, alerts long,
     volume double"""
+_WINDOW = ("model_version", "window_start")
 _MEASURES = ("payments", "alerts", "volume")
 
 
@@ -25,11 +28,11 @@ class WindowKpiStream(StreamJob):
 
     @cached_property
     def seen(self) -> PeriodTable:
-        return self._table("counted_scores", _SEEN)
+        return self._table("counted_scores", _SEEN, keys=SCORE_KEY)
 
     @cached_property
     def figures(self) -> PeriodTable:
-        return self._table("window_kpis", _FIGURES, "window_start")
+        return self._table("window_kpis", _FIGURES, keys=_WINDOW, time_column="window_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*SCORE_KEY, "amount", is_alert().alias("is_alert"))
@@ -55,12 +58,13 @@ class WindowKpiStream(StreamJob):
         )
 
 
+@job
 def stream_window_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the score log into figures per model and sliding hour."""
     job = WindowKpiStream(spark, output_dir, grain_of_inputs(spark, data_dir, "score_log"))
-    return job.catch_up(replay_input(spark, data_dir, "score_log"))
+    return job.catch_up(replay_input(job, data_dir, "score_log"))
 
 
 def _per_window(scores: DataFrame) -> DataFrame:
@@ -74,5 +78,4 @@ def _per_window(scores: DataFrame) -> DataFrame:
 
 
 def _add_up(figures: DataFrame) -> DataFrame:
-    windows = figures.groupBy("model_version", "window_start")
-    return windows.agg(*(F.sum(name).alias(name) for name in _MEASURES))
+    return figures.groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in _MEASURES))

@@ -1,7 +1,6 @@
-"""Running a stream into tables exactly once, and replaying a stored table as a stream."""
+"""Running a stream into tables exactly once."""
 
 import json
-import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -10,13 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskloom.scratch import scratch_folder
-from riskloom.sources.inputs import input_bytes, input_location, read_input
+from riskloom.sources.periods import Grain, PeriodTable
 from riskloom.sources.storage import Location
-from riskloom.sources.tables import Grain, PeriodTable, grain_for
 from riskloom.sources.versions import Marks, Versioned
 
-REPLAY_BATCHES = 3
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -80,28 +76,5 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: str | StructType, time_column: str = "ts") -> PeriodTable:
-        return PeriodTable(self.spark, f"{self.root}/{name}", schema, self.grain, time_column)
-
-
-def replay_input(
-    spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """Read an input table as a stream of about that many batches, as for a backfill.
-
-    A file is the unit of streaming. A table with enough files is streamed where it lies; one with
-    too few is first cut into pieces in scratch storage.
-    """
-    table, path = read_input(spark, data_dir, name), input_location(spark, data_dir, name).path
-    if len(table.inputFiles()) < batches:
-        path, piece_rows = scratch_folder(spark, "replay"), math.ceil(table.count() / batches)
-        table.write.mode("append").option("maxRecordsPerFile", piece_rows).parquet(path)
-        table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = max(round(len(table.inputFiles()) / batches), 1)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
-def grain_of_inputs(spark: SparkSession, data_dir: str, *names: str) -> Grain:
-    """The period length that suits tables built from these inputs."""
-    return grain_for(input_bytes(spark, data_dir, *names))
+    def _table(self, name: str, schema: str | StructType, **layout) -> PeriodTable:
+        return PeriodTable(self.spark, f"{self.root}/{name}", schema, self.grain, **layout)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.functions.risk import is_alert
+from riskloom.jobs import job
 from riskloom.models.fitting import score
 from riskloom.operators.joins import join_nulls_equal, union_all
-from riskloom.operators.velocity import VELOCITY_HORIZON, restate_velocity
+from riskloom.operators.velocity import VELOCITY_HORIZON, cell_and_second, near_moves, with_velocity
 from riskloom.plans.experiments.holdout import save_history_model
 from riskloom.plans.lakehouse.gold import with_row_features
 from riskloom.plans.lakehouse.silver import fill_gaps, harmonise, survivors
@@ -17,8 +18,9 @@ from riskloom.schemas import PAYMENT_KEY, PAYMENTS, SCORES
 from riskloom.scratch import materialized
 from riskloom.sources.feeds import CARD
 from riskloom.sources.lakehouse import Lakehouse
-from riskloom.sources.tables import Grain, PeriodTable
-from riskloom.streaming.runner import Batch, StreamJob, grain_of_inputs, replay_input
+from riskloom.sources.periods import Grain, PeriodTable
+from riskloom.streaming.replay import grain_of_inputs, replay_input
+from riskloom.streaming.runner import Batch, StreamJob
 
 _SCORED_PAYMENTS = (
     StructType(list(PAYMENTS.fields))
@@ -57,37 +59,43 @@ class ScoringStream(StreamJob):
         return fill_gaps(harmonise({CARD: stream})).where("ts IS NOT NULL")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
+        if not batch.is_due(self.scores):
+            return
         periods = self.scores.periods_of(rows, reach_seconds=VELOCITY_HORIZON)
-        if batch.is_due(self.scores):
-            self._revise_scores(rows, periods, batch)
-        if batch.is_due(self.alerts):
-            alerts = self.scores.read_periods(periods).where(is_alert()).select(*SCORES.names)
-            self.alerts.replace_periods(periods, alerts, batch.marks)
+        known = self.scores.read_periods(periods).select(*PAYMENTS.names)
+        with materialized(_affected(known, rows)) as nearby:
+            restated = with_velocity(nearby).where("affected")
+            rescored = score(self.model, with_row_features(restated))
+            with materialized(rescored.select(*_SCORED_PAYMENTS.names)) as fresh:
+                # The scores go last: until they are stored, a replay revises the same payments.
+                if batch.is_due(self.alerts):
+                    alerts = fresh.where(is_alert()).select(*SCORES.names)
+                    self.alerts.replace_keys(periods, fresh, alerts, batch.marks)
+                self.scores.replace_keys(periods, fresh, fresh, batch.marks)
 
     def result(self) -> DataFrame:
         shown = ("amount", "fraud_label", "tx_velocity", "fraud_probability", "prediction")
         return self.scores.read().select(*PAYMENT_KEY, *shown, is_alert().alias("is_alert"))
 
-    def _revise_scores(self, rows: DataFrame, periods: set[str], batch: Batch) -> None:
-        stored = self.scores.read_periods(periods)
-        with materialized(survivors(rows)) as arrived:
-            known = stored.select(*PAYMENTS.names)
-            rivals = union_all([join_nulls_equal(known, arrived, PAYMENT_KEY, "left_semi"), arrived])
-            others = join_nulls_equal(known, arrived, PAYMENT_KEY, "left_anti")
-            with materialized(survivors(rivals)) as winners:
-                restated = restate_velocity(union_all([others, winners]), rivals)
-                rescored = score(self.model, with_row_features(restated)).select(*stored.columns)
-                with materialized(rescored) as fresh:
-                    kept = join_nulls_equal(stored, fresh, PAYMENT_KEY, "left_anti")
-                    self.scores.replace_periods(periods, union_all([kept, fresh]), batch.marks)
-
 
+@job
 def stream_score_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a model on the history, then score the card feed with it as a stream."""
+    """Score the card feed as a stream. Without a saved model, one is trained on the history."""
     lake = Lakehouse(spark, output_dir)
-    save_history_model(lake, data_dir)
+    if lake.model.latest() is None:
+        save_history_model(lake, data_dir)
     grain = grain_of_inputs(spark, data_dir, CARD.table)
     job = ScoringStream(spark, lake.model.load(), lake.root, grain)
-    return job.catch_up(replay_input(spark, data_dir, CARD.table))
+    return job.catch_up(replay_input(job, data_dir, CARD.table))
+
+
+def _affected(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The payments, as they now stand, around every place that an arrival may enter or vacate."""
+    named = arrived.select(*PAYMENT_KEY).distinct()
+    rivals = union_all([join_nulls_equal(known, named, PAYMENT_KEY, "left_semi"), arrived])
+    others = join_nulls_equal(known, named, PAYMENT_KEY, "left_anti")
+    placing = cell_and_second()
+    standing = union_all([others, survivors(rivals)]).withColumns(placing)
+    return near_moves(standing, rivals.withColumns(placing)).drop(*placing)

@@ -1,13 +1,16 @@
 """Keeping Silver current from the three feeds."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.jobs import job
 from riskloom.plans.lakehouse.silver import harmonise
 from riskloom.plans.upkeep.loads import PaymentStore
+from riskloom.session import concurrently
 from riskloom.sources.feeds import FEEDS
-from riskloom.streaming.runner import Batch, StreamJob, grain_of_inputs, replay_input
+from riskloom.streaming.replay import grain_of_inputs, replay_input
+from riskloom.streaming.runner import Batch, StreamJob
 
 
 class SilverStream(StreamJob):
@@ -25,10 +28,12 @@ class SilverStream(StreamJob):
         return self.store.table.read()
 
 
+@job
 def stream_clean_silver(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the three feeds into Silver, with duplicates removed across batches."""
-    stream = harmonise({feed: replay_input(spark, data_dir, feed.table) for feed in FEEDS})
     grain = grain_of_inputs(spark, data_dir, *(feed.table for feed in FEEDS))
-    return SilverStream(spark, output_dir, grain).catch_up(stream)
+    job = SilverStream(spark, output_dir, grain)
+    streams = concurrently(spark, [partial(replay_input, job, data_dir, f.table) for f in FEEDS])
+    return job.catch_up(harmonise(dict(zip(FEEDS, streams, strict=True))))

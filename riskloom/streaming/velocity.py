@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import epoch_second, from_seconds
+from riskloom.jobs import job
 from riskloom.operators.joins import union_all
 from riskloom.operators.trailing import SECOND, trailing_sums
-from riskloom.operators.velocity import CELL, VELOCITY_HORIZON, cell_and_second
-from riskloom.sources.tables import PeriodTable
-from riskloom.streaming.runner import Batch, StreamJob, grain_of_inputs, replay_input
+from riskloom.operators.velocity import CELL, VELOCITY_HORIZON, cell_and_second, near_moves
+from riskloom.scratch import materialized
+from riskloom.sources.periods import PeriodTable
+from riskloom.streaming.replay import grain_of_inputs, replay_input
+from riskloom.streaming.runner import Batch, StreamJob
 
+_KEYS = (*CELL, "at_second")
 _COUNTS = (
     "lat_grid double, long_grid double, at_second timestamp_ntz, payments long, tx_velocity long"
 )
@@ -22,7 +26,7 @@ class VelocityStream(StreamJob):
 
     @cached_property
     def counts(self) -> PeriodTable:
-        return self._table("velocity", _COUNTS, "at_second")
+        return self._table("velocity", _COUNTS, keys=_KEYS, time_column="at_second")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         placed = stream.where("ts IS NOT NULL").withColumns(cell_and_second())
@@ -32,24 +36,29 @@ class VelocityStream(StreamJob):
         if not batch.is_due(self.counts):
             return
         periods = self.counts.periods_of(rows, reach_seconds=VELOCITY_HORIZON)
-        stored = self.counts.read_periods(periods)
+        second = epoch_second(F.col("at_second"))
+        arrived = rows.withColumns({SECOND: second, "payments": F.lit(1), "arrivals": F.lit(1)})
+        stored = self.counts.read_periods(periods).withColumn(SECOND, second)
         per_second = (
-            union_all([stored, rows.withColumns({"payments": F.lit(1), "arrivals": F.lit(1)})])
-            .groupBy(*CELL, "at_second")
-            .agg(*(F.sum(name).alias(name) for name in ("payments", "arrivals", "tx_velocity")))
-            .withColumn(SECOND, epoch_second(F.col("at_second")))
+            union_all([near_moves(stored, arrived), arrived])
+            .groupBy(*CELL, "at_second", SECOND)
+            .agg(F.sum("payments").alias("payments"), F.sum("arrivals").alias("arrivals"))
         )
-        sums = {f"recent_{name}": (name, VELOCITY_HORIZON) for name in ("payments", "arrivals")}
-        # Only an hour that holds an arrival is sure to lie wholly within the periods that were read.
-        velocity = F.expr("if(recent_arrivals > 0, recent_payments, tx_velocity)")
-        revised = trailing_sums(per_second, CELL, sums).withColumn("tx_velocity", velocity)
-        self.counts.replace_periods(periods, revised.select(*stored.columns), batch.marks)
+        sums = {
+            "tx_velocity": ("payments", VELOCITY_HORIZON),
+            "recent_arrivals": ("arrivals", VELOCITY_HORIZON),
+        }
+        # A count changes only if the hour before it holds an arrival.
+        changed = trailing_sums(per_second, CELL, sums).where("recent_arrivals > 0")
+        with materialized(changed.select(*_KEYS, "payments", "tx_velocity")) as revised:
+            self.counts.replace_keys(periods, revised, revised, batch.marks)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
+@job
 def stream_velocity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the history into per-cell trailing-hour counts."""
     job = VelocityStream(spark, output_dir, grain_of_inputs(spark, data_dir, "txn_history"))
-    return job.catch_up(replay_input(spark, data_dir, "txn_history"))
+    return job.catch_up(replay_input(job, data_dir, "txn_history"))
