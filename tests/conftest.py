@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from riskloom.schemas import INPUT_TABLES
 from riskloom.session import build_session
+from tests.odd_rows import write_table, write_with_odd_rows
 from tests.support import settings
 
 
@@ -17,6 +19,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.driver.memory": "6g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
@@ -46,15 +49,21 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def tiny_data(data_root) -> str:
-    return str(data_root / "sf0.001")
+def odd_data(data_root, tmp_path_factory) -> str:
+    """The smallest tables with many odd rows, for results that can be stated exactly."""
+    return write_with_odd_rows(data_root / "sf0.001", tmp_path_factory.mktemp("odd"), 400)
 
 
 @pytest.fixture(scope="session")
-def small_data(data_root) -> str:
-    return str(data_root / "sf0.01")
+def training_data(data_root, tmp_path_factory) -> str:
+    """Enough fraud to learn from, with a few odd rows."""
+    return write_with_odd_rows(data_root / "sf0.01", tmp_path_factory.mktemp("training"), 20)
 
 
 @pytest.fixture(scope="session")
-def medium_data(data_root) -> str:
-    return str(data_root / "sf0.1")
+def empty_data(tmp_path_factory) -> str:
+    """Input tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in INPUT_TABLES:
+        write_table(folder, name, [])
+    return str(folder)

@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -52,6 +53,11 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, sql: str) -> pa.Table:
+    """What DuckDB gives for a statement over the folder's input tables."""
+    return database(data_dir).sql(sql).to_arrow_table()
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples, in an order that does not depend on how they were produced."""
     if isinstance(result, DataFrame):
@@ -71,20 +77,40 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as DuckDB gives."""
-    actual, expected = result.toArrow(), database(data_dir).sql(sql).to_arrow_table()
+    actual, expected = result.toArrow(), sql_rows(data_dir, sql)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual, expected)
 
 
+def without_generated_ids(payments: DataFrame | pa.Table) -> list[tuple]:
+    """The rows with the anonymised feed's ids, whose form is open, blanked out."""
+    return [
+        ("generated" if (row[0] or "").startswith("anon-") else row[0], *row[1:])
+        for row in rows_of(payments)
+    ]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark starts out with, as text."""
+    printed = StringIO()
+    with redirect_stdout(printed):
+        rows.explain()
+    return printed.getvalue()
+
+
 def pairwise_auc(scores: Sequence[float], labels: Sequence[int | None]) -> float:
     """The ROC area by its definition."""
     scores, labels = np.asarray(scores, dtype=float), np.asarray(labels, dtype=float)
     legit = scores[labels == 0]
-    return float(np.mean([(s > legit).mean() + (s == legit).mean() / 2 for s in scores[labels == 1]]))
+    wins = [(fraud > legit).mean() + (fraud == legit).mean() / 2 for fraud in scores[labels == 1]]
+    return float(np.mean(wins))
 
 
 def _columns(table: pa.Table) -> list[tuple]:
-    return [(f.name, [f.type.value_type] if pa.types.is_list(f.type) else f.type) for f in table.schema]
+    return [
+        (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type)
+        for field in table.schema
+    ]
 
 
 def _sort_key(row: tuple) -> tuple:
