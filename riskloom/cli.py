@@ -3,20 +3,23 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs import all_jobs, summary, writes_tables
 from riskloom.plans.dashboard.panels import format_banner, refresh_from_lakehouse
 from riskloom.plans.lakehouse.audit import EXPECTED_ROWS, PASS, audit, stored_schemas
+from riskloom.plans.lakehouse.settings import Settings
 from riskloom.plans.lakehouse.stages import STAGE_NAMES, run_stages
 from riskloom.session import build_session
 from riskloom.sources.deliveries import Landing
-from riskloom.sources.lakehouse import Lakehouse
+from riskloom.sources.lakehouse import LAYER_SCHEMAS, Lakehouse
 from riskloom.sources.versions import find_stored
 from riskloom.streaming.ingest import BronzeStream
 
 _SHOWN_ROWS = 200
+_SHOWN_PANELS = {"histogram": "tenth", "volume_by_type": "place", "top_alerts": "place"}
 
 Options = argparse.Namespace
 
@@ -29,19 +32,34 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, function in all_jobs().items():
             print(f"{name:26} {summary(function)}")
         return 0
-    if options.command == "job" and options.output and not writes_tables(all_jobs()[options.name]):
-        parser.error(f"{options.name} writes no tables; use --save to keep its result")
-    if options.command == "run" and "bronze" in options.stages and not options.landing:
-        parser.error("the bronze stage needs --landing")
+    try:
+        _check(options)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     return options.action(spark or build_session(), options) or 0
 
 
+def _check(options: Options) -> None:
+    """Refuse what cannot work, before a session is started for it."""
+    if options.command == "job" and options.output and not writes_tables(all_jobs()[options.name]):
+        raise ValueError(f"{options.name} writes no tables; use --save to keep its result.")
+    if options.command == "run":
+        _settings(options)
+        if "bronze" in options.stages and not options.landing:
+            raise ValueError("The bronze stage needs --landing.")
+
+
+def _settings(options: Options) -> Settings:
+    return Settings(**{field.name: getattr(options, field.name) for field in fields(Settings)})
+
+
 def _run(spark: SparkSession, options: Options) -> int:
     """Run the unfinished stages from CSV files to alerts, and end with the audit."""
     landing = Landing(spark, options.landing) if options.landing else None
-    run_stages(Lakehouse(spark, options.lakehouse), landing, options.stages, options.force)
+    lake = Lakehouse(spark, options.lakehouse)
+    run_stages(lake, landing, options.stages, options.force, _settings(options))
     return _audit(spark, options) if STAGE_NAMES[-1] in options.stages else 0
 
 
@@ -61,13 +79,17 @@ def _audit(spark: SparkSession, options: Options) -> int:
 
 
 def _schemas(spark: SparkSession, options: Options) -> None:
-    """List the columns of the seven layers as they are stored."""
-    _show(stored_schemas(Lakehouse(spark, options.lakehouse)))
+    """List the columns of those of the seven layers that have been written."""
+    lake = Lakehouse(spark, options.lakehouse)
+    _show(stored_schemas(lake, [name for name in LAYER_SCHEMAS if lake.table(name).latest()]))
 
 
 def _dashboard(spark: SparkSession, options: Options) -> None:
-    """Refresh the dashboard's tables from Gold and the scores, and show the banner."""
-    _show(format_banner(refresh_from_lakehouse(Lakehouse(spark, options.lakehouse))))
+    """Refresh the dashboard's tables from Gold and the scores, and show all but the map."""
+    lake = Lakehouse(spark, options.lakehouse)
+    _show(format_banner(refresh_from_lakehouse(lake)))
+    for panel, order in _SHOWN_PANELS.items():
+        _show(lake.table(f"dashboard/{panel}").read().orderBy(order))
 
 
 def _leftovers(spark: SparkSession, options: Options) -> None:
@@ -111,6 +133,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--landing", help="the folder of the CSV deliveries")
     run.add_argument("--stages", nargs="+", choices=STAGE_NAMES, default=STAGE_NAMES)
     run.add_argument("--force", action="store_true", help="also repeat finished stages")
+    for field in fields(Settings):
+        flag, meaning = f"--{field.name.replace('_', '-')}", field.metadata["help"]
+        run.add_argument(
+            flag, type=field.type, default=field.default, help=f"{meaning} (default: %(default)s)"
+        )
     for audited in (run, check):
         audited.add_argument(
             "--expect", nargs="+", type=_expectation, default=[], metavar="LAYER=ROWS"

@@ -1,5 +1,7 @@
 """Arithmetic and calendar parts of zone-less timestamps."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ def anchor_plus_hours(hours: Column) -> Column:
     return from_seconds(hours.cast("long") * HOUR, FEED_ANCHOR)
 
 
+def before(day: date, time_column: str = "ts") -> Column:
+    """Whether a time, by default the payment's, lies before the start of the given day."""
+    return F.col(time_column) < F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def month_start(ts: Column) -> Column:
     """The first day of the timestamp's calendar month."""
     return F.trunc(ts.cast("date"), "month")

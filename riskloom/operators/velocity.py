@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import HOUR, epoch_second
 from riskloom.functions.geo import grid
 from riskloom.functions.numbers import floor_div
-from riskloom.operators.joins import join_nulls_equal, with_group_figures
+from riskloom.operators.joins import join_nulls_equal
+from riskloom.operators.lookup import GROUP_ROWS, GroupLookup
 from riskloom.operators.trailing import SECOND, trailing_sums
+from riskloom.scratch import materialize
 
 VELOCITY_HORIZON = HOUR
 CELL = ("lat_grid", "long_grid")
+_CELL_SECOND = (*CELL, SECOND)
 
 
 def cell_and_second() -> dict[str, Column]:
@@ -34,23 +37,24 @@ def with_cell_sums(
     """Add each payment's cell, and trailing sums over that cell.
 
     ``measures`` are integer aggregates per cell and second; ``sums`` is as in ``trailing_sums``.
-    Only those narrow aggregates pass through the windows. The payments are shuffled once at most.
+    Only those narrow aggregates pass through the windows.
     """
-    return with_group_figures(
-        payments.withColumns(cell_and_second()),
-        keys=[*CELL, SECOND],
-        aggregates=[measure.alias(name) for name, measure in measures.items()],
-        spread_by=["transaction_id"],
-        refine=lambda per_second: trailing_sums(per_second, CELL, sums).drop(*measures),
-    ).drop(SECOND)
+    placed = payments.withColumns(cell_and_second())
+    summed = trailing_sums(_per_second(placed, measures), CELL, sums).drop(*measures)
+    return GroupLookup(summed, _CELL_SECOND).add_to(placed)
 
 
 def with_velocity(payments: DataFrame, horizon: int = VELOCITY_HORIZON) -> DataFrame:
     """Add the cell and ``tx_velocity``, which counts the payment itself and its whole second.
 
-    Payments without a time count each other within their cell, and count for no one else.
+    Payments without a time count each other within their cell, and count for no one else. The
+    counts are computed at once, so the result can be read or filtered again without counting anew.
     """
-    return with_cell_sums(payments, {"_rows": F.count("*")}, {"tx_velocity": ("_rows", horizon)})
+    placed = payments.withColumns(cell_and_second())
+    counted = trailing_sums(_per_second(placed, {}), CELL, {"tx_velocity": (GROUP_ROWS, horizon)})
+    # In a quiet cell most payments are alone in their hour, and need no entry.
+    velocities = GroupLookup(counted.where("tx_velocity > 1"), _CELL_SECOND)
+    return velocities.add_to(placed).fillna({"tx_velocity": 1})
 
 
 def near_moves(rows: DataFrame, moves: DataFrame) -> DataFrame:
@@ -75,4 +79,9 @@ def restate_velocity(payments: DataFrame, moves: DataFrame) -> DataFrame:
     """
     placing = cell_and_second()
     nearby = near_moves(payments.withColumns(placing), moves.withColumns(placing)).drop(*placing)
-    return with_velocity(nearby).where("affected").drop("affected", *CELL)
+    return with_velocity(materialize(nearby)).where("affected").drop("affected", *CELL)
+
+
+def _per_second(placed: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return placed.groupBy(*_CELL_SECOND).agg(F.count("*").alias(GROUP_ROWS), *named)

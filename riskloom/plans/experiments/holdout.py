@@ -10,10 +10,8 @@ from riskloom.models.fitting import fit, has_inputs, score, usable
 from riskloom.operators.joins import union_all
 from riskloom.operators.sampling import TEST, TRAIN, poisson_copies, repeat_rows, subset
 from riskloom.plans.experiments.selection import labelled_examples
-from riskloom.plans.features.inputs import featured_history
-from riskloom.plans.lakehouse.gold import with_features
+from riskloom.plans.features.inputs import featured_feeds, featured_history
 from riskloom.plans.lakehouse.scoring import PAYMENT_FACTS, publish_scores
-from riskloom.plans.lakehouse.silver import cleaned_feeds
 from riskloom.plans.lakehouse.training import publish_model
 from riskloom.schemas import COORDINATES, PAYMENT_KEY
 from riskloom.scratch import materialize
@@ -46,7 +44,7 @@ def score_each_once(lake: Lakehouse, featured: DataFrame) -> DataFrame:
     """Score payments with the saved model, write scores and alerts, and return skipped rows too."""
     scored = materialize(score(lake.model.load(), featured).select(*PAYMENT_FACTS, *_SCORE))
     skipped = featured.where(~has_inputs()).select(*PAYMENT_FACTS)
-    publish_scores(lake, scored, skipped)
+    publish_scores(lake, featured, scored)
     return union_all([scored, skipped]).select(
         *PAYMENT_FACTS,
         F.col("prediction").isNull().alias("skipped"),
@@ -60,11 +58,6 @@ def save_history_model(lake: Lakehouse, data_dir: str) -> None:
     lake.model.save(fit_oversampled(labelled_examples(featured_history(lake.spark, data_dir))))
 
 
-def featured_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned feeds with their features. Velocity reads its input twice, so that is stored."""
-    return with_features(materialize(cleaned_feeds(spark, data_dir)))
-
-
 @job
 def train_leak_free(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on all labelled payments of the feeds, splitting before oversampling."""
@@ -76,10 +69,6 @@ def score_new_feeds(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Train on the booked history and score every new payment once, labelled or not."""
     lake = Lakehouse(spark, output_dir)
     _, featured = concurrently(
-        spark,
-        [
-            lambda: save_history_model(lake, data_dir),
-            lambda: materialize(featured_feeds(spark, data_dir).drop(*COORDINATES)),
-        ],
+        spark, [lambda: save_history_model(lake, data_dir), lambda: featured_feeds(spark, data_dir)]
     )
     return score_each_once(lake, featured)

@@ -11,7 +11,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import month_start
+from riskloom.functions.clock import before, month_start
 from riskloom.functions.risk import is_alert, is_fraud
 from riskloom.jobs import job
 from riskloom.models.attribution import input_importances
@@ -27,7 +27,7 @@ from riskloom.models.fitting import (
 from riskloom.models.metrics import confusion_counts
 from riskloom.models.trials import Trial, run_trials
 from riskloom.operators.sampling import class_sizes, class_weight, fixed_copies, fold, repeat_rows
-from riskloom.plans.features.inputs import HOLDOUT_START, before, featured_history
+from riskloom.plans.features.inputs import HOLDOUT_START, featured_history
 from riskloom.schemas import PAYMENT_KEY
 from riskloom.scratch import materialize
 from riskloom.session import small_frame

@@ -2,15 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.clock import before
 from riskloom.functions.risk import is_fraud, is_legit
 from riskloom.jobs import job
 from riskloom.models.fitting import NUMERIC_INPUTS, has_inputs, usable
 from riskloom.operators.ordered import number_rows
 from riskloom.plans.lakehouse.gold import with_features
+from riskloom.plans.lakehouse.silver import cleaned_feeds
 from riskloom.schemas import PAYMENT_KEY
+from riskloom.scratch import materialize
 from riskloom.session import small_frame
 from riskloom.sources.inputs import read_input
 
@@ -18,16 +21,16 @@ from riskloom.sources.inputs import read_input
 HOLDOUT_START = date(2018, 12, 1)
 
 
-def before(day: date) -> Column:
-    """Whether a payment was made before the given day."""
-    return F.col("ts") < F.lit(day.isoformat()).cast("timestamp_ntz")
-
-
 def featured_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All booked payments with their features."""
     return with_features(read_input(spark, data_dir, "txn_history"))
 
 
+def featured_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned feeds with their features. Velocity reads its input again, so that is stored."""
+    return with_features(materialize(cleaned_feeds(spark, data_dir)))
+
+
 def type_indexes(payments: DataFrame) -> DataFrame:
     """Number the types from 0, most frequent first. A last, typeless row is for unseen ones."""
     counts = (
@@ -54,14 +57,17 @@ def input_vectors(featured: DataFrame, indexes: DataFrame) -> DataFrame:
     )
 
 
+def input_values(featured: DataFrame, *kept: str) -> DataFrame:
+    """One row per payment and numeric input: the kept columns, ``feature`` and its ``value``."""
+    numbers = featured.select(*kept, *(F.col(name).cast("double") for name in NUMERIC_INPUTS))
+    return numbers.unpivot(list(kept), None, "feature", "value")
+
+
 def class_statistics(featured: DataFrame) -> DataFrame:
     """Per source and numeric input: its range, its mean in each class, and its spread."""
-    values = usable(featured).select(
-        "source_tag", "fraud_label", *(F.col(name).cast("double") for name in NUMERIC_INPUTS)
-    )
     value = F.col("value")
     return (
-        values.unpivot(["source_tag", "fraud_label"], None, "feature", "value")
+        input_values(usable(featured), "source_tag", "fraud_label")
         .groupBy("source_tag", "feature")
         .agg(
             F.count("*").alias("payments"),

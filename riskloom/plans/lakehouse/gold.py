@@ -9,7 +9,8 @@ from riskloom.functions.risk import is_fraud, is_labelled, is_legit, outlier_fla
 from riskloom.jobs import job
 from riskloom.operators.joins import union_all
 from riskloom.operators.sampling import poisson_copies, repeat_rows
-from riskloom.operators.velocity import with_velocity
+from riskloom.operators.velocity import VELOCITY_HORIZON, with_velocity
+from riskloom.plans.lakehouse.settings import DEFAULTS, Settings
 from riskloom.plans.lakehouse.silver import read_feeds, write_silver
 from riskloom.schemas import GOLD
 from riskloom.sources.lakehouse import Lakehouse
@@ -25,15 +26,22 @@ def with_row_features(payments: DataFrame) -> DataFrame:
     return payments.withColumns(features)
 
 
-def with_features(payments: DataFrame) -> DataFrame:
+def with_features(payments: DataFrame, horizon: int = VELOCITY_HORIZON) -> DataFrame:
     """Give payments the Gold columns. Pass all of them: unlabelled ones count for velocity too."""
-    return with_row_features(with_velocity(payments)).select(*GOLD.names)
+    return with_row_features(with_velocity(payments, horizon)).select(*GOLD.names)
 
 
-def write_gold(lake: Lakehouse, marks: Marks | None = None) -> None:
-    """Replace Gold, rows and schema, with one row per copy of each labelled Silver payment."""
-    labelled = with_features(lake.silver.read()).where(is_labelled())
-    lake.gold.replace(repeat_rows(labelled, poisson_copies()), marks, replace_schema=True)
+def write_gold(
+    lake: Lakehouse, settings: Settings = DEFAULTS, marks: Marks | None = None
+) -> DataFrame:
+    """Replace Gold, rows and schema, with one row per copy of each labelled Silver payment.
+
+    Returns the few frauds that drew no copy, with their features.
+    """
+    labelled = with_features(lake.silver.read(), settings.velocity_seconds).where(is_labelled())
+    copies = poisson_copies(settings.fraud_copies, settings.seed)
+    lake.gold.replace(repeat_rows(labelled, copies), marks, replace_schema=True)
+    return labelled.where(is_fraud() & (copies == 0))
 
 
 def gold_lakehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Lakehouse:
@@ -47,10 +55,11 @@ def gold_lakehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -
 @job
 def build_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write Silver and Gold, and return each labelled payment with its number of Gold copies."""
-    lake = gold_lakehouse(spark, data_dir, output_dir)
+    lake = Lakehouse(spark, output_dir)
+    write_silver(lake, read_feeds(spark, data_dir))
+    never_drawn = write_gold(lake)
     gold = lake.gold.read()
     # Only frauds have copies, so the honest majority need not be shuffled to be counted.
     honest = gold.where(is_legit()).withColumn("copies", F.lit(1).cast("long"))
     drawn = gold.where(is_fraud()).groupBy(*GOLD.names).agg(F.count("*").alias("copies"))
-    never_drawn = with_features(lake.silver.read()).where(is_fraud() & (poisson_copies() == 0))
     return union_all([honest, drawn, never_drawn.withColumn("copies", F.lit(0))])

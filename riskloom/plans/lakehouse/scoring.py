@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.risk import ALERT_THRESHOLD, is_alert, is_labelled
+from riskloom.functions.risk import ALERT_THRESHOLD, is_alert, is_fraud
 from riskloom.jobs import job
-from riskloom.models.fitting import has_inputs, score
-from riskloom.operators.joins import join_nulls_equal, union_all
+from riskloom.models.fitting import score
+from riskloom.operators.joins import union_all
 from riskloom.plans.lakehouse.gold import gold_lakehouse
+from riskloom.plans.lakehouse.settings import DEFAULTS, Settings
 from riskloom.plans.lakehouse.training import write_model
 from riskloom.schemas import PAYMENT_KEY, SCORES
 from riskloom.sources.lakehouse import Lakehouse
@@ -22,31 +23,35 @@ PAYMENT_FACTS = (*PAYMENT_KEY, "amount", "transaction_type", "source_tag", "frau
 
 def publish_scores(
     lake: Lakehouse,
+    offered: DataFrame,
     scored: DataFrame,
-    skipped: DataFrame,
     marks: Marks | None = None,
     threshold: float = ALERT_THRESHOLD,
 ) -> dict[str, int]:
     """Replace the scores and the alerts, and report how many rows were scored, skipped, alerted.
 
     The alerts are taken from the written scores, so the model runs once and the two tables agree.
+    Of the ``offered`` rows, those without a score count as skipped. No column is read for a count.
     """
     lake.scores.replace(scored.select(*SCORES.names), marks)
     scores = lake.scores.read()
     lake.alerts.replace(scores.where(is_alert(threshold)), marks)
 
-    parts = {"scored": scores, "skipped": skipped, "alerts": lake.alerts.read()}
+    parts = {"offered": offered, "scored": scores, "alerts": lake.alerts.read()}
     tagged = union_all(rows.select(F.lit(name).alias("part")) for name, rows in parts.items())
     counts = tagged.agg(*(F.count_if(F.col("part") == name).alias(name) for name in parts))
-    report = counts.first().asDict()
+    report = counts.selectExpr("scored", "offered - scored AS skipped", "alerts").first().asDict()
     log.info("Scored %(scored)d rows, skipped %(skipped)d, raised %(alerts)d alerts.", report)
     return report
 
 
-def write_scores(lake: Lakehouse, marks: Marks | None = None) -> dict[str, int]:
+def write_scores(
+    lake: Lakehouse, settings: Settings = DEFAULTS, marks: Marks | None = None
+) -> dict[str, int]:
     """Score the stored Gold table with the saved model."""
     gold = lake.gold.read()
-    return publish_scores(lake, score(lake.model.load(), gold), gold.where(~has_inputs()), marks)
+    scored = score(lake.model.load(), gold)
+    return publish_scores(lake, gold, scored, marks, settings.alert_threshold)
 
 
 def scored_lakehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Lakehouse:
@@ -57,19 +62,28 @@ def scored_lakehouse(spark: SparkSession, data_dir: str, output_dir: str | None)
     return lake
 
 
-@job
-def score_and_alert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run from the feeds to the alerts, and return what was stored for each scorable payment."""
-    lake = scored_lakehouse(spark, data_dir, output_dir)
-    alerts = lake.alerts.read().select(*PAYMENT_KEY, F.lit(True).alias("is_alert"))
-    stored = (
-        union_all([lake.scores.read(), alerts])
-        .groupBy(*PAYMENT_KEY)
+def stored_outcomes(lake: Lakehouse) -> DataFrame:
+    """Per scorable payment: its copies and score in the scores table, and whether it is an alert.
+
+    Every honest payment is in the scores, so Silver only has to say which payments are fraud. One
+    aggregation brings the three tables together, and the honest majority is shuffled just once.
+    """
+    payment = [name for name in PAYMENT_FACTS if name != "fraud_label"]
+    frauds = lake.silver.read().where(is_fraud() & F.col("ts").isNotNull()).select(*PAYMENT_FACTS)
+    alerts = lake.alerts.read().select(*payment, F.lit(True).alias("is_alert"))
+    return (
+        union_all([lake.scores.read(), frauds, alerts])
+        .groupBy(*payment)
         .agg(
+            F.max("fraud_label").alias("fraud_label"),
             F.count("prediction").alias("copies"),
             *(F.max(name).alias(name) for name in ("fraud_probability", "prediction", "is_alert")),
         )
+        .fillna({"fraud_label": 0, "is_alert": False})
     )
-    scorable = lake.silver.read().where(is_labelled() & F.col("ts").isNotNull())
-    outcome = join_nulls_equal(scorable.select(*PAYMENT_FACTS), stored, PAYMENT_KEY, "left")
-    return outcome.fillna({"copies": 0, "is_alert": False})
+
+
+@job
+def score_and_alert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run from the feeds to the alerts, and return what was stored for each scorable payment."""
+    return stored_outcomes(scored_lakehouse(spark, data_dir, output_dir))

@@ -11,6 +11,7 @@ from riskloom.functions.risk import OUTLIER_AMOUNT, outlier_flag
 from riskloom.jobs import job
 from riskloom.operators.duplicates import keep_greatest, number_copies
 from riskloom.operators.joins import union_all
+from riskloom.plans.lakehouse.settings import DEFAULTS, Settings
 from riskloom.schemas import ANON_FEED, COORDINATES, PAYMENT_KEY, PAYMENTS
 from riskloom.sources.feeds import ANON, CARD, FEEDS, WALLET, Feed
 from riskloom.sources.inputs import read_input
@@ -87,9 +88,11 @@ def cleaned_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(harmonise(read_feeds(spark, data_dir)))
 
 
-def write_silver(lake: Lakehouse, feeds: FeedRows, marks: Marks | None = None) -> None:
+def write_silver(
+    lake: Lakehouse, feeds: FeedRows, settings: Settings = DEFAULTS, marks: Marks | None = None
+) -> None:
     """Replace the Silver table."""
-    lake.silver.replace(clean(harmonise(feeds)), marks)
+    lake.silver.replace(clean(harmonise(feeds), outlier_amount=settings.outlier_amount), marks)
 
 
 @job

@@ -1,8 +1,9 @@
 """The whole chain from CSV files to audited alerts.
 
 Stages hand over only through stored tables and the saved model. Every output notes which state of
-its inputs it was built from. A stage whose outputs all bear the current note is finished, so a
-restart resumes where the work stopped, and a new delivery rebuilds everything after it.
+its inputs and settings it was built from. A stage whose outputs all bear the current note is
+finished, so a restart resumes where the work stopped, and a new delivery or a changed setting
+rebuilds everything after it.
 """
 
 import logging
@@ -20,8 +21,10 @@ from riskloom.plans.lakehouse.audit import overall_status, read_layers
 from riskloom.plans.lakehouse.bronze import read_feed, restore_landing, write_bronze
 from riskloom.plans.lakehouse.gold import write_gold
 from riskloom.plans.lakehouse.scoring import write_scores
+from riskloom.plans.lakehouse.settings import DEFAULTS, Settings
 from riskloom.plans.lakehouse.silver import write_silver
 from riskloom.plans.lakehouse.training import write_model
+from riskloom.scratch import scratch_scope
 from riskloom.sources.deliveries import Landing
 from riskloom.sources.feeds import FEEDS
 from riskloom.sources.lakehouse import Lakehouse
@@ -35,7 +38,7 @@ STAGE_NAMES = ("bronze", "silver", "gold", "model", "scores")
 @dataclass(frozen=True)
 class _Stage:
     input_state: Callable[[], str]
-    build: Callable[[Marks], object]
+    build: Callable[[Settings, Marks], object]
     outputs: Sequence[Versioned]
 
 
@@ -44,6 +47,7 @@ def run_stages(
     landing: Landing | None = None,
     names: Sequence[str] = STAGE_NAMES,
     force: bool = False,
+    settings: Settings = DEFAULTS,
 ) -> list[str]:
     """Run those of the named stages that are unfinished, or all if ``force``. Returns which ran.
 
@@ -54,10 +58,11 @@ def run_stages(
     stages, ran = _stages(lake, landing), []
     for name in sorted(names, key=STAGE_NAMES.index):
         stage = stages[name]
-        state = stage.input_state()
+        state = f"{stage.input_state()} {settings.of_stage(name)}"
         if force or any(output.mark(BUILT_FROM) != state for output in stage.outputs):
             log.info("Running stage %s.", name)
-            stage.build({BUILT_FROM: state})
+            with scratch_scope():
+                stage.build(settings, {BUILT_FROM: state})
             ran.append(name)
     return ran
 
@@ -102,14 +107,14 @@ def _stages(lake: Lakehouse, landing: Landing | None) -> dict[str, _Stage]:
     def state_of(*inputs: Versioned) -> Callable[[], str]:
         return lambda: " ".join(stored.require_latest().token for stored in inputs)
 
-    def silver_from_bronze(marks: Marks) -> None:
-        write_silver(lake, {feed: read_feed(lake, feed) for feed in FEEDS}, marks)
+    def silver_from_bronze(settings: Settings, marks: Marks) -> None:
+        write_silver(lake, {feed: read_feed(lake, feed) for feed in FEEDS}, settings, marks)
 
     bronze = list(lake.bronze.values())
     return {
         "bronze": _Stage(
-            lambda: landing.inventory()[1],
-            partial(write_bronze, lake, landing),
+            lambda: landing.state(),
+            lambda _, marks: write_bronze(lake, landing, marks),
             [*bronze, lake.quarantine, lake.deliveries],
         ),
         "silver": _Stage(state_of(*bronze), silver_from_bronze, [lake.silver]),

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.risk import is_fraud, is_legit
 from riskloom.jobs import job
-from riskloom.models.fitting import MODEL_INPUTS, fit, score, usable
+from riskloom.models.fitting import MODEL_INPUTS, fit, forest, score, usable
 from riskloom.models.metrics import CONFUSION_COUNTS, WEIGHTED_METRICS, evaluate, metric_report
 from riskloom.operators.duplicates import number_copies
 from riskloom.operators.joins import union_all
 from riskloom.operators.sampling import TEST, TRAIN, UNUSED, subset
 from riskloom.plans.lakehouse.gold import gold_lakehouse
+from riskloom.plans.lakehouse.settings import DEFAULTS, Settings
 from riskloom.schemas import PAYMENT_KEY
 from riskloom.scratch import materialize
 from riskloom.session import concurrently, small_frame
@@ -19,7 +20,7 @@ from riskloom.sources.lakehouse import Lakehouse
 from riskloom.sources.versions import Marks
 
 
-def sample_gold(gold: DataFrame) -> DataFrame:
+def sample_gold(gold: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The sampled Gold rows with their ``subset``. Each copy of a fraud is drawn on its own.
 
     So copies of one fraud can land on both sides, which flatters the holdout figures; see
@@ -27,8 +28,10 @@ def sample_gold(gold: DataFrame) -> DataFrame:
     """
     rows = usable(gold).select(*PAYMENT_KEY, "fraud_label", *MODEL_INPUTS)
     told_apart = union_all([rows.where(is_legit()), number_copies(rows.where(is_fraud()))])
-    drawn = told_apart.withColumn("subset", subset([*PAYMENT_KEY, "occurrence"]))
-    return drawn.where(F.col("subset") != UNUSED).drop("occurrence")
+    draw = subset(
+        [*PAYMENT_KEY, "occurrence"], settings.sample_share, settings.test_share, settings.seed
+    )
+    return told_apart.withColumn("subset", draw).where(F.col("subset") != UNUSED).drop("occurrence")
 
 
 def publish_model(
@@ -45,11 +48,14 @@ def publish_model(
     return concurrently(lake.spark, [judge, lambda: lake.model.save(model, marks)])[0]
 
 
-def write_model(lake: Lakehouse, marks: Marks | None = None) -> DataFrame:
+def write_model(
+    lake: Lakehouse, settings: Settings = DEFAULTS, marks: Marks | None = None
+) -> DataFrame:
     """Train on the stored Gold table and replace the saved model. Returns the evaluation."""
-    sample = materialize(sample_gold(lake.gold.read()))
+    sample = materialize(sample_gold(lake.gold.read(), settings))
     training, holdout = (sample.where(F.col("subset") == side) for side in (TRAIN, TEST))
-    evaluation = publish_model(lake, fit(training), holdout, marks)
+    model = fit(training, forest(settings.trees, settings.depth, settings.seed))
+    evaluation = publish_model(lake, model, holdout, marks)
     return evaluation.select(
         training.agg(F.count("*")).scalar().alias("train_rows"),
         (F.col("frauds") + F.col("legit")).alias("test_rows"),

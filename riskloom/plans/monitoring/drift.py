@@ -1,4 +1,7 @@
-"""Whether scores and amounts have moved away from what they used to be."""
+"""Whether scores and the model's inputs have moved away from what they used to be."""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,10 +9,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import month_start
 from riskloom.functions.risk import PROBABILITY_BINS, probability_bin
 from riskloom.jobs import job
+from riskloom.models.fitting import has_inputs
 from riskloom.operators.joins import union_all
 from riskloom.operators.ordered import scan_groups
+from riskloom.plans.features.inputs import featured_feeds, featured_history, input_values
 from riskloom.plans.lakehouse.silver import cleaned_feeds
 from riskloom.plans.monitoring.outcomes import distinct_scores
+from riskloom.session import concurrently
 from riskloom.sources.inputs import read_input
 
 # Every bin is credited with this much of a score, so that an empty one has a share too.
@@ -42,27 +48,28 @@ def monthly_stability(score_log: DataFrame) -> DataFrame:
     )
 
 
-def amount_shift(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per source and type: both sides' rows and means, and their Kolmogorov-Smirnov distance."""
-    segment = ["source_tag", "transaction_type"]
+def distribution_shift(
+    old: DataFrame, new: DataFrame, segment: Sequence[str], value: str
+) -> DataFrame:
+    """Per segment: both sides' rows and means, and their exact Kolmogorov-Smirnov distance."""
     sides = union_all(
-        rows.select(*segment, "amount", F.lit(is_new).alias("is_new"))
+        rows.select(*segment, value, F.lit(is_new).alias("is_new"))
         for rows, is_new in ((old, False), (new, True))
     )
-    amounts = sides.groupBy(*segment, "amount").agg(
+    levels = sides.groupBy(*segment, value).agg(
         F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")
     )
     figures = {
         "old_rows": "sum(old)",
         "new_rows": "sum(new)",
-        "old_mean": "try_divide(sum(amount * old), sum(old))",
-        "new_mean": "try_divide(sum(amount * new), sum(new))",
+        "old_mean": f"try_divide(sum({value} * old), sum(old))",
+        "new_mean": f"try_divide(sum({value} * new), sum(new))",
         "ks_distance": (
             "max(abs(try_divide(old_so_far, old_total) - try_divide(new_so_far, new_total)))"
         ),
     }
     return (
-        scan_groups(amounts, segment, ["amount"], sums=["old", "new"])
+        scan_groups(levels, segment, [value], sums=["old", "new"])
         .groupBy(*segment)
         .agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
     )
@@ -77,7 +84,19 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the new feeds' amounts with the history's, and reveal new or vanished types."""
-    return amount_shift(read_input(spark, data_dir, "txn_history"), cleaned_feeds(spark, data_dir))
+    old, new = read_input(spark, data_dir, "txn_history"), cleaned_feeds(spark, data_dir)
+    return distribution_shift(old, new, ["source_tag", "transaction_type"], "amount")
+
+
+@job
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per source which model inputs differ between the history and the new feeds."""
+    sides = [partial(featured, spark, data_dir) for featured in (featured_history, featured_feeds)]
+    old, new = (
+        input_values(featured.where(has_inputs()), "source_tag")
+        for featured in concurrently(spark, sides)
+    )
+    return distribution_shift(old, new, ["source_tag", "feature"], "value")
 
 
 def _stability_index(shares: str, baseline: str) -> Column:

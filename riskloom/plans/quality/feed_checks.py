@@ -11,6 +11,7 @@ from riskloom.jobs import job
 from riskloom.operators.joins import union_all
 from riskloom.plans.lakehouse.silver import fill_gaps, harmonise, read_feeds, survivors
 from riskloom.schemas import PAYMENT_KEY
+from riskloom.scratch import materialize
 from riskloom.session import small_frame
 from riskloom.sources.feeds import ANON, CARD, WALLET
 
@@ -67,9 +68,16 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def repeated_keys(payments: DataFrame) -> DataFrame:
-    """The ids and times that occur more than once, and how far their rows differ."""
+    """The ids and times that occur more than once, and how far their rows differ.
+
+    Nearly all keys are unique. Counting their hashes picks out the few rows that are worth
+    comparing in full; a collision only lets a row through that the exact count then drops.
+    """
+    hashed = payments.withColumn("_key", F.xxhash64(*PAYMENT_KEY))
+    repeated = materialize(hashed.groupBy("_key").count().where("count > 1").select("_key"))
     return (
-        payments.groupBy(*payments.columns)
+        hashed.join(repeated, "_key", "left_semi")
+        .groupBy(*payments.columns)
         .count()
         .groupBy(*PAYMENT_KEY)
         .agg(

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from riskloom.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_COPIES_IN_SCOPE: ContextVar[list[Location]] = ContextVar("copies_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -35,20 +38,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them back without their lineage.
 
     Unlike a checkpoint, the Parquet copy lets later steps prune columns and plan with its real
-    size.
+    size. It lasts to the end of the enclosing :func:`scratch_scope`, or else of the application.
     """
-    return _round_trip(rows, scratch_folder(rows.sparkSession, "rows"))
+    spark = rows.sparkSession
+    folder = Location(spark, scratch_folder(spark, "rows"))
+    _COPIES_IN_SCOPE.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but free the copy at the end of the block."""
-    folder = Location(rows.sparkSession, scratch_folder(rows.sparkSession, "rows"))
+def scratch_scope() -> Iterator[None]:
+    """Free the copies that :func:`materialize` makes within the block, as soon as it ends."""
+    copies: list[Location] = []
+    token = _COPIES_IN_SCOPE.set(copies)
     try:
-        yield _round_trip(rows, folder.path)
+        yield
     finally:
-        folder.file_system.delete(folder.hadoop_path, True)
-        folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
+        _COPIES_IN_SCOPE.reset(token)
+        for folder in copies:
+            folder.file_system.delete(folder.hadoop_path, True)
+            folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
 
 
 @contextmanager
@@ -59,8 +69,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _round_trip(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

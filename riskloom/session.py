@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -57,8 +58,9 @@ def concurrently(
 ) -> list[Result]:
     """Submit independent Spark actions side by side, so that one's tail fills with the next.
 
-    The actions inherit the caller's job group. Results come back in the order given.
+    The actions inherit the caller's job group and scratch scope. Results come back in order.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [action.result() for action in running]

@@ -1,21 +1,39 @@
 """Writing deliveries that are archived as rows back out as CSV files, to load them again."""
 
-import re
+from collections.abc import Sequence
 from functools import partial
-from urllib.parse import quote, unquote, unquote_plus
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import floor_div
-from riskloom.session import concurrently
-from riskloom.sources.deliveries import Landing
+from riskloom.sources.deliveries import FILE_COLUMNS, Landing, Reader, source_tag_of
+from riskloom.sources.feeds import Feed
 from riskloom.sources.storage import Location
 from riskloom.sources.versions import VersionedFolder
 
 LINES_PER_PIECE = 250_000
 
 
+class RestoredLanding(Landing):
+    """Deliveries as Spark writes them: a folder named for each, with its CSV text in pieces.
+
+    Only one task can write a file, so a long delivery has several pieces, each with the header.
+    The name patterns are matched against the folders, and those of other feeds are not opened.
+    """
+
+    def _load(self, reader: Reader, file_format: str, feeds: Sequence[Feed]) -> DataFrame:
+        schema = f"{FILE_COLUMNS[file_format]}, piece long, delivery string"
+        files = reader.format(file_format).schema(schema).load(self.root)
+        tags = [feed.source_tag for feed in feeds]
+        return files.where(source_tag_of(F.url_decode("delivery")).isin(tags))
+
+    def _file_path(self, uri: str) -> Column:
+        # A name is encoded when it is restored, again as a folder name, and once more in a URI.
+        folder = F.regexp_extract(uri, r"/delivery=([^/]*)/[^/]*\z", 1)
+        return F.url_decode(F.url_decode(F.url_decode(folder)))
+
+
 def restore_files(
     archive: DataFrame, folder: str, state: str, lines_per_piece: int = LINES_PER_PIECE
 ) -> Landing:
@@ -23,15 +41,10 @@ def restore_files(
 
     Files that were restored for the same ``state`` of the archive are used again, so a restarted
     job finds the very files that it had begun with.
-
-    Only one task can write a file, so a long delivery is written as several pieces, each with the
-    header and each at the same path below another root. Names are percent-encoded, so that none is
-    hidden from Spark or leads out of the folder.
     """
     spark = archive.sparkSession
     write = partial(_write_pieces, archive, lines_per_piece)
-    restored = VersionedFolder(spark, folder).built_from(state, write)
-    return Landing(spark, (restored / "pieces/*").path, escaped=True)
+    return RestoredLanding(spark, VersionedFolder(spark, folder).built_from(state, write).path)
 
 
 def _write_pieces(archive: DataFrame, lines_per_piece: int, root: Location) -> None:
@@ -42,23 +55,13 @@ def _write_pieces(archive: DataFrame, lines_per_piece: int, root: Location) -> N
     (
         pieces.where("line_no > 1")
         .unionByName(headers)
-        .withColumn("name", F.url_encode("file_path"))
-        .repartition("piece", "name")
-        .sortWithinPartitions("piece", "name", "line_no")
-        .select("piece", "name", "line_text")
-        .write.partitionBy("piece", "name")
+        .withColumn("delivery", F.url_encode("file_path"))
+        .repartition("piece", "delivery")
+        .sortWithinPartitions("piece", "delivery", "line_no")
+        .select("piece", "delivery", "line_text")
+        .write.partitionBy("piece", "delivery")
         .option("maxRecordsPerFile", 0)
-        .text((root / "parts").path)
+        .text(root.path)
     )
-
-    def give_name(part: Location) -> None:
-        file_path = unquote_plus(unquote(part.parent.name.removeprefix("name=")))
-        piece = part.parent.parent.name.removeprefix("piece=")
-        part.move_to(root / "/".join(["pieces", piece, *map(_escape, file_path.split("/"))]))
-
-    (root / "pieces/0").make_folder()
-    concurrently(root.spark, [partial(give_name, part) for part in root.glob("parts/*/*/part-*")])
-
-
-def _escape(name: str) -> str:
-    return re.sub(r"\A[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
+    # Spark finds the partition columns only through a file, and the archive may be empty.
+    (root / "piece=0/delivery=none/empty").create_text("")

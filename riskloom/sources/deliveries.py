@@ -9,41 +9,50 @@ The functions here hand one another *records*: the non-empty lines that are not
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.functions.csv_fields import count_fields, is_well_quoted, split_fields
+from riskloom.scratch import materialize
 from riskloom.sources.feeds import FEEDS, Feed
-from riskloom.sources.storage import Location
+from riskloom.sources.storage import Location, state_of_files
 
 # By default a file stream skips files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+# What Spark's readers give for the content of files, and for a listing of them.
+FILE_COLUMNS = {
+    "text": "value string",
+    "binaryFile": "path string, modificationTime timestamp, length long, content binary",
+}
+
+Reader = DataFrameReader | DataStreamReader
+
 
 @dataclass(frozen=True)
 class Landing:
     """A folder into which CSV files are delivered, at any depth.
 
-    ``root`` may be a pattern that matches several folders. A file is known by its path below the
-    root, which is percent-decoded if ``escaped``.
+    ``root`` may be a pattern that matches several folders. A file is known by its path below it.
     """
 
     spark: SparkSession
     root: str
-    escaped: bool = False
 
     def lines(self, *feeds: Feed) -> DataFrame:
         """The lines of the feeds' files, or of all feeds' files."""
-        return _lines(self.spark.read.options(**_options(feeds)).text(self.root))
+        return self._lines(self.spark.read, feeds or FEEDS)
 
     def line_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Like :meth:`lines`, but each file appears once, when it arrives."""
-        reader = self.spark.readStream.options(**_options(FEEDS), maxFileAge=ANY_FILE_AGE)
+        reader = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _lines(reader.text(self.root))
+        return self._lines(reader, FEEDS)
 
     def headers(self, lines: DataFrame) -> DataFrame:
         """One row per file, with its header. The lines must still be in the order of reading."""
@@ -53,19 +62,30 @@ class Landing:
             .groupBy("file_uri")
             .agg(F.min_by("line_text", "_read_order").alias("line_text"))
         )
-        return _as_headers(firsts.withColumn("file_path", self._path_below_root("file_uri")))
+        return _as_headers(firsts.withColumn("file_path", self._file_path("file_uri")))
+
+    def state(self) -> str:
+        """A digest that changes when a delivery is added, changed or taken away."""
+        return state_of_files(self._load(self.spark.read, "binaryFile", FEEDS))
+
+    def _lines(self, reader: Reader, feeds: Sequence[Feed]) -> DataFrame:
+        line = F.col("value")
+        without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
+        return self._load(reader.option("lineSep", "\n"), "text", feeds).select(
+            F.col("_metadata.file_path").alias("file_uri"),
+            (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+            without_return.otherwise(line).alias("line_text"),
+        )
 
-    def inventory(self) -> tuple[int, str]:
-        """How many deliveries there are, and a digest of their paths, sizes and times."""
-        files = self.spark.read.format("binaryFile").options(**_options(FEEDS)).load(self.root)
-        digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-        return tuple(files.agg(F.count("*"), F.coalesce(digest, F.lit("none"))).first())
+    def _load(self, reader: Reader, file_format: str, feeds: Sequence[Feed]) -> DataFrame:
+        names = ",".join(feed.file_pattern for feed in feeds)
+        matching = reader.options(recursiveFileLookup=True, pathGlobFilter=f"{{{names}}}")
+        return matching.format(file_format).load(self.root)
 
-    def _path_below_root(self, uri: str) -> Column:
+    def _file_path(self, uri: str) -> Column:
         depth = Location(self.spark, self.root).depth()
         below_root = F.regexp_replace(uri, rf"\A[^/]*(?://[^/]*)?+(?:/[^/]*){{{depth}}}/", "")
-        path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
-        return F.url_decode(path) if self.escaped else path
+        return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
 
 
 def file_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -75,12 +95,14 @@ def file_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def archive_headers(archive: DataFrame) -> DataFrame:
     """The feeds' headers in a table of ``file_path``, ``line_no`` and ``line_text``."""
-    return _as_headers(archive.where("line_no = 1").drop("line_no"))
+    headers = _as_headers(archive.where("line_no = 1").drop("line_no"))
+    return headers.where("source_tag IS NOT NULL")
 
 
 def archive_records(archive: DataFrame) -> DataFrame:
     """The feeds' records in a table of ``file_path``, ``line_no`` and ``line_text``."""
-    return _records(archive.join(archive_headers(archive), "file_path"))
+    # Stored first, or Spark would take the headers for as large as the archive and shuffle both.
+    return _records(archive.join(materialize(archive_headers(archive)), "file_path"))
 
 
 def malformation() -> Column:
@@ -91,22 +113,9 @@ def malformation() -> Column:
     )
 
 
-def _lines(text: DataFrame) -> DataFrame:
-    line = F.col("value")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
-    return text.select(
-        F.col("_metadata.file_path").alias("file_uri"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        without_return.otherwise(line).alias("line_text"),
-    )
+def source_tag_of(file_path: Column) -> Column:
+    """The tag of the feed whose name pattern a file matches; null for any other file."""
 
-
-def _options(feeds: tuple[Feed, ...]) -> dict[str, str]:
-    names = ",".join(feed.file_pattern for feed in feeds or FEEDS)
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"{{{names}}}", "lineSep": "\n"}
-
-
-def _source_tag(file_path: Column) -> Column:
     def matches(feed: Feed) -> Column:
         name = "[^/]*".join(re.escape(part) for part in feed.file_pattern.split("*"))
         return file_path.rlike(rf"(?:\A|/){name}\z")
@@ -116,11 +125,10 @@ def _source_tag(file_path: Column) -> Column:
 
 def _as_headers(first_lines: DataFrame) -> DataFrame:
     described = {
-        "source_tag": _source_tag(F.col("file_path")),
+        "source_tag": source_tag_of(F.col("file_path")),
         "headings": split_fields(F.col("header_text")),
     }
-    headers = first_lines.withColumnRenamed("line_text", "header_text").withColumns(described)
-    return headers.where("source_tag IS NOT NULL")
+    return first_lines.withColumnRenamed("line_text", "header_text").withColumns(described)
 
 
 def _records(lines_with_header: DataFrame) -> DataFrame:

@@ -1,11 +1,9 @@
 """The input tables: Parquet files or folders named ``NAME.parquet`` in one data folder."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.schemas import INPUT_TABLES
-from riskloom.sources.storage import Location
+from riskloom.sources.storage import Location, state_of_files
 
 
 def input_location(spark: SparkSession, data_dir: str, name: str) -> Location:
@@ -20,10 +18,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def input_state(spark: SparkSession, data_dir: str, name: str) -> str:
     """A digest that changes when the table's files do. No row is read for it."""
-    location = input_location(spark, data_dir, name)
-    files = sorted(read_input(spark, data_dir, name).inputFiles())
-    described = repr((files, location.size(), location.modified_at()))
-    return hashlib.sha256(described.encode()).hexdigest()
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return state_of_files(reader.load(input_location(spark, data_dir, name).path))
 
 
 def input_bytes(spark: SparkSession, data_dir: str, *names: str) -> int:

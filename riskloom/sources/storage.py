@@ -4,7 +4,8 @@ import uuid
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -44,9 +45,9 @@ class Location:
         """Bytes in this file, or in all files below this folder."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
-    def modified_at(self) -> int:
-        """When this location was last changed, in milliseconds since 1970."""
-        return self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
+    def file_count(self) -> int:
+        """How many files lie at or below this location."""
+        return self.file_system.getContentSummary(self.hadoop_path).getFileCount()
 
     def glob(self, pattern: str) -> list["Location"]:
         """What matches the pattern below this folder, in name order."""
@@ -90,3 +91,9 @@ class Location:
 
     def _located(self, status: JavaObject) -> "Location":
         return Location(self.spark, status.getPath().toString())
+
+
+def state_of_files(files: DataFrame) -> str:
+    """A digest of the paths, sizes and times that a ``binaryFile`` reader lists. None is opened."""
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return files.agg(digest).first()[0] or "none"

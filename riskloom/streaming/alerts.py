@@ -10,7 +10,7 @@ from riskloom.jobs import job
 from riskloom.operators.joins import join_nulls_equal, union_all
 from riskloom.plans.monitoring.workload import SCORE_ORDER
 from riskloom.schemas import PAYMENT_KEY
-from riskloom.scratch import materialized
+from riskloom.scratch import materialize
 from riskloom.sources.periods import PeriodTable
 from riskloom.streaming.replay import grain_of_inputs, replay_input
 from riskloom.streaming.runner import Batch, StreamJob
@@ -83,12 +83,12 @@ class ChargebackMatchStream(StreamJob):
             return
         seen = self.events.read_periods(self.events.periods_of(rows))
         identity = [*PAYMENT_KEY, "model_version", "update_id"]
-        with materialized(join_nulls_equal(rows.distinct(), seen, identity, "left_anti")) as fresh:
-            # The events go last: until they are stored, a replay finds the same rows fresh.
-            if batch.is_due(self.matches):
-                found = union_all([_confirm(seen.unionByName(fresh), fresh), _confirm(fresh, seen)])
-                self.matches.append(found, batch.marks)
-            self.events.append(fresh, batch.marks)
+        fresh = materialize(join_nulls_equal(rows.distinct(), seen, identity, "left_anti"))
+        # The events go last: until they are stored, a replay finds the same rows fresh.
+        if batch.is_due(self.matches):
+            found = union_all([_confirm(seen.unionByName(fresh), fresh), _confirm(fresh, seen)])
+            self.matches.append(found, batch.marks)
+        self.events.append(fresh, batch.marks)
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -10,6 +10,7 @@ from riskloom.functions.numbers import nan_as_null
 from riskloom.jobs import job
 from riskloom.plans.features.cards import timed_card_rows
 from riskloom.sources.periods import PeriodTable
+from riskloom.sources.tables import Table
 from riskloom.streaming.replay import grain_of_inputs, replay_input
 from riskloom.streaming.runner import Batch, StreamJob
 
@@ -32,7 +33,7 @@ class BurstStream(StreamJob):
 
     A busy card's run can last for months. Runs are therefore found day by day, over at most one row
     per second, and only for the cards and days that a batch touches. The pieces near midnight, at
-    most two per card and day, are then joined up.
+    most two per card and day, are joined up on reading, so no batch revisits the other days.
     """
 
     @cached_property
@@ -43,10 +44,6 @@ class BurstStream(StreamJob):
     def pieces(self) -> PeriodTable:
         return self._table("daily_runs", f"day date, {_RUNS}", keys=_CARD_DAY, time_column="day")
 
-    @cached_property
-    def bursts(self) -> PeriodTable:
-        return self._table("bursts", _RUNS, keys=["card_id", "first_ts"], time_column="first_ts")
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         amount = nan_as_null(F.col("amt")).alias("max_amount")
         known_cards = timed_card_rows(stream).where("card_id IS NOT NULL")
@@ -61,20 +58,20 @@ class BurstStream(StreamJob):
             stored = _with_day(self.payments.read_periods(periods))
             pieces = _daily_runs(stored.join(touched, list(_CARD_DAY), "left_semi"))
             self.pieces.replace_keys(periods, touched, pieces, batch.marks)
-        if batch.is_due(self.bursts):
-            self.bursts.replace(_whole_bursts(self.pieces.read()), batch.marks)
 
     def result(self) -> DataFrame:
-        return self.bursts.read()
+        return _whole_bursts(self.pieces.read())
 
 
 @job
 def stream_card_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the card feed, and return the runs of three or more quick payments."""
+    """Stream the card feed, and write the runs of three or more quick payments."""
     job = BurstStream(spark, output_dir, grain_of_inputs(spark, data_dir, "card_txns"))
-    return job.catch_up(replay_input(job, data_dir, "card_txns"))
+    bursts = Table(spark, f"{job.root}/bursts")
+    bursts.replace(job.catch_up(replay_input(job, data_dir, "card_txns")))
+    return bursts.read()
 
 
 def _distinct_payments(rows: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs import job
 from riskloom.plans.lakehouse.bronze import bronze_rows, load_report, quarantined_lines
-from riskloom.scratch import materialized
+from riskloom.scratch import materialize
 from riskloom.session import concurrently, small_frame
 from riskloom.sources.deliveries import Landing
 from riskloom.sources.feeds import FEEDS
 from riskloom.sources.lakehouse import Lakehouse
+from riskloom.sources.storage import Location
 from riskloom.sources.tables import Table
 from riskloom.streaming.replay import REPLAY_BATCHES, replay_landing
 from riskloom.streaming.runner import Batch, StreamJob
@@ -32,15 +33,15 @@ class BronzeStream(StreamJob):
         self.landing = landing
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with materialized(self.landing.headers(rows)) as headers:
-            appends = [
-                partial(table.append, new_rows, batch.marks)
-                for table, new_rows in self._sort_out(rows, headers).items()
-                if batch.is_due(table)
-            ]
-            concurrently(self.spark, appends)
-            if batch.is_due(self.lake.deliveries):
-                self.lake.deliveries.append(headers, batch.marks)
+        headers = materialize(self.landing.headers(rows))
+        appends = [
+            partial(table.append, new_rows, batch.marks)
+            for table, new_rows in self._sort_out(rows, headers).items()
+            if batch.is_due(table)
+        ]
+        concurrently(self.spark, appends)
+        if batch.is_due(self.lake.deliveries):
+            self.lake.deliveries.append(headers, batch.marks)
 
     def result(self) -> DataFrame:
         """Per source: the files that brought a line, and what was loaded and set aside."""
@@ -69,6 +70,6 @@ def stream_ingest_files(
     """Stream the archived CSV deliveries into Bronze, a share of the files at a time."""
     lake = Lakehouse(spark, output_dir)
     landing = replay_landing(spark, data_dir, lake.root)
-    files, _ = landing.inventory()
+    files = Location(spark, landing.root).file_count()
     stream = landing.line_stream(files_per_batch=files // REPLAY_BATCHES + 1)
     return BronzeStream(lake, landing).catch_up(stream)

@@ -5,16 +5,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.clock import HOUR
 from riskloom.functions.risk import is_alert
 from riskloom.jobs import job
 from riskloom.operators.joins import join_nulls_equal
 from riskloom.plans.monitoring.outcomes import SCORE_KEY
-from riskloom.scratch import materialized
+from riskloom.scratch import materialize
 from riskloom.sources.periods import PeriodTable
 from riskloom.streaming.replay import grain_of_inputs, replay_input
 from riskloom.streaming.runner import Batch, StreamJob
 
-WINDOW_LENGTH, WINDOW_SLIDE = "1 hour", "15 minutes"
+WINDOW_SECONDS, SLIDE_SECONDS = HOUR, HOUR // 4
 
 _SEEN = "model_version int, transaction_id string, ts timestamp_ntz"
 _FIGURES = """model_version int, window_start timestamp_ntz, payments long, alerts long,
@@ -40,12 +41,13 @@ class WindowKpiStream(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         if not batch.is_due(self.seen):
             return
-        seen = self.seen.read_periods(self.seen.periods_of(rows))
-        with materialized(join_nulls_equal(rows.distinct(), seen, SCORE_KEY, "left_anti")) as fresh:
-            # The keys go last: until they are stored, a replay finds the same rows fresh.
-            if batch.is_due(self.figures):
-                self.figures.merge(_per_window(fresh), _add_up, batch.marks)
-            self.seen.append(fresh.select(*SCORE_KEY), batch.marks)
+        periods = self.seen.periods_of(rows, reach_seconds=WINDOW_SECONDS)
+        seen = self.seen.read_periods(periods)
+        fresh = materialize(join_nulls_equal(rows.distinct(), seen, SCORE_KEY, "left_anti"))
+        # The keys go last: until they are stored, a replay finds the same rows fresh.
+        if batch.is_due(self.figures):
+            self.figures.merge(_per_window(fresh), _add_up, batch.marks, periods)
+        self.seen.append(fresh.select(*SCORE_KEY), batch.marks)
 
     def result(self) -> DataFrame:
         return self.figures.read().selectExpr(
@@ -68,9 +70,10 @@ def stream_window_kpis(
 
 
 def _per_window(scores: DataFrame) -> DataFrame:
+    window = F.window("ts", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
     return scores.select(
         "model_version",
-        F.window("ts", WINDOW_LENGTH, WINDOW_SLIDE)["start"].alias("window_start"),
+        window["start"].alias("window_start"),
         F.lit(1).alias("payments"),
         F.col("is_alert").cast("long").alias("alerts"),
         F.col("amount").alias("volume"),

@@ -29,18 +29,18 @@ def replay_input(
     too few is first cut into pieces.
     """
     spark = job.spark
-    table, path = read_input(spark, data_dir, name), input_location(spark, data_dir, name).path
+    table, source = read_input(spark, data_dir, name), input_location(spark, data_dir, name)
 
     def cut(folder: Location) -> None:
         piece_rows = math.ceil(table.count() / batches)
         table.write.option("maxRecordsPerFile", piece_rows).parquet(folder.path)
 
     pieces = VersionedFolder(spark, f"{job.root}/replay/{name}")
-    if pieces.latest() or len(table.inputFiles()) < batches:
-        path = pieces.built_from(_FIRST_START, cut).path
-    files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    options = {"maxFilesPerTrigger": max(round(files / batches), 1), "maxFileAge": ANY_FILE_AGE}
-    return spark.readStream.schema(table.schema).options(**options).parquet(path)
+    if pieces.latest() or source.file_count() <= batches:
+        source = pieces.built_from(_FIRST_START, cut)
+    files_per_batch = max(round(source.file_count() / batches), 1)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
+    return spark.readStream.schema(table.schema).options(**options).parquet(source.path)
 
 
 def replay_landing(spark: SparkSession, data_dir: str, root: str) -> Landing:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from riskloom.scratch import scratch_folder
+from riskloom.scratch import scratch_folder, scratch_scope
 from riskloom.sources.periods import Grain, PeriodTable
 from riskloom.sources.storage import Location
 from riskloom.sources.versions import Marks, Versioned
@@ -53,7 +53,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        """Bring the tables up to date with a batch of prepared rows."""
+        """Bring the tables up to date with prepared rows. Working copies are freed afterwards."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -65,7 +65,8 @@ class StreamJob(ABC):
 
         def apply_batch(rows: DataFrame, number: int) -> None:
             query_id = json.loads((checkpoint / "metadata").read_text())["id"]
-            self.apply(rows, Batch(query_id, number))
+            with scratch_scope():
+                self.apply(rows, Batch(query_id, number))
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(apply_batch).trigger(**trigger)

@@ -15,7 +15,7 @@ from riskloom.plans.experiments.holdout import save_history_model
 from riskloom.plans.lakehouse.gold import with_row_features
 from riskloom.plans.lakehouse.silver import fill_gaps, harmonise, survivors
 from riskloom.schemas import PAYMENT_KEY, PAYMENTS, SCORES
-from riskloom.scratch import materialized
+from riskloom.scratch import materialize
 from riskloom.sources.feeds import CARD
 from riskloom.sources.lakehouse import Lakehouse
 from riskloom.sources.periods import Grain, PeriodTable
@@ -63,15 +63,14 @@ class ScoringStream(StreamJob):
             return
         periods = self.scores.periods_of(rows, reach_seconds=VELOCITY_HORIZON)
         known = self.scores.read_periods(periods).select(*PAYMENTS.names)
-        with materialized(_affected(known, rows)) as nearby:
-            restated = with_velocity(nearby).where("affected")
-            rescored = score(self.model, with_row_features(restated))
-            with materialized(rescored.select(*_SCORED_PAYMENTS.names)) as fresh:
-                # The scores go last: until they are stored, a replay revises the same payments.
-                if batch.is_due(self.alerts):
-                    alerts = fresh.where(is_alert()).select(*SCORES.names)
-                    self.alerts.replace_keys(periods, fresh, alerts, batch.marks)
-                self.scores.replace_keys(periods, fresh, fresh, batch.marks)
+        restated = with_velocity(materialize(_affected(known, rows))).where("affected")
+        rescored = score(self.model, with_row_features(restated))
+        fresh = materialize(rescored.select(*_SCORED_PAYMENTS.names))
+        # The scores go last: until they are stored, a replay revises the same payments.
+        if batch.is_due(self.alerts):
+            alerts = fresh.where(is_alert()).select(*SCORES.names)
+            self.alerts.replace_keys(periods, fresh, alerts, batch.marks)
+        self.scores.replace_keys(periods, fresh, fresh, batch.marks)
 
     def result(self) -> DataFrame:
         shown = ("amount", "fraud_label", "tx_velocity", "fraud_probability", "prediction")

@@ -10,7 +10,7 @@ from riskloom.jobs import job
 from riskloom.operators.joins import union_all
 from riskloom.operators.trailing import SECOND, trailing_sums
 from riskloom.operators.velocity import CELL, VELOCITY_HORIZON, cell_and_second, near_moves
-from riskloom.scratch import materialized
+from riskloom.scratch import materialize
 from riskloom.sources.periods import PeriodTable
 from riskloom.streaming.replay import grain_of_inputs, replay_input
 from riskloom.streaming.runner import Batch, StreamJob
@@ -50,8 +50,8 @@ class VelocityStream(StreamJob):
         }
         # A count changes only if the hour before it holds an arrival.
         changed = trailing_sums(per_second, CELL, sums).where("recent_arrivals > 0")
-        with materialized(changed.select(*_KEYS, "payments", "tx_velocity")) as revised:
-            self.counts.replace_keys(periods, revised, revised, batch.marks)
+        revised = materialize(changed.select(*_KEYS, "payments", "tx_velocity"))
+        self.counts.replace_keys(periods, revised, revised, batch.marks)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -3,6 +3,7 @@
 import pytest
 
 from riskloom.jobs import all_jobs
+from riskloom.operators import lookup
 from riskloom.sql import has_statement, statement
 from tests.support import assert_matches_sql, physical_plan
 
@@ -24,12 +25,23 @@ def test_job_matches_its_statement(spark, spread_out, odd_data, name):
     assert_matches_sql(result, statement(name), odd_data)
 
 
+@pytest.mark.parametrize("name", ["cell_velocity", "multi_horizon_velocity", "refresh_velocity"])
+def test_velocity_is_the_same_when_its_counts_outgrow_a_broadcast(
+    spark, spread_out, odd_data, monkeypatch, name
+):
+    monkeypatch.setattr(lookup, "BROADCAST_GROUPS", 150)
+
+    assert_matches_sql(all_jobs()[name](spark, odd_data), statement(name), odd_data)
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "ingest_bronze",
         "dashboard_refresh",
         "category_index",
+        "cell_velocity",
+        "stream_ingest_files",
         "feed_profile",
         "roc_auc",
         "merge_updates",

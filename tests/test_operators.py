@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import DAY
+from riskloom.operators import lookup
 from riskloom.operators.components import connected_components
 from riskloom.operators.duplicates import keep_greatest, number_copies
 from riskloom.operators.isotonic import isotonic_rates
 from riskloom.operators.joins import join_nulls_equal, with_group_figures
+from riskloom.operators.lookup import GROUP_ROWS, GroupLookup
 from riskloom.operators.ordered import BLOCK, number_rows, scan_groups, sort_into_blocks
 from riskloom.operators.random_walk import walk_with_restart
 from riskloom.operators.trailing import prior_days, trailing_sums
@@ -58,6 +60,28 @@ def test_every_row_gets_its_groups_figures(spark):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize(
+    ("limit", "joins"),
+    [
+        (99, {"BroadcastHashJoin"}),
+        (2, {"BroadcastHashJoin", "SortMergeJoin"}),
+        (1, {"SortMergeJoin"}),
+    ],
+)
+def test_stored_figures_reach_their_rows_by_every_route(spark, monkeypatch, limit, joins):
+    monkeypatch.setattr(lookup, "BROADCAST_GROUPS", limit)
+    rows = keyed_rows(range(300))
+    keyed = small_frame(spark, rows, KEYED)
+    figures = keyed.groupBy("key").agg(F.count("*").alias(GROUP_ROWS), F.sum("value").alias("sum"))
+
+    result = GroupLookup(figures.where("NOT key <=> 'rare'"), ["key"]).add_to(keyed)
+
+    plan = physical_plan(result)
+    totals = {g[0][0]: sum(row[2] for row in g) for g in groups_of(rows) if g[0][0] != "rare"}
+    assert {join for join in ("BroadcastHashJoin", "SortMergeJoin") if join in plan} == joins
+    assert_same_rows(result, [(*row, totals.get(row[0])) for row in rows])
+
+
 def test_the_greatest_row_is_kept_whole(spark):
     rows = [("a", None, 9), ("a", 1, None), ("a", 1, 0), (None, 2, 1), (None, 2, 1)]
 

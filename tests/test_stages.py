@@ -7,6 +7,7 @@ import pytest
 from riskloom.cli import main
 from riskloom.jobs import all_jobs
 from riskloom.plans.lakehouse import stages
+from riskloom.plans.lakehouse.settings import Settings
 from riskloom.plans.lakehouse.stages import run_all_stages, run_stages
 from riskloom.sources.lakehouse import Lakehouse
 from riskloom.sql import statement
@@ -55,6 +56,28 @@ def test_a_rebuilt_stage_makes_only_later_ones_due(lake, report):
     assert run_stages(lake, names=["gold", "silver"]) == ["gold"]
 
 
+def test_a_changed_setting_repeats_its_own_stage_and_the_later_ones(spark, lake, report):
+    names = ["silver", "gold", "model", "scores"]
+    run_stages(lake, names=names[:2])
+
+    assert run_stages(lake, names=names, settings=Settings(trees=3, depth=4)) == names[2:]
+    model = lake.model.latest()
+    changed = ["--trees", "3", "--depth", "4", "--alert-threshold", "0.5"]
+    main(["run", "--lakehouse", lake.root, *changed, "--stages", *names], spark)
+
+    assert lake.model.latest() == model
+    assert lake.model.load().stages[-1].getNumTrees == 3
+    assert lake.alerts.read().count() == lake.scores.read().where("prediction = 1").count() > 0
+
+
+def test_the_dashboard_and_the_schemas_are_shown(spark, lake, report, tmp_path, capsys):
+    main(["dashboard", "--lakehouse", lake.root], spark)
+    assert "Prob 0." in capsys.readouterr().out
+    main(["schemas", "--lakehouse", lake.root], spark)
+    assert "tx_velocity" in capsys.readouterr().out
+    assert main(["schemas", "--lakehouse", str(tmp_path)], spark) == 0
+
+
 def test_the_audit_sets_the_exit_status(spark, lake, report, tmp_path, capsys):
     assert main(["audit", "--lakehouse", lake.root, "--expect", "gold=1"], spark) == 0
     assert "PASS" in capsys.readouterr().out
@@ -67,9 +90,9 @@ def test_stages_run_alone_from_the_command_line(spark, tmp_path):
     (landing / "creditcard.csv").write_text("Time,Amount,Class\n1,2,0\n1,2,0\n")
 
     main(["watch", "--landing", str(landing), "--lakehouse", root], spark)
-    main(["run", "--lakehouse", root, "--stages", "silver"], spark)
+    main(["run", "--lakehouse", root, "--outlier-amount", "1.5", "--stages", "silver"], spark)
 
-    assert Lakehouse(spark, root).silver.read().count() == 2
+    assert rows_of(Lakehouse(spark, root).silver.read().select("is_outlier")) == [(1,), (1,)]
 
 
 def test_a_job_can_save_its_result(spark, odd_data, tmp_path):
@@ -83,7 +106,12 @@ def test_a_job_can_save_its_result(spark, odd_data, tmp_path):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["run", "--lakehouse", "x"], ["job", "roc_auc", "--data", "x", "--output", "y"], ["job", "x"]],
+    [
+        ["run", "--lakehouse", "x"],
+        ["run", "--lakehouse", "x", "--landing", "y", "--sample-share", "15"],
+        ["job", "roc_auc", "--data", "x", "--output", "y"],
+        ["job", "x"],
+    ],
 )
 def test_wrong_arguments_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -12,8 +12,8 @@ from riskloom.plans.lakehouse.audit import audit, serving_report, stored_schemas
 from riskloom.plans.lakehouse.silver import survivors
 from riskloom.plans.upkeep.reshaping import reshape
 from riskloom.schemas import PAYMENTS
-from riskloom.scratch import materialized, shared_folder
-from riskloom.session import small_frame
+from riskloom.scratch import materialize, scratch_scope, shared_folder
+from riskloom.session import concurrently, small_frame
 from riskloom.sources import periods
 from riskloom.sources.health import DAMAGED, MISSING, SOUND, read_table_or_empty
 from riskloom.sources.lakehouse import LAYER_SCHEMAS, Lakehouse
@@ -209,7 +209,8 @@ def test_schemas_come_from_storage_even_without_rows(spark, tmp_path):
 
 
 def test_working_copies_lie_in_the_shared_folder_until_freed(spark):
-    with materialized(spark.range(3)) as copy:
+    with scratch_scope():
+        copy = materialize(spark.range(3))
         file = Path(urlparse(copy.inputFiles()[0]).path)
         assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
         assert copy.count() == 3
@@ -217,6 +218,17 @@ def test_working_copies_lie_in_the_shared_folder_until_freed(spark):
     assert not file.exists()
 
 
+def test_a_scope_frees_the_copies_of_its_threads_and_no_others(spark):
+    earlier = materialize(spark.range(2))
+
+    with scratch_scope():
+        (inner,) = concurrently(spark, [lambda: materialize(spark.range(3))])
+        file = Path(urlparse(inner.inputFiles()[0]).path)
+
+    assert not file.exists()
+    assert earlier.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 
