@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import hundredths
+from riskloom.functions.numbers import nearest_hundredths
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -28,7 +28,8 @@ def home_to_merchant_km() -> Column:
 
 def grid(degrees: Column) -> Column:
     """A coordinate snapped to the nearest hundredth of a degree, about a kilometre."""
-    return hundredths(degrees) / 100
+    # Adding zero turns -0.0 into 0.0.
+    return nearest_hundredths(degrees) / 100 + 0.0
 
 
 def tile(degrees: Column) -> Column:

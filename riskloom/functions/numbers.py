@@ -4,15 +4,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def hundredths(value: Column) -> Column:
-    """The value in whole hundredths, decimal halves away from zero: 1.005 gives 101.
+def nearest_hundredths(value: Column) -> Column:
+    """The value in whole hundredths, decimal halves away from zero: 1.005 gives 101.0.
 
     Decimal rounding goes through text and is slow, so only values near a half take that way.
     """
     scaled = value * 100
     nearest = F.rint(scaled)
     clear_of_a_half = F.abs(scaled - nearest) < 0.49
-    return F.when(clear_of_a_half, nearest).otherwise(F.rint(F.round(value, 2) * 100)).cast("long")
+    return F.when(clear_of_a_half, nearest).otherwise(F.rint(F.round(value, 2) * 100))
+
+
+def hundredths(value: Column) -> Column:
+    """Like :func:`nearest_hundredths`, but as an integer, so that cents add up exactly."""
+    return nearest_hundredths(value).cast("long")
 
 
 def floor_div(value: Column, width: int) -> Column:

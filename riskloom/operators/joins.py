@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A broadcast is asked for only up to this many rows, however large the data is.
+BROADCAST_ROWS = 250_000
+
 _SALTS = 64
 _SALT, _SALTS_USED = "_salt", "_salts_used"
 _EACH_SALT_USED = f"""explode(CASE
@@ -30,6 +33,11 @@ def join_nulls_equal(
     return joined.drop(*twins.values())
 
 
+def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Ask for a broadcast of rows that were counted and found few. Others join by a shuffle."""
+    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+
+
 def with_group_figures(
     rows: DataFrame,
     keys: Sequence[str],

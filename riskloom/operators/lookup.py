@@ -5,18 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import join_nulls_equal
+from riskloom.operators.joins import BROADCAST_ROWS, join_nulls_equal
 from riskloom.scratch import materialize
 
-# A broadcast is asked for only up to this many groups, however large the data is.
-BROADCAST_GROUPS = 250_000
 GROUP_ROWS = "_group_rows"
 
 
 class GroupLookup:
     """Figures with one row per group, computed once and then joined to rows by the group's size.
 
-    A group is crowded if it holds at least one in ``BROADCAST_GROUPS`` of all rows, so at most that
+    A group is crowded if it holds at least one in ``BROADCAST_ROWS`` of all rows, so at most that
     many groups are. Their figures are broadcast, and their rows are neither shuffled nor sorted.
     Only the other rows go through an ordinary join, in which no key is hot.
 
@@ -31,12 +29,12 @@ class GroupLookup:
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """Give each row its group's figures, or nulls if there are none."""
-        if self.groups <= BROADCAST_GROUPS:
+        if self.groups <= BROADCAST_ROWS:
             return self._join(rows, F.broadcast(self.figures), "left")
-        if self.largest * BROADCAST_GROUPS < self.rows:
+        if self.largest * BROADCAST_ROWS < self.rows:
             return self._join(rows, self.figures, "left")
 
-        is_crowded = F.col(GROUP_ROWS) >= self.rows / BROADCAST_GROUPS
+        is_crowded = F.col(GROUP_ROWS) >= self.rows / BROADCAST_ROWS
         crowded = F.broadcast(self.figures.where(is_crowded))
         others = self._join(rows, crowded, "left_anti")
         return self._join(rows, crowded, "inner").unionByName(

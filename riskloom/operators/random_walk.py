@@ -1,26 +1,36 @@
 """Personalised PageRank: a random walk on a directed graph that keeps restarting at some seeds.
 
-What goes back to the seeds depends on a sum over all nodes. To spare each iteration that global
-sum, it flows into one extra node, the pool, which stands for "shared equally among the seeds" and
-sends its holding on as the seeds would. An iteration is then one join and one aggregation.
+Only relays, the nodes that both receive and send, carry mass from one iteration into the next, and
+in a payment network few edges join two of them. So the iterations run over those edges alone, and
+just the last one over the whole graph.
+
+Whatever is not sent along an edge goes back to the seeds. To spare each iteration that global sum,
+one extra node, the pool, stands for "shared equally among the seeds". It is credited with the whole
+mass of 1, debited with what each relay sends, and sends its own holding on as the seeds would. An
+iteration is then one join and one aggregation.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.hot_keys import HotKeys
 from riskloom.operators.joins import union_all
 from riskloom.scratch import cached, materialize
 from riskloom.session import small_frame
 
 EDGES_PER_LANE = 50_000
 _ITERATIONS_PER_PLAN = 5
-_POOL = -1
+# The ids of the pool, and of a node that always holds 1 and credits the pool with it.
+_POOL, _WHOLE = -1, -2
+
+_HELD = "id long, lanes long, mass double"
+_MOVES = "id long, lane long, target long, target_lanes long, share double"
 
 
 def walk_with_restart(
     edges: DataFrame, iterations: int, damping: float, edges_per_lane: int = EDGES_PER_LANE
 ) -> DataFrame:
-    """Give each ``node`` its ``is_seed`` and its ``mass`` after a fixed number of iterations.
+    """Give each ``node`` its ``is_seed`` and its ``mass`` after one or more iterations.
 
     ``edges`` has one row per (``sender``, ``recipient``); ``seeds_recipient`` makes the recipient
     a seed. The seeds start with a mass of 1 between them. In each iteration a node sends the share
@@ -29,6 +39,7 @@ def walk_with_restart(
     The edges are partitioned once. Those of a busy sender are dealt into several lanes, each of
     which gets its own copy of the sender's mass, so no task holds more than a lane of them.
     """
+    spark = edges.sparkSession
     edges = materialize(edges)
     nodes = materialize(_nodes(edges, edges_per_lane))
     seeds, sending_seeds, seed_edges = (
@@ -37,20 +48,35 @@ def walk_with_restart(
     if not seeds:
         return nodes.select("node", "is_seed", F.lit(0.0).alias("mass"))
 
-    pool_lanes = seed_edges // edges_per_lane + 1
-    moves = _moves(edges, nodes, damping, seeds, sending_seeds, pool_lanes)
-    held = small_frame(
-        edges.sparkSession, [(_POOL, pool_lanes, 1.0)], "id long, lanes long, mass double"
+    relays, pool_lanes = nodes.where("receives AND degree > 0"), seed_edges // edges_per_lane + 1
+    upkeep_of_pool = [
+        (_WHOLE, 0, _WHOLE, 1, 1.0),
+        (_WHOLE, 0, _POOL, pool_lanes, 1.0),
+        (_POOL, 0, _POOL, pool_lanes, -damping * sending_seeds / seeds),
+    ]
+    busy_senders = HotKeys(edges, ["sender"])
+    between_relays = busy_senders.join(
+        _into_relays(edges, relays), relays.withColumnRenamed("node", "sender"), ["recipient"]
     )
-    with cached(moves.repartition("id", "lane").sortWithinPartitions("id", "lane")) as moves:
-        for iteration in range(1, iterations + 1):
-            held = _step(held, moves)
-            if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
-                held = materialize(held)
+    moves = _moves(between_relays, relays, damping, seeds, pool_lanes)
+    start = small_frame(spark, [(_POOL, pool_lanes, 1.0), (_WHOLE, 1, 1.0)], _HELD)
+    held = _iterate(start, moves.union(small_frame(spark, upkeep_of_pool, _MOVES)), iterations - 1)
 
-    pooled = held.where(F.col("id") == _POOL).agg(F.sum("mass")).scalar()
-    mass = F.coalesce("mass", F.lit(0.0)) + F.when(F.col("is_seed"), pooled / seeds).otherwise(0.0)
-    return nodes.join(held, "id", "left").select("node", "is_seed", mass.alias("mass"))
+    def with_restart(pooled: Column) -> Column:
+        restart = F.when(F.col("is_seed"), pooled / seeds).otherwise(0.0)
+        return F.coalesce("mass", F.lit(0.0)) + restart
+
+    mass = with_restart(held.where(F.col("id") == _POOL).agg(F.sum("mass")).scalar())
+    per_edge = relays.join(held, "id", "left").select(
+        F.col("node").alias("sender"), (mass * damping / F.col("degree")).alias("mass")
+    )
+    received = materialize(
+        busy_senders.join(edges, per_edge.where("mass > 0"), ["recipient"])
+        .groupBy(F.col("recipient").alias("node"))
+        .agg(F.sum("mass").alias("mass"))
+    )
+    mass = with_restart(received.selectExpr("1 - coalesce(sum(mass), 0)").scalar())
+    return nodes.join(received, "node", "left").select("node", "is_seed", mass.alias("mass"))
 
 
 def _nodes(edges: DataFrame, edges_per_lane: int) -> DataFrame:
@@ -60,19 +86,24 @@ def _nodes(edges: DataFrame, edges_per_lane: int) -> DataFrame:
             "stack(2, sender, 1, false, recipient, 0, seeds_recipient) AS (node, sends, seeded)"
         )
         .groupBy("node")
-        .agg(F.sum("sends").alias("degree"), F.bool_or("seeded").alias("is_seed"))
+        .agg(
+            F.sum("sends").alias("degree"),
+            (F.min("sends") == 0).alias("receives"),
+            F.bool_or("seeded").alias("is_seed"),
+        )
         .withColumn("lanes", F.floor(F.col("degree") / edges_per_lane) + 1)
         .withColumn("id", F.monotonically_increasing_id())
     )
 
 
+def _into_relays(edges: DataFrame, relays: DataFrame) -> DataFrame:
+    """The edges that end at a relay, with its id as ``target`` and its ``target_lanes``."""
+    recipients = relays.selectExpr("node AS recipient", "id AS target", "lanes AS target_lanes")
+    return HotKeys(edges, ["recipient"]).join(edges, recipients, ["sender"])
+
+
 def _moves(
-    edges: DataFrame,
-    nodes: DataFrame,
-    damping: float,
-    seeds: int,
-    sending_seeds: int,
-    pool_lanes: int,
+    between_relays: DataFrame, relays: DataFrame, damping: float, seeds: int, pool_lanes: int
 ) -> DataFrame:
     """The transitions: which ``share`` of the mass at (``id``, ``lane``) goes to ``target``."""
     pool = (F.lit(_POOL).cast("long"), F.lit(pool_lanes).cast("long"))
@@ -87,20 +118,20 @@ def _moves(
             share.alias("share"),
         )
 
-    recipients = nodes.selectExpr("node AS recipient", "id AS target", "lanes AS target_lanes")
-    linked = edges.join(nodes.withColumnRenamed("node", "sender"), "sender")
     share = damping / F.col("degree")
     direct, for_pool = move(node, target, share), move(pool, target, share / seeds)
     along_edges = F.when(F.col("is_seed"), F.array(direct, for_pool)).otherwise(F.array(direct))
-    restart = F.when(F.col("degree") > 0, 1 - damping).otherwise(1.0)
-    staying = F.lit(1 - damping * sending_seeds / seeds)
-    return union_all(
-        [
-            linked.join(recipients, "recipient").select(F.inline(along_edges)),
-            nodes.select(F.inline(F.array(move(node, pool, restart)))),
-            edges.sparkSession.range(1).select(F.inline(F.array(move(pool, pool, staying)))),
-        ]
-    )
+    debit = F.array(move(node, pool, F.lit(-damping)))
+    return union_all([between_relays.select(F.inline(along_edges)), relays.select(F.inline(debit))])
+
+
+def _iterate(held: DataFrame, moves: DataFrame, iterations: int) -> DataFrame:
+    with cached(moves.repartition("id", "lane").sortWithinPartitions("id", "lane")) as placed:
+        for iteration in range(1, iterations + 1):
+            held = _step(held, placed)
+            if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
+                held = materialize(held)
+    return held
 
 
 def _step(held: DataFrame, moves: DataFrame) -> DataFrame:

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import HOUR, epoch_second
 from riskloom.functions.geo import grid
 from riskloom.functions.numbers import floor_div
+from riskloom.operators.hot_keys import HotKeys
 from riskloom.operators.joins import join_nulls_equal
 from riskloom.operators.lookup import GROUP_ROWS, GroupLookup
 from riskloom.operators.trailing import SECOND, trailing_sums
+from riskloom.schemas import PAYMENT_KEY
 from riskloom.scratch import materialize
 
 VELOCITY_HORIZON = HOUR
 CELL = ("lat_grid", "long_grid")
-_CELL_SECOND = (*CELL, SECOND)
+_CELL_SECOND, _CELL_HOUR = (*CELL, SECOND), (*CELL, "_hour")
 
 
 def cell_and_second() -> dict[str, Column]:
@@ -41,7 +43,7 @@ def with_cell_sums(
     """
     placed = payments.withColumns(cell_and_second())
     summed = trailing_sums(_per_second(placed, measures), CELL, sums).drop(*measures)
-    return GroupLookup(summed, _CELL_SECOND).add_to(placed)
+    return GroupLookup(summed, _CELL_SECOND).add_to(placed).drop(SECOND)
 
 
 def with_velocity(payments: DataFrame, horizon: int = VELOCITY_HORIZON) -> DataFrame:
@@ -54,32 +56,47 @@ def with_velocity(payments: DataFrame, horizon: int = VELOCITY_HORIZON) -> DataF
     counted = trailing_sums(_per_second(placed, {}), CELL, {"tx_velocity": (GROUP_ROWS, horizon)})
     # In a quiet cell most payments are alone in their hour, and need no entry.
     velocities = GroupLookup(counted.where("tx_velocity > 1"), _CELL_SECOND)
-    return velocities.add_to(placed).fillna({"tx_velocity": 1})
+    return velocities.add_to(placed).drop(SECOND).fillna({"tx_velocity": 1})
 
 
-def near_moves(rows: DataFrame, moves: DataFrame) -> DataFrame:
-    """The rows that it takes to restate velocities after some moves, marked if ``affected``.
+def seconds_near(per_second: DataFrame, moves: DataFrame) -> DataFrame:
+    """Like :func:`payments_near`, for two sides that have the columns of :func:`cell_and_second`.
 
-    Both sides have the columns of :func:`cell_and_second`. A move matters in its own clock hour and
-    the next, and restating those takes the hour before as well.
+    ``per_second`` has one row per cell and second, so none of its hours can be hot.
     """
-    hour = floor_div(F.col(SECOND), VELOCITY_HORIZON)
-    zones = (
-        moves.withColumn("_step", F.explode(F.lit([-1, 0, 1])))
-        .groupBy(*CELL, (hour + F.col("_step")).alias("_hour"))
-        .agg((F.max("_step") >= 0).alias("affected"))
-    )
-    return join_nulls_equal(rows.withColumn("_hour", hour), zones, [*CELL, "_hour"]).drop("_hour")
+    return join_nulls_equal(_with_hour(per_second), _hours_near(moves), _CELL_HOUR).drop("_hour")
 
 
-def restate_velocity(payments: DataFrame, moves: DataFrame) -> DataFrame:
-    """Recompute the velocity of just those payments that some moves may have affected.
+def payments_near(payments: DataFrame, moves: DataFrame) -> DataFrame:
+    """The payments that it takes to restate velocities after some moves, marked if ``affected``.
 
     ``moves`` has the place and time of every payment that arrived or left.
     """
     placing = cell_and_second()
-    nearby = near_moves(payments.withColumns(placing), moves.withColumns(placing)).drop(*placing)
-    return with_velocity(materialize(nearby)).where("affected").drop("affected", *CELL)
+    placed = _with_hour(payments.withColumns(placing))
+    hours = _hours_near(moves.withColumns(placing))
+    nearby = HotKeys(placed, _CELL_HOUR).join(placed, hours, spread_by=PAYMENT_KEY)
+    return nearby.select(*payments.columns, "affected")
+
+
+def restate_velocity(payments: DataFrame, moves: DataFrame) -> DataFrame:
+    """Recompute the velocity of just those payments that some moves may have affected."""
+    nearby = materialize(payments_near(payments, moves))
+    return with_velocity(nearby).where("affected").drop("affected", *_CELL_SECOND)
+
+
+def _hours_near(moves: DataFrame) -> DataFrame:
+    """A move affects its own clock hour and the next, and restating those takes the one before."""
+    return (
+        _with_hour(moves)
+        .withColumn("_step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy(*CELL, (F.col("_hour") + F.col("_step")).alias("_hour"))
+        .agg((F.max("_step") >= 0).alias("affected"))
+    )
+
+
+def _with_hour(placed: DataFrame) -> DataFrame:
+    return placed.withColumn("_hour", floor_div(F.col(SECOND), VELOCITY_HORIZON))
 
 
 def _per_second(placed: DataFrame, measures: Mapping[str, Column]) -> DataFrame:

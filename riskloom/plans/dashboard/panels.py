@@ -13,6 +13,7 @@ from riskloom.functions.numbers import total
 from riskloom.functions.risk import is_alert
 from riskloom.jobs import job
 from riskloom.operators.duplicates import first_per_group
+from riskloom.operators.hot_keys import HotKeys
 from riskloom.operators.ordered import number_rows
 from riskloom.plans.lakehouse.scoring import scored_lakehouse
 from riskloom.schemas import GOLD, PAYMENT_KEY, SCORES
@@ -76,8 +77,9 @@ def map_points(payments: DataFrame, scores: DataFrame) -> DataFrame:
         log.warning("The payments have no coordinate columns, so the map stays empty.")
         return small_frame(payments.sparkSession, [], _MAP_POINTS)
     placed = payments.select(*PAYMENT_KEY, *pairs[0]).toDF(*PAYMENT_KEY, "latitude", "longitude")
+    placed = placed.dropna(subset=["transaction_id", "latitude", "longitude"])
     alerted = scores.where(is_alert()).select("model_version", "transaction_id").distinct()
-    points = placed.dropna(subset=["latitude", "longitude"]).join(alerted, "transaction_id")
+    points = HotKeys(placed, ["transaction_id"]).join(placed, alerted, spread_by=["ts"])
     return points.select("model_version", *placed.columns)
 
 

@@ -9,6 +9,7 @@ from riskloom.functions.clock import before
 from riskloom.functions.risk import is_fraud, is_legit
 from riskloom.jobs import job
 from riskloom.models.fitting import NUMERIC_INPUTS, has_inputs, usable
+from riskloom.operators.joins import broadcast_if_few
 from riskloom.operators.ordered import number_rows
 from riskloom.plans.lakehouse.gold import with_features
 from riskloom.plans.lakehouse.silver import cleaned_feeds
@@ -49,7 +50,7 @@ def input_vectors(featured: DataFrame, indexes: DataFrame) -> DataFrame:
     width = seen.count()
     one_hot = f"""if(type_index IS NULL, array_repeat(0, {width}), concat(
         array_repeat(0, type_index), array(1), array_repeat(0, {width} - 1 - type_index)))"""
-    return featured.join(seen, "transaction_type", "left").select(
+    return featured.join(broadcast_if_few(seen, width), "transaction_type", "left").select(
         *PAYMENT_KEY,
         *NUMERIC_INPUTS,
         F.expr(one_hot).alias("type_vector"),

@@ -14,7 +14,7 @@ from riskloom.functions.csv_fields import split_fields
 from riskloom.functions.numbers import total
 from riskloom.functions.parsing import parse_as
 from riskloom.jobs import job
-from riskloom.operators.joins import union_all
+from riskloom.operators.joins import broadcast_if_few, union_all
 from riskloom.session import concurrently
 from riskloom.sources.archive import restore_files
 from riskloom.sources.deliveries import Landing, file_records, malformation
@@ -46,7 +46,8 @@ def bronze_rows(
     layouts = headers.where(F.col("source_tag") == feed.source_tag).withColumns(
         {"_places": places(wanted), "_others": others, "_other_places": places(others)}
     )
-    records = file_records(lines, layouts).where(malformation().isNull())
+    own_lines = lines.where(feed.delivers(F.col("file_name")))
+    records = file_records(own_lines, layouts).where(malformation().isNull())
     other_values = "transform(_other_places, place -> nullif(get(_fields, place), ''))"
     return records.withColumn("_fields", split_fields(F.col("line_text"))).selectExpr(
         *(f"nullif(get(_fields, _places[{n}]), '') AS `{name}`" for n, name in enumerate(columns)),
@@ -68,12 +69,13 @@ def write_bronze(lake: Lakehouse, landing: Landing, marks: Marks | None = None)
     """Replace the Bronze tables and the quarantine with what lies in the landing folder."""
     lines = landing.lines()
     lake.deliveries.replace(landing.headers(lines), marks)
-    headers = lake.deliveries.read()
-    added = _added_headings(headers)
+    stored = lake.deliveries.read()
+    added, files = concurrently(lake.spark, [partial(_added_headings, stored), stored.count])
+    headers = broadcast_if_few(stored, files)
 
     def load(feed: Feed) -> None:
         columns = _with_added(feed.headings, added.get(feed.source_tag, ()))
-        rows = bronze_rows(landing.lines(feed), headers, feed, columns)
+        rows = bronze_rows(lines, headers, feed, columns)
         lake.bronze[feed].replace(rows, marks, replace_schema=True)
 
     set_aside = partial(lake.quarantine.replace, quarantined_lines(lines, headers), marks)

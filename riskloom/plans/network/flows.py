@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import floor_div, hundredths
 from riskloom.jobs import job
+from riskloom.operators.hot_keys import HotKeys
 from riskloom.operators.random_walk import walk_with_restart
 from riskloom.scratch import materialize, scratch_folder
 from riskloom.sources.inputs import read_input
@@ -66,8 +67,10 @@ def reach_of_fraud(wallet_feed: DataFrame) -> DataFrame:
         wallet_feed.where("txn_type = 'TRANSFER' AND step IS NOT NULL AND name_orig <> name_dest")
         .groupBy("name_orig", F.col("name_dest").alias("account"), "step")
         .agg(F.bool_or(F.col("is_fraud") == 1).alias("fraudulent"))
+        .withColumn("day", _day("step"))
     )
-    relays = materialize(_passing_on(transfers, transfers))
+    busy_days = HotKeys(transfers, ["name_orig", "day"])
+    relays = materialize(_passing_on(transfers, transfers, busy_days))
     folder = scratch_folder(spark, "arrivals")
     reader = spark.read.schema("account string, step int, hops int").option("basePath", folder)
     arrivals, hops = transfers.where("fraudulent").select("account", "step").distinct(), 1
@@ -76,7 +79,7 @@ def reach_of_fraud(wallet_feed: DataFrame) -> DataFrame:
         newest, reached = reader.parquet(f"{folder}/hops={hops}"), reader.parquet(folder)
         if newest.isEmpty():
             break
-        onward = _passing_on(newest, relays).select("account", "step").distinct()
+        onward = _passing_on(newest, relays, busy_days).select("account", "step").distinct()
         arrivals = onward.join(reached, ["account", "step"], "left_anti")
         hops += 1
     return reached.groupBy("account").agg(
@@ -113,7 +116,7 @@ def account_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return closeness_to_fraud(read_input(spark, data_dir, "wallet_txns"))
 
 
-def _passing_on(arrivals: DataFrame, transfers: DataFrame) -> DataFrame:
+def _passing_on(arrivals: DataFrame, transfers: DataFrame, busy_days: HotKeys) -> DataFrame:
     """The transfers that pass on any of the given arrivals.
 
     Two arrivals decide this for a whole day: that day's first, and the last of the day before. So
@@ -129,10 +132,9 @@ def _passing_on(arrivals: DataFrame, transfers: DataFrame) -> DataFrame:
         )
     )
     return (
-        transfers.withColumn("day", _day("step"))
-        .join(funded, ["name_orig", "day"])
+        busy_days.join(transfers, funded, spread_by=["account"])
         .where("step >= funded_from OR step <= funded_to")
-        .select("name_orig", "account", "step")
+        .select("name_orig", "day", "account", "step")
     )
 
 

@@ -1,6 +1,5 @@
 """Writing deliveries that are archived as rows back out as CSV files, to load them again."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +7,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import floor_div
 from riskloom.sources.deliveries import FILE_COLUMNS, Landing, Reader, source_tag_of
-from riskloom.sources.feeds import Feed
 from riskloom.sources.storage import Location
 from riskloom.sources.versions import VersionedFolder
 
@@ -19,14 +17,17 @@ class RestoredLanding(Landing):
     """Deliveries as Spark writes them: a folder named for each, with its CSV text in pieces.
 
     Only one task can write a file, so a long delivery has several pieces, each with the header.
-    The name patterns are matched against the folders, and those of other feeds are not opened.
+    The name patterns are matched against the folders, and those that fit none are not opened.
     """
 
-    def _load(self, reader: Reader, file_format: str, feeds: Sequence[Feed]) -> DataFrame:
+    def _load(self, reader: Reader, file_format: str) -> DataFrame:
         schema = f"{FILE_COLUMNS[file_format]}, piece long, delivery string"
         files = reader.format(file_format).schema(schema).load(self.root)
-        tags = [feed.source_tag for feed in feeds]
-        return files.where(source_tag_of(F.url_decode("delivery")).isin(tags))
+        return files.where(source_tag_of(self._file_name()).isNotNull())
+
+    def _file_name(self) -> Column:
+        # The name may stay encoded: the feeds' patterns hold no character that encoding changes.
+        return F.substring_index("delivery", "%2F", -1)
 
     def _file_path(self, uri: str) -> Column:
         # A name is encoded when it is restored, again as a folder name, and once more in a URI.

@@ -2,14 +2,12 @@
 
 Every file has its own header, and the files of one source may differ in their columns. So files
 are read as splittable text and each line is joined to its file's header. The headers are one row
-per file; Spark broadcasts them only while their measured size allows.
+per file, and are broadcast only while their number or measured size allows.
 
 The functions here hand one another *records*: the non-empty lines that are not a header, with
-``file_path``, ``source_tag``, ``line_text`` and the ``headings`` of their file.
+``file_path``, ``source_tag``, ``line_text``, and their file's ``headings`` and ``width``.
 """
 
-import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -18,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.functions.csv_fields import count_fields, is_well_quoted, split_fields
 from riskloom.scratch import materialize
-from riskloom.sources.feeds import FEEDS, Feed
+from riskloom.sources.feeds import FEEDS
 from riskloom.sources.storage import Location, state_of_files
 
 # By default a file stream skips files that are a week older than the newest it has seen.
@@ -43,16 +41,16 @@ class Landing:
     spark: SparkSession
     root: str
 
-    def lines(self, *feeds: Feed) -> DataFrame:
-        """The lines of the feeds' files, or of all feeds' files."""
-        return self._lines(self.spark.read, feeds or FEEDS)
+    def lines(self) -> DataFrame:
+        """The lines of the feeds' files. A filter on ``file_name`` leaves other files unopened."""
+        return self._lines(self.spark.read)
 
     def line_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Like :meth:`lines`, but each file appears once, when it arrives."""
         reader = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._lines(reader, FEEDS)
+        return self._lines(reader)
 
     def headers(self, lines: DataFrame) -> DataFrame:
         """One row per file, with its header. The lines must still be in the order of reading."""
@@ -66,22 +64,26 @@ class Landing:
 
     def state(self) -> str:
         """A digest that changes when a delivery is added, changed or taken away."""
-        return state_of_files(self._load(self.spark.read, "binaryFile", FEEDS))
+        return state_of_files(self._load(self.spark.read, "binaryFile"))
 
-    def _lines(self, reader: Reader, feeds: Sequence[Feed]) -> DataFrame:
+    def _lines(self, reader: Reader) -> DataFrame:
         line = F.col("value")
         without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
-        return self._load(reader.option("lineSep", "\n"), "text", feeds).select(
+        return self._load(reader.option("lineSep", "\n"), "text").select(
+            self._file_name().alias("file_name"),
             F.col("_metadata.file_path").alias("file_uri"),
             (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
             without_return.otherwise(line).alias("line_text"),
         )
 
-    def _load(self, reader: Reader, file_format: str, feeds: Sequence[Feed]) -> DataFrame:
-        names = ",".join(feed.file_pattern for feed in feeds)
+    def _load(self, reader: Reader, file_format: str) -> DataFrame:
+        names = ",".join(feed.file_pattern for feed in FEEDS)
         matching = reader.options(recursiveFileLookup=True, pathGlobFilter=f"{{{names}}}")
         return matching.format(file_format).load(self.root)
 
+    def _file_name(self) -> Column:
+        return F.col("_metadata.file_name")
+
     def _file_path(self, uri: str) -> Column:
         depth = Location(self.spark, self.root).depth()
         below_root = F.regexp_replace(uri, rf"\A[^/]*(?://[^/]*)?+(?:/[^/]*){{{depth}}}/", "")
@@ -90,7 +92,7 @@ class Landing:
 
 def file_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The records among the lines of a :class:`Landing`, with all columns of ``headers``."""
-    return _records(lines.select("file_uri", "line_text").join(headers, "file_uri"))
+    return _records(lines.select("file_uri", "line_text"), headers, "file_uri")
 
 
 def archive_headers(archive: DataFrame) -> DataFrame:
@@ -102,34 +104,30 @@ def archive_headers(archive: DataFrame) -> DataFrame:
 def archive_records(archive: DataFrame) -> DataFrame:
     """The feeds' records in a table of ``file_path``, ``line_no`` and ``line_text``."""
     # Stored first, or Spark would take the headers for as large as the archive and shuffle both.
-    return _records(archive.join(materialize(archive_headers(archive)), "file_path"))
+    return _records(archive, materialize(archive_headers(archive)), "file_path")
 
 
 def malformation() -> Column:
     """Why a record cannot be split into its file's columns; null if it can."""
     line = F.col("line_text")
     return F.when(~is_well_quoted(line), "bad_quoting").when(
-        count_fields(line) != F.size("headings"), "field_count"
+        count_fields(line) != F.col("width"), "field_count"
     )
 
 
-def source_tag_of(file_path: Column) -> Column:
-    """The tag of the feed whose name pattern a file matches; null for any other file."""
-
-    def matches(feed: Feed) -> Column:
-        name = "[^/]*".join(re.escape(part) for part in feed.file_pattern.split("*"))
-        return file_path.rlike(rf"(?:\A|/){name}\z")
-
-    return F.coalesce(*(F.when(matches(feed), feed.source_tag) for feed in FEEDS))
+def source_tag_of(file_name: Column) -> Column:
+    """The tag of the feed that delivers under this base name; null for any other file."""
+    return F.coalesce(*(F.when(feed.delivers(file_name), feed.source_tag) for feed in FEEDS))
 
 
 def _as_headers(first_lines: DataFrame) -> DataFrame:
     described = {
-        "source_tag": source_tag_of(F.col("file_path")),
+        "source_tag": source_tag_of(F.substring_index("file_path", "/", -1)),
         "headings": split_fields(F.col("header_text")),
     }
     return first_lines.withColumnRenamed("line_text", "header_text").withColumns(described)
 
 
-def _records(lines_with_header: DataFrame) -> DataFrame:
-    return lines_with_header.where("line_text NOT IN ('', header_text)").drop("header_text")
+def _records(lines: DataFrame, headers: DataFrame, file: str) -> DataFrame:
+    paired = lines.join(headers.withColumn("width", F.size("headings")), file)
+    return paired.where("line_text NOT IN ('', header_text)").drop("header_text")

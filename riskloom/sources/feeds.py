@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import Column
 from pyspark.sql.types import StructType
 
 from riskloom.schemas import ANON_FEED, CARD_FEED, MEASUREMENTS, WALLET_FEED
@@ -36,6 +37,13 @@ class Feed:
         """What a column is called in the CSV deliveries."""
         return self.csv_headings.get(column, column)
 
+    def delivers(self, file_name: Column) -> Column:
+        """Whether a base name fits the feed's pattern, which may hold one ``*``."""
+        start, wildcard, end = self.file_pattern.partition("*")
+        if not wildcard:
+            return file_name == start
+        return file_name.startswith(start) & file_name.endswith(end)
+
 
 # Tags, file names and headings are those that the sources are known by and deliver under.
 CARD = Feed(

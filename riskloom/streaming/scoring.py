@@ -10,7 +10,7 @@ from riskloom.functions.risk import is_alert
 from riskloom.jobs import job
 from riskloom.models.fitting import score
 from riskloom.operators.joins import join_nulls_equal, union_all
-from riskloom.operators.velocity import VELOCITY_HORIZON, cell_and_second, near_moves, with_velocity
+from riskloom.operators.velocity import VELOCITY_HORIZON, payments_near, with_velocity
 from riskloom.plans.experiments.holdout import save_history_model
 from riskloom.plans.lakehouse.gold import with_row_features
 from riskloom.plans.lakehouse.silver import fill_gaps, harmonise, survivors
@@ -94,7 +94,5 @@ def _affected(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """The payments, as they now stand, around every place that an arrival may enter or vacate."""
     named = arrived.select(*PAYMENT_KEY).distinct()
     rivals = union_all([join_nulls_equal(known, named, PAYMENT_KEY, "left_semi"), arrived])
-    others = join_nulls_equal(known, named, PAYMENT_KEY, "left_anti")
-    placing = cell_and_second()
-    standing = union_all([others, survivors(rivals)]).withColumns(placing)
-    return near_moves(standing, rivals.withColumns(placing)).drop(*placing)
+    # Each rival lies near its own place, so all of them meet when the survivors are chosen.
+    return survivors(payments_near(union_all([known, arrived]), rivals))

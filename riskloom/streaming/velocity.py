@@ -9,7 +9,7 @@ from riskloom.functions.clock import epoch_second, from_seconds
 from riskloom.jobs import job
 from riskloom.operators.joins import union_all
 from riskloom.operators.trailing import SECOND, trailing_sums
-from riskloom.operators.velocity import CELL, VELOCITY_HORIZON, cell_and_second, near_moves
+from riskloom.operators.velocity import CELL, VELOCITY_HORIZON, cell_and_second, seconds_near
 from riskloom.scratch import materialize
 from riskloom.sources.periods import PeriodTable
 from riskloom.streaming.replay import grain_of_inputs, replay_input
@@ -40,7 +40,7 @@ class VelocityStream(StreamJob):
         arrived = rows.withColumns({SECOND: second, "payments": F.lit(1), "arrivals": F.lit(1)})
         stored = self.counts.read_periods(periods).withColumn(SECOND, second)
         per_second = (
-            union_all([near_moves(stored, arrived), arrived])
+            union_all([seconds_near(stored, arrived), arrived])
             .groupBy(*CELL, "at_second", SECOND)
             .agg(F.sum("payments").alias("payments"), F.sum("arrivals").alias("arrivals"))
         )

@@ -3,7 +3,7 @@
 import pytest
 
 from riskloom.jobs import all_jobs
-from riskloom.operators import lookup
+from riskloom.operators import hot_keys, joins, lookup
 from riskloom.sql import has_statement, statement
 from tests.support import assert_matches_sql, physical_plan
 
@@ -25,11 +25,24 @@ def test_job_matches_its_statement(spark, spread_out, odd_data, name):
     assert_matches_sql(result, statement(name), odd_data)
 
 
-@pytest.mark.parametrize("name", ["cell_velocity", "multi_horizon_velocity", "refresh_velocity"])
-def test_velocity_is_the_same_when_its_counts_outgrow_a_broadcast(
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cell_velocity",
+        "multi_horizon_velocity",
+        "refresh_velocity",
+        "ingest_bronze",
+        "geo_hotspots",
+        "trace_funds",
+        "account_risk_rank",
+    ],
+)
+def test_job_gives_the_same_by_its_routes_for_large_data(
     spark, spread_out, odd_data, monkeypatch, name
 ):
-    monkeypatch.setattr(lookup, "BROADCAST_GROUPS", 150)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 150)
+    monkeypatch.setattr(hot_keys, "HOT_MIN_ROWS", 5)
 
     assert_matches_sql(all_jobs()[name](spark, odd_data), statement(name), odd_data)
 

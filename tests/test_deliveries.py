@@ -85,6 +85,16 @@ def test_quarantined_lines_keep_their_file_and_text(lake):
     )
 
 
+def test_reading_one_feed_opens_no_file_of_another(spark, tmp_path):
+    deliver(tmp_path, {"creditcard.csv": "Time\n1\n", "fraudTrain.csv": "amt\n2\n"})
+    lines = Landing(spark, str(tmp_path)).lines()
+    (tmp_path / "fraudTrain.csv").unlink()
+
+    own_lines = lines.where(ANON.delivers(lines.file_name))
+
+    assert rows_of(own_lines.select("line_text")) == [("1",), ("Time",)]
+
+
 def test_archived_lines_come_back_from_files_of_any_name(spark, tmp_path):
     paths = ["../up/fraudTrain.csv", "_hidden/.dot/creditcard.csv", "a b+c%20:=é/PS_2017*.csv"]
     lines = [(path, n, f"line {n}") for path in paths for n in range(1, 9)]

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import DAY
-from riskloom.operators import lookup
+from riskloom.operators import hot_keys, lookup
 from riskloom.operators.components import connected_components
 from riskloom.operators.duplicates import keep_greatest, number_copies
+from riskloom.operators.hot_keys import HotKeys
 from riskloom.operators.isotonic import isotonic_rates
 from riskloom.operators.joins import join_nulls_equal, with_group_figures
 from riskloom.operators.lookup import GROUP_ROWS, GroupLookup
@@ -69,7 +70,7 @@ def test_every_row_gets_its_groups_figures(spark):
     ],
 )
 def test_stored_figures_reach_their_rows_by_every_route(spark, monkeypatch, limit, joins):
-    monkeypatch.setattr(lookup, "BROADCAST_GROUPS", limit)
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", limit)
     rows = keyed_rows(range(300))
     keyed = small_frame(spark, rows, KEYED)
     figures = keyed.groupBy("key").agg(F.count("*").alias(GROUP_ROWS), F.sum("value").alias("sum"))
@@ -82,6 +83,21 @@ def test_stored_figures_reach_their_rows_by_every_route(spark, monkeypatch, limi
     assert_same_rows(result, [(*row, totals.get(row[0])) for row in rows])
 
 
+def test_a_hot_key_is_joined_by_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "HOT_MIN_ROWS", 300)
+    rows = keyed_rows(range(1000))
+    figures = [("hot", 1), ("hot", 2), (None, 3), ("absent", 4)]
+    keyed = small_frame(spark, rows, KEYED)
+
+    hot = HotKeys(keyed, ["key"])
+    joined = hot.join(keyed, small_frame(spark, figures, "key string, figure int"), ["place"])
+
+    per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert len(hot.hashes) == 1
+    assert max(per_task.values()) < per_task.total() / 3
+    assert_same_rows(joined, [(*row, n) for row in rows for key, n in figures if key == row[0]])
+
+
 def test_the_greatest_row_is_kept_whole(spark):
     rows = [("a", None, 9), ("a", 1, None), ("a", 1, 0), (None, 2, 1), (None, 2, 1)]
 
@@ -194,6 +210,9 @@ def test_velocity_counts_the_past_hour_of_the_cell(spark):
         "a second too late": (3601, 1.01, 3),
         "next cell": (3600, 1.004, 1),
         "no place": (3600, None, 1),
+        "off the map": (3600, 1e300, 1),
+        "just north": (3600, 0.001, 2),
+        "just south": (3600, -0.001, 2),
         "no time": (None, 1.01, 2),
         "no time either": (None, 1.01, 2),
     }
@@ -233,9 +252,11 @@ def test_components_span_long_chains_and_hubs(spark):
     assert_same_rows(components, expected + [(n, 1500) for n in (2000, *range(1500, 1600))])
 
 
-def test_the_walk_equals_plain_power_iteration(spark):
-    draw, size, iterations = random.Random(3), 30, 6
-    pairs = {(draw.choice([0, 0, *range(20)]), draw.randrange(size)) for _ in range(150)}
+@pytest.mark.parametrize("iterations", [1, 6, 7])
+def test_the_walk_equals_plain_power_iteration(spark, iterations):
+    draw, size = random.Random(3), 32
+    pairs = {(draw.choice([0, 0, *range(20)]), draw.randrange(30)) for _ in range(150)}
+    pairs |= {(30, 0), (31, 21)}
     seeds = sorted({recipient for _, recipient in pairs if recipient % 7 == 0})
     edges = small_frame(
         spark,
