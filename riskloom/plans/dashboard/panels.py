@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import total
-from riskloom.functions.risk import is_alert
+from riskloom.functions.risk import ALERT_THRESHOLD, is_alert
 from riskloom.jobs import job
 from riskloom.operators.duplicates import first_per_group
 from riskloom.operators.hot_keys import HotKeys
 from riskloom.operators.ordered import number_rows
-from riskloom.plans.lakehouse.scoring import scored_lakehouse
+from riskloom.plans.lakehouse.scoring import MODEL_MARK, THRESHOLD_MARK, scored_lakehouse
 from riskloom.schemas import GOLD, PAYMENT_KEY, SCORES
 from riskloom.session import concurrently, small_frame
-from riskloom.sources.health import read_input_or_empty, read_table_or_empty
+from riskloom.sources.health import SOUND, read_input_or_empty, read_table_or_empty
 from riskloom.sources.inputs import read_input
 from riskloom.sources.lakehouse import Lakehouse
 
@@ -40,10 +40,10 @@ _MAP_POINTS = (
 )
 
 
-def banner(payments: DataFrame, scores: DataFrame) -> DataFrame:
+def banner(payments: DataFrame, scores: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Scores and alerts, counted with and without repeats, and the money under watch."""
     per_payment = scores.groupBy("model_version", *PAYMENT_KEY).agg(
-        F.count("*").alias("rows"), F.count_if(is_alert()).alias("alerts")
+        F.count("*").alias("rows"), F.count_if(is_alert(threshold)).alias("alerts")
     )
     amount = F.col("amount") if "amount" in payments.columns else F.lit(0.0)
     return (
@@ -70,7 +70,9 @@ def format_banner(figures: DataFrame) -> DataFrame:
     )
 
 
-def map_points(payments: DataFrame, scores: DataFrame) -> DataFrame:
+def map_points(
+    payments: DataFrame, scores: DataFrame, threshold: float = ALERT_THRESHOLD
+) -> DataFrame:
     """The place of every payment whose id raised an alert, once per model version."""
     pairs = [pair for pair in COORDINATE_PAIRS if set(pair) <= set(payments.columns)]
     if not pairs:
@@ -78,7 +80,7 @@ def map_points(payments: DataFrame, scores: DataFrame) -> DataFrame:
         return small_frame(payments.sparkSession, [], _MAP_POINTS)
     placed = payments.select(*PAYMENT_KEY, *pairs[0]).toDF(*PAYMENT_KEY, "latitude", "longitude")
     placed = placed.dropna(subset=["transaction_id", "latitude", "longitude"])
-    alerted = scores.where(is_alert()).select("model_version", "transaction_id").distinct()
+    alerted = scores.where(is_alert(threshold)).select("model_version", "transaction_id").distinct()
     points = HotKeys(placed, ["transaction_id"]).join(placed, alerted, spread_by=["ts"])
     return points.select("model_version", *placed.columns)
 
@@ -102,23 +104,27 @@ def type_volumes(payments: DataFrame) -> DataFrame:
     return ranked.select(*volumes.columns, F.col("row_no").cast("int").alias("place"))
 
 
-def alert_list(scores: DataFrame, length: int = TOP_ALERTS) -> DataFrame:
+def alert_list(
+    scores: DataFrame, threshold: float = ALERT_THRESHOLD, length: int = TOP_ALERTS
+) -> DataFrame:
     """Each version's most certain alerts, with those of the usual columns that the scores have."""
     shown = [column for column in ALERT_LIST_COLUMNS if column in scores.columns]
     ties = [F.asc_nulls_last(column) for column in PAYMENT_KEY if column in shown]
-    alerts = scores.where(is_alert()).select("model_version", *shown)
+    alerts = scores.where(is_alert(threshold)).select("model_version", *shown)
     top = first_per_group(alerts, ["model_version"], [F.desc("fraud_probability"), *ties], length)
     return top.select("model_version", "place", *shown)
 
 
-def write_dashboard(lake: Lakehouse, payments: DataFrame, scores: DataFrame) -> DataFrame:
+def write_dashboard(
+    lake: Lakehouse, payments: DataFrame, scores: DataFrame, threshold: float = ALERT_THRESHOLD
+) -> DataFrame:
     """Replace the five tables under ``dashboard/``, side by side. Returns the written banner."""
     parts = {
-        "banner": partial(banner, payments, scores),
-        "map_points": partial(map_points, payments, scores),
+        "banner": partial(banner, payments, scores, threshold),
+        "map_points": partial(map_points, payments, scores, threshold),
         "histogram": partial(probability_histogram, scores),
         "volume_by_type": partial(type_volumes, payments),
-        "top_alerts": partial(alert_list, scores),
+        "top_alerts": partial(alert_list, scores, threshold),
     }
 
     def write(name: str) -> None:
@@ -132,9 +138,9 @@ def refresh_from_lakehouse(lake: Lakehouse) -> DataFrame:
     """Refresh the dashboard from a lakehouse's Gold and scores. A bad table counts as empty."""
     tables = ((lake.gold, GOLD), (lake.scores, SCORES))
     gold, scores = concurrently(lake.spark, [partial(read_table_or_empty, *t) for t in tables])
-    model = lake.model.latest()
-    version = F.lit(model.number if model else None).cast("int")
-    return write_dashboard(lake, gold.rows, scores.rows.withColumn("model_version", version))
+    origin = lake.scores.require_latest().marks if scores.status == SOUND else {}
+    versioned = scores.rows.withColumn("model_version", F.lit(origin.get(MODEL_MARK)).cast("int"))
+    return write_dashboard(lake, gold.rows, versioned, origin.get(THRESHOLD_MARK, ALERT_THRESHOLD))
 
 
 @job

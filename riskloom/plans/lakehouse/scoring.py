@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 
 PAYMENT_FACTS = (*PAYMENT_KEY, "amount", "transaction_type", "source_tag", "fraud_label")
 
+# The scores table notes which saved model made it, and from which probability it raised alerts.
+MODEL_MARK, THRESHOLD_MARK = "model_version", "alert_threshold"
+
 
 def publish_scores(
     lake: Lakehouse,
@@ -33,9 +36,9 @@ def publish_scores(
     The alerts are taken from the written scores, so the model runs once and the two tables agree.
     Of the ``offered`` rows, those without a score count as skipped. No column is read for a count.
     """
-    lake.scores.replace(scored.select(*SCORES.names), marks)
-    scores = lake.scores.read()
-    lake.alerts.replace(scores.where(is_alert(threshold)), marks)
+    origin = {MODEL_MARK: lake.model.require_latest().number, THRESHOLD_MARK: threshold}
+    with lake.scores.replacing(scored.select(*SCORES.names), origin | (marks or {})) as scores:
+        lake.alerts.replace(scores.where(is_alert(threshold)), marks)
 
     parts = {"offered": offered, "scored": scores, "alerts": lake.alerts.read()}
     tagged = union_all(rows.select(F.lit(name).alias("part")) for name, rows in parts.items())

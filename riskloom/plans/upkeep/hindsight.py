@@ -17,7 +17,7 @@ from riskloom.sources.inputs import read_input
 def labels_then_and_now(payments: DataFrame, updates: DataFrame, day: date) -> DataFrame:
     """The payments that stood when ``day`` began, with their label then and their label now.
 
-    A late payment counts only once it was received. One that was voided afterwards has no label now.
+    A late payment counts only once it was received. One that was voided since has no label now.
     """
     state = F.struct(*UPDATE_ORDER, "is_void", "fraud_label", "amount", "source_tag")
     booked = booked_entries(payments.where(before(day))).select(*PAYMENT_KEY, state.alias("booked"))

@@ -1,6 +1,7 @@
 """Parquet tables that readers never see half written."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,6 +35,18 @@ class Table(Versioned):
             self._check_schema(before, rows)
         self._publish(before, self._write(rows), self._layout(rows.schema), marks or {})
 
+    @contextmanager
+    def replacing(self, rows: DataFrame, marks: Marks | None = None) -> Iterator[DataFrame]:
+        """Write ``rows`` and hand them to the block. They replace the table once it has ended well.
+
+        A table derived from them within the block thus changes together with this one.
+        """
+        before = self.latest()
+        self._check_schema(before, rows)
+        draft = Version(0, self._write(rows), self._layout(rows.schema))
+        yield self._scan(draft, draft.folders)
+        self._publish(before, draft.folders, draft.layout, marks or {})
+
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add ``rows``, creating the table if need be."""
         self._amend(self.latest(), (), rows, marks)

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from riskloom.sources.storage import Location
 
-Marks = dict[str, str | int]
+Marks = dict[str, str | float]
 
 # The mark that says which state of its inputs something was built from.
 BUILT_FROM = "built_from"
@@ -41,10 +41,16 @@ class Versioned:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.location = Location(spark, path)
+        self._last_published = 0
 
     def latest(self) -> Version | None:
-        """The latest version, or None if nothing has been published."""
-        newest = self.location.last("_versions/*.json")
+        """The latest version, or None if nothing has been published.
+
+        A stream leaves very many versions, so they are listed only after someone else's write.
+        """
+        newest = self._entry(self._last_published)
+        if not newest.exists() or self._entry(self._last_published + 1).exists():
+            newest = self.location.last("_versions/*.json")
         return _read_version(newest) if newest else None
 
     def require_latest(self) -> Version:
@@ -53,7 +59,7 @@ class Versioned:
             raise FileNotFoundError(f"Nothing has been published at {self.location.path}.")
         return version
 
-    def mark(self, name: str) -> str | int | None:
+    def mark(self, name: str) -> str | float | None:
         """A note published with the latest version."""
         version = self.latest()
         return version.marks.get(name) if version else None
@@ -73,6 +79,9 @@ class Versioned:
                 unused.append(write)
         return unused
 
+    def _entry(self, number: int) -> Location:
+        return self.location / f"_versions/{number:012d}.json"
+
     def _new_folder(self) -> Location:
         return self.location / f"write={uuid.uuid4().hex}"
 
@@ -81,8 +90,8 @@ class Versioned:
     ) -> None:
         """Publish the successor of ``after``. Fails if another writer has done so meanwhile."""
         version = Version(after.number + 1 if after else 0, folders, layout, marks)
-        entry = self.location / f"_versions/{version.number:012d}.json"
-        entry.create_text(json.dumps(asdict(version)))
+        self._entry(version.number).create_text(json.dumps(asdict(version)))
+        self._last_published = version.number
 
 
 class VersionedFolder(Versioned):

@@ -108,8 +108,8 @@ def stream_alert_queue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the score log into the alert queue."""
-    job = AlertQueueStream(spark, output_dir, grain_of_inputs(spark, data_dir, "score_log"))
-    return job.catch_up(replay_input(job, data_dir, "score_log"))
+    queue = AlertQueueStream(spark, output_dir, grain_of_inputs(spark, data_dir, "score_log"))
+    return queue.catch_up(replay_input(queue, data_dir, "score_log"))
 
 
 @job
@@ -117,9 +117,10 @@ def stream_alert_chargebacks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream scores and updates, to see which alerts a chargeback confirmed and how soon."""
-    job = ChargebackMatchStream(spark, output_dir, grain_of_inputs(spark, data_dir, "txn_updates"))
-    scores, updates = map(partial(replay_input, job, data_dir), ("score_log", "txn_updates"))
-    return job.catch_up(alerts_and_chargebacks(scores, updates))
+    grain = grain_of_inputs(spark, data_dir, "txn_updates")
+    matcher = ChargebackMatchStream(spark, output_dir, grain)
+    scores, updates = map(partial(replay_input, matcher, data_dir), ("score_log", "txn_updates"))
+    return matcher.catch_up(alerts_and_chargebacks(scores, updates))
 
 
 def _combine_standings(standings: DataFrame) -> DataFrame:

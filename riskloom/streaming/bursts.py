@@ -55,8 +55,9 @@ class BurstStream(StreamJob):
             self.payments.merge(rows, _distinct_payments, batch.marks, periods)
         if batch.is_due(self.pieces):
             touched = _with_day(rows).select(*_CARD_DAY).distinct()
-            stored = _with_day(self.payments.read_periods(periods))
-            pieces = _daily_runs(stored.join(touched, list(_CARD_DAY), "left_semi"))
+            # Counted per second before the join, which brings a card's whole day to one task.
+            seconds = _per_second(self.payments.read_periods(periods))
+            pieces = _daily_runs(seconds.join(touched, list(_CARD_DAY), "left_semi"))
             self.pieces.replace_keys(periods, touched, pieces, batch.marks)
 
     def result(self) -> DataFrame:
@@ -68,9 +69,9 @@ def stream_card_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the card feed, and write the runs of three or more quick payments."""
-    job = BurstStream(spark, output_dir, grain_of_inputs(spark, data_dir, "card_txns"))
-    bursts = Table(spark, f"{job.root}/bursts")
-    bursts.replace(job.catch_up(replay_input(job, data_dir, "card_txns")))
+    detector = BurstStream(spark, output_dir, grain_of_inputs(spark, data_dir, "card_txns"))
+    bursts = Table(spark, f"{detector.root}/bursts")
+    bursts.replace(detector.catch_up(replay_input(detector, data_dir, "card_txns")))
     return bursts.read()
 
 
@@ -82,13 +83,17 @@ def _with_day(payments: DataFrame) -> DataFrame:
     return payments.withColumn("day", F.col("ts").cast("date"))
 
 
-def _daily_runs(payments: DataFrame) -> DataFrame:
-    """Each day's runs that are bursts, or that might become one together with another day's."""
-    seconds = (
-        payments.groupBy(*_CARD_DAY, F.col("ts").alias("first_ts"))
+def _per_second(payments: DataFrame) -> DataFrame:
+    return (
+        _with_day(payments)
+        .groupBy(*_CARD_DAY, F.col("ts").alias("first_ts"))
         .agg(F.count("*").alias("payments"), F.max("max_amount").alias("max_amount"))
         .withColumn("last_ts", F.col("first_ts"))
     )
+
+
+def _daily_runs(seconds: DataFrame) -> DataFrame:
+    """Each day's runs that are bursts, or that might become one together with another day's."""
     return _join_up(seconds, _CARD_DAY).where(f"{_IS_BURST} OR {_NEAR_MIDNIGHT}")
 
 

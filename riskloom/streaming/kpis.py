@@ -65,8 +65,8 @@ def stream_window_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the score log into figures per model and sliding hour."""
-    job = WindowKpiStream(spark, output_dir, grain_of_inputs(spark, data_dir, "score_log"))
-    return job.catch_up(replay_input(job, data_dir, "score_log"))
+    kpis = WindowKpiStream(spark, output_dir, grain_of_inputs(spark, data_dir, "score_log"))
+    return kpis.catch_up(replay_input(kpis, data_dir, "score_log"))
 
 
 def _per_window(scores: DataFrame) -> DataFrame:

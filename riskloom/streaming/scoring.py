@@ -86,8 +86,8 @@ def stream_score_alerts(
     if lake.model.latest() is None:
         save_history_model(lake, data_dir)
     grain = grain_of_inputs(spark, data_dir, CARD.table)
-    job = ScoringStream(spark, lake.model.load(), lake.root, grain)
-    return job.catch_up(replay_input(job, data_dir, CARD.table))
+    scorer = ScoringStream(spark, lake.model.load(), lake.root, grain)
+    return scorer.catch_up(replay_input(scorer, data_dir, CARD.table))
 
 
 def _affected(known: DataFrame, arrived: DataFrame) -> DataFrame:

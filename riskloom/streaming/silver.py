@@ -34,6 +34,7 @@ def stream_clean_silver(
 ) -> DataFrame:
     """Stream the three feeds into Silver, with duplicates removed across batches."""
     grain = grain_of_inputs(spark, data_dir, *(feed.table for feed in FEEDS))
-    job = SilverStream(spark, output_dir, grain)
-    streams = concurrently(spark, [partial(replay_input, job, data_dir, f.table) for f in FEEDS])
-    return job.catch_up(harmonise(dict(zip(FEEDS, streams, strict=True))))
+    cleaner = SilverStream(spark, output_dir, grain)
+    replays = [partial(replay_input, cleaner, data_dir, feed.table) for feed in FEEDS]
+    streams = dict(zip(FEEDS, concurrently(spark, replays), strict=True))
+    return cleaner.catch_up(harmonise(streams))

@@ -60,5 +60,5 @@ class VelocityStream(StreamJob):
 @job
 def stream_velocity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the history into per-cell trailing-hour counts."""
-    job = VelocityStream(spark, output_dir, grain_of_inputs(spark, data_dir, "txn_history"))
-    return job.catch_up(replay_input(job, data_dir, "txn_history"))
+    counter = VelocityStream(spark, output_dir, grain_of_inputs(spark, data_dir, "txn_history"))
+    return counter.catch_up(replay_input(counter, data_dir, "txn_history"))

@@ -73,6 +73,7 @@ def test_a_changed_setting_repeats_its_own_stage_and_the_later_ones(spark, lake,
 def test_the_dashboard_and_the_schemas_are_shown(spark, lake, report, tmp_path, capsys):
     main(["dashboard", "--lakehouse", lake.root], spark)
     assert "Prob 0." in capsys.readouterr().out
+    assert lake.table("dashboard/banner").read().first().alert_rows == lake.alerts.read().count()
     main(["schemas", "--lakehouse", lake.root], spark)
     assert "tx_velocity" in capsys.readouterr().out
     assert main(["schemas", "--lakehouse", str(tmp_path)], spark) == 0

@@ -70,6 +70,21 @@ def test_a_failed_write_leaves_the_earlier_table(spark, table):
     assert table.read().count() == 1000
 
 
+def test_rows_stay_hidden_if_the_work_that_depends_on_them_fails(spark, table):
+    with pytest.raises(KeyboardInterrupt), table.replacing(spark.range(3)) as written:
+        assert written.count() == 3
+        raise KeyboardInterrupt
+
+    assert table.read().count() == 1000
+
+
+def test_a_table_sees_what_another_writer_published(spark, table):
+    for rows in (1, 2):
+        Table(spark, table.location.path).replace(spark.range(rows))
+
+    assert (table.latest().number, table.read().count()) == (2, 2)
+
+
 def test_another_schema_must_be_asked_for(spark, table):
     with pytest.raises(SchemaMismatch):
         table.replace(spark.range(3).toDF("other"))
