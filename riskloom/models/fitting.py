@@ -35,7 +35,9 @@ FOREST_DEPTH = 8
 WEIGHT = "weight"
 _ROWS_PER_PARTITION = (10_000, 500_000)
 _FEW_PARTITIONS = 8
-# Declaring both classes keeps the model binary even if its training rows hold only one.
+# Declaring both classes keeps a forest binary even if its training rows hold only one. Logistic
+# regression must not be told: shown only honest rows, it would then call everything fraud.
+_FOREST_LABEL = "declared_label"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # The stages that follow the encoding. They read ``features`` and end in a classifier.
@@ -53,7 +55,9 @@ def forest(
     weighted: bool = False,
 ) -> Learner:
     """A random forest. If ``weighted``, the training rows must have a ``WEIGHT`` column."""
-    learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
+    learner = RandomForestClassifier(
+        labelCol=_FOREST_LABEL, numTrees=trees, maxDepth=depth, seed=seed
+    )
     return [learner.setWeightCol(WEIGHT) if weighted else learner]
 
 
@@ -101,7 +105,7 @@ def fit_each(training: DataFrame, learners: Sequence[Learner]) -> list[PipelineM
     way that depends on nothing but themselves, so the same rows always give the same model.
     """
     extra = [WEIGHT] if WEIGHT in training.columns else []
-    label = F.col("fraud_label").cast("double").alias("label", metadata=_TWO_CLASSES)
+    label = F.col("fraud_label").cast("double").alias("label")
     rows = usable(training).select(
         F.xxhash64(*PAYMENT_KEY).alias("_order"), label, *MODEL_INPUTS, *extra
     )
@@ -111,7 +115,8 @@ def fit_each(training: DataFrame, learners: Sequence[Learner]) -> list[PipelineM
     spread = rows.repartition(_partitions(row_count), "_order")
     with cached(spread.sortWithinPartitions(*rows.columns).drop("_order")) as stable:
         encoding = Pipeline(stages=_encoding()).fit(stable)
-        encoded = encoding.transform(stable)
+        declared = F.col("label").alias(_FOREST_LABEL, metadata=_TWO_CLASSES)
+        encoded = encoding.transform(stable).select("*", declared)
         fits = [partial(Pipeline(stages=list(learner)).fit, encoded) for learner in learners]
         fitted = concurrently(training.sparkSession, fits)
     return [PipelineModel([*encoding.stages, *model.stages]) for model in fitted]

@@ -1,12 +1,12 @@
-"""Joins in which the rows of a hot key are spread over all tasks.
+"""Finding the hot keys of a table, and keeping their rows spread over all tasks.
 
 Adaptive execution cannot be relied on for this. It goes by compressed bytes, of which a hot key's
 similar rows take few, and it never splits a join whose other side was just aggregated on the key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import join_nulls_equal
@@ -22,7 +22,7 @@ _LANE = "_lane"
 class HotKeys:
     """The hot values of some key columns, found by a sketch in one pass that shuffles no row.
 
-    The sketch only decides where rows are sent. Whatever it gets wrong, a join stays exact.
+    The sketch only decides where rows are sent. Whatever it gets wrong, the results stay exact.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -45,7 +45,21 @@ class HotKeys:
             return join_nulls_equal(rows, figures, self.keys)
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Lanes reach tasks by a hash, so it takes several per task to fill them evenly.
-        lanes = F.when(F.xxhash64(*self.keys).isin(self.hashes), 4 * tasks).otherwise(1)
+        lanes = F.when(self._is_hot(), 4 * tasks).otherwise(1)
         dealt = rows.withColumn(_LANE, F.pmod(F.hash(*spread_by), lanes))
         copies = figures.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
         return join_nulls_equal(dealt, copies, [*self.keys, _LANE]).drop(_LANE)
+
+    def within_keys(self, rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``work``, a chain of ever coarser aggregations and windows within the keys.
+
+        Ordinary keys are shuffled once for the whole chain. The hot ones take a shuffle per step,
+        so that each step thins their rows before the next one gathers them.
+        """
+        if not self.hashes:
+            return work(rows.repartition(*self.keys))
+        ordinary = rows.where(~self._is_hot()).repartition(*self.keys)
+        return work(ordinary).unionByName(work(rows.where(self._is_hot())))
+
+    def _is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(self.hashes)

@@ -1,5 +1,6 @@
 """Reproducible oversampling and splitting of payments. None of it needs a shuffle."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,12 @@ def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
 
 def poisson_copies(mean: float = FRAUD_COPIES, seed: int = DEFAULT_SEED) -> Column:
     """A Poisson number of copies for a fraud, and one for any other payment."""
-    return F.when(is_fraud(), poisson(uniform(PAYMENT_KEY, seed, "copies"), mean)).otherwise(1)
+    return F.when(is_fraud(), poisson(_copies_draw(seed), mean)).otherwise(1)
+
+
+def draws_no_copy(mean: float = FRAUD_COPIES, seed: int = DEFAULT_SEED) -> Column:
+    """Whether :func:`poisson_copies` gives 0, as a condition short enough to filter on."""
+    return is_fraud() & (_copies_draw(seed) < math.exp(-mean))
 
 
 def fixed_copies(copies: int = FRAUD_COPIES) -> Column:
@@ -73,3 +79,7 @@ def parity_copies(legit: int, frauds: int, seed: int = DEFAULT_SEED) -> Column:
     one_more = uniform(PAYMENT_KEY, seed, "parity") < remainder / smaller
     in_smaller = is_fraud() if frauds < legit else ~is_fraud()
     return F.when(in_smaller, one_more.cast("long") + whole).otherwise(1)
+
+
+def _copies_draw(seed: int) -> Column:
+    return uniform(PAYMENT_KEY, seed, "copies")

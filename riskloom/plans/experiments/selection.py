@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from statistics import fmean
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import before, month_start
@@ -58,12 +58,18 @@ def cross_validate(
         for n in range(FOLDS)
     ]
     results = run_trials(spark, trials)
-    by_fold = {s: [results[s, n]["auc"] for n in range(FOLDS)] for s in settings}
+    sizes = _sizes_per_part(examples, dealt)
+
+    def area(setting: tuple[int, int], tested: int) -> float | None:
+        rows, frauds = _total_size([size for size in sizes if size.part != tested])
+        return results[setting, tested]["auc"] if 0 < frauds < rows else None
+
+    by_fold = {setting: [area(setting, n) for n in range(FOLDS)] for setting in settings}
     means = {setting: _mean(aucs) for setting, aucs in by_fold.items()}
     best = min(settings, key=lambda s: (means[s] is None, -(means[s] or 0.0), s))
     store.save(fit(_oversampled(examples), forest(*best)))
 
-    row_count = examples.count()
+    row_count, _ = _total_size(sizes)
     return small_frame(
         spark,
         [(*s, row_count, by_fold[s], means[s], s == best) for s in settings],
@@ -75,10 +81,7 @@ def cross_validate(
 def backtest(examples: DataFrame) -> DataFrame:
     """For each month but the first: train on everything before it, and test on it."""
     spark, month = examples.sparkSession, month_start(F.col("ts"))
-    sizes = examples.groupBy(month.alias("start")).agg(
-        F.count("*").alias("rows"), F.count_if(is_fraud()).alias("frauds")
-    )
-    months = sorted(sizes.collect())
+    months = _sizes_per_part(examples, month)
     trials = [
         Trial(
             {day: forest()}, _oversampled(examples.where(before(day))), examples.where(month == day)
@@ -90,10 +93,10 @@ def backtest(examples: DataFrame) -> DataFrame:
     )
 
     def report(earlier: list[Row], tested: Row) -> tuple:
-        result = results[tested.start]
-        rows, frauds = sum(m.rows for m in earlier), sum(m.frauds for m in earlier)
+        result = results[tested.part]
+        rows, frauds = _total_size(earlier)
         auc = result["auc"] if 0 < frauds < rows else None
-        return (tested.start, rows, frauds, *tested[1:], result["alerts"], result["caught"], auc)
+        return (tested.part, rows, frauds, *tested[1:], result["alerts"], result["caught"], auc)
 
     return small_frame(
         spark,
@@ -172,6 +175,18 @@ def _oversampled(examples: DataFrame) -> DataFrame:
     return repeat_rows(examples, fixed_copies())
 
 
+def _sizes_per_part(examples: DataFrame, part: Column) -> list[Row]:
+    """The ``rows`` and ``frauds`` of each ``part``, a fold or a month, in rising order."""
+    sizes = examples.groupBy(part.alias("part")).agg(
+        F.count("*").alias("rows"), F.count_if(is_fraud()).alias("frauds")
+    )
+    return sorted(sizes.collect())
+
+
+def _total_size(parts: Sequence[Row]) -> tuple[int, int]:
+    return sum(part.rows for part in parts), sum(part.frauds for part in parts)
+
+
 def _mean(values: Iterable[float | None]) -> float | None:
     present = [value for value in values if value is not None]
     return fmean(present) if present else None

@@ -3,6 +3,7 @@ WITH counts AS (
     UNION ALL SELECT NULL, 0
 )
 SELECT transaction_type,
-       CAST(row_number() OVER (ORDER BY payments DESC, transaction_type) - 1 AS INTEGER) AS type_index,
+       CAST(row_number() OVER (ORDER BY payments DESC, transaction_type) - 1 AS INTEGER)
+           AS type_index,
        payments
 FROM counts

@@ -1,7 +1,8 @@
 -- uses: timed_cards
 WITH payments AS (
     SELECT merchant, trans_num, ts, CAST(ts AS DATE) AS txn_date, max(is_fraud) AS fraud
-    FROM timed_cards WHERE merchant IS NOT NULL AND ts IS NOT NULL AND is_fraud IN (0, 1) GROUP BY ALL
+    FROM timed_cards
+    WHERE merchant IS NOT NULL AND ts IS NOT NULL AND is_fraud IN (0, 1) GROUP BY ALL
 ), priors AS (
     SELECT DISTINCT merchant, txn_date, count(*) OVER own AS prior_payments,
            CAST(coalesce(sum(fraud) OVER own, 0) AS BIGINT) AS prior_frauds,

@@ -1,6 +1,7 @@
 -- uses: placed_history
 WITH timed AS (
-    SELECT *, CAST(round(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38, 18)), 2) * 100 AS BIGINT) AS cents
+    SELECT *,
+           CAST(round(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38, 18)), 2) * 100 AS BIGINT) AS cents
     FROM placed_history WHERE ts IS NOT NULL
 )
 SELECT transaction_id, ts,

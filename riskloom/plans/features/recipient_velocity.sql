@@ -1,6 +1,7 @@
 WITH payments AS (
     SELECT DISTINCT *,
-           coalesce(round(TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(38, 18)), 2) * 100, 0) AS cents
+           coalesce(round(TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(38, 18)), 2) * 100, 0)
+               AS cents
     FROM wallet_txns WHERE step IS NOT NULL AND name_dest IS NOT NULL
 )
 SELECT DISTINCT name_dest, step, count(*) OVER last_day AS payments_24h,

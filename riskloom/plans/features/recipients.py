@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import hundredths, nan_as_null, total
 from riskloom.jobs import job
+from riskloom.operators.hot_keys import HotKeys
 from riskloom.sources.inputs import read_input
 
 _WINDOW_STEPS = 24
+_PAIR = ("name_dest", "name_orig")
 _MEASURES = ("payments", "senders", "cents")
 
 
@@ -18,17 +20,10 @@ def recipient_activity(wallet_feed: DataFrame) -> DataFrame:
     24 steps later; its sender is taken off sooner if they come again, so they count once. A running
     sum of these changes, over at most one row per hour and recipient, gives the exact figures.
     """
-    cents = hundredths(nan_as_null(F.col("amount")))
-    visits = (
-        wallet_feed.dropna(subset=["step", "name_dest"])
-        .distinct()
-        .groupBy("name_dest", "name_orig", F.col("step").cast("long").alias("step"))
-        .agg(F.count("*").alias("payments"), total(cents).alias("cents"))
-    )
-    next_visit = F.lead("step").over(Window.partitionBy("name_dest", "name_orig").orderBy("step"))
+    known = wallet_feed.dropna(subset=["step", "name_dest"])
+    visits = HotKeys(known, _PAIR).within_keys(known, _visits)
     changes = visits.withColumns(
         {
-            "next_visit": next_visit,
             "expiry": F.col("step") + _WINDOW_STEPS,
             "senders": F.col("name_orig").isNotNull().cast("long"),
         }
@@ -58,3 +53,14 @@ def recipient_activity(wallet_feed: DataFrame) -> DataFrame:
 def recipient_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, senders and money that reached each mobile-money recipient in the last day."""
     return recipient_activity(read_input(spark, data_dir, "wallet_txns"))
+
+
+def _visits(rows: DataFrame) -> DataFrame:
+    """Per recipient, sender and step: payments, cents, and the step of that sender's next visit."""
+    cents = hundredths(nan_as_null(F.col("amount")))
+    return (
+        rows.distinct()
+        .groupBy(*_PAIR, F.col("step").cast("long").alias("step"))
+        .agg(F.count("*").alias("payments"), total(cents).alias("cents"))
+        .withColumn("next_visit", F.lead("step").over(Window.partitionBy(*_PAIR).orderBy("step")))
+    )

@@ -8,7 +8,7 @@ from riskloom.functions.geo import home_to_merchant_km
 from riskloom.functions.risk import is_fraud, is_labelled, is_legit, outlier_flag
 from riskloom.jobs import job
 from riskloom.operators.joins import union_all
-from riskloom.operators.sampling import poisson_copies, repeat_rows
+from riskloom.operators.sampling import draws_no_copy, poisson_copies, repeat_rows
 from riskloom.operators.velocity import VELOCITY_HORIZON, with_velocity
 from riskloom.plans.lakehouse.settings import DEFAULTS, Settings
 from riskloom.plans.lakehouse.silver import read_feeds, write_silver
@@ -41,7 +41,7 @@ def write_gold(
     labelled = with_features(lake.silver.read(), settings.velocity_seconds).where(is_labelled())
     copies = poisson_copies(settings.fraud_copies, settings.seed)
     lake.gold.replace(repeat_rows(labelled, copies), marks, replace_schema=True)
-    return labelled.where(is_fraud() & (copies == 0))
+    return labelled.where(draws_no_copy(settings.fraud_copies, settings.seed))
 
 
 def gold_lakehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Lakehouse:

@@ -1,5 +1,6 @@
 WITH latest AS (
-    SELECT *, CAST(ts AS DATE) AS txn_date, fraud_probability * amount AS expected_loss FROM score_log
+    SELECT *, CAST(ts AS DATE) AS txn_date, fraud_probability * amount AS expected_loss
+    FROM score_log
     QUALIFY row_number() OVER (
         PARTITION BY transaction_id, ts ORDER BY scored_at DESC, model_version DESC) = 1
 )

@@ -8,7 +8,8 @@ WITH counts AS (
            avg(fraud_label) AS w
     FROM score_outcomes GROUP BY ALL
 ), classes AS (
-    SELECT *, coalesce(tp / nullif(tp + fp, 0), 0) AS p1, coalesce(tp / nullif(tp + fn, 0), 0) AS r1,
+    SELECT *, coalesce(tp / nullif(tp + fp, 0), 0) AS p1,
+           coalesce(tp / nullif(tp + fn, 0), 0) AS r1,
            coalesce(tn / nullif(tn + fn, 0), 0) AS p0, coalesce(tn / nullif(tn + fp, 0), 0) AS r0,
            coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) AS f1,
            coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) AS f0

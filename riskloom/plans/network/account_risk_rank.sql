@@ -5,7 +5,8 @@ WITH RECURSIVE edges AS (
 ), accounts AS (
     SELECT account, bool_or(fraudulent) AS is_seed,
            if(is_seed, 1 / count(*) FILTER (bool_or(fraudulent)) OVER (), 0) AS seed_share
-    FROM (SELECT name_dest AS account, fraudulent FROM edges UNION SELECT name_orig, false FROM edges)
+    FROM (SELECT name_dest AS account, fraudulent FROM edges
+          UNION SELECT name_orig, false FROM edges)
     GROUP BY account
 ), walk(iteration, account, risk) AS (
     SELECT 0, account, seed_share FROM accounts

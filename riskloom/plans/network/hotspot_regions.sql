@@ -1,5 +1,6 @@
 WITH RECURSIVE tiles AS (
-    SELECT [CAST(floor(merch_lat * 10) AS INTEGER), CAST(floor(merch_long * 10) AS INTEGER)] AS tile,
+    SELECT [CAST(floor(merch_lat * 10) AS INTEGER), CAST(floor(merch_long * 10) AS INTEGER)]
+               AS tile,
            count(*) AS frauds
     FROM txn_history WHERE fraud_label = 1 AND merch_lat + merch_long IS NOT NULL GROUP BY ALL
 ), connected(tile, frauds, other, other_frauds) AS (

@@ -1,5 +1,6 @@
 WITH RECURSIVE transfers AS (
-    SELECT * FROM wallet_txns WHERE txn_type = 'TRANSFER' AND step IS NOT NULL AND name_orig <> name_dest
+    SELECT * FROM wallet_txns
+    WHERE txn_type = 'TRANSFER' AND step IS NOT NULL AND name_orig <> name_dest
 ), arrivals(account, step, hops) USING KEY (account, step) AS (
     SELECT DISTINCT name_dest, step, 1 FROM transfers WHERE is_fraud = 1
     UNION ALL

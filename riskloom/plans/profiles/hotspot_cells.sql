@@ -1,5 +1,6 @@
 WITH tiled AS (
-    SELECT CAST(floor(lat * 10) AS INTEGER) AS tile_lat, CAST(floor(lon * 10) AS INTEGER) AS tile_lon,
+    SELECT CAST(floor(lat * 10) AS INTEGER) AS tile_lat,
+           CAST(floor(lon * 10) AS INTEGER) AS tile_lon,
            amount, fraud_label,
            EXISTS (SELECT 1 FROM score_log s
                    WHERE s.transaction_id IS NOT DISTINCT FROM h.transaction_id AND s.ts = h.ts

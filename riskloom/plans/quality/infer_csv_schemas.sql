@@ -23,5 +23,6 @@ SELECT source_tag, column_name,
        END AS inferred_type,
        count(*) FILTER (kind = 'empty') AS n_empty, count(*) FILTER (kind = 'integer') AS n_integer,
        count(*) FILTER (kind = 'decimal') AS n_decimal,
-       count(*) FILTER (kind = 'timestamp') AS n_timestamp, count(*) FILTER (kind = 'text') AS n_text
+       count(*) FILTER (kind = 'timestamp') AS n_timestamp,
+       count(*) FILTER (kind = 'text') AS n_text
 FROM kinds GROUP BY source_tag, column_name

@@ -4,7 +4,8 @@ WITH states AS (
     FROM txn_updates
     UNION ALL BY NAME
     SELECT h.transaction_id, h.ts, false AS is_void, h.fraud_label FROM txn_history h
-    SEMI JOIN txn_updates u ON h.transaction_id = u.transaction_id AND h.ts IS NOT DISTINCT FROM u.ts
+    SEMI JOIN txn_updates u
+           ON h.transaction_id = u.transaction_id AND h.ts IS NOT DISTINCT FROM u.ts
 ), turns AS (
     SELECT * FROM states
     WINDOW payment AS (PARTITION BY transaction_id, ts ORDER BY received_at NULLS FIRST, update_id)

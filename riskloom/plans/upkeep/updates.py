@@ -53,8 +53,14 @@ class Books:
             self.table.append(booked_entries(payments))
 
     def apply(self, updates: DataFrame) -> None:
-        """Insert, replace and void payments in one step."""
-        self.table.merge(update_entries(updates), deciding_entries)
+        """Insert, replace and void payments in one step.
+
+        Updates name few of the stored payments, so only those few are ranked against them.
+        """
+        periods, named = self.table.periods_of(updates), updates.select(*PAYMENT_KEY).distinct()
+        rivals = join_nulls_equal(self.table.read_periods(periods), named, PAYMENT_KEY, "left_semi")
+        decided = deciding_entries(rivals.unionByName(update_entries(updates)))
+        self.table.replace_keys(periods, named, decided)
 
     def payments(self) -> DataFrame:
         """The payments as they stand, each with its ``last_update_id``."""

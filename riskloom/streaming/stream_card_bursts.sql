@@ -8,5 +8,6 @@ WITH payments AS (
 ), runs AS (
     SELECT *, count(*) FILTER (gap > 600) OVER (PARTITION BY card_id ORDER BY ts) AS run FROM gaps
 )
-SELECT card_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS payments, max(amount) AS max_amount
+SELECT card_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS payments,
+       max(amount) AS max_amount
 FROM runs GROUP BY card_id, run HAVING count(*) >= 3

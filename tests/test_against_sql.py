@@ -14,6 +14,8 @@ STATED = [
     if has_statement(name) and name != "clean_silver" and not name.startswith("stream_")
 ]
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# A result that read such rows could not be recomputed from files after an executor is lost.
+ROWS_WITHOUT_LINEAGE = "ExistingRDD"
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -22,6 +24,7 @@ def test_job_matches_its_statement(spark, spread_out, odd_data, name):
 
     plan = physical_plan(result)
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert ROWS_WITHOUT_LINEAGE not in plan
     assert_matches_sql(result, statement(name), odd_data)
 
 
@@ -33,6 +36,7 @@ def test_job_matches_its_statement(spark, spread_out, odd_data, name):
         "refresh_velocity",
         "ingest_bronze",
         "geo_hotspots",
+        "recipient_velocity",
         "trace_funds",
         "account_risk_rank",
     ],

@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.models.fitting import MODEL_INPUTS, NothingToLearn, fit, forest, score
+from riskloom.models.fitting import MODEL_INPUTS, NothingToLearn, fit, forest, logistic, score
 from riskloom.models.metrics import evaluate, metric_report
 from riskloom.plans.experiments.anomalies import anomaly_scores
 from riskloom.plans.experiments.holdout import score_new_feeds, train_leak_free
 from riskloom.plans.experiments.selection import (
     backtest,
     compare_classifiers,
+    cross_validate,
     forest_importances,
     monthly_backtest,
     tune_forest,
@@ -87,6 +88,22 @@ def test_nothing_is_fitted_without_labelled_rows(spark):
         fit(featured(spark, [USED[0] | {"fraud_label": None}]))
 
 
+def test_a_linear_model_that_saw_no_fraud_suspects_none(spark):
+    honest = featured(spark, [row for row in USED[:60] if not row["fraud_label"]])
+
+    scored = score(fit(honest, logistic()), honest)
+
+    assert set(rows_of(scored.select("fraud_probability"))) == {(0.0,)}
+
+
+def test_no_fold_has_an_area_if_all_fraud_lies_in_one(spark):
+    records = [row | {"fraud_label": int(row["transaction_id"] == "shared")} for row in USED[:150]]
+
+    result = cross_validate(featured(spark, records), Lakehouse(spark).model, [(2, 2)])
+
+    assert rows_of(result) == [(2, 2, 150, [None, None, None], None, True)]
+
+
 def test_a_metric_that_cannot_be_computed_does_not_stop_the_others(spark):
     schema = "fraud_label int, fraud_probability double, prediction double"
     one_class = small_frame(spark, [(0, 0.1, 0.0), (0, 0.9, 1.0)], schema)

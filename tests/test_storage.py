@@ -94,6 +94,16 @@ def test_another_schema_must_be_asked_for(spark, table):
     assert (table.read().dtypes, table.read().count()) == ([("name", "string")], 1000)
 
 
+def test_reshaping_gold_leaves_its_scores_and_alerts(spark):
+    lake = Lakehouse(spark)
+    for stored in (lake.gold, lake.scores, lake.alerts):
+        stored.replace(spark.range(2))
+
+    reshape(lake.gold, lambda rows: rows.toDF("other"))
+
+    assert rows_of(lake.scores.read()) == rows_of(lake.alerts.read()) == [(0,), (1,)]
+
+
 def test_partition_values_keep_their_type(spark, tmp_path):
     tagged = Table(spark, str(tmp_path), partition_by=["tag"])
 

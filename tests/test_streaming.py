@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from riskloom.functions.risk import is_alert
 from riskloom.jobs import all_jobs
 from riskloom.models.fitting import score
+from riskloom.operators import hot_keys
 from riskloom.plans.lakehouse.gold import with_features
 from riskloom.plans.lakehouse.silver import clean, harmonise, read_feeds
 from riskloom.schemas import SCORES
@@ -26,9 +27,11 @@ STOPPED_BATCH = 1
 def run_with_stops(spark, odd_data, tmp_path, monkeypatch):
     """Run a job so that it stops after each table that takes the second batch, and restart it.
 
-    Every folder counts as large, so only those that hold a changed key are rewritten.
+    Every folder counts as large, so only those that hold a changed key are rewritten, and a few
+    rows make a key hot.
     """
     monkeypatch.setattr(periods, "SMALL_FOLDER_BYTES", 0)
+    monkeypatch.setattr(hot_keys, "HOT_MIN_ROWS", 5)
     publish, stops = Table._publish, []
 
     def publish_then_stop(table, after, folders, layout, marks):
