@@ -23,6 +23,8 @@ MAX_SMALL_FOLDERS = 16
 
 _GIB = 2**30
 _PERIOD = "period"
+# A period is dealt into this many lanes, since one period may hold most rows of a write.
+_LANES = 16
 
 
 class PeriodTable(Table):
@@ -134,9 +136,11 @@ class PeriodTable(Table):
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         folder = self._new_folder()
-        # Rebalancing gathers a small period into one file and splits a large one over many tasks.
-        placed = rows.withColumn(_PERIOD, self._period()).hint("rebalance", _PERIOD)
-        placed.write.partitionBy(_PERIOD).parquet(folder.path)
+        lane = F.pmod(F.xxhash64(*self.keys), _LANES)
+        placed = rows.withColumns({_PERIOD: self._period(), "_lane": lane})
+        # Rebalancing gathers small lanes into one file and splits large ones over further tasks.
+        balanced = placed.hint("rebalance", _PERIOD, "_lane").drop("_lane")
+        balanced.write.partitionBy(_PERIOD).parquet(folder.path)
         return {f"{folder.name}/{part.name}": part.size() for part in folder.glob(f"{_PERIOD}=*")}
 
     def _layout(self, schema: StructType) -> dict:
