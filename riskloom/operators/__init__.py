@@ -4,5 +4,5 @@ Three of them bring figures per key to the rows of that key:
 
 - ``joins.with_group_figures`` where the figures are aggregates of the same rows, needed once;
 - ``lookup.GroupLookup`` where they are worth storing, because most rows can then stay in place;
-- ``hot_keys.HotKeys`` where they come from another table.
+- ``hot_keys.HotKeys`` and ``hot_keys.join_stored`` where they come from another table.
 """

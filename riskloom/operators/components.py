@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import with_group_figures
-from riskloom.scratch import materialize
+from riskloom.scratch import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +21,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     high, low = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     edges = materialize(links.select(high, low).where("high <> low").distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        halfway = materialize(_large_star(edges))
+        discard(edges)
+        edges = materialize(_small_star(halfway).distinct())
+        discard(halfway)
     members = edges.toDF("node", "component")
     return members.union(edges.select("low").distinct().select("low", "low"))
 

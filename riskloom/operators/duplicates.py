@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import shuffle_tasks
+
 COPIES_PER_TASK = 100_000
 
 
@@ -36,7 +38,7 @@ def number_copies(rows: DataFrame, chunk: int = COPIES_PER_TASK) -> DataFrame:
     Equal rows are interchangeable, so only their count is shuffled and they are rebuilt from it.
     A group larger than ``chunk`` is rebuilt by many tasks.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     copies, first = F.col("_copies"), F.col("_first")
     groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     small = groups.where(copies <= chunk).withColumn("_first", F.lit(1))

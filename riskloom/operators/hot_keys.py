@@ -9,7 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import join_nulls_equal
+from riskloom.operators.joins import LANES_PER_TASK, fits_a_broadcast, join_nulls_equal
+from riskloom.session import shuffle_tasks
 
 # A key is hot if it holds at least one row in HOT_ONE_IN, so at most that many keys are.
 HOT_ONE_IN = 1000
@@ -36,19 +37,20 @@ class HotKeys:
             .first()
         )
 
-    def join(self, rows: DataFrame, figures: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    def join(
+        self, rows: DataFrame, figures: DataFrame, spread_by: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
         """Join rows to ``figures``, which has few rows per key. Null matches null.
 
         A hot key's rows are dealt into lanes by ``spread_by``, and its figures copied to each lane.
         """
         if not self.hashes:
-            return join_nulls_equal(rows, figures, self.keys)
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Lanes reach tasks by a hash, so it takes several per task to fill them evenly.
-        lanes = F.when(self._is_hot(), 4 * tasks).otherwise(1)
+            return join_nulls_equal(rows, figures, self.keys, how)
+        all_lanes = LANES_PER_TASK * shuffle_tasks(rows.sparkSession)
+        lanes = F.when(self._is_hot(), all_lanes).otherwise(1)
         dealt = rows.withColumn(_LANE, F.pmod(F.hash(*spread_by), lanes))
         copies = figures.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
-        return join_nulls_equal(dealt, copies, [*self.keys, _LANE]).drop(_LANE)
+        return join_nulls_equal(dealt, copies, [*self.keys, _LANE], how).drop(_LANE)
 
     def within_keys(self, rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply ``work``, a chain of ever coarser aggregations and windows within the keys.
@@ -63,3 +65,16 @@ class HotKeys:
 
     def _is_hot(self) -> Column:
         return F.xxhash64(*self.keys).isin(self.hashes)
+
+
+def join_stored(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to stored figures: by a broadcast if they measure small, else as ``HotKeys`` do."""
+    if fits_a_broadcast(stored):
+        return join_nulls_equal(rows, F.broadcast(stored), keys, how)
+    return HotKeys(rows, keys).join(rows, stored, spread_by, how)

@@ -6,14 +6,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A broadcast is asked for only up to this many rows, however large the data is.
+from riskloom.session import shuffle_tasks
+
+# A broadcast is asked for only up to these sizes, however large the data is.
 BROADCAST_ROWS = 250_000
+BROADCAST_BYTES = 32 << 20
+
+# Lanes reach tasks by a hash, so it takes several per task to fill them evenly.
+LANES_PER_TASK = 4
 
-_SALTS = 64
-_SALT, _SALTS_USED = "_salt", "_salts_used"
-_EACH_SALT_USED = f"""explode(CASE
-    WHEN bit_count({_SALTS_USED}) = 1 AND {_SALTS_USED} > 0 THEN array(bit_count({_SALTS_USED} - 1))
-    ELSE filter(sequence(0, {_SALTS - 1}), salt -> bit_get({_SALTS_USED}, salt) = 1) END)"""
+_LANE, _LANES_USED = "_lane", "_lanes_used"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -38,6 +40,14 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
+def fits_a_broadcast(stored: DataFrame) -> bool:
+    """Whether stored rows of any width are few, and small even when spelled out as text."""
+    if stored.count() > BROADCAST_ROWS:
+        return False
+    (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= BROADCAST_BYTES
+
+
 def with_group_figures(
     rows: DataFrame,
     keys: Sequence[str],
@@ -47,15 +57,16 @@ def with_group_figures(
 ) -> DataFrame:
     """Give every row the aggregates of its group, as a window over ``keys`` would.
 
-    A window would send a hot group to one task. Here each row gets a salt from ``spread_by``, and
-    each group notes in a bit mask which salts it has seen. Its figures are copied for just those
-    salts: a small group costs nothing extra, a hot one is joined in 64 parts, and no pass is spent
-    on finding out which is which.
+    A window would send a hot group to one task. Here each row gets a lane from ``spread_by``, and
+    each group notes which lanes it has seen. Its figures are copied to just those: a small group
+    costs nothing extra, a hot one is joined by all tasks, and no pass is spent on finding out
+    which is which.
 
-    ``refine`` may compute further columns on the table of groups before it is joined back.
+    ``refine`` may compute further columns on the table of groups, or drop groups along with their
+    rows, before it is joined back.
     """
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), _SALTS).cast("int"))
-    salts_used = F.expr(f"bit_or(shiftleft(1L, {_SALT}))").alias(_SALTS_USED)
-    groups = refine(salted.groupBy(*keys).agg(salts_used, *aggregates))
-    copies = groups.withColumn(_SALT, F.expr(_EACH_SALT_USED)).drop(_SALTS_USED)
-    return join_nulls_equal(salted, copies, [*keys, _SALT], "left").drop(_SALT)
+    lanes = LANES_PER_TASK * shuffle_tasks(rows.sparkSession)
+    dealt = rows.withColumn(_LANE, F.pmod(F.xxhash64(*spread_by), lanes).cast("int"))
+    groups = refine(dealt.groupBy(*keys).agg(F.collect_set(_LANE).alias(_LANES_USED), *aggregates))
+    copies = groups.withColumn(_LANE, F.explode(_LANES_USED)).drop(_LANES_USED)
+    return join_nulls_equal(dealt, copies, [*keys, _LANE]).drop(_LANE)

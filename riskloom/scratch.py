@@ -2,17 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.session import setting
 from riskloom.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _COPIES_IN_SCOPE: ContextVar[list[Location]] = ContextVar("copies_in_scope")
+_FOLDER_OF_COPY: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,26 +43,44 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the Parquet copy lets later steps prune columns and plan with its real
     size. It lasts to the end of the enclosing :func:`scratch_scope`, or else of the application.
+    The shuffle files that led to it are given up at once, since nothing is recomputed from them.
     """
     spark = rows.sparkSession
     folder = Location(spark, scratch_folder(spark, "rows"))
     _COPIES_IN_SCOPE.get([]).append(folder)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    with setting(spark, _DROP_SHUFFLE_FILES, "true"):
+        rows.write.mode("append").parquet(folder.path)
+    copy = spark.read.schema(rows.schema).parquet(folder.path)
+    _FOLDER_OF_COPY[copy] = folder
+    return copy
+
+
+def discard(*copies: DataFrame) -> None:
+    """Free results of :func:`materialize` that nothing will read again."""
+    for copy in copies:
+        _remove(_FOLDER_OF_COPY.pop(copy))
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free the copies that :func:`materialize` makes within the block, as soon as it ends."""
-    copies: list[Location] = []
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the copies that :func:`materialize` makes within the block, as soon as it ends.
+
+    The block gets a function that hands a copy on to the enclosing scope instead.
+    """
+    enclosing, copies = _COPIES_IN_SCOPE.get([]), []
+
+    def keep(copy: DataFrame) -> DataFrame:
+        copies.remove(_FOLDER_OF_COPY[copy])
+        enclosing.append(_FOLDER_OF_COPY[copy])
+        return copy
+
     token = _COPIES_IN_SCOPE.set(copies)
     try:
-        yield
+        yield keep
     finally:
         _COPIES_IN_SCOPE.reset(token)
         for folder in copies:
-            folder.file_system.delete(folder.hadoop_path, True)
-            folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
+            _remove(folder)
 
 
 @contextmanager
@@ -69,3 +91,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _remove(own_folder: Location) -> None:
+    own_folder.file_system.delete(own_folder.hadoop_path, True)
+    own_folder.file_system.cancelDeleteOnExit(own_folder.hadoop_path)

@@ -1,7 +1,8 @@
 """Spark session defaults, and small helpers for working with a session."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -39,6 +40,25 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many parts the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a session setting for a block. Of overlapping blocks, the one that set it resets it."""
+    earlier = spark.conf.get(name)
+    if earlier == value:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
 def as_struct(schema: str | StructType) -> StructType:
     """Accept a schema as DDL text or as a ``StructType``."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -34,6 +34,11 @@ class Location:
     def parent(self) -> "Location":
         return Location(self.spark, self.path.rpartition("/")[0])
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system's scheme, so that it means the same on every machine."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def depth(self) -> int:
         """How many names lead from the root of the file system to this location."""
         return self.file_system.makeQualified(self.hadoop_path).depth()
@@ -69,11 +74,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Make a new file that appears whole or not at all."""
         draft = self.parent / f".draft-{uuid.uuid4().hex}"
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
