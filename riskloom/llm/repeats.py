@@ -92,13 +92,15 @@ def repeated_spans(
     return spans.groupBy(*DOC_KEY).agg(gathered).withColumn("spans", _joined_up(F.col("spans")))
 
 
-def cut_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, length: int = REPEAT_BYTES, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, its :func:`repeated_spans` and the ``kept`` bytes.
 
     A null text counts as empty. A cut may fall inside a character, so ``kept`` is binary.
     """
     narrow = docs.select("doc_id", "text")
-    found = with_findings(narrow, repeated_spans(narrow, length), "found")
+    found = with_findings(narrow, repeated_spans(narrow, length, shard_bytes), "found")
     spans = F.coalesce("found.spans", F.array())
     kept = F.array_join(_between(F.coalesce("text", F.lit("")), spans), "")
     return found.select("doc_id", spans.alias("spans"), kept.cast("binary").alias("kept"))
@@ -291,16 +293,17 @@ def _document_spans(length: int, layout: pa.Table, found: pa.Table) -> pa.Table:
     layout, runs = layout.sort_by("at"), found.select(["start", "end"]).drop_null()
     starts, ends = runs["start"].to_numpy(), runs["end"].to_numpy()
     singles = found["at"].combine_chunks().flatten().to_numpy()
-    repeated = np.zeros(max(ends.max(initial=0), singles.max(initial=0) + 1), bool)
-    repeated[ranges(starts, ends - starts)] = repeated[singles] = True
+    windows = np.sort(np.append(ranges(starts, ends - starts), singles))
+    rows = np.searchsorted(layout["at"].to_numpy(), windows, side="right") - 1
+    firsts = np.flatnonzero(changes(rows, windows - np.arange(len(windows))))
 
-    starts, ends = true_runs(repeated)
-    stretches = layout.take(np.searchsorted(layout["at"].to_numpy(), starts, side="right") - 1)
-    shift = stretches["offset"].to_numpy() - stretches["at"].to_numpy()
+    stretches = layout.take(rows[firsts])
+    starts = windows[firsts] - stretches["at"].to_numpy() + stretches["offset"].to_numpy()
+    ends = starts + np.diff(firsts, append=len(windows)) + length - 1
     return (
         stretches.select(DOC_KEY)
-        .append_column("start", pa.array(starts + shift, pa.int32()))
-        .append_column("end", pa.array(ends + shift + length - 1, pa.int32()))
+        .append_column("start", pa.array(starts, pa.int32()))
+        .append_column("end", pa.array(ends, pa.int32()))
     )
 
 
