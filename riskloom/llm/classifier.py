@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +21,13 @@ from riskloom.scratch import materialize
 
 # Fitting uses at most this many labelled documents, chosen by a hash of their id.
 MAX_EXAMPLES = 20_000
-MAX_STEMS = 96
+MAX_STEMS = 128
 
-_STEM_BYTES = 5
+# A word gives two stems: its beginning, and practically all of it.
+_STEM_BYTES = (4, 32)
+_CANDIDATE_STEMS = 1024
 _MIN_STEM_DOCUMENTS = 3
+_STEMS_PER_EXAMPLE = 6
 _SHARE_STEPS = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9])
 _RIDGE, _MAX_NEWTON_STEPS = 0.1, 50
 
@@ -98,33 +102,46 @@ def _fit(examples: DataFrame) -> Classifier:
     examples = examples.dropna(subset="passes")
     passing, failing = examples.agg(F.count_if("passes"), F.count_if(~F.col("passes"))).first()
     base_log_odds = float(np.log((passing + 1) / (failing + 1)))
-    stems = _telling_stems(examples, passing, failing)
-    present = F.array_intersect("stems", F.lit(stems.tolist()).cast("array<int>"))
+    candidates = _candidate_stems(examples)
+    present = F.array_intersect("stems", F.lit(candidates))
     table = examples.withColumn("stems", present).toArrow().sort_by("doc_id")
     shapes = table["shape"].combine_chunks().flatten().to_numpy().reshape(-1, _SHAPE_SIZE)
-    inputs = _inputs(shapes, table["stems"].combine_chunks(), stems)
+    own_stems, passes = table["stems"].combine_chunks(), table["passes"].to_numpy()
+    stems = candidates[_covering(_flags(own_stems, candidates)[~passes])]
+    inputs = _inputs(shapes, own_stems, stems)
     weights = np.zeros(inputs.shape[1])
     if passing and failing:
-        weights = _ridge_logistic(inputs, table["passes"].to_numpy(), base_log_odds)
+        weights = _ridge_logistic(inputs, passes, base_log_odds)
     return Classifier(stems, weights, base_log_odds)
 
 
-def _telling_stems(examples: DataFrame, passing: int, failing: int) -> np.ndarray:
-    """The stems that add most to the divergence of failing documents from passing ones.
-
-    Only stems qualify whose documents fail at least nine times in ten.
-    """
+def _candidate_stems(examples: DataFrame) -> np.ndarray:
+    """The most frequent of the stems whose documents fail at least two times in three."""
     counts = (
         examples.select("passes", F.explode("stems").alias("stem"))
         .groupBy("stem")
         .agg(F.count_if("passes").alias("good"), F.count_if(~F.col("passes")).alias("bad"))
-        .where(f"bad >= greatest({_MIN_STEM_DOCUMENTS}, 9 * good)")
+        .where(f"bad >= greatest({_MIN_STEM_DOCUMENTS}, 2 * good)")
     )
-    ratio = (F.col("bad") + 0.5) / (failing + 1) / ((F.col("good") + 0.5) / (passing + 1))
-    best = counts.orderBy(F.desc(F.col("bad") * F.log(ratio)), "stem").take(MAX_STEMS)
+    best = counts.orderBy(F.desc("bad"), "stem").take(_CANDIDATE_STEMS)
     return np.array(sorted(row.stem for row in best), np.int32)
 
 
+def _covering(flags: np.ndarray) -> list[int]:
+    """Pick stems by how many failing examples they explain that have few chosen stems yet.
+
+    A few near copies share hundreds of rare stems, which would otherwise crowd out the real signs.
+    """
+    chosen = []
+    while len(chosen) < MAX_STEMS:
+        gains = flags[flags[:, chosen].sum(axis=1) < _STEMS_PER_EXAMPLE].sum(axis=0)
+        gains[chosen] = 0
+        if gains.max(initial=0) < _MIN_STEM_DOCUMENTS:
+            break
+        chosen.append(gains.argmax())
+    return sorted(chosen)
+
+
 def _ridge_logistic(inputs: np.ndarray, outcomes: np.ndarray, offset: float) -> np.ndarray:
     """Newton's method, with each step halved until it lowers the penalised loss."""
 
@@ -147,15 +164,21 @@ def _ridge_logistic(inputs: np.ndarray, outcomes: np.ndarray, offset: float) ->
 
 def _inputs(shapes: np.ndarray, stems: pa.ListArray, telling: np.ndarray) -> np.ndarray:
     """A constant, each share as a staircase, a flag per telling stem, and flags for having some."""
-    values, rows = stems.flatten().to_numpy(), stems.value_parent_indices().to_numpy()
-    known = np.isin(values, telling)
-    flags = np.zeros((len(shapes), len(telling)), bool)
-    flags[rows[known], np.searchsorted(telling, values[known])] = True
+    flags = _flags(stems, telling)
     stairs = [shapes > step for step in _SHARE_STEPS]
-    several = flags.sum(axis=1, keepdims=True) > np.arange(2)
+    several = flags.sum(axis=1, keepdims=True) > np.arange(4)
     return np.hstack([np.ones((len(shapes), 1)), *stairs, flags, several])
 
 
+def _flags(stems: pa.ListArray, sought: np.ndarray) -> np.ndarray:
+    """Per text and sought stem: whether the text has it."""
+    values, rows = stems.flatten().to_numpy(), stems.value_parent_indices().to_numpy()
+    known = pc.index_in(values, pa.array(sought))
+    flags = np.zeros((len(stems), len(sought)), bool)
+    flags[rows[known.is_valid().to_numpy(zero_copy_only=False)], known.drop_null()] = True
+    return flags
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
     """Per text: its shape as shares between 0 and 1, and the distinct hashes of its stems."""
     content, offsets = packed(texts)
@@ -179,7 +202,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
             np.column_stack([*repeats, stutters, np.ones(count)]) / (words.counts + 1)[:, None],
         ]
     )
-    owners, stems = _distinct_per_text(words.owners, words.stem_hashes(_STEM_BYTES))
+    hashes = np.concatenate([words.stem_hashes(length) for length in _STEM_BYTES])
+    owners, stems = _distinct_per_text(np.tile(words.owners, len(_STEM_BYTES)), hashes)
     return shapes, grouped(stems, owners, count)
 
 
