@@ -53,7 +53,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path | None = None) -> D
     return map_batches(texts, partial(_count_batches, tables), schema)
 
 
-def token_counts(texts: pa.Array, transducer: MergeTransducer, kinds: np.ndarray) -> np.ndarray:
+def tokens_in(texts: pa.Array, transducer: MergeTransducer, kinds: np.ndarray) -> np.ndarray:
     """The number of tokens in each of some non-null texts."""
     parts, part_offsets = _between_specials(texts, transducer.specials)
     content, offsets = packed(parts)
@@ -75,7 +75,7 @@ def _count_batches(tables: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
     vocabulary, kinds = tables.value
     transducer = _transducer_of(vocabulary)
     for batch in slices(batches, _SHARED_BYTES):
-        counts = token_counts(batch["text"], transducer, kinds)
+        counts = tokens_in(batch["text"], transducer, kinds)
         yield {"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": counts}
 
 
