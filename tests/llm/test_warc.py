@@ -35,7 +35,8 @@ def test_pages_come_back_whole_with_each_payload_stored_once(spark, tmp_path, no
         return capture and capture.metadata and int(capture.metadata["page-id"])
 
     originals = {**dict.fromkeys([*range(29), None], 29), 41: 42}
-    assert bag((page_id(c), bytes(c.payload.content), page_id(c.original)) for c in captures) == bag(
+    found = [(page_id(c), bytes(c.payload.content), page_id(c.original)) for c in captures]
+    assert bag(found) == bag(
         (number, (html or "").encode(), originals.get(number)) for number, _, html in pages
     )
     assert all(c.request.http_head == f"GET {c.target_uri} HTTP/1.0" for c in captures)
