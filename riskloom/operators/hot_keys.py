@@ -9,7 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import LANES_PER_TASK, fits_a_broadcast, join_nulls_equal
+from riskloom.operators.joins import LANES_PER_TASK, fits_a_broadcast, join_nulls_equal, union_all
+from riskloom.scratch import materialize
 from riskloom.session import shuffle_tasks
 
 # A key is hot if it holds at least one row in HOT_ONE_IN, so at most that many keys are.
@@ -17,8 +18,13 @@ HOT_ONE_IN = 1000
 # Below this, one task is done with a key's rows sooner than many would be started.
 HOT_MIN_ROWS = 20_000
 
+# Where both sides of a join have many rows of a key, a task pairs at most about this many of each.
+TILE_ROWS = 2_000
+
 _LANE = "_lane"
 
+Spread = Sequence[Column | str]
+
 
 class HotKeys:
     """The hot values of some key columns, found by a sketch in one pass that shuffles no row.
@@ -38,7 +44,7 @@ class HotKeys:
         )
 
     def join(
-        self, rows: DataFrame, figures: DataFrame, spread_by: Sequence[str], how: str = "inner"
+        self, rows: DataFrame, figures: DataFrame, spread_by: Spread, how: str = "inner"
     ) -> DataFrame:
         """Join rows to ``figures``, which has few rows per key. Null matches null.
 
@@ -68,13 +74,31 @@ class HotKeys:
 
 
 def join_stored(
-    rows: DataFrame,
-    stored: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], spread_by: Spread, how: str = "inner"
 ) -> DataFrame:
     """Join rows to stored figures: by a broadcast if they measure small, else as ``HotKeys`` do."""
     if fits_a_broadcast(stored):
         return join_nulls_equal(rows, F.broadcast(stored), keys, how)
     return HotKeys(rows, keys).join(rows, stored, spread_by, how)
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides.
+
+    Each side's rows of a frequent key are dealt into lanes, and every pair of lanes is joined on
+    its own. So the work of one task is bounded, however many pairs a key has.
+    """
+    sides = {"_left": left, "_right": right}
+    tagged = union_all(rows.select(*keys, F.lit(1).alias(name)) for name, rows in sides.items())
+    lanes = [F.ceil(F.count(name) / TILE_ROWS).alias(name) for name in sides]
+    frequent = materialize(tagged.groupBy(*keys).agg(*lanes).where("_left > 1 OR _right > 1"))
+
+    def tiled(own: str, other: str) -> DataFrame:
+        rows, one = sides[own], F.lit(1)
+        return (
+            join_stored(rows, frequent, keys, rows.columns, "left")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.greatest(own, one)) + 1)
+            .withColumn(other, F.explode(F.sequence(one, F.greatest(other, one))))
+        )
+
+    return tiled(*sides).join(tiled(*reversed(sides)), [*keys, *sides]).drop(*sides)

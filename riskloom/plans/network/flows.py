@@ -1,13 +1,14 @@
 """Following mobile money from account to account."""
 
 import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import floor_div, hundredths
 from riskloom.jobs import job
-from riskloom.operators.hot_keys import HotKeys
+from riskloom.operators.hot_keys import HotKeys, join_in_tiles
 from riskloom.operators.random_walk import walk_with_restart
 from riskloom.scratch import materialize, scratch_folder
 from riskloom.sources.inputs import read_input
@@ -18,15 +19,18 @@ CASHOUT_MIN_PERCENT = 90
 RISK_ITERATIONS = 20
 RISK_DAMPING = 0.85
 
+_ARRIVAL = ["account", "step", "day"]
+
 
 def cashouts_after_transfers(wallet_feed: DataFrame) -> DataFrame:
     """Each transfer with each cash-out that takes nearly all of it from the account within a day.
 
-    Besides the account, the join matches on the day and on a logarithmic band of the amount. So
-    even a very busy account is spread over many tasks, and only near matches are ever compared.
+    Besides the account, the join matches on the day and on a logarithmic band of the amount, so
+    only near matches are ever compared. Where these are very many, all tasks share the work.
     """
-    payments = (
+    payments = materialize(
         wallet_feed.where("step IS NOT NULL AND amount > 0 AND NOT isnan(amount)")
+        .where("txn_type IN ('TRANSFER', 'CASH_OUT')")
         .select("txn_type", "step", "amount", "name_orig", "name_dest")
         .distinct()
         .withColumn("cents", hundredths(F.col("amount")))
@@ -45,7 +49,7 @@ def cashouts_after_transfers(wallet_feed: DataFrame) -> DataFrame:
     cashouts = cashouts.withColumns({"day": _day("cashout_step"), "band": _amount_band(taken)})
     delay = F.col("cashout_step").cast("long") - F.col("transfer_step")
     return (
-        transfers.join(cashouts, ["account", "day", "band"])
+        join_in_tiles(transfers, cashouts, ["account", "day", "band"])
         .where(delay.between(0, PASS_ON_STEPS) & taken.between(least_taken, sent))
         .select(
             *("sender", "account", "agent"),
@@ -60,7 +64,8 @@ def reach_of_fraud(wallet_feed: DataFrame) -> DataFrame:
     This is a breadth-first search over arrivals, an account and a step, rather than over accounts:
     a later arrival can catch a transfer that an earlier one could not. Each hop's new arrivals are
     written down, which also cuts the lineage. The hops search only the relays: the few transfers
-    that leave an account soon after any other has reached it.
+    that leave an account soon after any other has reached it. A hop reads only the relays and the
+    earlier arrivals of the days that its own arrivals can reach.
     """
     spark = wallet_feed.sparkSession
     transfers = materialize(
@@ -70,21 +75,29 @@ def reach_of_fraud(wallet_feed: DataFrame) -> DataFrame:
         .withColumn("day", _day("step"))
     )
     busy_days = HotKeys(transfers, ["name_orig", "day"])
-    relays = materialize(_passing_on(transfers, transfers, busy_days))
-    folder = scratch_folder(spark, "arrivals")
-    reader = spark.read.schema("account string, step int, hops int").option("basePath", folder)
-    arrivals, hops = transfers.where("fraudulent").select("account", "step").distinct(), 1
-    while True:
-        arrivals.write.parquet(f"{folder}/hops={hops}")
-        newest, reached = reader.parquet(f"{folder}/hops={hops}"), reader.parquet(folder)
-        if newest.isEmpty():
+    folder = scratch_folder(spark, "trails")
+    relayed = _passing_on(transfers, transfers, busy_days).hint("rebalance", "day")
+    relayed.write.partitionBy("day").parquet(f"{folder}/relays")
+    relays = spark.read.schema(relayed.schema).parquet(f"{folder}/relays")
+    days_of_hop: dict[int, set[int]] = {}
+
+    def arrivals_of(*hops: int) -> DataFrame:
+        reader = spark.read.schema("account string, step int, day long, hops int")
+        return reader.parquet(*(f"{folder}/hop-{hop}" for hop in hops))
+
+    arrivals = transfers.where("fraudulent").select(*_ARRIVAL).distinct()
+    for hop in count(1):
+        arrivals.withColumn("hops", F.lit(hop)).write.parquet(f"{folder}/hop-{hop}")
+        days_of_hop[hop] = {day for (day,) in arrivals_of(hop).select("day").distinct().collect()}
+        days = {day + later for day in days_of_hop[hop] for later in (0, 1)}
+        if not days:
             break
-        onward = _passing_on(newest, relays, busy_days).select("account", "step").distinct()
-        arrivals = onward.join(reached, ["account", "step"], "left_anti")
-        hops += 1
-    return reached.groupBy("account").agg(
-        F.min("step").alias("first_step"), F.min("hops").alias("min_hops")
-    )
+        in_reach = F.col("day").isin(*days)
+        onward = _passing_on(arrivals_of(hop), relays.where(in_reach), busy_days)
+        known = arrivals_of(*(earlier for earlier, own in days_of_hop.items() if own & days))
+        arrivals = onward.select(*_ARRIVAL).distinct().join(known.where(in_reach), _ARRIVAL, "anti")
+    reached = arrivals_of(*days_of_hop).groupBy("account")
+    return reached.agg(F.min("step").alias("first_step"), F.min("hops").alias("min_hops"))
 
 
 def closeness_to_fraud(wallet_feed: DataFrame) -> DataFrame:

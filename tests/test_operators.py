@@ -13,7 +13,7 @@ from riskloom.functions.clock import DAY
 from riskloom.operators import hot_keys, lookup
 from riskloom.operators.components import connected_components
 from riskloom.operators.duplicates import keep_greatest, number_copies
-from riskloom.operators.hot_keys import HotKeys
+from riskloom.operators.hot_keys import HotKeys, join_in_tiles
 from riskloom.operators.isotonic import isotonic_rates
 from riskloom.operators.joins import join_nulls_equal, with_group_figures
 from riskloom.operators.lookup import GROUP_ROWS, GroupLookup
@@ -98,6 +98,27 @@ def test_a_hot_key_is_joined_by_all_tasks(spark, monkeypatch):
     assert_same_rows(joined, [(*row, n) for row in rows for key, n in figures if key == row[0]])
 
 
+def test_a_giant_group_uses_as_many_tasks_as_the_session_has(spark):
+    rows = spark.range(5000, numPartitions=1).selectExpr("id", "id div 5000 AS key")
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        sized = with_group_figures(rows, ["key"], [F.count("*").alias("size")], ["id"])
+        placed = set(rows_of(sized.select(F.spark_partition_id(), "size")))
+
+    assert len(placed) > 90
+    assert {size for _, size in placed} == {5000}
+
+
+def test_a_key_frequent_on_both_sides_is_paired_by_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "TILE_ROWS", 10)
+    sides = [spark.range(101).selectExpr(f"id AS {name}", "id div 100 AS key") for name in "ab"]
+
+    pairs = rows_of(join_in_tiles(*sides, ["key"]).select("a", "b", F.spark_partition_id()))
+
+    assert len({pair[:2] for pair in pairs}) == len(pairs) == 100 * 100 + 1
+    assert max(Counter(task for _, _, task in pairs).values()) < len(pairs) / 4
+
+
 def test_the_greatest_row_is_kept_whole(spark):
     rows = [("a", None, 9), ("a", 1, None), ("a", 1, 0), (None, 2, 1), (None, 2, 1)]
 
