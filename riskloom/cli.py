@@ -4,22 +4,36 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs import all_jobs, summary, writes_tables
-from riskloom.plans.dashboard.panels import format_banner, refresh_from_lakehouse
+from riskloom.models.metrics import metric_lines
+from riskloom.plans.dashboard.panels import format_banner
+from riskloom.plans.dashboard.refresh import (
+    UNAVAILABLE,
+    export_tables,
+    panel_table,
+    refresh_from_lakehouse,
+)
 from riskloom.plans.lakehouse.audit import EXPECTED_ROWS, PASS, audit, stored_schemas
+from riskloom.plans.lakehouse.inference import write_typed_bronze
 from riskloom.plans.lakehouse.settings import Settings
 from riskloom.plans.lakehouse.stages import STAGE_NAMES, run_stages
-from riskloom.session import build_session
-from riskloom.sources.deliveries import Landing
+from riskloom.plans.upkeep.loads import PaymentStore
+from riskloom.plans.upkeep.updates import Books
+from riskloom.plans.upkeep.velocities import VelocityStore
+from riskloom.plans.upkeep.withdrawals import withdraw
+from riskloom.session import build_session, small_frame
+from riskloom.sources.deliveries import BATCH_BYTES, Landing
 from riskloom.sources.lakehouse import LAYER_SCHEMAS, Lakehouse
 from riskloom.sources.versions import find_stored
 from riskloom.streaming.ingest import BronzeStream
 
 _SHOWN_ROWS = 200
-_SHOWN_PANELS = {"histogram": "tenth", "volume_by_type": "place", "top_alerts": "place"}
+_SHOWN_PANELS = {"score_histogram": "tenth", "volume_by_type": "place", "top_alerts": "place"}
+_STORES = {"payments": PaymentStore, "books": Books, "velocities": VelocityStore}
 
 Options = argparse.Namespace
 
@@ -45,10 +59,10 @@ def _check(options: Options) -> None:
     """Refuse what cannot work, before a session is started for it."""
     if options.command == "job" and options.output and not writes_tables(all_jobs()[options.name]):
         raise ValueError(f"{options.name} writes no tables; use --save to keep its result.")
-    if options.command == "run":
+    if options.command in ("run", "withdraw"):
         _settings(options)
-        if "bronze" in options.stages and not options.landing:
-            raise ValueError("The bronze stage needs --landing.")
+    if options.command == "run" and "bronze" in options.stages and not options.landing:
+        raise ValueError("The bronze stage needs --landing.")
 
 
 def _settings(options: Options) -> Settings:
@@ -56,10 +70,12 @@ def _settings(options: Options) -> Settings:
 
 
 def _run(spark: SparkSession, options: Options) -> int:
-    """Run the unfinished stages from CSV files to alerts, and end with the audit."""
+    """Run the unfinished stages from CSV files to alerts; show the metrics and the audit."""
     landing = Landing(spark, options.landing) if options.landing else None
     lake = Lakehouse(spark, options.lakehouse)
     run_stages(lake, landing, options.stages, options.force, _settings(options))
+    if "model" in options.stages:
+        print(metric_lines(lake.metrics.read()))
     return _audit(spark, options) if STAGE_NAMES[-1] in options.stages else 0
 
 
@@ -67,10 +83,26 @@ def _watch(spark: SparkSession, options: Options) -> None:
     """Append CSV files to Bronze as they arrive."""
     landing = Landing(spark, options.landing)
     ingestion = BronzeStream(Lakehouse(spark, options.lakehouse), landing)
-    ingestion.start(landing.line_stream(options.files_per_batch), options.every).awaitTermination()
+    ingestion.start(landing.line_stream(options.batch_bytes), options.every).awaitTermination()
     _show(ingestion.result())
 
 
+def _infer(spark: SparkSession, options: Options) -> None:
+    """Load CSV files into Bronze with columns and types taken from the files themselves."""
+    _show(write_typed_bronze(Lakehouse(spark, options.lakehouse), Landing(spark, options.landing)))
+
+
+def _withdraw(spark: SparkSession, options: Options) -> None:
+    """Take loaded deliveries out of Bronze, Silver and Gold, for good."""
+    files = small_frame(spark, [(file,) for file in options.files], "file_path string")
+    withdraw(Lakehouse(spark, options.lakehouse), files, _settings(options))
+
+
+def _fold(spark: SparkSession, options: Options) -> None:
+    """Fold the changes appended to a table into it, so that reading it gets cheap again."""
+    _STORES[options.kind](spark, options.table).table.fold()
+
+
 def _audit(spark: SparkSession, options: Options) -> int:
     """Check that each of the seven layers is wholly readable, and count its rows."""
     report = audit(Lakehouse(spark, options.lakehouse), EXPECTED_ROWS | dict(options.expect))
@@ -85,11 +117,15 @@ def _schemas(spark: SparkSession, options: Options) -> None:
 
 
 def _dashboard(spark: SparkSession, options: Options) -> None:
-    """Refresh the dashboard's tables from Gold and the scores, and show all but the map."""
+    """Refresh the dashboard's tables from Silver and the scores, and show all but the map."""
     lake = Lakehouse(spark, options.lakehouse)
     _show(format_banner(refresh_from_lakehouse(lake)))
     for panel, order in _SHOWN_PANELS.items():
-        _show(lake.table(f"dashboard/{panel}").read().orderBy(order))
+        table = panel_table(lake, panel)
+        if not table.mark(UNAVAILABLE):
+            _show(table.read().orderBy(order))
+    if options.export:
+        export_tables(lake, options.export)
 
 
 def _leftovers(spark: SparkSession, options: Options) -> None:
@@ -133,9 +169,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--landing", help="the folder of the CSV deliveries")
     run.add_argument("--stages", nargs="+", choices=STAGE_NAMES, default=STAGE_NAMES)
     run.add_argument("--force", action="store_true", help="also repeat finished stages")
-    for field in fields(Settings):
+    retract = command("withdraw", _withdraw)
+    retract.add_argument("files", nargs="+", metavar="FILE", help="a path below the landing folder")
+    for building, field in product((run, retract), fields(Settings)):
         flag, meaning = f"--{field.name.replace('_', '-')}", field.metadata["help"]
-        run.add_argument(
+        building.add_argument(
             flag, type=field.type, default=field.default, help=f"{meaning} (default: %(default)s)"
         )
     for audited in (run, check):
@@ -144,14 +182,20 @@ def _parser() -> argparse.ArgumentParser:
         )
 
     watch = command("watch", _watch)
-    watch.add_argument("--landing", required=True, help="the folder of the CSV deliveries")
+    for loading in (watch, command("infer", _infer)):
+        loading.add_argument("--landing", required=True, help="the folder of the CSV deliveries")
     watch.add_argument("--every", help='such as "1 minute"; without it, catch up and stop')
-    watch.add_argument("--files-per-batch", type=int)
+    watch.add_argument("--batch-bytes", type=int, default=BATCH_BYTES)
 
     command("schemas", _schemas)
-    command("dashboard", _dashboard)
+    dashboard = command("dashboard", _dashboard)
+    dashboard.add_argument("--export", help="a folder for the panels as plain Parquet")
     command("leftovers", _leftovers)
 
+    fold = command("fold", _fold, on_lakehouse=False)
+    fold.add_argument("kind", choices=_STORES)
+    fold.add_argument("--table", required=True, help="the table's folder")
+
     commands.add_parser("jobs", help="List the jobs.")
     one_job = command("job", _job, on_lakehouse=False)
     one_job.add_argument("name", choices=all_jobs(), metavar="NAME")

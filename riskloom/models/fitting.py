@@ -35,6 +35,8 @@ FOREST_DEPTH = 8
 WEIGHT = "weight"
 _ROWS_PER_PARTITION = (10_000, 500_000)
 _FEW_PARTITIONS = 8
+# Stands for an optional input that a row lacks. One split of a tree sets it apart from all values.
+_ABSENT = -1e30
 # Declaring both classes keeps a forest binary even if its training rows hold only one. Logistic
 # regression must not be told: shown only honest rows, it would then call everything fraud.
 _FOREST_LABEL = "declared_label"
@@ -93,12 +95,19 @@ def usable(featured: DataFrame) -> DataFrame:
     return featured.where(is_labelled() & has_inputs())
 
 
-def fit(training: DataFrame, learner: Learner | None = None) -> PipelineModel:
-    """Learn the type encoding and a classifier, by default the forest, from the same rows."""
-    return fit_each(training, [learner or forest()])[0]
+def fit(
+    training: DataFrame, learner: Learner | None = None, optional_inputs: Sequence[str] = ()
+) -> PipelineModel:
+    """Learn the type encoding and a classifier, by default the forest, from the same rows.
+
+    ``optional_inputs`` are further numbers for a tree learner, which a row may also lack.
+    """
+    return fit_each(training, [learner or forest()], optional_inputs)[0]
 
 
-def fit_each(training: DataFrame, learners: Sequence[Learner]) -> list[PipelineModel]:
+def fit_each(
+    training: DataFrame, learners: Sequence[Learner], optional_inputs: Sequence[str] = ()
+) -> list[PipelineModel]:
     """Fit several learners side by side, on one copy of the rows and with one encoding.
 
     MLlib draws its samples per partition and in row order. The rows are therefore laid out in a
@@ -107,14 +116,14 @@ def fit_each(training: DataFrame, learners: Sequence[Learner]) -> list[PipelineM
     extra = [WEIGHT] if WEIGHT in training.columns else []
     label = F.col("fraud_label").cast("double").alias("label")
     rows = usable(training).select(
-        F.xxhash64(*PAYMENT_KEY).alias("_order"), label, *MODEL_INPUTS, *extra
+        F.xxhash64(*PAYMENT_KEY).alias("_order"), label, *MODEL_INPUTS, *optional_inputs, *extra
     )
     row_count = rows.count()
     if not row_count:
         raise NothingToLearn("No labelled row with complete inputs is available for training.")
     spread = rows.repartition(_partitions(row_count), "_order")
     with cached(spread.sortWithinPartitions(*rows.columns).drop("_order")) as stable:
-        encoding = Pipeline(stages=_encoding()).fit(stable)
+        encoding = Pipeline(stages=_encoding(optional_inputs)).fit(stable)
         declared = F.col("label").alias(_FOREST_LABEL, metadata=_TWO_CLASSES)
         encoded = encoding.transform(stable).select("*", declared)
         fits = [partial(Pipeline(stages=list(learner)).fit, encoded) for learner in learners]
@@ -137,14 +146,18 @@ def input_at(slot: int) -> str:
     return MODEL_INPUTS[min(slot, len(NUMERIC_INPUTS))]
 
 
-def _encoding() -> list[Estimator | Transformer]:
+def _encoding(optional_inputs: Sequence[str]) -> list[Estimator | Transformer]:
     """Stages that build ``features``. A type unseen in training is encoded as all zeros."""
+    filled = {
+        f"_filled_{name}": f"coalesce(nanvl(double({name}), NULL), {_ABSENT})"
+        for name in optional_inputs
+    }
     return [
         # MLlib refuses the empty text as a category name, so every type gets a prefix.
-        _derive({"_type": "concat('type=', transaction_type)"}),
+        _derive({"_type": "concat('type=', transaction_type)"} | filled),
         StringIndexer(inputCol="_type", outputCol="_type_index", handleInvalid="keep"),
         OneHotEncoder(inputCol="_type_index", outputCol="_type_vector"),
-        VectorAssembler(inputCols=[*NUMERIC_INPUTS, "_type_vector"], outputCol="features"),
+        VectorAssembler(inputCols=[*NUMERIC_INPUTS, "_type_vector", *filled], outputCol="features"),
     ]
 
 

@@ -77,8 +77,16 @@ def metric_report(evaluation: DataFrame) -> DataFrame:
     metrics = [*WEIGHTED_METRICS, *FRAUD_METRICS, "auc"]
     nothing_tested = F.col("frauds") + F.col("legit") == 0
     problem = F.when(nothing_tested, "there are no test rows").when(
-        F.col("value").isNull(), "the test rows hold only one class"
+        F.col("value").isNull(), "the training or test rows hold only one class"
     )
     return evaluation.unpivot(["frauds", "legit"], metrics, "metric", "value").select(
         "metric", F.when(~nothing_tested, F.col("value")).alias("value"), problem.alias("problem")
     )
+
+
+def metric_lines(report: DataFrame) -> str:
+    """A :func:`metric_report` for people: each value to four decimals, or why there is none."""
+    return "\n".join(
+        f"{metric:20} {f'failed: {problem}' if problem else f'{value:.4f}'}"
+        for metric, value, problem in report.collect()
+    )

@@ -13,7 +13,6 @@ from riskloom.functions.clock import HOUR, epoch_second
 from riskloom.functions.geo import grid
 from riskloom.functions.numbers import floor_div
 from riskloom.operators.hot_keys import HotKeys
-from riskloom.operators.joins import join_nulls_equal
 from riskloom.operators.lookup import GROUP_ROWS, GroupLookup
 from riskloom.operators.trailing import SECOND, trailing_sums
 from riskloom.schemas import PAYMENT_KEY
@@ -59,14 +58,6 @@ def with_velocity(payments: DataFrame, horizon: int = VELOCITY_HORIZON) -> DataF
     return velocities.add_to(placed).drop(SECOND).fillna({"tx_velocity": 1})
 
 
-def seconds_near(per_second: DataFrame, moves: DataFrame) -> DataFrame:
-    """Like :func:`payments_near`, for two sides that have the columns of :func:`cell_and_second`.
-
-    ``per_second`` has one row per cell and second, so none of its hours can be hot.
-    """
-    return join_nulls_equal(_with_hour(per_second), _hours_near(moves), _CELL_HOUR).drop("_hour")
-
-
 def payments_near(payments: DataFrame, moves: DataFrame) -> DataFrame:
     """The payments that it takes to restate velocities after some moves, marked if ``affected``.
 

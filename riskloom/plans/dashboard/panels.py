@@ -1,26 +1,24 @@
 """The fraud dashboard: a banner of figures and four panels, per model version.
 
-Everything is reduced in Spark and written as tables, so a front end only has to draw them.
+Each is reduced in Spark, so a front end only has to draw it. A panel goes by the columns that its
+tables really have, and raises ``MissingColumns`` where it cannot do without one.
 """
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import total
-from riskloom.functions.risk import ALERT_THRESHOLD, is_alert
+from riskloom.functions.risk import is_alert
 from riskloom.jobs import job
 from riskloom.operators.duplicates import first_per_group
 from riskloom.operators.hot_keys import HotKeys
+from riskloom.operators.joins import union_all
 from riskloom.operators.ordered import number_rows
-from riskloom.plans.lakehouse.scoring import MODEL_MARK, THRESHOLD_MARK, scored_lakehouse
-from riskloom.schemas import GOLD, PAYMENT_KEY, SCORES
-from riskloom.session import concurrently, small_frame
-from riskloom.sources.health import SOUND, read_input_or_empty, read_table_or_empty
-from riskloom.sources.inputs import read_input
-from riskloom.sources.lakehouse import Lakehouse
+from riskloom.schemas import PAYMENT_KEY
+from riskloom.session import small_frame
+from riskloom.sources.inputs import MissingColumns, read_as_found, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -39,19 +37,31 @@ _MAP_POINTS = (
     "model_version int, transaction_id string, ts timestamp_ntz, latitude double, longitude double"
 )
 
+# All columns that any panel may read.
+PAYMENT_COLUMNS = {*PAYMENT_KEY, "amount", "transaction_type"}.union(*COORDINATE_PAIRS)
+SCORE_COLUMNS = {*ALERT_LIST_COLUMNS, "model_version", "prediction"}
 
-def banner(payments: DataFrame, scores: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+
+def alerts_in(scores: DataFrame) -> DataFrame:
+    return require_columns(scores, "of scores", "prediction", "fraud_probability").where(is_alert())
+
+
+def banner(payments: DataFrame, scores: DataFrame, alerts: DataFrame) -> DataFrame:
     """Scores and alerts, counted with and without repeats, and the money under watch."""
-    per_payment = scores.groupBy("model_version", *PAYMENT_KEY).agg(
-        F.count("*").alias("rows"), F.count_if(is_alert(threshold)).alias("alerts")
+    key = ("model_version", *PAYMENT_KEY)
+    sides = {"scores": scores, "alerts": alerts}
+    marked = union_all(
+        require_columns(rows, f"of {name}", *key).select(*key, F.lit(1).alias(name))
+        for name, rows in sides.items()
     )
+    per_payment = marked.groupBy(*key).agg(*(F.count(name).alias(name) for name in sides))
     amount = F.col("amount") if "amount" in payments.columns else F.lit(0.0)
     return (
         per_payment.groupBy("model_version")
         .agg(
-            F.sum("rows").alias("scored_rows"),
+            F.sum("scores").alias("scored_rows"),
             F.sum("alerts").alias("alert_rows"),
-            (F.sum("alerts") * 100 / F.sum("rows")).alias("alert_rate_pct"),
+            (F.sum("alerts") * 100 / F.sum("scores")).alias("alert_rate_pct"),
             F.count("*").alias("scored_payments"),
             F.count_if(F.col("alerts") > 0).alias("alert_payments"),
         )
@@ -70,23 +80,23 @@ def format_banner(figures: DataFrame) -> DataFrame:
     )
 
 
-def map_points(
-    payments: DataFrame, scores: DataFrame, threshold: float = ALERT_THRESHOLD
-) -> DataFrame:
+def map_points(payments: DataFrame, alerts: DataFrame) -> DataFrame:
     """The place of every payment whose id raised an alert, once per model version."""
     pairs = [pair for pair in COORDINATE_PAIRS if set(pair) <= set(payments.columns)]
     if not pairs:
-        log.warning("The payments have no coordinate columns, so the map stays empty.")
-        return small_frame(payments.sparkSession, [], _MAP_POINTS)
+        raise MissingColumns("The table of payments has no coordinate columns.")
+    require_columns(payments, "of payments", *PAYMENT_KEY)
+    require_columns(alerts, "of alerts", "model_version", "transaction_id")
     placed = payments.select(*PAYMENT_KEY, *pairs[0]).toDF(*PAYMENT_KEY, "latitude", "longitude")
     placed = placed.dropna(subset=["transaction_id", "latitude", "longitude"])
-    alerted = scores.where(is_alert(threshold)).select("model_version", "transaction_id").distinct()
+    alerted = alerts.select("model_version", "transaction_id").distinct()
     points = HotKeys(placed, ["transaction_id"]).join(placed, alerted, spread_by=["ts"])
     return points.select("model_version", *placed.columns)
 
 
 def probability_histogram(scores: DataFrame) -> DataFrame:
     """Scores per tenth of probability, halves going to the even tenth."""
+    require_columns(scores, "of scores", "model_version", "fraud_probability")
     tenth = F.rint(F.col("fraud_probability") * 10).cast("int").alias("tenth")
     label = F.format_string("Prob %.1f", F.col("tenth") / 10).alias("bin_label")
     counts = scores.groupBy("model_version", tenth).agg(F.count("*").alias("n_rows"))
@@ -95,6 +105,7 @@ def probability_histogram(scores: DataFrame) -> DataFrame:
 
 def type_volumes(payments: DataFrame) -> DataFrame:
     """Payments and money per type, ranked by money in whole cents."""
+    require_columns(payments, "of payments", "transaction_type", "amount")
     volumes = (
         payments.where("transaction_type IS NOT NULL")
         .groupBy("transaction_type")
@@ -104,88 +115,39 @@ def type_volumes(payments: DataFrame) -> DataFrame:
     return ranked.select(*volumes.columns, F.col("row_no").cast("int").alias("place"))
 
 
-def alert_list(
-    scores: DataFrame, threshold: float = ALERT_THRESHOLD, length: int = TOP_ALERTS
-) -> DataFrame:
-    """Each version's most certain alerts, with those of the usual columns that the scores have."""
-    shown = [column for column in ALERT_LIST_COLUMNS if column in scores.columns]
+def alert_list(alerts: DataFrame, length: int = TOP_ALERTS) -> DataFrame:
+    """Each version's most certain alerts, with those of the usual columns that they have."""
+    require_columns(alerts, "of alerts", "model_version", "fraud_probability")
+    shown = [column for column in ALERT_LIST_COLUMNS if column in alerts.columns]
     ties = [F.asc_nulls_last(column) for column in PAYMENT_KEY if column in shown]
-    alerts = scores.where(is_alert(threshold)).select("model_version", *shown)
     top = first_per_group(alerts, ["model_version"], [F.desc("fraud_probability"), *ties], length)
     return top.select("model_version", "place", *shown)
 
 
-def write_dashboard(
-    lake: Lakehouse, payments: DataFrame, scores: DataFrame, threshold: float = ALERT_THRESHOLD
-) -> DataFrame:
-    """Replace the five tables under ``dashboard/``, side by side. Returns the written banner."""
-    parts = {
-        "banner": partial(banner, payments, scores, threshold),
-        "map_points": partial(map_points, payments, scores, threshold),
-        "histogram": partial(probability_histogram, scores),
-        "volume_by_type": partial(type_volumes, payments),
-        "top_alerts": partial(alert_list, scores, threshold),
-    }
-
-    def write(name: str) -> None:
-        lake.table(f"dashboard/{name}").replace(parts[name](), replace_schema=True)
-
-    concurrently(lake.spark, [partial(write, name) for name in parts])
-    return lake.table("dashboard/banner").read()
-
-
-def refresh_from_lakehouse(lake: Lakehouse) -> DataFrame:
-    """Refresh the dashboard from a lakehouse's Gold and scores. A bad table counts as empty."""
-    tables = ((lake.gold, GOLD), (lake.scores, SCORES))
-    gold, scores = concurrently(lake.spark, [partial(read_table_or_empty, *t) for t in tables])
-    origin = lake.scores.require_latest().marks if scores.status == SOUND else {}
-    versioned = scores.rows.withColumn("model_version", F.lit(origin.get(MODEL_MARK)).cast("int"))
-    return write_dashboard(lake, gold.rows, versioned, origin.get(THRESHOLD_MARK, ALERT_THRESHOLD))
-
-
-@job
-def dashboard_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Write the dashboard of the history and its logged scores, and return the banner.
-
-    An input that is missing or unreadable is reported and counts as empty.
-    """
-    names = ("txn_history", "score_log")
-    payments, scores = concurrently(
-        spark, [partial(read_input_or_empty, spark, data_dir, name) for name in names]
-    )
-    return write_dashboard(Lakehouse(spark, output_dir), payments.rows, scores.rows)
-
-
-@job
-def dashboard_from_feeds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Train on and score the feeds, write their dashboard, and return its banner for display."""
-    return format_banner(refresh_from_lakehouse(scored_lakehouse(spark, data_dir, output_dir)))
-
-
 @job
 def geo_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's points: the cardholder's place for each payment whose id raised an alert."""
-    history = read_input(spark, data_dir, "txn_history")
-    return map_points(history, read_input(spark, data_dir, "score_log"))
+    alerts = alerts_in(read_as_found(spark, data_dir, "score_log"))
+    try:
+        return map_points(read_as_found(spark, data_dir, "txn_history"), alerts)
+    except MissingColumns as reason:
+        log.warning("The map stays empty. %s", reason)
+        return small_frame(spark, [], _MAP_POINTS)
 
 
 @job
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model's fraud probabilities are spread."""
-    return probability_histogram(read_input(spark, data_dir, "score_log"))
+    return probability_histogram(read_as_found(spark, data_dir, "score_log"))
 
 
 @job
 def volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction types, ranked by the money that went through them."""
-    return type_volumes(read_input(spark, data_dir, "txn_history"))
+    return type_volumes(read_as_found(spark, data_dir, "txn_history"))
 
 
 @job
 def top_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's hundred most certain alerts."""
-    return alert_list(read_input(spark, data_dir, "score_log"))
+    return alert_list(alerts_in(read_as_found(spark, data_dir, "score_log")))

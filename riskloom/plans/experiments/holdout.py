@@ -1,7 +1,7 @@
 """Models whose scores can be trusted, because they never saw the payments they are judged on."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import is_alert
@@ -26,13 +26,18 @@ def fit_oversampled(examples: DataFrame) -> PipelineModel:
     return fit(repeat_rows(examples, poisson_copies()))
 
 
+def side_of_split() -> Column:
+    """``TRAIN``, or ``TEST`` for a fifth of the payment ids."""
+    return subset(["transaction_id"], sample_share=1.0)
+
+
 def split_then_train(lake: Lakehouse, featured: DataFrame) -> DataFrame:
     """Hold out a fifth of the payment ids, and only then oversample and train.
 
     Saves the model and its holdout metrics, and returns every usable payment with its score.
     """
-    side = subset(["transaction_id"], sample_share=1.0)
-    examples = materialize(usable(featured).drop(*COORDINATES).withColumn("subset", side))
+    split = usable(featured).withColumn("subset", side_of_split())
+    examples = materialize(split.drop(*COORDINATES))
     model = fit_oversampled(examples.where(F.col("subset") == TRAIN))
     publish_model(lake, model, examples.where(F.col("subset") == TEST))
     return score(model, examples).select(

@@ -4,8 +4,9 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
+from riskloom.functions.names import type_name
 from riskloom.session import concurrently, small_frame
 from riskloom.sources.health import SOUND, Reading, read_table_or_empty
 from riskloom.sources.lakehouse import LAYER_SCHEMAS, Lakehouse
@@ -68,7 +69,7 @@ def stored_schemas(lake: Lakehouse, layers: Iterable[str] = LAYER_SCHEMAS) -> Da
         table = lake.table(name)
         partition_by = table.require_latest().layout["partition_by"]
         columns += [
-            (name, number, field.name, _type_name(field.dataType), field.name in partition_by)
+            (name, number, field.name, type_name(field.dataType), field.name in partition_by)
             for number, field in enumerate(table.read().schema, start=1)
         ]
     return small_frame(
@@ -76,7 +77,3 @@ def stored_schemas(lake: Lakehouse, layers: Iterable[str] = LAYER_SCHEMAS) -> Da
         columns,
         "layer string, column_no int, column_name string, data_type string, is_partition boolean",
     )
-
-
-def _type_name(kind: DataType) -> str:
-    return kind.simpleString().removesuffix("_ntz")

@@ -4,7 +4,7 @@ Bronze judges no value, so that nothing delivered is lost. Values get their type
 Silver.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,72 +14,78 @@ from riskloom.functions.csv_fields import split_fields
 from riskloom.functions.numbers import total
 from riskloom.functions.parsing import parse_as
 from riskloom.jobs import job
-from riskloom.operators.joins import broadcast_if_few, union_all
+from riskloom.operators.joins import union_all
+from riskloom.scratch import own_folder
 from riskloom.session import concurrently
 from riskloom.sources.archive import restore_files
 from riskloom.sources.deliveries import Landing, file_records, malformation
 from riskloom.sources.feeds import FEEDS, Feed
 from riskloom.sources.inputs import input_state, read_input
 from riskloom.sources.lakehouse import Lakehouse
+from riskloom.sources.storage import Location
+from riskloom.sources.tables import Rows, Table, WrittenRows
 from riskloom.sources.versions import Marks
 
-# Undeclared headings become columns up to this number; any others are kept in ``other_fields``.
-MAX_ADDED_COLUMNS = 200
-_OWN_COLUMNS = ("other_fields", "file_path", "source_tag")
+OWN_COLUMNS = ("other_fields", "file_path", "source_tag")
+_VERDICT_COLUMNS = ("_loaded", "_reason", "_line_text")
 
+# Per feed: the headings that get a column, each with the name of its type.
+Layouts = Mapping[Feed, Mapping[str, str]]
 
-def bronze_rows(
-    lines: DataFrame, headers: DataFrame, feed: Feed, columns: Sequence[str]
-) -> DataFrame:
-    """A feed's well-formed records, each field under its own file's heading.
-
-    Empty fields and columns that a file lacks are null. Fields whose heading is not in ``columns``
-    are kept in the map ``other_fields``.
-    """
-    wanted = F.lit(list(columns))
-    others = F.array_except("headings", wanted)
-
-    def places(names: Column) -> Column:
-        return F.transform(names, lambda name: F.array_position("headings", name).cast("int") - 1)
-
-    # Where each column stands is worked out once per file, not once per line.
-    layouts = headers.where(F.col("source_tag") == feed.source_tag).withColumns(
-        {"_places": places(wanted), "_others": others, "_other_places": places(others)}
-    )
-    own_lines = lines.where(feed.delivers(F.col("file_name")))
-    records = file_records(own_lines, layouts).where(malformation().isNull())
-    other_values = "transform(_other_places, place -> nullif(get(_fields, place), ''))"
-    return records.withColumn("_fields", split_fields(F.col("line_text"))).selectExpr(
-        *(f"nullif(get(_fields, _places[{n}]), '') AS `{name}`" for n, name in enumerate(columns)),
-        f"map_from_arrays(_others, {other_values}) AS other_fields",
-        "file_path",
-        "source_tag",
-    )
 
+def sort_out(
+    lake: Lakehouse,
+    lines: DataFrame,
+    headers: DataFrame,
+    layouts: Layouts,
+    store: Callable[[Table, Rows], None],
+) -> None:
+    """Judge each line once, and hand ``store`` the rows for each Bronze table and the quarantine.
 
-def quarantined_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The records that cannot be split into their file's columns, with the reason."""
-    judged = file_records(lines, headers).withColumn("reason", malformation())
-    return judged.where("reason IS NOT NULL").select(
-        "file_path", "source_tag", "reason", "line_text"
-    )
-
-
-def write_bronze(lake: Lakehouse, landing: Landing, marks: Marks | None = None) -> None:
-    """Replace the Bronze tables and the quarantine with what lies in the landing folder."""
-    lines = landing.lines()
-    lake.deliveries.replace(landing.headers(lines), marks)
-    stored = lake.deliveries.read()
-    added, files = concurrently(lake.spark, [partial(_added_headings, stored), stored.count])
-    headers = broadcast_if_few(stored, files)
+    Each feed's files are read in one pass, whose write is partitioned by outcome. The folder of
+    well-formed records then moves into the feed's table as it is.
+    """
+    with own_folder(Location(lake.spark, lake.root), "sorting") as sorting:
+
+        def load(feed: Feed) -> DataFrame:
+            rows, folder = _judged(lines, headers, feed, layouts[feed]), sorting / feed.name
+            rows.write.partitionBy("_loaded", "source_tag").parquet(folder.path)
+            schema = rows.drop(*_VERDICT_COLUMNS).schema
+            store(lake.bronze[feed], WrittenRows(folder / "_loaded=yes", schema))
+            rest = lake.spark.read.schema(rows.schema).parquet(folder.path)
+            return rest.selectExpr(
+                "file_path", "source_tag", "_reason AS reason", "_line_text AS line_text"
+            )
+
+        broken = concurrently(lake.spark, [partial(load, feed) for feed in layouts])
+        store(lake.quarantine, union_all(broken))
+
+
+def write_bronze(
+    lake: Lakehouse,
+    landing: Landing,
+    marks: Marks | None = None,
+    choose_layouts: Callable[[DataFrame], Layouts] | None = None,
+) -> None:
+    """Replace the Bronze tables and the quarantine with what lies in the landing folder.
+
+    ``choose_layouts`` gets the files' headers. By default every heading becomes a column of text.
+    Files that were withdrawn from this lakehouse are left out.
+    """
+    lake.deliveries.replace(lake.without_withdrawn(landing.headers()), marks, replace_schema=True)
+    headers = lake.deliveries.read()
+    layouts = (choose_layouts or _text_layouts)(headers)
+    replace = partial(Table.replace, marks=marks, replace_schema=True)
+    sort_out(lake, landing.lines(), headers, layouts, replace)
 
-    def load(feed: Feed) -> None:
-        columns = _with_added(feed.headings, added.get(feed.source_tag, ()))
-        rows = bronze_rows(lines, headers, feed, columns)
-        lake.bronze[feed].replace(rows, marks, replace_schema=True)
 
-    set_aside = partial(lake.quarantine.replace, quarantined_lines(lines, headers), marks)
-    concurrently(lake.spark, [*(partial(load, feed) for feed in FEEDS), set_aside])
+def column_names(headings: Iterable[str], fold: Callable[[str], str] = str.lower) -> list[str]:
+    """The headings that can name a column: not empty, and not taken, by Spark's rule of case."""
+    reserved = ("", *OWN_COLUMNS, *_VERDICT_COLUMNS)
+    by_name = dict.fromkeys(reserved)
+    for heading in headings:
+        by_name.setdefault(fold(heading), heading)
+    return list(by_name.values())[len(reserved) :]
 
 
 def typed(feed: Feed, column: str) -> Column:
@@ -134,27 +140,52 @@ def ingest_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return load_report(lake)
 
 
-def _added_headings(headers: DataFrame) -> dict[str, list[str]]:
-    """Per source, its most common undeclared headings that make plain column names."""
-    declared = [f"{feed.source_tag},{heading}" for feed in FEEDS for heading in feed.headings]
-    commonest = (
-        headers.select("source_tag", F.explode("headings").alias("heading"))
-        .where(F.col("heading").rlike(r"\A[A-Za-z]\w*\z"))
-        .where(~F.concat_ws(",", "source_tag", "heading").isin(declared))
-        .groupBy("source_tag", "heading")
-        .count()
-        .orderBy(F.desc("count"), "source_tag", "heading")
-        .take(MAX_ADDED_COLUMNS)
+def _text_layouts(headers: DataFrame) -> Layouts:
+    """Per feed, its declared headings and then all others in its files, the most common first."""
+    found = headers.select("source_tag", F.explode("headings").alias("heading"))
+    counted = found.groupBy("source_tag", "heading").count().collect()
+    delivered = sorted((-files, tag, heading) for tag, heading, files in counted)
+
+    def layout(feed: Feed) -> dict[str, str]:
+        own = (heading for _, tag, heading in delivered if tag == feed.source_tag)
+        return dict.fromkeys(column_names([*feed.headings, *own]), "string")
+
+    return {feed: layout(feed) for feed in FEEDS}
+
+
+def _judged(
+    lines: DataFrame, headers: DataFrame, feed: Feed, layout: Mapping[str, str]
+) -> DataFrame:
+    """A feed's records: the well-formed with each field under its heading, the others as lines.
+
+    Empty fields and columns that a file lacks are null. Fields whose heading has no column are kept
+    in the map ``other_fields``.
+    """
+    wanted = F.lit(list(layout)).cast("array<string>")
+    others = F.array_except("headings", wanted)
+
+    def places(names: Column) -> Column:
+        return F.transform(names, lambda name: F.array_position("headings", name).cast("int") - 1)
+
+    # Where each column stands is worked out once per file, not once per line.
+    files = headers.where(F.col("source_tag") == feed.source_tag).withColumns(
+        {"places": places(wanted), "others": others, "other_places": places(others)}
     )
-    added: dict[str, list[str]] = {}
-    for row in commonest:
-        added.setdefault(row.source_tag, []).append(row.heading)
-    return added
-
-
-def _with_added(declared: Sequence[str], added: Iterable[str]) -> list[str]:
-    """Extend the columns by headings that clash with none. Spark's names ignore case."""
-    by_name = {name.lower(): name for name in (*_OWN_COLUMNS, *declared)}
-    for name in added:
-        by_name.setdefault(name.lower(), name)
-    return list(by_name.values())[len(_OWN_COLUMNS) :]
+    records = (
+        file_records(lines.where(feed.delivers(F.col("file_name"))), files)
+        .withColumn("_reason", malformation())
+        .withColumn("fields", F.when(F.isnull("_reason"), split_fields(F.col("line_text"))))
+    )
+    values = [
+        f"CAST(nullif(get(fields, places[{number}]), '') AS {kind})"
+        for number, kind in enumerate(layout.values())
+    ]
+    return records.selectExpr(
+        *values,
+        "map_from_arrays(others, transform(other_places, at -> nullif(get(fields, at), '')))",
+        "file_path",
+        "source_tag",
+        "if(_reason IS NULL, 'yes', 'no')",
+        "_reason",
+        "if(_reason IS NULL, NULL, line_text)",
+    ).toDF(*layout, *OWN_COLUMNS, *_VERDICT_COLUMNS)

@@ -1,5 +1,7 @@
 """Gold: the labelled payments with the model's features, and fraud oversampled."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,11 @@ def with_row_features(payments: DataFrame) -> DataFrame:
     return payments.withColumns(features)
 
 
-def with_features(payments: DataFrame, horizon: int = VELOCITY_HORIZON) -> DataFrame:
+def with_features(
+    payments: DataFrame, horizon: int = VELOCITY_HORIZON, kept: Sequence[str] = ()
+) -> DataFrame:
     """Give payments the Gold columns. Pass all of them: unlabelled ones count for velocity too."""
-    return with_row_features(with_velocity(payments, horizon)).select(*GOLD.names)
+    return with_row_features(with_velocity(payments, horizon)).select(*GOLD.names, *kept)
 
 
 def write_gold(

@@ -20,8 +20,8 @@ log = logging.getLogger(__name__)
 
 PAYMENT_FACTS = (*PAYMENT_KEY, "amount", "transaction_type", "source_tag", "fraud_label")
 
-# The scores table notes which saved model made it, and from which probability it raised alerts.
-MODEL_MARK, THRESHOLD_MARK = "model_version", "alert_threshold"
+# The scores table notes which saved model made it.
+MODEL_MARK = "model_version"
 
 
 def publish_scores(
@@ -33,14 +33,19 @@ def publish_scores(
 ) -> dict[str, int]:
     """Replace the scores and the alerts, and report how many rows were scored, skipped, alerted.
 
-    The alerts are taken from the written scores, so the model runs once and the two tables agree.
-    Of the ``offered`` rows, those without a score count as skipped. No column is read for a count.
+    The alerts are taken from the written scores, so the model runs once, and both tables change in
+    one step. Of the ``offered`` rows, those without a score count as skipped. No column is read for
+    a count.
     """
-    origin = {MODEL_MARK: lake.model.require_latest().number, THRESHOLD_MARK: threshold}
-    with lake.scores.replacing(scored.select(*SCORES.names), origin | (marks or {})) as scores:
-        lake.alerts.replace(scores.where(is_alert(threshold)), marks)
+    origin = {MODEL_MARK: lake.model.require_latest().number}
+    lake.scores.replace_along_with(
+        scored.select(*SCORES.names),
+        lake.alerts,
+        lambda written: written.where(is_alert(threshold)),
+        origin | (marks or {}),
+    )
 
-    parts = {"offered": offered, "scored": scores, "alerts": lake.alerts.read()}
+    parts = {"offered": offered, "scored": lake.scores.read(), "alerts": lake.alerts.read()}
     tagged = union_all(rows.select(F.lit(name).alias("part")) for name, rows in parts.items())
     counts = tagged.agg(*(F.count_if(F.col("part") == name).alias(name) for name in parts))
     report = counts.selectExpr("scored", "offered - scored AS skipped", "alerts").first().asDict()

@@ -1,9 +1,10 @@
 """Silver: all feeds in one schema, with gaps filled, duplicates removed and outliers flagged."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.functions.clock import anchor_plus_hours, anchor_plus_seconds
 from riskloom.functions.parsing import parse_timestamp
@@ -33,15 +34,20 @@ def read_feeds(spark: SparkSession, data_dir: str, *feeds: Feed) -> FeedRows:
     return {feed: read_input(spark, data_dir, feed.table) for feed in feeds or FEEDS}
 
 
-def harmonise(feeds: FeedRows) -> DataFrame:
+def harmonise(feeds: FeedRows, carried: Mapping[Feed, Sequence[str]] | None = None) -> DataFrame:
     """Bring feeds, as tables or streams, into the common payment columns. No row is dropped.
 
     Anonymised rows carry a fingerprint of their values as id until :func:`give_ids` completes it.
+    ``carried`` names columns of each feed that go along unchanged.
     """
-    return union_all(
-        rows.select(*_MAPPINGS[feed](), F.lit(feed.source_tag).alias("source_tag")).to(PAYMENTS)
-        for feed, rows in feeds.items()
-    )
+
+    def mapped(feed: Feed, rows: DataFrame) -> DataFrame:
+        own = carried[feed] if carried else ()
+        schema = StructType([*PAYMENTS, *(feed.schema[name] for name in own)])
+        tag = F.lit(feed.source_tag).alias("source_tag")
+        return rows.select(*_MAPPINGS[feed](), tag, *own).to(schema)
+
+    return union_all(mapped(feed, rows) for feed, rows in feeds.items())
 
 
 def fill_gaps(payments: DataFrame) -> DataFrame:

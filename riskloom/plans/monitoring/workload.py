@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import total
-from riskloom.functions.risk import is_alert
+from riskloom.functions.risk import is_alert, is_fraud, is_legit
 from riskloom.jobs import job
 from riskloom.operators.duplicates import first_per_group, keep_greatest
+from riskloom.operators.joins import join_nulls_equal, union_all
 from riskloom.plans.monitoring.outcomes import distinct_scores
+from riskloom.plans.upkeep.updates import merged_payments
 from riskloom.schemas import PAYMENT_KEY
+from riskloom.scratch import materialize
 from riskloom.sources.inputs import read_input
 
 DAILY_CAPACITY = 20
@@ -61,6 +64,46 @@ def costliest_per_day(score_log: DataFrame, capacity: int = DAILY_CAPACITY) -> D
     return queue.select("txn_date", "place", *shown)
 
 
+def queue_yield(queue: DataFrame, payments: DataFrame, capacity: int = DAILY_CAPACITY) -> DataFrame:
+    """Per day: how the queue's picks turned out, and their share of the day's loss to fraud.
+
+    ``best_loss`` is what a queue of that capacity could have covered with hindsight.
+    """
+    picks = materialize(queue.select(*PAYMENT_KEY, F.lit(True).alias("picked")))
+    day = F.col("ts").cast("date").alias("txn_date")
+    picked, loss = F.col("picked"), F.greatest("amount", F.lit(0.0))
+    outcomes = materialize(
+        join_nulls_equal(payments, picks, PAYMENT_KEY, "left")
+        .where(F.isnotnull("ts") & (picked | is_fraud()))
+        .select(day, picked, "fraud_label", loss.alias("loss"))
+    )
+    frauds, loss = outcomes.where(is_fraud()), F.col("loss")
+    largest = first_per_group(frauds, ["txn_date"], [loss.desc()], capacity)
+    parts = [
+        outcomes,
+        picks.select(day, picked.alias("pick")),
+        largest.select("txn_date", loss.alias("large_loss")),
+    ]
+    confirmed, false_alarms = (F.count_if(picked & label) for label in (is_fraud(), is_legit()))
+    figures = {
+        "picks": F.count("pick"),
+        "confirmed": confirmed,
+        "false_alarms": false_alarms,
+        "unresolved": F.count("pick") - confirmed - false_alarms,
+        "frauds": F.count_if(is_fraud()),
+        "caught_loss": total(loss, where=picked & is_fraud()),
+        "best_loss": total(F.col("large_loss")),
+        "total_loss": total(loss, where=is_fraud()),
+    }
+    days = union_all(parts).groupBy("txn_date")
+    # The sums add up in different orders, and rounding must not put a part above its whole.
+    return (
+        days.agg(*(figure.alias(name) for name, figure in figures.items()))
+        .withColumn("best_loss", F.least("best_loss", "total_loss"))
+        .withColumn("caught_loss", F.least("caught_loss", "best_loss"))
+    )
+
+
 @job
 def daily_alert_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow scored payments and alerts day by day, with a trailing weekly alert rate."""
@@ -71,3 +114,10 @@ def daily_alert_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each day's twenty payments with the highest expected loss."""
     return costliest_per_day(read_input(spark, data_dir, "score_log"))
+
+
+@job
+def review_queue_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the daily review queue by later outcomes: frauds found, and loss covered."""
+    history, updates = (read_input(spark, data_dir, n) for n in ("txn_history", "txn_updates"))
+    return queue_yield(daily_review_queue(spark, data_dir), merged_payments(history, updates))

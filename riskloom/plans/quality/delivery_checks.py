@@ -23,15 +23,15 @@ _IS_VALID_TIME: dict[Feed, Callable[[Column], Column]] = {
 }
 
 
-def column_types(archive: DataFrame) -> DataFrame:
+def column_types(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Per source and heading: how many values are of each kind, and a type to hold them all."""
-    records = archive_records(archive).where(malformation().isNull())
-    values = records.select(
+    loadable = records.where(malformation().isNull())
+    values = loadable.select(
         "source_tag", "headings", F.posexplode(split_fields(F.col("line_text")))
     ).selectExpr("source_tag", "headings[pos] AS column_name", "col AS value")
     kinds = values.groupBy("source_tag", "column_name", _kind(F.col("value")).alias("kind")).count()
     # A heading is listed even if no record has a value for it.
-    headings = archive_headers(archive).selectExpr("source_tag", "explode(headings) AS column_name")
+    headings = headers.selectExpr("source_tag", "explode(headings) AS column_name")
     counts = [f"n_{kind}" for kind in VALUE_KINDS]
     narrowest_type = """CASE
         WHEN n_text > 0 OR n_integer + n_decimal + n_timestamp = 0 THEN 'string'
@@ -80,7 +80,8 @@ def header_changes(archive: DataFrame) -> DataFrame:
 @job
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each source's column types from all its values, and show what forces a wider one."""
-    return column_types(read_input(spark, data_dir, "landing_lines"))
+    archive = read_input(spark, data_dir, "landing_lines")
+    return column_types(archive_records(archive), archive_headers(archive))
 
 
 @job

@@ -6,41 +6,33 @@ from pyspark.sql import functions as F
 from riskloom.functions.risk import is_fraud, outlier_flag
 from riskloom.plans.lakehouse.silver import clean, survivors
 from riskloom.schemas import SILVER
-from riskloom.sources.periods import Grain, PeriodTable
-from riskloom.sources.versions import Marks
+from riskloom.sources.changes import ChangeTable
 
 
 class PaymentStore:
-    """A Silver table that takes loads one by one.
+    """A Silver table that takes loads one by one, and leaves all stored files in place.
 
-    A merge picks the same survivor whichever row was stored first, so neither the order of the
-    loads nor where they were cut matters. Files that a load does not touch stay in place.
+    Reading picks the same survivor whichever row was stored first, so neither the order of the
+    loads nor where they were cut matters.
     """
 
-    def __init__(self, spark: SparkSession, path: str, grain: Grain = "day"):
-        self.table = PeriodTable(spark, path, SILVER, grain)
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = ChangeTable(spark, path, SILVER, survivors)
 
     def start_from(self, booked: DataFrame) -> None:
         """Begin with payments that are already unique. Does nothing once the table is in use."""
-        if self.table.is_new():
-            self.table.append(booked.withColumn("is_outlier", outlier_flag()))
+        self.table.start_from(lambda: booked.withColumn("is_outlier", outlier_flag()))
 
     def add_load(self, name: str, harmonised: DataFrame) -> bool:
-        """Merge in a load, unless one of this name is in already. Returns whether it was new.
+        """Clean a load and add it, unless one of this name is in already. Returns if it was new.
 
-        The name is published together with the rows, so a restart can offer all loads again.
+        The name appears together with the rows, so a restart can offer all loads again.
         """
-        receipt = f"load {name}"
-        if self.table.mark(receipt):
+        if self.table.has(name):
             return False
-        self.merge(name, harmonised, {receipt: 1})
+        self.table.append(clean(harmonised, name, deduplicate=False), name)
         return True
 
-    def merge(self, name: str, harmonised: DataFrame, marks: Marks | None = None) -> None:
-        """Clean harmonised rows and merge them in. Doing so twice under one name is harmless."""
-        offered = clean(harmonised, name, deduplicate=False)
-        self.table.merge(offered, survivors, marks, self.table.periods_of(harmonised))
-
 
 def daily_totals(silver: DataFrame) -> DataFrame:
     """Per source and date: payments, frauds, outliers and money."""

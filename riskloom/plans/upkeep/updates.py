@@ -9,9 +9,9 @@ from riskloom.operators.duplicates import keep_greatest
 from riskloom.operators.joins import join_nulls_equal, union_all
 from riskloom.operators.ordered import scan_groups
 from riskloom.schemas import PAYMENT_KEY, PAYMENTS
-from riskloom.sources.inputs import input_bytes, read_input
+from riskloom.sources.changes import ChangeTable
+from riskloom.sources.inputs import read_input
 from riskloom.sources.lakehouse import Lakehouse
-from riskloom.sources.periods import Grain, PeriodTable, grain_for
 
 VOID = "void"
 UPDATE_ORDER = ("received_at", "update_id")
@@ -41,26 +41,26 @@ def deciding_entries(entries: DataFrame) -> DataFrame:
     return keep_greatest(entries, PAYMENT_KEY, UPDATE_ORDER)
 
 
+def merged_payments(payments: DataFrame, updates: DataFrame) -> DataFrame:
+    """The payments as they stand after the updates, without storing anything."""
+    decided = deciding_entries(update_entries(updates))
+    untouched = join_nulls_equal(payments, decided.select(*PAYMENT_KEY), PAYMENT_KEY, "left_anti")
+    return untouched.unionByName(decided.where("NOT is_void").select(*PAYMENTS.names))
+
+
 class Books:
     """The stored payments. Updates may be applied in any batches, in any order, or twice."""
 
-    def __init__(self, spark: SparkSession, path: str, grain: Grain = "day"):
-        self.table = PeriodTable(spark, path, ENTRIES, grain)
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = ChangeTable(spark, path, ENTRIES, deciding_entries)
 
     def start_from(self, payments: DataFrame) -> None:
         """Begin with the booked payments. Does nothing once the table is in use."""
-        if self.table.is_new():
-            self.table.append(booked_entries(payments))
+        self.table.start_from(lambda: booked_entries(payments))
 
     def apply(self, updates: DataFrame) -> None:
-        """Insert, replace and void payments in one step.
-
-        Updates name few of the stored payments, so only those few are ranked against them.
-        """
-        periods, named = self.table.periods_of(updates), updates.select(*PAYMENT_KEY).distinct()
-        rivals = join_nulls_equal(self.table.read_periods(periods), named, PAYMENT_KEY, "left_semi")
-        decided = deciding_entries(rivals.unionByName(update_entries(updates)))
-        self.table.replace_keys(periods, named, decided)
+        """Insert, replace and void payments in one step, which reads nothing that is stored."""
+        self.table.append(update_entries(updates))
 
     def payments(self) -> DataFrame:
         """The payments as they stand, each with its ``last_update_id``."""
@@ -99,8 +99,7 @@ def label_states(payments: DataFrame, updates: DataFrame) -> DataFrame:
 @job
 def merge_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history, apply its updates, and return the payments as they then stand."""
-    grain = grain_for(input_bytes(spark, data_dir, "txn_history"))
-    books = Books(spark, f"{Lakehouse(spark, output_dir).root}/books", grain)
+    books = Books(spark, f"{Lakehouse(spark, output_dir).root}/books")
     books.start_from(read_input(spark, data_dir, "txn_history"))
     books.apply(read_input(spark, data_dir, "txn_updates"))
     return books.payments()

@@ -17,13 +17,15 @@ from riskloom.plans.upkeep.updates import (
 )
 from riskloom.schemas import PAYMENT_KEY
 from riskloom.scratch import materialize
-from riskloom.sources.inputs import input_bytes, read_input
+from riskloom.sources.changes import REVISION, ChangeTable, last_revisions
+from riskloom.sources.inputs import read_input
 from riskloom.sources.lakehouse import Lakehouse
-from riskloom.sources.periods import Grain, PeriodTable, grain_for
 
 _PLACED = (*PAYMENT_KEY, "lat", "lon")
-_STORED = StructType([ENTRIES[name] for name in (*_PLACED, *UPDATE_ORDER, "is_void")]).add(
-    "tx_velocity", "long"
+_STORED = (
+    StructType([ENTRIES[name] for name in (*_PLACED, *UPDATE_ORDER, "is_void")])
+    .add("tx_velocity", "long")
+    .add(REVISION, "integer")
 )
 _DIFFERS = "old_velocity IS DISTINCT FROM tx_velocity"
 
@@ -31,13 +33,12 @@ _DIFFERS = "old_velocity IS DISTINCT FROM tx_velocity"
 class VelocityStore:
     """Each payment's place, time and velocity, always equal to a full rebuild."""
 
-    def __init__(self, spark: SparkSession, path: str, grain: Grain = "day"):
-        self.table = PeriodTable(spark, path, _STORED, grain)
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = ChangeTable(spark, path, _STORED, last_revisions)
 
     def start_from(self, payments: DataFrame) -> None:
         """Begin with the booked payments. Does nothing once the table is in use."""
-        if self.table.is_new():
-            self.table.append(with_velocity(booked_entries(payments)).to(_STORED))
+        self.table.start_from(lambda: with_velocity(booked_entries(payments)))
 
     def apply(self, updates: DataFrame) -> DataFrame:
         """Apply updates, and return the payments whose velocity appeared, changed or vanished.
@@ -45,8 +46,7 @@ class VelocityStore:
         Velocities are recomputed only in the cells and hours that a payment entered or left. An
         update that changes just a label or an amount moves nothing.
         """
-        periods = self.table.periods_of(updates, reach_seconds=VELOCITY_HORIZON)
-        stored = self.table.read_periods(periods)
+        stored = self.table.read_near(updates, VELOCITY_HORIZON)
         named = updates.select(*PAYMENT_KEY).distinct()
         before = materialize(join_nulls_equal(stored, named, PAYMENT_KEY, "left_semi"))
         offered = union_all([before, update_entries(updates).to(_STORED)]).drop("tx_velocity")
@@ -65,7 +65,7 @@ class VelocityStore:
         # An updated payment that was also restated takes its restated row.
         candidates = union_all([as_updated, restated.withColumn("restated", F.lit(True))])
         revised = materialize(keep_greatest(candidates, PAYMENT_KEY, ["restated"]))
-        self.table.replace_keys(periods, revised, revised.to(_STORED))
+        self.table.append(revised.withColumn(REVISION, F.lit(self.table.load_count())))
 
         return revised.where(_DIFFERS).selectExpr(
             *PAYMENT_KEY,
@@ -85,8 +85,7 @@ def refresh_velocity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the history's velocities, bring them up to date, and list exactly what changed."""
-    grain = grain_for(input_bytes(spark, data_dir, "txn_history"))
-    store = VelocityStore(spark, f"{Lakehouse(spark, output_dir).root}/velocities", grain)
+    store = VelocityStore(spark, f"{Lakehouse(spark, output_dir).root}/velocities")
     store.start_from(read_input(spark, data_dir, "txn_history"))
     return store.apply(read_input(spark, data_dir, "txn_updates"))
 

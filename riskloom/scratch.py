@@ -38,6 +38,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+@contextmanager
+def own_folder(parent: Location, purpose: str) -> Iterator[Location]:
+    """A new folder for the length of a block, for files that must lie on a certain file system."""
+    folder = parent / f"_{purpose}-{uuid.uuid4().hex}"
+    folder.make_folder()
+    try:
+        yield folder
+    finally:
+        _remove(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them back without their lineage.
 
@@ -93,6 +104,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _remove(own_folder: Location) -> None:
-    own_folder.file_system.delete(own_folder.hadoop_path, True)
-    own_folder.file_system.cancelDeleteOnExit(own_folder.hadoop_path)
+def _remove(made_here: Location) -> None:
+    made_here.file_system.delete(made_here.hadoop_path, True)
+    made_here.file_system.cancelDeleteOnExit(made_here.hadoop_path)

@@ -1,7 +1,5 @@
 """Writing deliveries that are archived as rows back out as CSV files, to load them again."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,8 @@ from riskloom.sources.versions import VersionedFolder
 
 LINES_PER_PIECE = 250_000
 
+_FOLDERS = ("turn", "piece", "delivery")
+
 
 class RestoredLanding(Landing):
     """Deliveries as Spark writes them: a folder named for each, with its CSV text in pieces.
@@ -20,8 +20,16 @@ class RestoredLanding(Landing):
     The name patterns are matched against the folders, and those that fit none are not opened.
     """
 
+    @classmethod
+    def at(cls, root: Location) -> Landing:
+        """Spark finds partition columns only through a file, so an empty one is put there."""
+        placeholder = root / "turn=none/piece=0/delivery=none/empty"
+        if not placeholder.exists():
+            placeholder.create_text("")
+        return cls(root.spark, root.path)
+
     def _load(self, reader: Reader, file_format: str) -> DataFrame:
-        schema = f"{FILE_COLUMNS[file_format]}, piece long, delivery string"
+        schema = f"{FILE_COLUMNS[file_format]}, turn string, piece long, delivery string"
         files = reader.format(file_format).schema(schema).load(self.root)
         return files.where(source_tag_of(self._file_name()).isNotNull())
 
@@ -43,12 +51,16 @@ def restore_files(
     Files that were restored for the same ``state`` of the archive are used again, so a restarted
     job finds the very files that it had begun with.
     """
-    spark = archive.sparkSession
-    write = partial(_write_pieces, archive, lines_per_piece)
-    return RestoredLanding(spark, VersionedFolder(spark, folder).built_from(state, write).path)
+    restored = VersionedFolder(archive.sparkSession, folder).built_from(
+        state, lambda root: write_deliveries(archive, root, 1, lines_per_piece)
+    )
+    return RestoredLanding.at(restored)
 
 
-def _write_pieces(archive: DataFrame, lines_per_piece: int, root: Location) -> None:
+def write_deliveries(
+    archive: DataFrame, root: Location, turns: int, lines_per_piece: int = LINES_PER_PIECE
+) -> None:
+    """Deal the deliveries into folders ``turn=N``. All pieces of a delivery lie in the same one."""
     pieces = archive.withColumn("piece", floor_div(F.col("line_no") - 1, lines_per_piece))
     headers = archive.where("line_no = 1").join(
         pieces.select("file_path", "piece").distinct(), "file_path"
@@ -56,13 +68,12 @@ def _write_pieces(archive: DataFrame, lines_per_piece: int, root: Location) -> N
     (
         pieces.where("line_no > 1")
         .unionByName(headers)
+        .withColumn("turn", F.pmod(F.xxhash64("file_path"), turns))
         .withColumn("delivery", F.url_encode("file_path"))
-        .repartition("piece", "delivery")
-        .sortWithinPartitions("piece", "delivery", "line_no")
-        .select("piece", "delivery", "line_text")
-        .write.partitionBy("piece", "delivery")
+        .repartition(*_FOLDERS)
+        .sortWithinPartitions(*_FOLDERS, "line_no")
+        .select(*_FOLDERS, "line_text")
+        .write.partitionBy(*_FOLDERS)
         .option("maxRecordsPerFile", 0)
         .text(root.path)
     )
-    # Spark finds the partition columns only through a file, and the archive may be empty.
-    (root / "piece=0/delivery=none/empty").create_text("")

@@ -2,25 +2,34 @@
 
 Every file has its own header, and the files of one source may differ in their columns. So files
 are read as splittable text and each line is joined to its file's header. The headers are one row
-per file, and are broadcast only while their number or measured size allows.
+per file, and are broadcast only while their measured size allows.
 
 The functions here hand one another *records*: the non-empty lines that are not a header, with
 ``file_path``, ``source_tag``, ``line_text``, and their file's ``headings`` and ``width``.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.functions.csv_fields import count_fields, is_well_quoted, split_fields
+from riskloom.operators.hot_keys import join_stored
+from riskloom.operators.joins import LANES_PER_TASK, fits_a_broadcast
 from riskloom.scratch import materialize
+from riskloom.session import shuffle_tasks, small_frame
 from riskloom.sources.feeds import FEEDS
 from riskloom.sources.storage import Location, state_of_files
 
 # By default a file stream skips files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
+# A batch of a file stream holds at most this much, unless a single file is larger.
+BATCH_BYTES = 16 << 30
+# Where lines are shuffled to their header, a file gets a lane for each of this many bytes.
+LANE_BYTES = 1 << 20
 
 # What Spark's readers give for the content of files, and for a listing of them.
 FILE_COLUMNS = {
@@ -28,6 +37,8 @@ FILE_COLUMNS = {
     "binaryFile": "path string, modificationTime timestamp, length long, content binary",
 }
 
+_FILES_OPEN_AT_ONCE = 32
+
 Reader = DataFrameReader | DataStreamReader
 
 
@@ -45,22 +56,28 @@ class Landing:
         """The lines of the feeds' files. A filter on ``file_name`` leaves other files unopened."""
         return self._lines(self.spark.read)
 
-    def line_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def line_stream(self, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
         """Like :meth:`lines`, but each file appears once, when it arrives."""
         reader = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         return self._lines(reader)
 
-    def headers(self, lines: DataFrame) -> DataFrame:
-        """One row per file, with its header. The lines must still be in the order of reading."""
-        firsts = (
-            lines.where("in_first_split")
-            .withColumn("_read_order", F.monotonically_increasing_id())
-            .groupBy("file_uri")
-            .agg(F.min_by("line_text", "_read_order").alias("line_text"))
-        )
-        return _as_headers(firsts.withColumn("file_path", self._file_path("file_uri")))
+    def headers(self, lines: DataFrame | None = None) -> DataFrame:
+        """One row per file with its header: for all files, or for those of some lines.
+
+        Spark's readers cannot stop after a file's first line. So the starts of the files are
+        fetched where Spark lists them, which spares a pass over all the text.
+        """
+        if lines is None:
+            lines = self._load(self.spark.read, "binaryFile").select(*_file_columns())
+        files = lines.where("file_bytes > 0").select("file_uri", "file_bytes").distinct().collect()
+        with ThreadPoolExecutor(_FILES_OPEN_AT_ONCE) as pool:
+            locations = (Location(self.spark, unquote(file.file_uri)) for file in files)
+            firsts = zip(files, pool.map(Location.first_line, locations), strict=True)
+            rows = [(*file, line) for file, line in firsts]
+        found = small_frame(self.spark, rows, "file_uri string, file_bytes long, line_text string")
+        return _as_headers(found.withColumn("file_path", self._file_path("file_uri")))
 
     def state(self) -> str:
         """A digest that changes when a delivery is added, changed or taken away."""
@@ -71,8 +88,7 @@ class Landing:
         without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
         return self._load(reader.option("lineSep", "\n"), "text").select(
             self._file_name().alias("file_name"),
-            F.col("_metadata.file_path").alias("file_uri"),
-            (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+            *_file_columns(),
             without_return.otherwise(line).alias("line_text"),
         )
 
@@ -91,8 +107,15 @@ class Landing:
 
 
 def file_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The records among the lines of a :class:`Landing`, with all columns of ``headers``."""
-    return _records(lines.select("file_uri", "line_text"), headers, "file_uri")
+    """The records among the lines of a :class:`Landing`, with all columns of stored ``headers``."""
+    lines, file = lines.drop("file_name"), ["file_uri", "file_bytes"]
+    if fits_a_broadcast(headers):
+        return _records(lines.join(F.broadcast(headers), file))
+    all_lanes = LANES_PER_TASK * shuffle_tasks(lines.sparkSession)
+    lanes = F.least(F.ceil(F.col("file_bytes") / LANE_BYTES), F.lit(all_lanes))
+    dealt = lines.withColumn("lane", F.pmod(F.xxhash64("line_text"), lanes))
+    copies = headers.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return _records(dealt.join(copies, [*file, "lane"]).drop("lane"))
 
 
 def archive_headers(archive: DataFrame) -> DataFrame:
@@ -103,8 +126,8 @@ def archive_headers(archive: DataFrame) -> DataFrame:
 
 def archive_records(archive: DataFrame) -> DataFrame:
     """The feeds' records in a table of ``file_path``, ``line_no`` and ``line_text``."""
-    # Stored first, or Spark would take the headers for as large as the archive and shuffle both.
-    return _records(archive, materialize(archive_headers(archive)), "file_path")
+    headers = materialize(archive_headers(archive))
+    return _records(join_stored(archive, headers, ["file_path"], spread_by=["line_no"]))
 
 
 def malformation() -> Column:
@@ -128,6 +151,11 @@ def _as_headers(first_lines: DataFrame) -> DataFrame:
     return first_lines.withColumnRenamed("line_text", "header_text").withColumns(described)
 
 
-def _records(lines: DataFrame, headers: DataFrame, file: str) -> DataFrame:
-    paired = lines.join(headers.withColumn("width", F.size("headings")), file)
-    return paired.where("line_text NOT IN ('', header_text)").drop("header_text")
+def _file_columns() -> list[Column]:
+    file = F.col("_metadata")
+    return [file.file_path.alias("file_uri"), file.file_size.alias("file_bytes")]
+
+
+def _records(paired: DataFrame) -> DataFrame:
+    records = paired.where("line_text NOT IN ('', header_text)").drop("header_text")
+    return records.withColumn("width", F.size("headings"))

@@ -1,17 +1,20 @@
 """Reading tables that may be missing or damaged, without stopping the job that needs them."""
 
 import logging
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.functions.names import named
 from riskloom.schemas import INPUT_TABLES
 from riskloom.session import small_frame
-from riskloom.sources.inputs import input_location, read_input
+from riskloom.sources.inputs import input_location, read_as_found
 from riskloom.sources.storage import Location
 from riskloom.sources.tables import Table
 
@@ -20,7 +23,10 @@ log = logging.getLogger(__name__)
 # Statuses of a table that is wholly readable, present but damaged, and absent.
 SOUND, DAMAGED, MISSING = "SUCCESS", "ERROR", "FAILED"
 
-_READ_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError, TypeError, KeyError)
+# How Spark and Hadoop report a faulty file. Any other failure says nothing about the table.
+_FILE_FAULTS = re.compile(
+    "FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER_SCHEMA|ChecksumException"
+)
 
 
 @dataclass(frozen=True)
@@ -34,42 +40,54 @@ class Reading:
     message: str | None = None
 
 
-def read_table_or_empty(table: Table, schema: StructType) -> Reading:
-    """Read a stored table, or hand on an empty one with the declared schema."""
+def read_table_or_empty(
+    table: Table, schema: StructType, columns: Collection[str] | None = None
+) -> Reading:
+    """Read a stored table, or hand on an empty one with the declared schema.
+
+    With ``columns``, only those of them that the table has are checked and handed on.
+    """
 
     def open_table() -> tuple[DataFrame, int | None]:
         table.verify_files()
         return table.read(), table.require_latest().number
 
-    return _attempt(table.location, open_table, schema)
+    return _attempt(table.location, open_table, schema, columns)
 
 
-def read_input_or_empty(spark: SparkSession, data_dir: str, name: str) -> Reading:
-    """Read an input table, or hand on an empty one with its schema."""
+def read_input_or_empty(
+    spark: SparkSession, data_dir: str, name: str, columns: Collection[str] | None = None
+) -> Reading:
+    """Like :func:`read_table_or_empty`, for an input table."""
     location = input_location(spark, data_dir, name)
 
     def open_input() -> tuple[DataFrame, int | None]:
         if not location.exists():
             raise FileNotFoundError(f"{location.path} does not exist.")
-        return read_input(spark, data_dir, name), None
+        return read_as_found(spark, data_dir, name), None
 
-    return _attempt(location, open_input, INPUT_TABLES[name])
+    return _attempt(location, open_input, INPUT_TABLES[name], columns)
 
 
 def _attempt(
-    location: Location, opener: Callable[[], tuple[DataFrame, int | None]], schema: StructType
+    location: Location,
+    opener: Callable[[], tuple[DataFrame, int | None]],
+    schema: StructType,
+    columns: Collection[str] | None,
 ) -> Reading:
     try:
         rows, version = opener()
-        # A plain count is answered from file footers; counting nulls decodes every column.
-        nulls = (f"count_if(`{name}` IS NULL)" for name in rows.columns)
-        row_count = rows.selectExpr("count(*)", *nulls).first()[0]
-    except _READ_ERRORS as error:
-        status = MISSING if isinstance(error, FileNotFoundError) else DAMAGED
+        wanted = [named(name) for name in rows.columns if columns is None or name in columns]
+        # A plain count is answered from file footers; counting nulls decodes each column.
+        row_count = rows.agg(F.count("*"), *(F.count_if(F.isnull(c)) for c in wanted)).first()[0]
+    except (OSError, PySparkException, Py4JJavaError) as error:
+        if not isinstance(error, OSError) and not _FILE_FAULTS.search(str(error)):
+            raise
         message = _first_line(error)
+        status = MISSING if isinstance(error, FileNotFoundError) else DAMAGED
         log.warning("%s counts as empty: %s", location.path, message)
         return Reading(status, small_frame(location.spark, [], schema), message=message)
-    return Reading(SOUND, rows, row_count, version)
+    return Reading(SOUND, rows.select(wanted), row_count, version)
 
 
 def _first_line(error: Exception) -> str:

@@ -1,27 +1,42 @@
 """The input tables: Parquet files or folders named ``NAME.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskloom.schemas import INPUT_TABLES
 from riskloom.sources.storage import Location, state_of_files
 
 
+class MissingColumns(ValueError):
+    """A table lacks columns that a job needs."""
+
+
 def input_location(spark: SparkSession, data_dir: str, name: str) -> Location:
     return Location(spark, data_dir) / f"{name}.parquet"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, which spares Spark a pass to infer one."""
-    reader = spark.read.schema(INPUT_TABLES[name]).option("ignoreCorruptFiles", False)
-    return reader.parquet(input_location(spark, data_dir, name).path)
+    """Read an input table with its declared schema. A column that it lacks stops the job."""
+    return require_columns(read_as_found(spark, data_dir, name), name, *INPUT_TABLES[name].names)
+
+
+def read_as_found(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read those of an input table's declared columns that its files really have."""
+    path = input_location(spark, data_dir, name).path
+    reader = spark.read.option("ignoreCorruptFiles", False)
+    found = {column.lower() for column in reader.parquet(path).columns}
+    present = StructType([field for field in INPUT_TABLES[name] if field.name in found])
+    return reader.schema(present).parquet(path)
+
+
+def require_columns(rows: DataFrame, table: str, *columns: str) -> DataFrame:
+    """The rows, if they have these columns."""
+    if missing := [column for column in columns if column not in rows.columns]:
+        raise MissingColumns(f"The table {table} lacks the columns {', '.join(missing)}.")
+    return rows
 
 
 def input_state(spark: SparkSession, data_dir: str, name: str) -> str:
     """A digest that changes when the table's files do. No row is read for it."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return state_of_files(reader.load(input_location(spark, data_dir, name).path))
-
-
-def input_bytes(spark: SparkSession, data_dir: str, *names: str) -> int:
-    """The stored size of some input tables."""
-    return sum(input_location(spark, data_dir, name).size() for name in names)

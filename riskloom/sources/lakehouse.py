@@ -1,8 +1,10 @@
 """Where the tables and the model of one lakehouse lie."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from riskloom.operators.hot_keys import join_stored
 from riskloom.schemas import GOLD, SCORES, SILVER
 from riskloom.scratch import scratch_folder
 from riskloom.sources.feeds import FEEDS
@@ -36,6 +38,7 @@ class Lakehouse:
         }
         self.deliveries = self.table("deliveries")
         self.quarantine = self.table("quarantine")
+        self.withdrawn = self.table("withdrawn")
         self.silver = self.table("silver")
         self.gold = self.table("gold")
         self.model = ModelStore(spark, f"{self.root}/model")
@@ -45,3 +48,10 @@ class Lakehouse:
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
+
+    def without_withdrawn(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``file_path`` does not name a delivery that was withdrawn."""
+        if self.withdrawn.latest() is None:
+            return rows
+        content = [F.to_json(F.struct("*"))]
+        return join_stored(rows, self.withdrawn.read(), ["file_path"], content, "left_anti")

@@ -1,6 +1,7 @@
 """Paths on whichever Hadoop file system the session is configured for."""
 
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -50,10 +51,6 @@ class Location:
         """Bytes in this file, or in all files below this folder."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
-    def file_count(self) -> int:
-        """How many files lie at or below this location."""
-        return self.file_system.getContentSummary(self.hadoop_path).getFileCount()
-
     def glob(self, pattern: str) -> list["Location"]:
         """What matches the pattern below this folder, in name order."""
         return [self._located(status) for status in self._matches(pattern)]
@@ -73,6 +70,16 @@ class Location:
         finally:
             stream.close()
 
+    def first_line(self) -> str:
+        """The file's first line, without a byte order mark. Only the file's start is read."""
+        stream, start = self.file_system.open(self.hadoop_path), b""
+        try:
+            while b"\n" not in start and (more := stream.readNBytes(4096)):
+                start += more
+        finally:
+            stream.close()
+        return start.partition(b"\n")[0].removesuffix(b"\r").decode("utf-8-sig", "replace")
+
     def create_text(self, text: str) -> None:
         self.create(text.encode())
 
@@ -86,6 +93,12 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def create_folder(self, fill: Callable[["Location"], object]) -> None:
+        """Make a new folder that appears only once ``fill`` has written all of it."""
+        draft = self.parent / f"_drafts/{uuid.uuid4().hex}"
+        fill(draft)
+        draft.move_to(self)
+
     def move_to(self, target: "Location") -> None:
         """Rename this location. A target that exists is never replaced."""
         if target.exists():

@@ -1,12 +1,12 @@
 """Parquet tables that readers never see half written."""
 
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.session import small_frame
+from riskloom.sources.storage import Location
 from riskloom.sources.versions import Marks, Version, Versioned
 
 
@@ -14,6 +14,17 @@ class SchemaMismatch(ValueError):
     """Rows were offered to a table that has other columns."""
 
 
+@dataclass(frozen=True)
+class WrittenRows:
+    """Rows that lie in Parquet files already, on a table's file system and partitioned as it is."""
+
+    folder: Location
+    schema: StructType
+
+
+Rows = DataFrame | WrittenRows
+
+
 class Table(Versioned):
     """A table that is replaced as a whole or appended to."""
 
@@ -23,73 +34,72 @@ class Table(Versioned):
 
     def read(self) -> DataFrame:
         """The latest rows. Later writes do not disturb the returned DataFrame."""
-        version = self.require_latest()
-        return self._scan(version, version.folders)
+        return self._scan(self.require_latest())
 
     def replace(
-        self, rows: DataFrame, marks: Marks | None = None, *, replace_schema: bool = False
+        self, rows: Rows, marks: Marks | None = None, *, replace_schema: bool = False
     ) -> None:
         """Make ``rows`` the whole table. Other columns are refused unless ``replace_schema``."""
-        before = self.latest()
-        if not replace_schema:
-            self._check_schema(before, rows)
-        self._publish(before, self._write(rows), self._layout(rows.schema), marks or {})
-
-    @contextmanager
-    def replacing(self, rows: DataFrame, marks: Marks | None = None) -> Iterator[DataFrame]:
-        """Write ``rows`` and hand them to the block. They replace the table once it has ended well.
+        self._publish(self._draft(self.latest(), rows, marks, replace_schema))
+
+    def replace_along_with(
+        self,
+        rows: DataFrame,
+        sibling: "Table",
+        derive: Callable[[DataFrame], DataFrame],
+        marks: Marks | None = None,
+    ) -> None:
+        """Replace the table, and a sibling by what ``derive`` makes of the written rows.
 
-        A table derived from them within the block thus changes together with this one.
+        Both become visible in one step, the publishing of this table's version.
         """
-        before = self.latest()
-        self._check_schema(before, rows)
-        draft = Version(0, self._write(rows), self._layout(rows.schema))
-        yield self._scan(draft, draft.folders)
-        self._publish(before, draft.folders, draft.layout, marks or {})
+        own = self._draft(self.latest(), rows, marks)
+        derived = sibling._draft(sibling.latest(), derive(self._scan(own)), marks)
+        sibling._publish(replace(derived, awaits=(self.location.name, own.number, own.token)))
+        self._publish(own)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+    def append(self, rows: Rows, marks: Marks | None = None) -> None:
         """Add ``rows``, creating the table if need be."""
-        self._amend(self.latest(), (), rows, marks)
+        before = self.latest()
+        added = self._draft(before, rows, marks)
+        folders, notes = (before.folders, before.marks) if before else ({}, {})
+        self._publish(replace(added, folders=folders | added.folders, marks=notes | added.marks))
 
     def verify_files(self) -> None:
         """Raise if data files were lost, added or resized after they were published."""
+        if self.latest() is None and self.location.glob("*"):
+            raise OSError(f"{self.location.path} holds files, but no version names them.")
         for folder, size in self.require_latest().folders.items():
             found = self.location / folder
             if not found.exists() or found.size() != size:
                 raise OSError(f"The files in {found.path} are not those that were published.")
 
-    def _amend(
-        self, before: Version | None, dropped: Collection[str], rows: DataFrame, marks: Marks | None
-    ) -> None:
-        """Publish ``before`` with ``rows`` in place of some of its folders."""
-        self._check_schema(before, rows)
-        folders, earlier_marks = (before.folders, before.marks) if before else ({}, {})
-        kept = {folder: size for folder, size in folders.items() if folder not in dropped}
-        layout = self._layout(rows.schema)
-        self._publish(before, kept | self._write(rows), layout, earlier_marks | (marks or {}))
-
-    def _write(self, rows: DataFrame) -> dict[str, int]:
+    def _draft(
+        self, before: Version | None, rows: Rows, marks: Marks | None, replace_schema: bool = False
+    ) -> Version:
+        """Put rows into a new folder, and describe the version that would follow ``before``."""
+        if before and not replace_schema:
+            self._check_schema(before, rows)
         folder = self._new_folder()
-        rows.write.partitionBy(*self.partition_by).parquet(folder.path)
-        return {folder.name: folder.size()}
-
-    def _layout(self, schema: StructType) -> dict:
-        return {"schema": schema.jsonValue(), "partition_by": self.partition_by}
-
-    def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
+        if isinstance(rows, WrittenRows):
+            rows.folder.make_folder()
+            rows.folder.move_to(folder)
+        else:
+            rows.write.partitionBy(*self.partition_by).parquet(folder.path)
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": self.partition_by}
+        sizes = {folder.name: folder.size()}
+        return Version(self._number_after(before), sizes, layout, marks or {})
+
+    def _scan(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.layout["schema"])
-        if not folders:
-            return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema)
         reader = reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
         if version.layout["partition_by"]:
             reader = reader.option("basePath", self.location.path)
-        paths = [(self.location / folder).path for folder in sorted(folders)]
+        paths = [(self.location / folder).path for folder in sorted(version.folders)]
         return reader.parquet(*paths).to(schema.toNullable())
 
-    def _check_schema(self, version: Version | None, rows: DataFrame) -> None:
-        if version is None:
-            return
+    def _check_schema(self, version: Version, rows: Rows) -> None:
         stored = StructType.fromJson(version.layout["schema"]).simpleString()
         offered = rows.schema.simpleString()
         if stored != offered:

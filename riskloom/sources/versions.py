@@ -25,7 +25,8 @@ class Version:
     """One published state.
 
     ``folders`` maps the folders that make it up to their sizes, ``layout`` says how to read them,
-    and ``marks`` are notes that writers publish together with their data.
+    and ``marks`` are notes that writers publish together with their data. A version that ``awaits``
+    one of a sibling (by name, number and token) counts only once that one is published.
     """
 
     number: int
@@ -33,6 +34,7 @@ class Version:
     layout: dict = field(default_factory=dict)
     marks: Marks = field(default_factory=dict)
     token: str = field(default_factory=lambda: uuid.uuid4().hex)
+    awaits: tuple[str, int, str] | None = None
 
 
 class Versioned:
@@ -41,17 +43,14 @@ class Versioned:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.location = Location(spark, path)
-        self._last_published = 0
 
     def latest(self) -> Version | None:
-        """The latest version, or None if nothing has been published.
-
-        A stream leaves very many versions, so they are listed only after someone else's write.
-        """
-        newest = self._entry(self._last_published)
-        if not newest.exists() or self._entry(self._last_published + 1).exists():
-            newest = self.location.last("_versions/*.json")
-        return _read_version(newest) if newest else None
+        """The latest version, or None if nothing has been published."""
+        newest = self.location.last("_versions/*.json")
+        version = _read_version(newest) if newest else None
+        while version and not self._counts(version):
+            version = self._numbered(version.number - 1)
+        return version
 
     def require_latest(self) -> Version:
         version = self.latest()
@@ -69,29 +68,37 @@ class Versioned:
 
         Nothing here removes them, since only their owner knows whether someone is still reading.
         """
-        recent = self.location.glob("_versions/*.json")[-keep_versions:]
-        in_use = {folder for entry in recent for folder in _read_version(entry).folders}
-        unused = []
-        for write in self.location.glob("write=*"):
-            if any(folder.startswith(f"{write.name}/") for folder in in_use):
-                unused += [p for p in write.glob("*=*") if f"{write.name}/{p.name}" not in in_use]
-            elif write.name not in in_use:
-                unused.append(write)
-        return unused
+        recent = map(_read_version, self.location.glob("_versions/*.json")[-keep_versions:])
+        in_use = {name for used in filter(None, [*recent, self.latest()]) for name in used.folders}
+        return [write for write in self.location.glob("write=*") if write.name not in in_use]
 
     def _entry(self, number: int) -> Location:
         return self.location / f"_versions/{number:012d}.json"
 
+    def _numbered(self, number: int) -> Version | None:
+        entry = self._entry(number)
+        return _read_version(entry) if entry.exists() else None
+
+    def _counts(self, version: Version) -> bool:
+        if version.awaits is None:
+            return True
+        name, number, token = version.awaits
+        awaited = Versioned(self.spark, (self.location.parent / name).path)._numbered(number)
+        return awaited is not None and awaited.token == token
+
     def _new_folder(self) -> Location:
         return self.location / f"write={uuid.uuid4().hex}"
 
-    def _publish(
-        self, after: Version | None, folders: dict[str, int], layout: dict, marks: Marks
-    ) -> None:
-        """Publish the successor of ``after``. Fails if another writer has done so meanwhile."""
-        version = Version(after.number + 1 if after else 0, folders, layout, marks)
+    def _number_after(self, earlier: Version | None) -> int:
+        """The number of a successor, which passes over versions that waited in vain."""
+        number = earlier.number + 1 if earlier else 0
+        while (taken := self._numbered(number)) and not self._counts(taken):
+            number += 1
+        return number
+
+    def _publish(self, version: Version) -> None:
+        """Fails if another writer has taken the version's number meanwhile."""
         self._entry(version.number).create_text(json.dumps(asdict(version)))
-        self._last_published = version.number
 
 
 class VersionedFolder(Versioned):
@@ -99,9 +106,9 @@ class VersionedFolder(Versioned):
 
     def replace(self, fill: Callable[[Location], object], marks: Marks | None = None) -> None:
         """Have ``fill`` write a new folder, and publish that."""
-        before, folder = self.latest(), self._new_folder()
+        number, folder = self._number_after(self.latest()), self._new_folder()
         fill(folder)
-        self._publish(before, {folder.name: folder.size()}, {}, marks or {})
+        self._publish(Version(number, {folder.name: folder.size()}, marks=marks or {}))
 
     def current(self) -> Location:
         """Where the latest files lie."""
@@ -123,4 +130,7 @@ def find_stored(spark: SparkSession, root: str) -> list[Versioned]:
 
 
 def _read_version(entry: Location) -> Version:
-    return Version(**json.loads(entry.read_text()))
+    try:
+        return Version(**json.loads(entry.read_text()))
+    except (ValueError, TypeError) as error:
+        raise OSError(f"{entry.path} is no version file: {error}") from error

@@ -1,8 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Payments may arrive months late and must still count, so no watermark could ever release state.
-The state therefore lives in tables cut into periods rather than in the state store: a batch reads
-only the periods it touches, rewrites only the folders that hold its keys, and the rest costs the
-executors nothing. Each table records the batch it last took together with the data, so a replayed
-batch changes nothing.
+Payments may arrive months late and must still count, so there are no watermarks. What must be
+remembered per row, to drop repeats or to join two streams, is left to Spark's state store. A batch
+appends what it adds to a table under its own name, so a replayed batch changes nothing, and the
+additions are resolved when the table is read.
 """

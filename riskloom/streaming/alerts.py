@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.risk import is_alert, is_chargeback
 from riskloom.jobs import job
-from riskloom.operators.joins import join_nulls_equal, union_all
 from riskloom.plans.monitoring.workload import SCORE_ORDER
 from riskloom.schemas import PAYMENT_KEY
-from riskloom.scratch import materialize
-from riskloom.sources.periods import PeriodTable
-from riskloom.streaming.replay import grain_of_inputs, replay_input
+from riskloom.sources.changes import ChangeTable
+from riskloom.streaming.replay import replay_input
 from riskloom.streaming.runner import Batch, StreamJob
 
 CONFIRMATION_DAYS = 30
@@ -22,9 +20,6 @@ _STANDINGS = """transaction_id string, ts timestamp_ntz, first_alert_at timestam
     scored_at timestamp_ntz, model_version int, fraud_probability double, amount double,
     is_open boolean"""
 
-# An alert fills the first two columns after the payment's key, a chargeback the other three.
-_EVENTS = """transaction_id string, ts timestamp_ntz, model_version int, scored_at timestamp_ntz,
-    update_id long, received_at timestamp_ntz, amount double"""
 _MATCHES = """update_id long, model_version int, transaction_id string, ts timestamp_ntz,
     scored_at timestamp_ntz, received_at timestamp_ntz, amount double, lead_seconds long"""
 
@@ -36,8 +31,8 @@ class AlertQueueStream(StreamJob):
     """
 
     @cached_property
-    def standings(self) -> PeriodTable:
-        return self._table("alert_queue", _STANDINGS)
+    def standings(self) -> ChangeTable:
+        return self._table("alert_queue", _STANDINGS, _combine_standings)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         first_alert_at = F.when(is_alert(), F.col("scored_at")).alias("first_alert_at")
@@ -45,8 +40,7 @@ class AlertQueueStream(StreamJob):
         return judged.select(*PAYMENT_KEY, first_alert_at, *_LATEST_SCORE)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        if batch.is_due(self.standings):
-            self.standings.merge(rows, _combine_standings, batch.marks)
+        self.standings.append(rows, batch.name)
 
     def result(self) -> DataFrame:
         return (
@@ -65,42 +59,37 @@ class AlertQueueStream(StreamJob):
 
 
 class ChargebackMatchStream(StreamJob):
-    """Matches the stream of :func:`alerts_and_chargebacks` with itself, whichever side is first.
-
-    Both tables are only appended to. A match is written by the batch that brings its later side.
-    """
-
-    @cached_property
-    def events(self) -> PeriodTable:
-        return self._table("alert_events", _EVENTS)
+    """Stores the stream of :func:`confirmed_alerts`, in which each match appears once."""
 
     @cached_property
-    def matches(self) -> PeriodTable:
-        return self._table("confirmed_alerts", _MATCHES)
+    def matches(self) -> ChangeTable:
+        return self._table("confirmed_alerts", _MATCHES, lambda matches: matches)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        if not batch.is_due(self.events):
-            return
-        seen = self.events.read_periods(self.events.periods_of(rows))
-        identity = [*PAYMENT_KEY, "model_version", "update_id"]
-        fresh = materialize(join_nulls_equal(rows.distinct(), seen, identity, "left_anti"))
-        # The events go last: until they are stored, a replay finds the same rows fresh.
-        if batch.is_due(self.matches):
-            found = union_all([_confirm(seen.unionByName(fresh), fresh), _confirm(fresh, seen)])
-            self.matches.append(found, batch.marks)
-        self.events.append(fresh, batch.marks)
+        self.matches.append(rows, batch.name)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
 
-def alerts_and_chargebacks(scores: DataFrame, updates: DataFrame) -> DataFrame:
-    """The alerts among the scores and the chargebacks among the updates, as one stream."""
+def confirmed_alerts(scores: DataFrame, updates: DataFrame) -> DataFrame:
+    """Join the alerts in one stream to the chargebacks in another that follow them in time.
+
+    Only alerts and chargebacks are kept as state, and either may arrive first.
+    """
     alerts = scores.where(is_alert()).select(*PAYMENT_KEY, "model_version", "scored_at")
     chargebacks = updates.where(is_chargeback()).select(
         *PAYMENT_KEY, "update_id", "received_at", "amount"
     )
-    return union_all([alerts, chargebacks]).dropna(subset=PAYMENT_KEY)
+    return (
+        alerts.dropDuplicates()
+        .join(chargebacks.dropDuplicates(), list(PAYMENT_KEY))
+        .where(f"received_at BETWEEN scored_at AND scored_at + INTERVAL {CONFIRMATION_DAYS} DAYS")
+        .selectExpr(
+            *("update_id", "model_version", *PAYMENT_KEY, "scored_at", "received_at", "amount"),
+            "bigint(received_at - scored_at) AS lead_seconds",
+        )
+    )
 
 
 @job
@@ -108,7 +97,7 @@ def stream_alert_queue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the score log into the alert queue."""
-    queue = AlertQueueStream(spark, output_dir, grain_of_inputs(spark, data_dir, "score_log"))
+    queue = AlertQueueStream(spark, output_dir)
     return queue.catch_up(replay_input(queue, data_dir, "score_log"))
 
 
@@ -117,10 +106,9 @@ def stream_alert_chargebacks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream scores and updates, to see which alerts a chargeback confirmed and how soon."""
-    grain = grain_of_inputs(spark, data_dir, "txn_updates")
-    matcher = ChargebackMatchStream(spark, output_dir, grain)
+    matcher = ChargebackMatchStream(spark, output_dir)
     scores, updates = map(partial(replay_input, matcher, data_dir), ("score_log", "txn_updates"))
-    return matcher.catch_up(alerts_and_chargebacks(scores, updates))
+    return matcher.catch_up(confirmed_alerts(scores, updates))
 
 
 def _combine_standings(standings: DataFrame) -> DataFrame:
@@ -129,17 +117,3 @@ def _combine_standings(standings: DataFrame) -> DataFrame:
         F.max(F.struct(*_LATEST_SCORE)).alias("latest"),
     )
     return combined.select(*PAYMENT_KEY, "first_alert_at", "latest.*")
-
-
-def _confirm(alert_side: DataFrame, chargeback_side: DataFrame) -> DataFrame:
-    """The alerts among some events with the chargebacks, among others, that follow in time."""
-    alerts = alert_side.where("update_id IS NULL").drop("update_id", "received_at", "amount")
-    chargebacks = chargeback_side.where("update_id IS NOT NULL").drop("model_version", "scored_at")
-    return (
-        alerts.join(chargebacks, list(PAYMENT_KEY))
-        .where(f"received_at BETWEEN scored_at AND scored_at + INTERVAL {CONFIRMATION_DAYS} DAYS")
-        .selectExpr(
-            *("update_id", "model_version", *PAYMENT_KEY, "scored_at", "received_at", "amount"),
-            "bigint(received_at - scored_at) AS lead_seconds",
-        )
-    )

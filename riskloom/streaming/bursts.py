@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import nan_as_null
 from riskloom.jobs import job
+from riskloom.operators.joins import union_all
 from riskloom.plans.features.cards import timed_card_rows
-from riskloom.sources.periods import PeriodTable
+from riskloom.sources.changes import ChangeTable
 from riskloom.sources.tables import Table
-from riskloom.streaming.replay import grain_of_inputs, replay_input
+from riskloom.streaming.replay import replay_input
 from riskloom.streaming.runner import Batch, StreamJob
 
 MAX_GAP_SECONDS = 600
@@ -21,44 +22,34 @@ _GAP = f"INTERVAL {MAX_GAP_SECONDS} SECONDS"
 _NEAR_MIDNIGHT = f"date(first_ts - {_GAP}) <> date(last_ts + {_GAP})"
 _IS_BURST = f"payments >= {MIN_BURST_PAYMENTS}"
 
-_PAYMENTS = "card_id long, trans_num string, ts timestamp_ntz, max_amount double"
 _RUNS = """card_id long, first_ts timestamp_ntz, last_ts timestamp_ntz, payments long,
     max_amount double"""
 _PAYMENT = ("card_id", "trans_num", "ts")
-_CARD_DAY = ("card_id", "day")
+_CARD_DAY = ("card_id", "txn_date")
 
 
 class BurstStream(StreamJob):
     """Keeps the bursts of a card feed current, open ones included. A late payment may join two.
 
-    A busy card's run can last for months. Runs are therefore found day by day, over at most one row
-    per second, and only for the cards and days that a batch touches. The pieces near midnight, at
-    most two per card and day, are joined up on reading, so no batch revisits the other days.
+    A batch stores the runs among its own payments. Runs that overlap or nearly touch are joined up
+    on reading, so no batch looks at what others wrote. A busy card's run can last for months, so
+    this happens day by day first; only the pieces near midnight, two per day, then meet per card.
     """
 
     @cached_property
-    def payments(self) -> PeriodTable:
-        return self._table("card_payments", _PAYMENTS, keys=_PAYMENT)
-
-    @cached_property
-    def pieces(self) -> PeriodTable:
-        return self._table("daily_runs", f"day date, {_RUNS}", keys=_CARD_DAY, time_column="day")
+    def pieces(self) -> ChangeTable:
+        schema = f"txn_date date, {_RUNS}"
+        return self._table("daily_runs", schema, _daily_runs, keys=_CARD_DAY, time_column=None)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        amount = nan_as_null(F.col("amt")).alias("max_amount")
-        known_cards = timed_card_rows(stream).where("card_id IS NOT NULL")
-        return known_cards.select("card_id", "trans_num", "ts", amount)
+        """A payment counts when it is first seen, but any of its rows may raise the amount."""
+        rows = timed_card_rows(stream).where("card_id IS NOT NULL")
+        counted = rows.select(*_PAYMENT).dropDuplicates().withColumn("payments", F.lit(1))
+        amounts = rows.select(*_PAYMENT, nan_as_null(F.col("amt")).alias("max_amount"))
+        return union_all([counted, amounts]).drop("trans_num")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        periods = self.payments.periods_of(rows)
-        if batch.is_due(self.payments):
-            self.payments.merge(rows, _distinct_payments, batch.marks, periods)
-        if batch.is_due(self.pieces):
-            touched = _with_day(rows).select(*_CARD_DAY).distinct()
-            # Counted per second before the join, which brings a card's whole day to one task.
-            seconds = _per_second(self.payments.read_periods(periods))
-            pieces = _daily_runs(seconds.join(touched, list(_CARD_DAY), "left_semi"))
-            self.pieces.replace_keys(periods, touched, pieces, batch.marks)
+        self.pieces.append(_daily_runs(_per_second(rows)), batch.name)
 
     def result(self) -> DataFrame:
         return _whole_bursts(self.pieces.read())
@@ -69,48 +60,38 @@ def stream_card_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the card feed, and write the runs of three or more quick payments."""
-    detector = BurstStream(spark, output_dir, grain_of_inputs(spark, data_dir, "card_txns"))
+    detector = BurstStream(spark, output_dir)
     bursts = Table(spark, f"{detector.root}/bursts")
     bursts.replace(detector.catch_up(replay_input(detector, data_dir, "card_txns")))
     return bursts.read()
 
 
-def _distinct_payments(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_PAYMENT).agg(F.max("max_amount").alias("max_amount"))
-
-
-def _with_day(payments: DataFrame) -> DataFrame:
-    return payments.withColumn("day", F.col("ts").cast("date"))
-
-
-def _per_second(payments: DataFrame) -> DataFrame:
+def _per_second(rows: DataFrame) -> DataFrame:
     return (
-        _with_day(payments)
-        .groupBy(*_CARD_DAY, F.col("ts").alias("first_ts"))
-        .agg(F.count("*").alias("payments"), F.max("max_amount").alias("max_amount"))
-        .withColumn("last_ts", F.col("first_ts"))
+        rows.groupBy("card_id", F.col("ts").alias("first_ts"))
+        .agg(F.count("payments").alias("payments"), F.max("max_amount").alias("max_amount"))
+        .selectExpr("*", "first_ts AS last_ts", "date(first_ts) AS txn_date")
     )
 
 
-def _daily_runs(seconds: DataFrame) -> DataFrame:
-    """Each day's runs that are bursts, or that might become one together with another day's."""
-    return _join_up(seconds, _CARD_DAY).where(f"{_IS_BURST} OR {_NEAR_MIDNIGHT}")
+def _daily_runs(pieces: DataFrame) -> DataFrame:
+    return _join_up(pieces, _CARD_DAY)
 
 
 def _whole_bursts(pieces: DataFrame) -> DataFrame:
     overnight = _join_up(pieces.where(_NEAR_MIDNIGHT), ["card_id"])
-    within_a_day = pieces.where(f"NOT ({_NEAR_MIDNIGHT})").drop("day")
+    within_a_day = pieces.where(f"NOT ({_NEAR_MIDNIGHT})").drop("txn_date")
     return within_a_day.unionByName(overnight).where(_IS_BURST)
 
 
 def _join_up(pieces: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Merge the pieces that follow one another without too long a gap."""
+    """Merge the pieces that overlap, or follow one another without too long a gap."""
     in_time_order = Window.partitionBy(*within).orderBy("first_ts")
-    after_gap = F.col("first_ts") > F.lag("last_ts").over(in_time_order) + F.expr(_GAP)
-    so_far = in_time_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = F.max("last_ts").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_gap = F.col("first_ts") > reached + F.expr(_GAP)
     return (
         pieces.withColumn("after_gap", after_gap)
-        .withColumn("run", F.count_if("after_gap").over(so_far))
+        .withColumn("run", F.count_if("after_gap").over(in_time_order))
         .groupBy(*within, "run")
         .agg(
             F.min("first_ts").alias("first_ts"),

@@ -1,24 +1,21 @@
 """Loading CSV deliveries into Bronze as they arrive."""
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.jobs import job
-from riskloom.plans.lakehouse.bronze import bronze_rows, load_report, quarantined_lines
+from riskloom.plans.lakehouse.bronze import load_report, sort_out
 from riskloom.scratch import materialize
-from riskloom.session import concurrently, small_frame
+from riskloom.session import small_frame
 from riskloom.sources.deliveries import Landing
 from riskloom.sources.feeds import FEEDS
 from riskloom.sources.lakehouse import Lakehouse
-from riskloom.sources.storage import Location
-from riskloom.sources.tables import Table
-from riskloom.streaming.replay import REPLAY_BATCHES, replay_landing
+from riskloom.sources.tables import Rows, Table
+from riskloom.streaming.replay import replay_landing
 from riskloom.streaming.runner import Batch, StreamJob
 
 _TOTALS = "rows_loaded long, rows_quarantined long, amount_total double, fraud_rows long"
+_DECLARED = {feed: dict.fromkeys(feed.headings, "string") for feed in FEEDS}
 
 
 class BronzeStream(StreamJob):
@@ -33,15 +30,13 @@ class BronzeStream(StreamJob):
         self.landing = landing
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        headers = materialize(self.landing.headers(rows))
-        appends = [
-            partial(table.append, new_rows, batch.marks)
-            for table, new_rows in self._sort_out(rows, headers).items()
-            if batch.is_due(table)
-        ]
-        concurrently(self.spark, appends)
-        if batch.is_due(self.lake.deliveries):
-            self.lake.deliveries.append(headers, batch.marks)
+        def append(table: Table, new_rows: Rows) -> None:
+            if batch.is_due(table):
+                table.append(new_rows, batch.marks)
+
+        headers = materialize(self.lake.without_withdrawn(self.landing.headers(rows)))
+        sort_out(self.lake, rows, headers, _DECLARED, append)
+        append(self.lake.deliveries, headers)
 
     def result(self) -> DataFrame:
         """Per source: the files that brought a line, and what was loaded and set aside."""
@@ -55,13 +50,6 @@ class BronzeStream(StreamJob):
             .agg(F.count("*").alias("files"), *(F.sum(c).alias(c) for c in summary.columns[2:]))
         )
 
-    def _sort_out(self, lines: DataFrame, headers: DataFrame) -> Mapping[Table, DataFrame]:
-        loads = {
-            self.lake.bronze[feed]: bronze_rows(lines, headers, feed, feed.headings)
-            for feed in FEEDS
-        }
-        return loads | {self.lake.quarantine: quarantined_lines(lines, headers)}
-
 
 @job
 def stream_ingest_files(
@@ -69,7 +57,8 @@ def stream_ingest_files(
 ) -> DataFrame:
     """Stream the archived CSV deliveries into Bronze, a share of the files at a time."""
     lake = Lakehouse(spark, output_dir)
-    landing = replay_landing(spark, data_dir, lake.root)
-    files = Location(spark, landing.root).file_count()
-    stream = landing.line_stream(files_per_batch=files // REPLAY_BATCHES + 1)
-    return BronzeStream(lake, landing).catch_up(stream)
+    for landing in replay_landing(spark, data_dir, lake.root):
+        ingestion = BronzeStream(lake, landing)
+        # A turn is one batch, so that the pieces of a long delivery load together.
+        ingestion.start(landing.line_stream(batch_bytes=None)).awaitTermination()
+    return ingestion.result()

@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import HOUR
 from riskloom.functions.risk import is_alert
 from riskloom.jobs import job
-from riskloom.operators.joins import join_nulls_equal
 from riskloom.plans.monitoring.outcomes import SCORE_KEY
-from riskloom.scratch import materialize
-from riskloom.sources.periods import PeriodTable
-from riskloom.streaming.replay import grain_of_inputs, replay_input
+from riskloom.sources.changes import ChangeTable
+from riskloom.streaming.replay import replay_input
 from riskloom.streaming.runner import Batch, StreamJob
 
 WINDOW_SECONDS, SLIDE_SECONDS = HOUR, HOUR // 4
 
-_SEEN = "model_version int, transaction_id string, ts timestamp_ntz"
 _FIGURES = """model_version int, window_start timestamp_ntz, payments long, alerts long,
     volume double"""
 _WINDOW = ("model_version", "window_start")
@@ -28,26 +25,15 @@ class WindowKpiStream(StreamJob):
     """Adds each score of a stream to the windows that hold its payment, once however often sent."""
 
     @cached_property
-    def seen(self) -> PeriodTable:
-        return self._table("counted_scores", _SEEN, keys=SCORE_KEY)
-
-    @cached_property
-    def figures(self) -> PeriodTable:
-        return self._table("window_kpis", _FIGURES, keys=_WINDOW, time_column="window_start")
+    def figures(self) -> ChangeTable:
+        return self._table("window_kpis", _FIGURES, _add_up, keys=_WINDOW, time_column=None)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*SCORE_KEY, "amount", is_alert().alias("is_alert"))
+        scores = stream.select(*SCORE_KEY, "amount", is_alert().alias("is_alert"))
+        return scores.dropDuplicates(list(SCORE_KEY))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        if not batch.is_due(self.seen):
-            return
-        periods = self.seen.periods_of(rows, reach_seconds=WINDOW_SECONDS)
-        seen = self.seen.read_periods(periods)
-        fresh = materialize(join_nulls_equal(rows.distinct(), seen, SCORE_KEY, "left_anti"))
-        # The keys go last: until they are stored, a replay finds the same rows fresh.
-        if batch.is_due(self.figures):
-            self.figures.merge(_per_window(fresh), _add_up, batch.marks, periods)
-        self.seen.append(fresh.select(*SCORE_KEY), batch.marks)
+        self.figures.append(_add_up(_per_window(rows)), batch.name)
 
     def result(self) -> DataFrame:
         return self.figures.read().selectExpr(
@@ -65,7 +51,7 @@ def stream_window_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the score log into figures per model and sliding hour."""
-    kpis = WindowKpiStream(spark, output_dir, grain_of_inputs(spark, data_dir, "score_log"))
+    kpis = WindowKpiStream(spark, output_dir)
     return kpis.catch_up(replay_input(kpis, data_dir, "score_log"))
 
 

@@ -1,54 +1,108 @@
 """Reading stored inputs as streams, as for a backfill.
 
-Spark tells the files of a stream apart by their paths. Any files that a replay needs are therefore
-written once, below the root of the job, where a restart finds them again.
+A file is the unit of streaming, and a table's files may be of any size. So at every start, the
+input files not seen before are laid out anew below the root of the job, where the stream watches
+them.
 """
 
 import math
+import re
+import uuid
+from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.sources.archive import restore_files
-from riskloom.sources.deliveries import ANY_FILE_AGE, Landing
-from riskloom.sources.inputs import input_bytes, input_location, read_input
-from riskloom.sources.periods import Grain, grain_for
+from riskloom.operators.hot_keys import join_stored
+from riskloom.scratch import materialize
+from riskloom.session import small_frame
+from riskloom.sources.archive import RestoredLanding, write_deliveries
+from riskloom.sources.deliveries import ANY_FILE_AGE, BATCH_BYTES, Landing
+from riskloom.sources.inputs import input_location, read_input
 from riskloom.sources.storage import Location
-from riskloom.sources.versions import VersionedFolder
 from riskloom.streaming.runner import StreamJob
 
-REPLAY_BATCHES = 3
-_FIRST_START = "the input at the first start"
+MIN_BATCHES = 3
+
+# Spark takes a path for a pattern unless these are escaped.
+_PATTERN_SIGNS = re.compile(r"[][{}*?\\]")
 
 
 def replay_input(
-    job: StreamJob, data_dir: str, name: str, batches: int = REPLAY_BATCHES
+    job: StreamJob, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Read an input table as a stream of about that many batches.
+    """Read an input table as a stream of several batches, each of at most ``batch_bytes``."""
+
+    def cut(new: DataFrame, _: DataFrame, folder: Location) -> None:
+        piece_rows = math.ceil(new.count() / MIN_BATCHES)
+        new.write.option("maxRecordsPerFile", piece_rows).parquet(folder.path)
+
+    table = read_input(job.spark, data_dir, name)
+    watched = _replay_folder(job.spark, job.root, name)
+    _lay_out_new_files(table, watched, cut)
+    limit = max(min(batch_bytes, watched.size() // MIN_BATCHES), 1)
+    options = {"maxBytesPerTrigger": limit, "maxFileAge": ANY_FILE_AGE, "recursiveFileLookup": True}
+    return job.spark.readStream.schema(table.schema).options(**options).parquet(watched.path)
+
+
+def replay_landing(
+    spark: SparkSession, data_dir: str, root: str, batch_bytes: int = BATCH_BYTES
+) -> Iterator[Landing]:
+    """Let the deliveries archived in ``landing_lines`` arrive in turns, each of them whole.
 
-    A file is the unit of streaming. A table with enough files is streamed where it lies; one with
-    too few is first cut into pieces.
+    Yields the landing folder as it is found, and again after each turn.
     """
-    spark = job.spark
-    table, source = read_input(spark, data_dir, name), input_location(spark, data_dir, name)
+    size = input_location(spark, data_dir, "landing_lines").size()
+    turns = max(MIN_BATCHES, math.ceil(size / batch_bytes))
+    waiting, arrived = (_replay_folder(spark, root, name) for name in ("waiting", "landing"))
+    _lay_out_new_files(
+        read_input(spark, data_dir, "landing_lines"),
+        waiting,
+        lambda new, earlier, folder: write_deliveries(_deliverable(new, earlier), folder, turns),
+    )
+    landing = RestoredLanding.at(arrived)
+    yield landing
+    for turn in waiting.glob("files-*/turn=*"):
+        turn.move_to(arrived / f"{turn.name}-{turn.parent.name}")
+        yield landing
 
-    def cut(folder: Location) -> None:
-        piece_rows = math.ceil(table.count() / batches)
-        table.write.option("maxRecordsPerFile", piece_rows).parquet(folder.path)
 
-    pieces = VersionedFolder(spark, f"{job.root}/replay/{name}")
-    if pieces.latest() or source.file_count() <= batches:
-        source = pieces.built_from(_FIRST_START, cut)
-    files_per_batch = max(round(source.file_count() / batches), 1)
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
-    return spark.readStream.schema(table.schema).options(**options).parquet(source.path)
+def _replay_folder(spark: SparkSession, root: str, name: str) -> Location:
+    return Location(spark, root) / f"replay/{name}"
+
+
+def _lay_out_new_files(
+    table: DataFrame, root: Location, write: Callable[[DataFrame, DataFrame, Location], None]
+) -> None:
+    """Have ``write`` fill a folder from the new rows and the earlier ones, if there are new files.
+
+    The folder lists the files that it was made from, and appears together with that list.
+    """
+    spark, present = table.sparkSession, set(table.inputFiles())
+    seen = {uri for own in root.glob("files-*/_inputs") for uri in own.read_text().splitlines()}
+
+    def rows_of(uris: set[str]) -> DataFrame:
+        if not uris:
+            return small_frame(spark, [], table.schema)
+        paths = (_PATTERN_SIGNS.sub(r"\\\g<0>", unquote(uri)) for uri in sorted(uris))
+        return spark.read.schema(table.schema).parquet(*paths)
 
+    def fill(folder: Location) -> None:
+        write(rows_of(present - seen), rows_of(present & seen), folder)
+        (folder / "_inputs").create_text("\n".join(sorted(present - seen)))
 
-def replay_landing(spark: SparkSession, data_dir: str, root: str) -> Landing:
-    """The deliveries archived in ``landing_lines``, as CSV files for the job with that root."""
-    archive = read_input(spark, data_dir, "landing_lines")
-    return restore_files(archive, f"{root}/replay/landing_lines", _FIRST_START)
+    if present - seen:
+        (root / f"files-{uuid.uuid4().hex}").create_folder(fill)
 
 
-def grain_of_inputs(spark: SparkSession, data_dir: str, *names: str) -> Grain:
-    """The period length that suits tables built from these inputs."""
-    return grain_for(input_bytes(spark, data_dir, *names))
+def _deliverable(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The lines that have their header for the first time, together with those headers."""
+    lines = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+    headers = materialize(
+        lines.where("line_no = 1")
+        .selectExpr("file_path", "is_new AS header_is_new")
+        .join(new.select("file_path").distinct(), "file_path", "left_semi")
+    )
+    headed = join_stored(lines, headers, ["file_path"], ["line_no"])
+    return headed.where("is_new OR header_is_new OR line_no = 1").select(new.columns)

@@ -2,14 +2,15 @@
 
 import json
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from riskloom.scratch import scratch_folder, scratch_scope
-from riskloom.sources.periods import Grain, PeriodTable
+from riskloom.scratch import materialize, scratch_folder, scratch_scope
+from riskloom.sources.changes import ChangeTable
 from riskloom.sources.storage import Location
 from riskloom.sources.versions import Marks, Versioned
 
@@ -42,13 +43,12 @@ class StreamJob(ABC):
     Start it again with the same root to resume.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, grain: Grain = "day"):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or scratch_folder(spark, "stream")
-        self.grain = grain
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Row-wise work on the stream, where filters and column pruning reach the files."""
+        """Work on the stream itself, where filters reach the files and Spark keeps state."""
         return stream
 
     @abstractmethod
@@ -66,7 +66,8 @@ class StreamJob(ABC):
         def apply_batch(rows: DataFrame, number: int) -> None:
             query_id = json.loads((checkpoint / "metadata").read_text())["id"]
             with scratch_scope():
-                self.apply(rows, Batch(query_id, number))
+                # Computed once, and in full even on a replay, so that the state store commits it.
+                self.apply(materialize(rows), Batch(query_id, number))
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(apply_batch).trigger(**trigger)
@@ -77,5 +78,7 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: str | StructType, **layout) -> PeriodTable:
-        return PeriodTable(self.spark, f"{self.root}/{name}", schema, self.grain, **layout)
+    def _table(
+        self, name: str, schema: str | StructType, resolve: Callable, **layout
+    ) -> ChangeTable:
+        return ChangeTable(self.spark, f"{self.root}/{name}", schema, resolve, **layout)

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.functions.risk import is_alert
@@ -16,10 +17,10 @@ from riskloom.plans.lakehouse.gold import with_row_features
 from riskloom.plans.lakehouse.silver import fill_gaps, harmonise, survivors
 from riskloom.schemas import PAYMENT_KEY, PAYMENTS, SCORES
 from riskloom.scratch import materialize
+from riskloom.sources.changes import REVISION, ChangeTable, last_revisions
 from riskloom.sources.feeds import CARD
 from riskloom.sources.lakehouse import Lakehouse
-from riskloom.sources.periods import Grain, PeriodTable
-from riskloom.streaming.replay import grain_of_inputs, replay_input
+from riskloom.streaming.replay import replay_input
 from riskloom.streaming.runner import Batch, StreamJob
 
 _SCORED_PAYMENTS = (
@@ -27,7 +28,9 @@ _SCORED_PAYMENTS = (
     .add("tx_velocity", "long")
     .add("fraud_probability", "double")
     .add("prediction", "double")
+    .add(REVISION, "integer")
 )
+_ALERTS = StructType(list(SCORES.fields)).add(REVISION, "integer")
 
 
 class ScoringStream(StreamJob):
@@ -37,40 +40,34 @@ class ScoringStream(StreamJob):
     scored again. All other scores stay as they are.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        model: PipelineModel,
-        root: str | None = None,
-        grain: Grain = "day",
-    ):
-        super().__init__(spark, root, grain)
+    def __init__(self, spark: SparkSession, model: PipelineModel, root: str | None = None):
+        super().__init__(spark, root)
         self.model = model
 
     @cached_property
-    def scores(self) -> PeriodTable:
-        return self._table("card_scores", _SCORED_PAYMENTS)
+    def scores(self) -> ChangeTable:
+        return self._table("card_scores", _SCORED_PAYMENTS, last_revisions)
 
     @cached_property
-    def alerts(self) -> PeriodTable:
-        return self._table("card_alerts", SCORES)
+    def alerts(self) -> ChangeTable:
+        return self._table("card_alerts", _ALERTS, _standing_alerts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return fill_gaps(harmonise({CARD: stream})).where("ts IS NOT NULL")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        if not batch.is_due(self.scores):
+        if self.scores.has(batch.name):
             return
-        periods = self.scores.periods_of(rows, reach_seconds=VELOCITY_HORIZON)
-        known = self.scores.read_periods(periods).select(*PAYMENTS.names)
+        known = materialize(self.scores.read_near(rows, VELOCITY_HORIZON).select(*PAYMENTS.names))
         restated = with_velocity(materialize(_affected(known, rows))).where("affected")
         rescored = score(self.model, with_row_features(restated))
-        fresh = materialize(rescored.select(*_SCORED_PAYMENTS.names))
+        revised = rescored.withColumn(REVISION, F.lit(self.scores.load_count()))
+        fresh = materialize(revised.select(*_SCORED_PAYMENTS.names))
+        alerted = self.alerts.read_near(rows, VELOCITY_HORIZON).select(*PAYMENT_KEY)
+        cleared = join_nulls_equal(fresh.where(~is_alert()), alerted, PAYMENT_KEY, "left_semi")
         # The scores go last: until they are stored, a replay revises the same payments.
-        if batch.is_due(self.alerts):
-            alerts = fresh.where(is_alert()).select(*SCORES.names)
-            self.alerts.replace_keys(periods, fresh, alerts, batch.marks)
-        self.scores.replace_keys(periods, fresh, fresh, batch.marks)
+        self.alerts.append(fresh.where(is_alert()).union(cleared), batch.name)
+        self.scores.append(fresh, batch.name)
 
     def result(self) -> DataFrame:
         shown = ("amount", "fraud_label", "tx_velocity", "fraud_probability", "prediction")
@@ -85,11 +82,14 @@ def stream_score_alerts(
     lake = Lakehouse(spark, output_dir)
     if lake.model.latest() is None:
         save_history_model(lake, data_dir)
-    grain = grain_of_inputs(spark, data_dir, CARD.table)
-    scorer = ScoringStream(spark, lake.model.load(), lake.root, grain)
+    scorer = ScoringStream(spark, lake.model.load(), lake.root)
     return scorer.catch_up(replay_input(scorer, data_dir, CARD.table))
 
 
+def _standing_alerts(scores: DataFrame) -> DataFrame:
+    return last_revisions(scores).where(is_alert())
+
+
 def _affected(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """The payments, as they now stand, around every place that an arrival may enter or vacate."""
     named = arrived.select(*PAYMENT_KEY).distinct()

@@ -9,7 +9,7 @@ from riskloom.plans.lakehouse.silver import harmonise
 from riskloom.plans.upkeep.loads import PaymentStore
 from riskloom.session import concurrently
 from riskloom.sources.feeds import FEEDS
-from riskloom.streaming.replay import grain_of_inputs, replay_input
+from riskloom.streaming.replay import replay_input
 from riskloom.streaming.runner import Batch, StreamJob
 
 
@@ -18,11 +18,10 @@ class SilverStream(StreamJob):
 
     @cached_property
     def store(self) -> PaymentStore:
-        return PaymentStore(self.spark, f"{self.root}/silver", self.grain)
+        return PaymentStore(self.spark, f"{self.root}/silver")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        if batch.is_due(self.store.table):
-            self.store.merge(batch.name, rows, batch.marks)
+        self.store.add_load(batch.name, rows)
 
     def result(self) -> DataFrame:
         return self.store.table.read()
@@ -33,8 +32,7 @@ def stream_clean_silver(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the three feeds into Silver, with duplicates removed across batches."""
-    grain = grain_of_inputs(spark, data_dir, *(feed.table for feed in FEEDS))
-    cleaner = SilverStream(spark, output_dir, grain)
+    cleaner = SilverStream(spark, output_dir)
     replays = [partial(replay_input, cleaner, data_dir, feed.table) for feed in FEEDS]
     streams = dict(zip(FEEDS, concurrently(spark, replays), strict=True))
     return cleaner.catch_up(harmonise(streams))

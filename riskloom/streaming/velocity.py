@@ -5,60 +5,47 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import epoch_second, from_seconds
+from riskloom.functions.clock import from_seconds
 from riskloom.jobs import job
-from riskloom.operators.joins import union_all
 from riskloom.operators.trailing import SECOND, trailing_sums
-from riskloom.operators.velocity import CELL, VELOCITY_HORIZON, cell_and_second, seconds_near
-from riskloom.scratch import materialize
-from riskloom.sources.periods import PeriodTable
-from riskloom.streaming.replay import grain_of_inputs, replay_input
+from riskloom.operators.velocity import CELL, VELOCITY_HORIZON, cell_and_second
+from riskloom.sources.changes import ChangeTable
+from riskloom.streaming.replay import replay_input
 from riskloom.streaming.runner import Batch, StreamJob
 
-_KEYS = (*CELL, "at_second")
-_COUNTS = (
-    "lat_grid double, long_grid double, at_second timestamp_ntz, payments long, tx_velocity long"
-)
+_KEYS = (*CELL, SECOND)
+_COUNTS = f"lat_grid double, long_grid double, {SECOND} long, payments long"
 
 
 class VelocityStream(StreamJob):
-    """Counts a stream of payments per cell and second. A late one revises the hour after it."""
+    """Counts a stream of payments per cell and second.
+
+    The hours are summed on reading, so a late payment revises the hour after it by adding one row.
+    """
 
     @cached_property
-    def counts(self) -> PeriodTable:
-        return self._table("velocity", _COUNTS, keys=_KEYS, time_column="at_second")
+    def counts(self) -> ChangeTable:
+        return self._table("cell_counts", _COUNTS, _add_up, keys=_KEYS, time_column=None)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        placed = stream.where("ts IS NOT NULL").withColumns(cell_and_second())
-        return placed.select(*CELL, from_seconds(F.col(SECOND)).alias("at_second"))
+        return stream.where("ts IS NOT NULL").withColumns(cell_and_second()).select(*_KEYS)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        if not batch.is_due(self.counts):
-            return
-        periods = self.counts.periods_of(rows, reach_seconds=VELOCITY_HORIZON)
-        second = epoch_second(F.col("at_second"))
-        arrived = rows.withColumns({SECOND: second, "payments": F.lit(1), "arrivals": F.lit(1)})
-        stored = self.counts.read_periods(periods).withColumn(SECOND, second)
-        per_second = (
-            union_all([seconds_near(stored, arrived), arrived])
-            .groupBy(*CELL, "at_second", SECOND)
-            .agg(F.sum("payments").alias("payments"), F.sum("arrivals").alias("arrivals"))
-        )
-        sums = {
-            "tx_velocity": ("payments", VELOCITY_HORIZON),
-            "recent_arrivals": ("arrivals", VELOCITY_HORIZON),
-        }
-        # A count changes only if the hour before it holds an arrival.
-        changed = trailing_sums(per_second, CELL, sums).where("recent_arrivals > 0")
-        revised = materialize(changed.select(*_KEYS, "payments", "tx_velocity"))
-        self.counts.replace_keys(periods, revised, revised, batch.marks)
+        self.counts.append(_add_up(rows.withColumn("payments", F.lit(1))), batch.name)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        sums = {"tx_velocity": ("payments", VELOCITY_HORIZON)}
+        return trailing_sums(self.counts.read(), CELL, sums).select(
+            *CELL, from_seconds(F.col(SECOND)).alias("at_second"), "payments", "tx_velocity"
+        )
 
 
 @job
 def stream_velocity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the history into per-cell trailing-hour counts."""
-    counter = VelocityStream(spark, output_dir, grain_of_inputs(spark, data_dir, "txn_history"))
+    counter = VelocityStream(spark, output_dir)
     return counter.catch_up(replay_input(counter, data_dir, "txn_history"))
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_KEYS).agg(F.sum("payments").alias("payments"))

@@ -13,8 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskloom.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN
 from riskloom.schemas import INPUT_TABLES
 from riskloom.session import small_frame
+from riskloom.sources.feeds import FEEDS
+from riskloom.sql import statement
 
 START = datetime(2019, 3, 9)
 
@@ -53,6 +56,25 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def delivered_feeds(data_dir: str, kept_files: str = "true") -> duckdb.DuckDBPyConnection:
+    """A database in which the loadable records of the archived deliveries stand for the feeds."""
+    connection = database(data_dir)
+    loadable = f"FROM ({statement('delivery_records')}) WHERE malformation IS NULL AND {kept_files}"
+    connection.execute(f"CREATE TABLE loadable AS {loadable}")
+    patterns = {"double": NUMBER_PATTERN, "int": INTEGER_PATTERN, "bigint": INTEGER_PATTERN}
+
+    def typed(heading: str, name: str, kind: str) -> str:
+        text = f"fields[list_position(headings, '{heading}')]"
+        fits = f"regexp_matches({text}, '{patterns.get(kind, '.')}')"
+        return f"if({fits}, try_cast({text} AS {kind}), NULL) AS {name}"
+
+    for feed in FEEDS:
+        own = (typed(feed.heading(f.name), f.name, f.dataType.simpleString()) for f in feed.schema)
+        rows = f"SELECT {', '.join(own)} FROM loadable WHERE source_tag = '{feed.source_tag}'"
+        connection.execute(f"CREATE OR REPLACE VIEW {feed.table} AS {rows}")
+    return connection
+
+
 def sql_rows(data_dir: str, sql: str) -> pa.Table:
     """What DuckDB gives for a statement over the folder's input tables."""
     return database(data_dir).sql(sql).to_arrow_table()

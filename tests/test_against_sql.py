@@ -35,6 +35,8 @@ def test_job_matches_its_statement(spark, spread_out, odd_data, name):
         "multi_horizon_velocity",
         "refresh_velocity",
         "ingest_bronze",
+        "infer_csv_schemas",
+        "transfer_cashout_pairs",
         "geo_hotspots",
         "recipient_velocity",
         "trace_funds",
@@ -47,6 +49,7 @@ def test_job_gives_the_same_by_its_routes_for_large_data(
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(lookup, "BROADCAST_ROWS", 150)
     monkeypatch.setattr(hot_keys, "HOT_MIN_ROWS", 5)
+    monkeypatch.setattr(hot_keys, "TILE_ROWS", 2)
 
     assert_matches_sql(all_jobs()[name](spark, odd_data), statement(name), odd_data)
 

@@ -3,32 +3,47 @@
 from pathlib import Path
 from shutil import copy
 
-from riskloom.plans.dashboard.panels import alert_list, dashboard_refresh, map_points
-from riskloom.session import small_frame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from riskloom.plans.dashboard.panels import geo_hotspots, top_alerts
+from riskloom.plans.dashboard.refresh import (
+    PANELS,
+    dashboard_refresh,
+    export_tables,
+    panel_report,
+    panel_table,
+)
+from riskloom.plans.lakehouse.silver import clean_silver
+from riskloom.schemas import COORDINATES, INPUT_TABLES
+from riskloom.sources import health
+from riskloom.sources.inputs import MissingColumns, read_as_found
 from riskloom.sources.lakehouse import Lakehouse
 from riskloom.sql import statement
-from tests.support import assert_matches_sql, at, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, database
 
-KEY = "transaction_id string, ts timestamp_ntz"
-PANELS = {
-    "map_points": "geo_hotspots",
-    "histogram": "score_histogram",
-    "volume_by_type": "volume_by_type",
-    "top_alerts": "top_alerts",
-}
 
+def lacking(source: str, target: Path, *columns: str) -> str:
+    """A copy of the input tables whose files do not have these columns."""
+    for name in INPUT_TABLES:
+        rows = pq.read_table(f"{source}/{name}.parquet")
+        kept = [column for column in rows.column_names if column not in columns]
+        pq.write_table(rows.select(kept), target / f"{name}.parquet")
+    return str(target)
 
-def one_alert(spark):
-    schema = "model_version int, transaction_id string, fraud_probability double, prediction double"
-    return small_frame(spark, [(1, "a", 0.75, 1.0)], schema)
 
+@pytest.fixture
+def lake(spark, odd_data, tmp_path):
+    refreshed = Lakehouse(spark, str(tmp_path / "lake"))
+    dashboard_refresh(spark, odd_data, refreshed.root)
+    return refreshed
 
-def test_the_written_panels_hold_the_reports(spark, odd_data, tmp_path):
-    dashboard_refresh(spark, odd_data, str(tmp_path))
 
-    for panel, report in PANELS.items():
-        written = Lakehouse(spark, str(tmp_path)).table(f"dashboard/{panel}").read()
-        assert_matches_sql(written, statement(report), odd_data)
+def test_the_written_panels_hold_the_reports(lake, odd_data):
+    for panel in PANELS.keys() - {"banner"}:
+        assert_matches_sql(panel_table(lake, panel).read(), statement(panel), odd_data)
 
 
 def test_an_unreadable_input_is_reported_and_counts_as_empty(spark, odd_data, tmp_path, caplog):
@@ -41,24 +56,62 @@ def test_an_unreadable_input_is_reported_and_counts_as_empty(spark, odd_data, tm
     assert "txn_history.parquet counts as empty" in caplog.text
 
 
-def test_the_map_takes_a_whole_pair_of_coordinates(spark):
-    schema = f"{KEY}, lat double, merch_lat double, merch_long double"
-    payments = small_frame(spark, [("a", at(0), 1.0, 2.0, 3.0)], schema)
+def test_a_failure_that_is_no_damage_leaves_the_old_dashboard(spark, lake, odd_data, monkeypatch):
+    def read_and_fail(*table):
+        return read_as_found(*table).where(F.raise_error("Failed on purpose.").cast("boolean"))
 
-    assert rows_of(map_points(payments, one_alert(spark))) == [(1, "a", at(0), 2.0, 3.0)]
+    monkeypatch.setattr(health, "read_as_found", read_and_fail)
 
+    with pytest.raises(PySparkException, match="Failed on purpose"):
+        dashboard_refresh(spark, odd_data, lake.root)
+    assert {panel_table(lake, panel).latest().number for panel in PANELS} == {0}
 
-def test_the_map_says_when_there_are_no_coordinates(spark, caplog):
-    payments = small_frame(spark, [("a", at(0))], KEY)
 
-    assert map_points(payments, one_alert(spark)).isEmpty()
+def test_the_map_takes_a_whole_pair_of_coordinates(spark, odd_data, tmp_path):
+    points = geo_hotspots(spark, lacking(odd_data, tmp_path, "lon"))
+
+    moved = database(odd_data)
+    moved.execute("CREATE TABLE booked AS FROM txn_history")
+    at_merchants = "SELECT * REPLACE (merch_lat AS lat, merch_long AS lon) FROM booked"
+    moved.execute(f"CREATE OR REPLACE VIEW txn_history AS {at_merchants}")
+    assert_same_rows(points, moved.sql(statement("geo_hotspots")).to_arrow_table())
+    assert not points.isEmpty()
+
+
+def test_the_map_says_when_there_are_no_coordinates(spark, odd_data, tmp_path, caplog):
+    assert geo_hotspots(spark, lacking(odd_data, tmp_path, *COORDINATES)).isEmpty()
     assert "no coordinate columns" in caplog.text
 
 
-def test_the_alert_list_shows_the_columns_there_are(spark):
-    assert alert_list(one_alert(spark)).first().asDict() == {
-        "model_version": 1,
-        "place": 1,
-        "transaction_id": "a",
-        "fraud_probability": 0.75,
-    }
+def test_the_alert_list_shows_the_columns_there_are(spark, odd_data, tmp_path):
+    shown = top_alerts(spark, lacking(odd_data, tmp_path, "amount", "transaction_type"))
+
+    expected = f"SELECT * EXCLUDE (amount, transaction_type) FROM ({statement('top_alerts')})"
+    assert_matches_sql(shown, expected, odd_data)
+
+
+def test_a_refresh_empties_the_panels_it_cannot_show(spark, lake, odd_data, tmp_path, caplog):
+    dashboard_refresh(spark, lacking(odd_data, tmp_path, "amount", *COORDINATES), lake.root)
+
+    report = {row.panel: row for row in panel_report(lake).collect()}
+    for panel in ("geo_hotspots", "volume_by_type"):
+        assert report[panel][1:] == (False, 0, [], 0)
+        assert f"{panel} is unavailable" in caplog.text
+    assert (report["banner"].panel_rows, report["banner"].total) == (3, 0)
+    assert report["top_alerts"].available and "amount" not in report["top_alerts"].shown
+
+
+def test_an_export_holds_only_the_latest_refresh(spark, lake, training_data, tmp_path):
+    export_tables(lake, str(tmp_path / "export"))
+    dashboard_refresh(spark, training_data, lake.root)
+
+    export_tables(lake, str(tmp_path / "export"))
+
+    for panel in PANELS:
+        files = list((tmp_path / "export" / panel).rglob("*.parquet"))
+        assert_same_rows(pq.read_table(files), panel_table(lake, panel).read())
+
+
+def test_other_jobs_name_a_missing_column_and_stop(spark, odd_data, tmp_path):
+    with pytest.raises(MissingColumns, match="card_txns lacks the columns amt"):
+        clean_silver(spark, lacking(odd_data, tmp_path, "amt"))

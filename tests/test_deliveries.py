@@ -1,18 +1,24 @@
 """From CSV files to Bronze. The files, broken lines included, are made up for the tests."""
 
 import os
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from riskloom.operators import joins
 from riskloom.plans.lakehouse.bronze import load_report, read_feed, write_bronze
+from riskloom.plans.lakehouse.inference import ingest_inferred, write_typed_bronze
 from riskloom.schemas import DELIVERED_LINES
 from riskloom.session import small_frame
+from riskloom.sources import deliveries
 from riskloom.sources.archive import restore_files
 from riskloom.sources.deliveries import Landing, file_records
 from riskloom.sources.feeds import ANON, CARD, WALLET
 from riskloom.sources.lakehouse import Lakehouse
+from riskloom.sql import statement
 from riskloom.streaming.ingest import BronzeStream
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of, settings, sql_rows
 
 FILES = {
     "monday/fraudTrain.csv": 'trans_num,amt,long,channel\r\na,1.5,2,web\r\nb,"12,50",,"""b"""\r\n',
@@ -55,15 +61,75 @@ def test_each_matching_file_is_loaded_once(lake):
 
 
 def test_fields_go_by_heading_and_none_is_lost(lake):
-    rows = lake.bronze[CARD].read().select("trans_num", "amt", "channel", "other_fields")
+    stored = lake.bronze[CARD].read()
+    rows = stored.select("trans_num", "amt", "channel", "two words", "other_fields")
 
     assert sorted(map(tuple, rows.collect())) == [
-        ("a", "1.5", "web", {}),
-        ("b", "12,50", '"b"', {}),
-        ("c", "3", None, {"AMT": "x", "two words": "y"}),
+        ("a", "1.5", "web", None, {}),
+        ("b", "12,50", '"b"', None, {}),
+        ("c", "3", None, "y", {"AMT": "x"}),
     ]
 
 
+def test_every_heading_of_every_source_becomes_a_column(spark, tmp_path):
+    extra = [f"extra-{number}" for number in range(205)] + ["a.b", "`c`"]
+    row = ",".join(extra)
+    deliver(tmp_path, {"fraudTrain.csv": f"{row}\n{row.upper()}", "PS_2017.csv": "channel\nweb"})
+    loaded = Lakehouse(spark)
+
+    write_bronze(loaded, Landing(spark, str(tmp_path)))
+
+    card = loaded.bronze[CARD].read().first().asDict()
+    assert {name: card[name] for name in extra} == {name: name.upper() for name in extra}
+    assert loaded.bronze[WALLET].read().first().channel == "web"
+
+
+def test_without_a_broadcast_a_huge_file_is_spread(spark, spread_out, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(deliveries, "LANE_BYTES", 100)
+    deliver(tmp_path, {"PS_2017_long.csv": FILES["PS_2017_long.csv"]})
+    landing = Landing(spark, str(tmp_path))
+
+    records = file_records(landing.lines(), landing.headers())
+
+    sizes = [size for _, size in rows_of(records.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 3000
+    assert len(sizes) >= 7 and max(sizes) < 1200
+
+
+def test_types_are_inferred_from_all_values_of_a_source(spark, tmp_path):
+    files = {
+        "a/fraudTrain.csv": "\ufeffn,N,x,when,odd\n1,a,2,2019-03-10 02:30:00,3\nbroken\n",
+        "b/fraudTrain.csv": 'x,odd,n\nNaN,"1,5",\n',
+        "creditcard.csv": "n\n",
+    }
+    deliver(tmp_path, files)
+
+    described = write_typed_bronze(Lakehouse(spark), Landing(spark, str(tmp_path)))
+
+    time, card = datetime(2019, 3, 10, 2, 30), CARD.source_tag
+    assert_same_rows(
+        described,
+        [
+            (card, "n", "bigint", 2, 1, 1.0, 1.0, None, None, None),
+            (card, "N", "string", 2, 1, None, None, None, None, 1),
+            (card, "x", "double", 2, 0, 2.0, 2.0, None, None, None),
+            (card, "when", "timestamp", 2, 1, None, None, time, time, None),
+            (card, "odd", "string", 2, 0, None, None, None, None, 3),
+            (ANON.source_tag, "n", "string", 0, 0, None, None, None, None, None),
+        ],
+    )
+
+
+def test_typed_bronze_has_the_types_inferred_from_the_archive(spark, odd_data):
+    stored = ingest_inferred(spark, odd_data)
+
+    values = "n_integer + n_decimal + n_timestamp + n_text"
+    inferred = f"FROM ({statement('infer_csv_schemas')}) SELECT #1, #2, inferred_type, {values}"
+    found = stored.selectExpr("source_tag", "column_name", "data_type", "n_rows - n_null")
+    assert_same_rows(found, sql_rows(odd_data, inferred))
+
+
 def test_values_that_do_not_fit_their_type_become_null(lake):
     feed = read_feed(lake, CARD)
 

@@ -36,7 +36,8 @@ def test_the_subset_depends_on_nothing_but_the_id(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("legit", "frauds"), [(1000, 80), (30, 100), (5, 0)])
-def test_the_smaller_class_is_copied_up_to_parity(spark, tmp_path, legit, frauds):
+def test_the_smaller_class_is_copied_up_to_parity(spark, tmp_path, caplog, legit, frauds):
+    caplog.set_level("INFO", "riskloom")
     labels = [0] * legit + [1] * frauds + [None, -1]
     records = [{"ts": at(n), "fraud_label": label} for n, label in enumerate(labels)]
     write_table(tmp_path, "txn_history", records)
@@ -46,6 +47,8 @@ def test_the_smaller_class_is_copied_up_to_parity(spark, tmp_path, legit, frauds
     classes = rows.groupby("fraud_label")
     stored = Lakehouse(spark, str(tmp_path / "out")).table("balanced").read()
     assert dict(rows_of(stored.groupBy("fraud_label").count())) == dict(classes.copies.sum())
+    sizes = classes.copies.sum()
+    assert f"{sizes[0]} honest rows to {sizes.get(1, 0)} fraud rows" in caplog.text
     for _, members in classes:
         ratio = max(legit, frauds) / len(members)
         assert set(members.copies) <= {math.floor(ratio), math.ceil(ratio)}

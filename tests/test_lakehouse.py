@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from riskloom.functions.risk import is_alert
 from riskloom.models.fitting import MODEL_INPUTS, fit, score
 from riskloom.operators.sampling import TEST, TRAIN
-from riskloom.plans.dashboard.panels import dashboard_from_feeds
+from riskloom.plans.dashboard.refresh import dashboard_from_feeds
 from riskloom.plans.experiments.explanations import explain_alerts
 from riskloom.plans.lakehouse.gold import build_gold
-from riskloom.plans.lakehouse.scoring import score_and_alert
+from riskloom.plans.lakehouse.scoring import score_and_alert, write_scores
 from riskloom.plans.lakehouse.silver import clean_silver, surrogate_keys
 from riskloom.plans.lakehouse.training import sample_gold, train_forest
 from riskloom.schemas import GOLD, PAYMENT_KEY, SCORES
@@ -110,6 +110,17 @@ def test_alerts_are_the_high_scores(lake, outcome):
     assert_same_rows(lake.alerts.read(), lake.scores.read().where(is_alert()))
 
 
+def test_scoring_reports_scored_skipped_and_alert_rows(lake, outcome):
+    untimed = lake.gold.read().where("ts IS NULL").count()
+
+    assert untimed > 0
+    assert write_scores(lake) == {
+        "scored": outcome.copies.sum(),
+        "skipped": untimed,
+        "alerts": outcome.copies[outcome.is_alert].sum(),
+    }
+
+
 def test_the_same_rows_in_another_layout_give_the_saved_model(lake, outcome):
     sample = sample_gold(lake.gold.read().repartition(5)).where(F.col("subset") == TRAIN)
 
@@ -130,11 +141,12 @@ def test_contributions_add_up_to_each_alerts_probability(spark, training_data, o
         assert explained == pytest.approx(alert.fraud_probability.iloc[0])
 
 
-def test_the_dashboard_shows_the_lakehouses_own_scores(spark, training_data, lake, outcome):
+def test_the_dashboard_counts_each_payment_once(spark, training_data, lake, outcome):
     banner = dashboard_from_feeds(spark, training_data, lake.root).first()
 
-    scored, alerts = outcome.copies.sum(), outcome.copies[outcome.is_alert].sum()
+    scored, alerts = (outcome.copies > 0).sum(), outcome.is_alert.sum()
+    assert banner.total_volume == f"${lake.silver.read().agg(F.sum('amount')).first()[0]:,.2f}"
     assert (banner.scored_rows, banner.alert_rows) == (f"{scored:,}", f"{alerts:,}")
     assert banner.alert_rate == f"{100 * alerts / scored:.4f}%"
-    assert lake.table("dashboard/histogram").read().agg(F.sum("n_rows")).first()[0] == scored
+    assert lake.table("dashboard/score_histogram").read().agg(F.sum("n_rows")).first()[0] == scored
     assert lake.table("dashboard/top_alerts").read().count() == min(alerts, 100)

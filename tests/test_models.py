@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from riskloom.models.fitting import MODEL_INPUTS, NothingToLearn, fit, forest, logistic, score
 from riskloom.models.metrics import evaluate, metric_report
 from riskloom.plans.experiments.anomalies import anomaly_scores
+from riskloom.plans.experiments.explanations import alert_reasons
 from riskloom.plans.experiments.holdout import score_new_feeds, train_leak_free
+from riskloom.plans.experiments.per_source import train_source_models
+from riskloom.plans.experiments.promotion import retrain_and_promote
 from riskloom.plans.experiments.selection import (
     backtest,
     compare_classifiers,
@@ -20,13 +23,15 @@ from riskloom.plans.experiments.selection import (
     monthly_backtest,
     tune_forest,
 )
+from riskloom.plans.features.inputs import featured_history
 from riskloom.plans.lakehouse.gold import with_row_features
 from riskloom.schemas import MEASUREMENTS, PAYMENTS
 from riskloom.session import small_frame
 from riskloom.sources.lakehouse import Lakehouse
+from riskloom.sources.model_store import ModelStore
 from riskloom.sql import statement
 from tests.odd_rows import write_table
-from tests.support import frame, pairwise_auc, rows_of, sql_rows
+from tests.support import database, frame, pairwise_auc, rows_of, sql_rows
 
 
 def planted_history(rows: int) -> list[dict]:
@@ -159,6 +164,52 @@ def test_the_planted_input_matters_most(spark, history_data):
     assert sum(row.importance for row in ranking.values()) == pytest.approx(1)
 
 
+def test_the_planted_input_explains_the_alerts(spark, history_data, tmp_path):
+    featured, store = featured_history(spark, history_data), ModelStore(spark, str(tmp_path))
+    store.save(fit(featured))
+
+    foremost = alert_reasons(store, featured).where("place = 1")
+
+    assert rows_of(foremost.select("feature").distinct()) == [("amount",)]
+
+
+def test_the_better_model_serves_and_neither_saw_the_future(spark, training_data, tmp_path, caplog):
+    caplog.set_level("INFO", "riskloom")
+
+    contest = retrain_and_promote(spark, training_data, str(tmp_path)).collect()
+
+    def sizes(known_until, period):
+        past = database(training_data)
+        past.execute(f"CREATE TABLE known AS FROM txn_updates WHERE received_at < '{known_until}'")
+        past.execute("CREATE OR REPLACE VIEW txn_updates AS FROM known")
+        rows = past.sql(statement("merge_updates")).filter(f"fraud_label IN (0, 1) AND {period}")
+        return rows.aggregate("count(*), sum(fraud_label)").fetchone()
+
+    for row in contest:
+        assert (row.train_rows, row.train_frauds) == sizes(row.cutoff, f"ts < '{row.cutoff}'")
+        assert (row.test_rows, row.tp + row.fn) == sizes("9999-01-01", "ts >= '2018-12-01'")
+        assert f"{row.auc:.4f}" in caplog.text
+    winner = max(contest, key=lambda row: row.auc)
+    assert [row for row in contest if row.is_serving] == [winner]
+    serving, challenger = (ModelStore(spark, str(tmp_path / n)) for n in ("model", "challenger"))
+    is_challenger = serving.load().stages[-1].uid == challenger.load().stages[-1].uid
+    assert is_challenger == (winner.model == "challenger")
+
+
+def test_a_source_learns_from_its_own_columns_and_keeps_every_row(spark, training_data, tmp_path):
+    scored = train_source_models(spark, training_data, str(tmp_path)).toPandas()
+
+    usable = f"SELECT count(ts) FROM ({statement('labelled_features')})"
+    assert [(len(scored),)] == rows_of(sql_rows(training_data, usable))
+    assert scored.own_probability.between(0, 1).all()
+    metrics = Lakehouse(spark, str(tmp_path)).table("source_metrics").read().dropna().collect()
+    for row in metrics:
+        tested = scored[(scored.subset == "test") & (scored.source_tag == row.source_tag)]
+        assert row.auc == pytest.approx(pairwise_auc(tested[row.model], tested.fraud_label))
+    anon = {row.model: row.auc for row in metrics if row.source_tag == "ulb_benchmark"}
+    assert anon["own_probability"] > anon["shared_probability"]
+
+
 def test_no_payment_id_is_both_trained_and_tested_on(spark, training_data, tmp_path):
     scored = train_leak_free(spark, training_data, str(tmp_path)).toPandas()
 

@@ -1,5 +1,6 @@
 """The whole chain, stopped and resumed, and its command line."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from riskloom.plans.lakehouse.settings import Settings
 from riskloom.plans.lakehouse.stages import run_all_stages, run_stages
 from riskloom.sources.lakehouse import Lakehouse
 from riskloom.sql import statement
-from tests.support import rows_of, sql_rows
+from tests.support import delivered_feeds, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -38,15 +39,19 @@ def test_a_restart_repeats_no_finished_stage(lake, report):
     assert [stored.latest().number for stored in written] == [0] * len(written)
 
 
-def test_rows_are_accounted_for_from_bronze_to_alerts(training_data, report):
+def test_rows_are_accounted_for_from_bronze_to_alerts(training_data, lake, report):
     loaded = f"SELECT source_tag, sum(rows_loaded) FROM ({statement('ingest_bronze')}) GROUP BY 1"
+    cleaned = f"""SELECT source_tag, count(*), count_if(fraud_label = 1), count_if(fraud_label = 0)
+        FROM ({statement("clean_silver")}) GROUP BY 1"""
+    timed = dict(rows_of(lake.gold.read().where("ts IS NOT NULL").groupBy("source_tag").count()))
 
     assert {row[:2] for row in report} == set(rows_of(sql_rows(training_data, loaded)))
+    expected = delivered_feeds(training_data).sql(cleaned).fetchall()
+    assert {(row.source_tag, *row[2:5]) for row in report} == set(expected)
     for row in report:
-        assert row.bronze_rows >= row.silver_rows >= row.gold_legit_rows + row.silver_frauds
         copies = 5 * row.silver_frauds
         assert abs(row.gold_fraud_rows - copies) <= 5 * copies**0.5
-        assert row.gold_legit_rows + row.gold_fraud_rows >= row.scored_rows >= row.alert_rows
+        assert timed[row.source_tag] == row.scored_rows >= row.alert_rows
         assert row.overall == "PASS"
 
 
@@ -56,7 +61,7 @@ def test_a_rebuilt_stage_makes_only_later_ones_due(lake, report):
     assert run_stages(lake, names=["gold", "silver"]) == ["gold"]
 
 
-def test_a_changed_setting_repeats_its_own_stage_and_the_later_ones(spark, lake, report):
+def test_a_changed_setting_repeats_its_own_stage_and_the_later_ones(spark, lake, report, capsys):
     names = ["silver", "gold", "model", "scores"]
     run_stages(lake, names=names[:2])
 
@@ -65,15 +70,17 @@ def test_a_changed_setting_repeats_its_own_stage_and_the_later_ones(spark, lake,
     changed = ["--trees", "3", "--depth", "4", "--alert-threshold", "0.5"]
     main(["run", "--lakehouse", lake.root, *changed, "--stages", *names], spark)
 
+    assert re.search(r"weighted_f1 +[01]\.\d{4}\n", capsys.readouterr().out)
     assert lake.model.latest() == model
     assert lake.model.load().stages[-1].getNumTrees == 3
     assert lake.alerts.read().count() == lake.scores.read().where("prediction = 1").count() > 0
 
 
 def test_the_dashboard_and_the_schemas_are_shown(spark, lake, report, tmp_path, capsys):
-    main(["dashboard", "--lakehouse", lake.root], spark)
+    main(["dashboard", "--lakehouse", lake.root, "--export", str(tmp_path)], spark)
     assert "Prob 0." in capsys.readouterr().out
-    assert lake.table("dashboard/banner").read().first().alert_rows == lake.alerts.read().count()
+    banner = spark.read.parquet(str(tmp_path / "banner")).first()
+    assert banner.alert_rows == lake.alerts.read().distinct().count()
     main(["schemas", "--lakehouse", lake.root], spark)
     assert "tx_velocity" in capsys.readouterr().out
     assert main(["schemas", "--lakehouse", str(tmp_path)], spark) == 0
@@ -94,6 +101,8 @@ def test_stages_run_alone_from_the_command_line(spark, tmp_path):
     main(["run", "--lakehouse", root, "--outlier-amount", "1.5", "--stages", "silver"], spark)
 
     assert rows_of(Lakehouse(spark, root).silver.read().select("is_outlier")) == [(1,), (1,)]
+    main(["withdraw", "--lakehouse", root, "creditcard.csv"], spark)
+    assert Lakehouse(spark, root).gold.read().isEmpty()
 
 
 def test_a_job_can_save_its_result(spark, odd_data, tmp_path):

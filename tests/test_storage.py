@@ -1,9 +1,11 @@
-"""Stored tables: whole or not at all, changed in place, and honest about damage."""
+"""Stored tables: whole or not at all, changed by appending, and honest about damage."""
 
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,12 +14,11 @@ from riskloom.plans.lakehouse.audit import audit, serving_report, stored_schemas
 from riskloom.plans.lakehouse.silver import survivors
 from riskloom.plans.upkeep.reshaping import reshape
 from riskloom.schemas import PAYMENTS
-from riskloom.scratch import materialize, scratch_scope, shared_folder
+from riskloom.scratch import discard, materialize, scratch_scope, shared_folder
 from riskloom.session import concurrently, small_frame
-from riskloom.sources import periods
+from riskloom.sources.changes import ChangeTable
 from riskloom.sources.health import DAMAGED, MISSING, SOUND, read_table_or_empty
 from riskloom.sources.lakehouse import LAYER_SCHEMAS, Lakehouse
-from riskloom.sources.periods import PeriodTable
 from riskloom.sources.tables import SchemaMismatch, Table
 from riskloom.sources.versions import VersionedFolder, find_stored
 from tests.support import assert_same_rows, at, frame, rows_of
@@ -48,8 +49,8 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def by_day(spark, tmp_path):
-    stored = PeriodTable(spark, str(tmp_path / "by_day"), PAYMENTS)
-    stored.append(payments(spark, ("a", 0, 1.0), ("b", DAY, 2.0), (None, None, 3.0)))
+    stored = ChangeTable(spark, str(tmp_path / "by_day"), PAYMENTS, survivors)
+    stored.start_from(lambda: payments(spark, ("a", 0, 1.0), ("b", DAY, 2.0), (None, None, 3.0)))
     return stored
 
 
@@ -70,12 +71,31 @@ def test_a_failed_write_leaves_the_earlier_table(spark, table):
     assert table.read().count() == 1000
 
 
-def test_rows_stay_hidden_if_the_work_that_depends_on_them_fails(spark, table):
-    with pytest.raises(KeyboardInterrupt), table.replacing(spark.range(3)) as written:
-        assert written.count() == 3
-        raise KeyboardInterrupt
+@pytest.mark.parametrize("publishes_before_stop", [0, 1])
+def test_a_table_and_its_derived_sibling_agree_after_any_stop(spark, publishes_before_stop):
+    lake, publish = Lakehouse(spark), Table._publish
 
-    assert table.read().count() == 1000
+    def write(rows):
+        lake.scores.replace_along_with(spark.range(rows), lake.alerts, lambda r: r.where("id > 0"))
+
+    def counts():
+        return lake.scores.read().count(), lake.alerts.read().count()
+
+    def publish_or_stop(table, version):
+        if next(publishes) == publishes_before_stop:
+            raise KeyboardInterrupt
+        publish(table, version)
+
+    write(2)
+    for _ in range(2):
+        publishes = count()
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(Table, "_publish", publish_or_stop)
+            write(5)
+        assert counts() == (2, 1)
+    assert not {folder.name for folder in lake.alerts.leftovers()} & {*lake.alerts.latest().folders}
+    write(9)
+    assert counts() == (9, 8)
 
 
 def test_a_table_sees_what_another_writer_published(spark, table):
@@ -137,40 +157,46 @@ def test_a_folder_is_built_once_per_state(spark, tmp_path):
     assert names == [built[0], built[0], built[1]]
 
 
-def test_a_merge_leaves_other_periods_in_place(spark, by_day):
-    before = set(data_files(by_day))
+def test_changes_on_every_day_write_only_their_own_rows(spark, tmp_path):
+    def rows_per_file():
+        return {file: pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")}
 
-    by_day.merge(payments(spark, ("a", 0, 5.0), ("c", 60, 6.0), (None, None, 0.0)), survivors)
+    stored = ChangeTable(spark, str(tmp_path), PAYMENTS, survivors)
+    booked = [(f"p{n}", n * DAY / 100, 1.0) for n in range(1000)]
+    stored.start_from(lambda: payments(spark, *booked))
+    before = rows_per_file()
 
-    assert amounts(by_day) == {"a": 5.0, "b": 2.0, "c": 6.0, None: 3.0}
-    assert [f.parent.name for f in before & set(data_files(by_day))] == ["period=2019-03-10"]
+    stored.append(payments(spark, *((name, second, 2.0) for name, second, _ in booked[::100])))
 
+    assert before.items() <= rows_per_file().items()
+    assert sum(rows_per_file().values()) == 1010
+    assert rows_of(stored.read().groupBy("amount").count()) == [(2.0, 10), (1.0, 990)]
 
-def test_large_folders_are_rewritten_only_for_their_own_keys(spark, by_day, monkeypatch):
-    monkeypatch.setattr(periods, "SMALL_FOLDER_BYTES", 0)
-    before = set(data_files(by_day))
 
-    by_day.merge(payments(spark, ("late", 60, 4.0), (None, None, 7.0)), survivors)
-    by_day.replace_keys({"2019-03-10"}, payments(spark, ("b", DAY, 0.0)), payments(spark))
+def test_folding_keeps_the_rows_and_the_names_of_the_loads(spark, by_day):
+    by_day.append(payments(spark, ("a", 0, 5.0), ("c", 60, 6.0), (None, None, 0.0)), "week 1/2")
 
-    assert amounts(by_day) == {"a": 1.0, "late": 4.0, None: 7.0}
-    assert [f.parent.name for f in before & set(data_files(by_day))] == ["period=2019-03-09"]
+    by_day.fold()
+    by_day.append(payments(spark, ("d", 0, 1.0)), "week 1/2")
 
+    assert amounts(by_day) == {"a": 5.0, "b": 2.0, "c": 6.0, None: 3.0}
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(by_day)) == 4
 
-def test_small_appends_do_not_pile_up(spark, by_day, monkeypatch):
-    monkeypatch.setattr(periods, "MAX_SMALL_FOLDERS", 2)
 
-    for n in range(4):
-        by_day.append(payments(spark, (f"new {n}", n, 0.0)))
+def test_a_failed_load_is_not_seen_and_can_be_sent_again(spark, by_day):
+    load = payments(spark, ("c", 0, 1.0), ("d", DAY, 2.0))
 
-    assert by_day.read().count() == 7
-    assert len(by_day.read_periods({"2019-03-09"}).inputFiles()) <= 2
+    with pytest.raises(PySparkException):
+        by_day.append(load.where(F.assert_true(F.col("amount") < 2).isNull()), "load")
 
+    assert (by_day.has("load"), by_day.read().count()) == (False, 3)
 
-def test_periods_within_reach_are_found(spark, by_day):
-    rows = payments(spark, ("a", DAY - 10, 0.0), ("b", None, 0.0))
 
-    assert by_day.periods_of(rows, reach_seconds=10) == {"2019-03-09", "2019-03-10", "undated"}
+@pytest.mark.parametrize(("reach", "found"), [(9, {"a", None}), (10, {"a", "b", None})])
+def test_only_the_days_within_reach_are_read(spark, by_day, reach, found):
+    rows = payments(spark, ("x", DAY - 10, 0.0), ("y", None, 0.0))
+
+    assert {row.transaction_id for row in by_day.read_near(rows, reach).collect()} == found
 
 
 # The junk below is deliberate damage, made up for the test.
@@ -179,6 +205,7 @@ DAMAGES = {
     "cut short": lambda file: file.write_bytes(file.read_bytes()[:-9]),
     "lost": Path.unlink,
     "bad version": lambda file: next(file.parents[1].glob("_versions/*.json")).write_text("{"),
+    "no version": lambda file: next(file.parents[1].glob("_versions/*.json")).unlink(),
 }
 
 
@@ -254,6 +281,17 @@ def test_a_scope_frees_the_copies_of_its_threads_and_no_others(spark):
     assert earlier.count() == 2
 
 
+def test_a_kept_copy_outlives_its_scope_until_it_is_discarded(spark):
+    with scratch_scope() as keep:
+        copy = keep(materialize(spark.range(3)))
+    file = Path(urlparse(copy.inputFiles()[0]).path)
+    assert copy.count() == 3
+
+    discard(copy)
+
+    assert not file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 

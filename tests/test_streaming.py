@@ -1,7 +1,9 @@
-"""Streams that are stopped again and again end with the result of one batch over all rows."""
+"""Streams that are stopped, and get more input meanwhile, end as one batch over all rows would."""
 
 from contextlib import suppress
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,44 +13,69 @@ from riskloom.models.fitting import score
 from riskloom.operators import hot_keys
 from riskloom.plans.lakehouse.gold import with_features
 from riskloom.plans.lakehouse.silver import clean, harmonise, read_feeds
-from riskloom.schemas import SCORES
-from riskloom.sources import periods
+from riskloom.schemas import INPUT_TABLES, SCORES
+from riskloom.sources.changes import ChangeTable
 from riskloom.sources.feeds import CARD
 from riskloom.sources.lakehouse import Lakehouse
 from riskloom.sources.tables import Table
 from riskloom.sql import has_statement, statement
+from riskloom.streaming.replay import replay_input
+from riskloom.streaming.scoring import ScoringStream
+from riskloom.streaming.velocity import VelocityStream, stream_velocity
 from tests.support import assert_matches_sql, assert_same_rows, sql_rows, without_generated_ids
 
 STATED = [name for name in all_jobs() if name.startswith("stream_") and has_statement(name)]
 STOPPED_BATCH = 1
 
 
+def deliver(source: str, target: Path, numbers: range, files: int) -> str:
+    """Deal every input table's rows into that many files, and let some of these arrive."""
+    for name in INPUT_TABLES:
+        rows, folder = pq.read_table(f"{source}/{name}.parquet"), target / f"{name}.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        for number in numbers:
+            pq.write_table(rows[number::files], folder / f"part [{number}] 100%.parquet")
+    return str(target)
+
+
 @pytest.fixture
 def run_with_stops(spark, odd_data, tmp_path, monkeypatch):
-    """Run a job so that it stops after each table that takes the second batch, and restart it.
+    """Run a job on half of its input until it stops, then on all of it until it ends.
 
-    Every folder counts as large, so only those that hold a changed key are rewritten, and a few
-    rows make a key hot.
+    It stops after each table that takes the second batch. A few rows make a key hot.
     """
-    monkeypatch.setattr(periods, "SMALL_FOLDER_BYTES", 0)
     monkeypatch.setattr(hot_keys, "HOT_MIN_ROWS", 5)
-    publish, stops = Table._publish, []
+    append_rows, append_changes, stops = Table.append, ChangeTable.append, set()
 
-    def publish_then_stop(table, after, folders, layout, marks):
-        publish(table, after, folders, layout, marks)
-        if STOPPED_BATCH in marks.values():
-            stops.append(table.location.name)
+    def stop_once(location):
+        if location.path not in stops:
+            stops.add(location.path)
             raise RuntimeError("Stopped on purpose.")
 
-    monkeypatch.setattr(Table, "_publish", publish_then_stop)
+    def rows_then_stop(table, rows, marks):
+        append_rows(table, rows, marks)
+        if STOPPED_BATCH in marks.values():
+            stop_once(table.location)
+
+    def changes_then_stop(table, rows, load):
+        append_changes(table, rows, load)
+        if load.endswith(f".{STOPPED_BATCH}"):
+            stop_once(table.storage.location)
+
+    monkeypatch.setattr(Table, "append", rows_then_stop)
+    monkeypatch.setattr(ChangeTable, "append", changes_then_stop)
 
     def run(name):
-        for _ in range(5):
+        def start(files):
+            data_dir = deliver(odd_data, tmp_path / "input", files, 2)
+            return all_jobs()[name](spark, data_dir, str(tmp_path))
+
+        with pytest.raises(StreamingQueryException, match="Stopped on purpose"):
+            start(range(1))
+        for _ in range(4):
             with suppress(StreamingQueryException):
-                result = all_jobs()[name](spark, odd_data, str(tmp_path))
-                assert stops and len(stops) == len(set(stops))
-                return result
-        return all_jobs()[name](spark, odd_data, str(tmp_path))
+                return start(range(1, 2))
+        return start(range(0))
 
     return run
 
@@ -69,10 +96,29 @@ def test_streamed_scores_equal_scoring_the_whole_feed(spark, run_with_stops, odd
     streamed = run_with_stops("stream_score_alerts")
 
     lake = Lakehouse(spark, str(tmp_path))
+    model = lake.model.load()
     cards = with_features(clean(harmonise(read_feeds(spark, odd_data, CARD))))
-    at_once = score(lake.model.load(), cards).withColumn("is_alert", is_alert())
-    alerts = lake.table("card_alerts").read()
+    at_once = score(model, cards).withColumn("is_alert", is_alert())
+    alerts = ScoringStream(spark, model, lake.root).alerts.read().select(*SCORES.names)
     assert_same_rows(streamed, at_once.select(*streamed.columns))
     assert_same_rows(alerts, at_once.where("is_alert").select(*SCORES.names))
     assert not alerts.isEmpty()
     assert lake.model.latest().number == 0
+
+
+@pytest.mark.parametrize("first_files", [2, 5])
+def test_a_finished_stream_takes_up_a_new_file(spark, odd_data, tmp_path, first_files):
+    for numbers in (range(first_files), range(first_files, first_files + 1), range(0)):
+        data_dir = deliver(odd_data, tmp_path / "input", numbers, first_files + 1)
+        counts = stream_velocity(spark, data_dir, str(tmp_path))
+
+    assert_matches_sql(counts, statement("stream_velocity"), odd_data)
+
+
+def test_batches_are_bounded_by_bytes(spark, odd_data, tmp_path):
+    counter = VelocityStream(spark, str(tmp_path))
+    data_dir = deliver(odd_data, tmp_path / "input", range(7), 7)
+
+    counter.catch_up(replay_input(counter, data_dir, "txn_history", batch_bytes=100))
+
+    assert counter.counts.load_count() == 7

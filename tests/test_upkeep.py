@@ -1,19 +1,23 @@
 """Stored tables end up the same however their changes are cut, ordered or repeated."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.plans.lakehouse.silver import harmonise, read_feeds
+from riskloom.plans.upkeep import withdrawals
 from riskloom.plans.upkeep.loads import PaymentStore, daily_totals
 from riskloom.plans.upkeep.updates import Books
 from riskloom.plans.upkeep.velocities import VelocityStore
+from riskloom.plans.upkeep.withdrawals import retract_deliveries
 from riskloom.schemas import PAYMENTS
-from riskloom.sources import periods
 from riskloom.sources.inputs import read_input
+from riskloom.sources.lakehouse import Lakehouse
 from riskloom.sql import statement
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     database,
+    delivered_feeds,
     frame,
     sql_rows,
     without_generated_ids,
@@ -26,7 +30,7 @@ def halves_with_one_repeated(updates):
 
 
 def test_loads_merge_into_the_silver_of_all_feeds(spark, odd_data, tmp_path):
-    store = PaymentStore(spark, str(tmp_path), "month")
+    store = PaymentStore(spark, str(tmp_path))
     store.start_from(frame(spark, PAYMENTS, []))
     rows = harmonise(read_feeds(spark, odd_data))
     # Cutting at random puts rivals, and identical anonymised rows, into different loads.
@@ -44,20 +48,17 @@ def test_loads_merge_into_the_silver_of_all_feeds(spark, odd_data, tmp_path):
     assert daily_totals(store.table.read()).agg(F.sum("payments")).first()[0] == expected.num_rows
 
 
-def test_an_older_update_never_undoes_a_newer_one(spark, odd_data, tmp_path, monkeypatch):
-    monkeypatch.setattr(periods, "SMALL_FOLDER_BYTES", 0)
-
+def test_an_older_update_never_undoes_a_newer_one(spark, odd_data, tmp_path):
     for updates in halves_with_one_repeated(read_input(spark, odd_data, "txn_updates")):
-        books = Books(spark, str(tmp_path), "month")
+        books = Books(spark, str(tmp_path))
         books.start_from(read_input(spark, odd_data, "txn_history"))
         books.apply(updates)
 
     assert_matches_sql(books.payments(), statement("merge_updates"), odd_data)
 
 
-def test_stored_velocities_equal_a_full_rebuild(spark, odd_data, tmp_path, monkeypatch):
-    monkeypatch.setattr(periods, "SMALL_FOLDER_BYTES", 0)
-    store = VelocityStore(spark, str(tmp_path), "month")
+def test_stored_velocities_equal_a_full_rebuild(spark, odd_data, tmp_path):
+    store = VelocityStore(spark, str(tmp_path))
     store.start_from(read_input(spark, odd_data, "txn_history"))
 
     for updates in halves_with_one_repeated(read_input(spark, odd_data, "txn_updates")):
@@ -69,3 +70,29 @@ def test_stored_velocities_equal_a_full_rebuild(spark, odd_data, tmp_path, monke
     expected = rebuild.sql(statement("cell_velocity")).select("transaction_id, ts, tx_velocity")
     assert_same_rows(store.velocities(), expected.to_arrow_table())
     assert changes.isEmpty()
+
+
+def test_a_stopped_withdrawal_ends_as_a_build_without_the_files(spark, training_data, tmp_path):
+    run_stages = withdrawals.run_stages
+
+    def stop_before_repair(lake, landing=None, names=(), **options):
+        if landing is None:
+            raise KeyboardInterrupt
+        run_stages(lake, landing, names, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(withdrawals, "run_stages", stop_before_repair)
+        retract_deliveries(spark, training_data, str(tmp_path))
+    report = retract_deliveries(spark, training_data, str(tmp_path))
+
+    faulty = f"SELECT file_path FROM ({statement('header_drift')}) WHERE len(missing) > 0"
+    figures = f"""SELECT source_tag, CAST(ts AS DATE), count(*), count(*) FILTER (fraud_label = 1),
+        sum(amount), CAST(sum(if(fraud_label = 0, tx_velocity, 0)) AS BIGINT)
+        FROM ({statement("featured_silver")}) GROUP BY ALL"""
+    for side, kept in (("before", "true"), ("after", f"file_path NOT IN ({faulty})")):
+        own = [name for name in report.columns if name.endswith(side)]
+        found = report.where(f"payments_{side} > 0").select("source_tag", "txn_date", *own)
+        assert_same_rows(found, delivered_feeds(training_data, kept).sql(figures).to_arrow_table())
+    withdrawn = Lakehouse(spark, str(tmp_path)).withdrawn.read()
+    assert_same_rows(withdrawn, sql_rows(training_data, faulty))
+    assert not report.where("payments_after < payments_before").isEmpty()
