@@ -1,6 +1,6 @@
 """Words, rolling hashes and runs over whole slices of text, without a Python loop."""
 
-from functools import cache, cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ WORD_BYTES = bytes(
 # Any odd multiplier has an inverse modulo 2**64. This one is 2**64 over the golden ratio.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
+_WORDS_AT_ONCE = 1 << 16
 
 
 def packed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,17 +99,20 @@ class Words:
         self.counts = np.diff(self.offsets)
         self.owners = owners_of(self.offsets)
 
-    @cached_property
-    def _hasher(self) -> SpanHasher:
-        return SpanHasher(self._bytes)
-
     @cached_property
     def hashes(self) -> np.ndarray:
-        return self._hasher.between(self.starts, self.ends)
-
-    def stem_hashes(self, length: int) -> np.ndarray:
-        """The hashes of each word's first ``length`` bytes."""
-        return self._hasher.between(self.starts, np.minimum(self.ends, self.starts + length))
+        return self.stem_hashes(len(self._bytes))[0]
+
+    def stem_hashes(self, *lengths: int) -> np.ndarray:
+        """Per length, the hashes of that many bytes at the start of each word."""
+        hashes = np.zeros((len(lengths), len(self.starts)), np.uint64)
+        for first in range(0, len(self.starts), _WORDS_AT_ONCE):
+            some, origin = slice(first, first + _WORDS_AT_ONCE), self.starts[first]
+            starts, ends = self.starts[some] - origin, self.ends[some] - origin
+            hasher = SpanHasher(self._bytes[origin : origin + ends[-1]])
+            for row, length in enumerate(lengths):
+                hashes[row, some] = hasher.between(starts, np.minimum(ends, starts + length))
+        return hashes
 
     def spelled(self, first: int, end: int) -> bytes:
         """The words from ``first`` up to ``end``, with one blank between them."""
@@ -117,7 +121,7 @@ class Words:
         return b" ".join(self._content[self.starts[first] : self.ends[end - 1]].split())
 
 
-@cache
+@lru_cache(maxsize=12)
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 

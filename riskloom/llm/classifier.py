@@ -7,6 +7,7 @@ much repeats. Stems are learned per criterion, as those most typical of the docu
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import SpanHasher, Words, changes, owners_of, packed
+from riskloom.llm.arrays import SpanHasher, Words, changes, packed
 from riskloom.llm.corpus import text_or_empty
 from riskloom.llm.workers import Columns, describe_texts, grouped
 from riskloom.scratch import materialize
@@ -41,7 +42,8 @@ _BYTE_GROUPS = (
 )
 # All other signs form one more group.
 _GROUP_OF_BYTE = np.array(
-    [[*(byte in group for group in _BYTE_GROUPS), True].index(True) for byte in range(256)]
+    [[*(byte in group for group in _BYTE_GROUPS), True].index(True) for byte in range(256)],
+    np.uint8,
 )
 _REPEAT_LENGTHS = (1, 2, 5)
 _SHAPE_SIZE = len(_BYTE_GROUPS) + 1 + len(_REPEAT_LENGTHS) + 2
@@ -182,9 +184,8 @@ def _flags(stems: pa.ListArray, sought: np.ndarray) -> np.ndarray:
 def _features(texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
     """Per text: its shape as shares between 0 and 1, and the distinct hashes of its stems."""
     content, offsets = packed(texts)
-    count, groups = len(texts), len(_BYTE_GROUPS) + 1
-    cells = owners_of(offsets) * groups + _GROUP_OF_BYTE.take(content)
-    mix = np.bincount(cells, minlength=count * groups).reshape(count, groups)
+    count, groups = len(texts), _GROUP_OF_BYTE[content]
+    mix = [np.bincount(groups[a:b], minlength=len(_BYTE_GROUPS) + 1) for a, b in pairwise(offsets)]
 
     words = Words(texts)
     phrases = SpanHasher(words.hashes)
@@ -202,7 +203,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
             np.column_stack([*repeats, stutters, np.ones(count)]) / (words.counts + 1)[:, None],
         ]
     )
-    hashes = np.concatenate([words.stem_hashes(length) for length in _STEM_BYTES])
+    hashes = words.stem_hashes(*_STEM_BYTES).ravel()
     owners, stems = _distinct_per_text(np.tile(words.owners, len(_STEM_BYTES)), hashes)
     return shapes, grouped(stems, owners, count)
 

@@ -4,7 +4,7 @@ Queries and candidates are dealt into blocks of bounded size, and each pair of b
 one task multiplies in 8-bit integers. What rounding took from each vector bounds the error of every
 product. A pair survives if its upper bound reaches the k-th best lower bound, and only survivors
 are recomputed in double precision. So no true neighbour is lost: the recall is one. Each tile gives
-a sorted list per query, and heaps merge these lists in rounds of bounded width.
+a sorted list per query, and heaps merge these lists in steps of bounded width.
 """
 
 import heapq

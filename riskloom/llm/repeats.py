@@ -14,7 +14,7 @@ corpus, so shards are formed by content:
    parts of all runs, and binary search finds there the windows that were alone in their shard.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -25,9 +25,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from riskloom.llm.arrays import SpanHasher, changes, packed, ranges, true_runs, window_minima
-from riskloom.llm.corpus import DOC_KEY, DOC_KEY_SCHEMA, keyed_texts, unused_name, with_findings
+from riskloom.llm.corpus import (
+    DOC_KEY,
+    DOC_KEY_SCHEMA,
+    keyed_texts,
+    text_or_empty,
+    unused_name,
+    with_findings,
+)
 from riskloom.llm.suffix_arrays import MAX_SHARD_BYTES, common_prefixes, sort_suffixes
-from riskloom.llm.workers import Columns, grouped, map_batches, map_texts, slices
+from riskloom.llm.workers import SLICE_BYTES, Columns, grouped, map_batches, map_texts, slices
 from riskloom.operators.hot_keys import join_stored
 from riskloom.scratch import discard, materialize
 from riskloom.session import shuffle_tasks
@@ -45,7 +52,7 @@ _SHARD_REPORT = f"""shard bigint,
     layout struct<{DOC_KEY_SCHEMA}, offset int, at int>,
     repeated struct<start int, end int>,
     run struct<range bigint, settled binary, lonely binary, places array<int>>"""
-_NO_REPORT = ("layout", "repeated", "run")
+_REPORT_KINDS = ("layout", "repeated", "run")
 
 
 def repeated_spans(
@@ -102,7 +109,7 @@ def cut_repeats(
     narrow = docs.select("doc_id", "text")
     found = with_findings(narrow, repeated_spans(narrow, length, shard_bytes), "found")
     spans = F.coalesce("found.spans", F.array())
-    kept = F.array_join(_between(F.coalesce("text", F.lit("")), spans), "")
+    kept = _on_bytes(text_or_empty(), lambda content: _outside(content, spans))
     return found.select("doc_id", spans.alias("spans"), kept.cast("binary").alias("kept"))
 
 
@@ -115,7 +122,7 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """
     found = unused_name(docs.columns, "found")
     text, spans = F.col("text"), F.col(found)["spans"]
-    rest = F.array_join(_between(text, _within_characters(text, spans)), "")
+    rest = _on_bytes(text, lambda content: _outside(content, _within_characters(content, spans)))
     return (
         with_findings(docs, repeated_spans(docs, length), found)
         .withColumn("text", F.when(spans.isNull(), text).otherwise(rest))
@@ -127,9 +134,9 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
 def _stretches_to_sort(texts: DataFrame, length: int, longest: int) -> DataFrame:
     """The stored stretches of text whose windows have an anchor that occurs more than once."""
     pieces = materialize(
-        map_texts(
+        map_batches(
             texts,
-            partial(_anchored_pieces, length, longest),
+            partial(_pieces_of_texts, length, longest),
             f"{DOC_KEY_SCHEMA}, start int, windows int, anchor bigint, places int",
         )
     )
@@ -153,18 +160,31 @@ def _stretches_to_sort(texts: DataFrame, length: int, longest: int) -> DataFrame
     return stretches
 
 
-def _anchored_pieces(length: int, longest: int, batch: pa.RecordBatch) -> Columns:
-    """Runs of windows with one anchor, and at how many ``places`` they find it.
-
-    A piece also ends at each multiple of ``longest``, so that stretches can end there.
-    """
+def _pieces_of_texts(
+    length: int, longest: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """Work on overlapping segments of ``longest`` windows, so that no text is too long."""
+    for some in slices(batches, SLICE_BYTES):
+        segments = [
+            (row, offset, text[offset : offset + longest + length - 1])
+            for row, text in enumerate(some["text"].to_pylist())
+            for offset in range(0, len(text) - length + 1, longest)
+        ]
+        rows, offsets, texts = map(pa.array, zip(*segments, strict=True))
+        keys = some.select(DOC_KEY).take(rows)
+        cut = keys.append_column("offset", offsets).append_column("text", texts)
+        yield from map(partial(_anchored_pieces, length), slices([cut], 2 * SLICE_BYTES))
+
+
+def _anchored_pieces(length: int, batch: pa.RecordBatch) -> Columns:
+    """Runs of windows with one anchor, and at how many ``places`` they find it."""
     content, offsets = packed(batch["text"])
     anchor_bytes = (length + 1) // 2
     hashes = SpanHasher(content).sliding(anchor_bytes)
     chosen = window_minima(hashes, length - anchor_bytes + 1)
     ends = offsets[1:] - length + 1
     borders = np.zeros(len(chosen) + 1, bool)
-    borders[np.concatenate([ends, *map(partial(np.arange, step=longest), offsets, ends)])] = True
+    borders[offsets[:-1]] = borders[ends] = True
 
     # A step is where the windows move on to another place; a piece joins steps with equal hashes.
     steps = np.flatnonzero(changes(chosen) | borders[:-1])
@@ -175,7 +195,7 @@ def _anchored_pieces(length: int, longest: int, batch: pa.RecordBatch) -> Column
     inside = starts < ends[rows]
     return {
         **{name: batch[name].take(rows[inside]) for name in DOC_KEY},
-        "start": (starts - offsets[rows])[inside],
+        "start": (starts - offsets[rows] + batch["offset"].to_numpy()[rows])[inside],
         "windows": np.diff(starts, append=len(chosen))[inside],
         "anchor": anchors[firsts][inside].view(np.int64),
         "places": np.diff(firsts, append=len(steps))[inside],
@@ -211,7 +231,7 @@ def _report_shards(
     for shard, stretches in enumerate(slices(batches, shard_bytes), first_shard):
         for kind, fields in _examine_shard(length, range_count, stretches).items():
             rows = pa.RecordBatch.from_pydict(fields).to_struct_array()
-            blank = dict.fromkeys(_NO_REPORT, pa.nulls(len(rows)))
+            blank = dict.fromkeys(_REPORT_KINDS, pa.nulls(len(rows)))
             yield {"shard": np.full(len(rows), shard), **blank, kind: rows}
 
 
@@ -316,22 +336,27 @@ def _joined_up(spans: Column) -> Column:
     return F.zip_with(opening, closing, lambda first, last: first.withField("end", last.end))
 
 
-def _between(text: Column, spans: Column) -> Column:
-    """The parts of a text before, between and after spans of its bytes."""
-    content = text.cast("binary")
-    return F.zip_with(
+def _on_bytes(text: Column, work: Callable[[Column], Column]) -> Column:
+    """Hold the text's bytes in a lambda variable, or Spark would copy them anew for every span."""
+    return F.transform(F.array(text.cast("binary")), work)[0]
+
+
+def _outside(content: Column, spans: Column) -> Column:
+    """What lies before, between and after spans of bytes, joined into a string."""
+    parts = F.zip_with(
         F.array_prepend(spans["end"], 0),
         F.array_append(spans["start"], F.length(content)),
         lambda start, end: F.substring(content, start + 1, end - start).cast("string"),
     )
+    return F.array_join(parts, "")
 
 
-def _within_characters(text: Column, spans: Column) -> Column:
+def _within_characters(content: Column, spans: Column) -> Column:
     """Narrow spans of bytes to the characters that they cover whole."""
 
     def border(at: Column, step: int) -> Column:
         def begins_character(place: Column) -> Column:
-            byte = F.substring(text.cast("binary"), place + 1, 1)
+            byte = F.substring(content, place + 1, 1)
             return ~byte.between(F.lit(b"\x80"), F.lit(b"\xbf"))
 
         return F.coalesce(F.get(F.filter(F.sequence(at, at + 3 * step), begins_character), 0), at)

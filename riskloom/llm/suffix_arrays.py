@@ -24,7 +24,7 @@ class SuffixArray(NamedTuple):
 def sort_suffixes(text: np.ndarray, depth: int) -> SuffixArray:
     """Sort the suffixes by at least their first ``depth`` bytes (Larsson and Sadakane, 2007).
 
-    Suffixes that agree so far form a group, ranked by its first place in the order. Each round
+    Suffixes that agree so far form a group, ranked by its first place in the order. Each pass
     sorts the members of every group by the rank of the suffix that follows the agreed bytes, which
     doubles the sorted length. A suffix that is alone in its group is never touched again.
     """
