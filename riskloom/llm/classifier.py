@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.draws import DEFAULT_SEED, uniform
 from riskloom.llm.arrays import SpanHasher, Words, changes, packed
 from riskloom.llm.corpus import text_or_empty
 from riskloom.llm.workers import Columns, describe_texts, grouped
@@ -73,12 +74,14 @@ def fit_classifiers(
     criteria = labels.drop("doc_id").columns
     verdicts = [f"passes_{number}" for number in range(len(criteria))]
     agreed = [F.bool_and(verdict).alias(verdict) for verdict in verdicts]
+    draw = uniform(["doc_id"], DEFAULT_SEED, "examples")
     sample = (
         labels.select("doc_id", *criteria)
         .toDF("doc_id", *verdicts)
+        .where(draw * labels.count() < 2 * max_examples)
         .groupBy("doc_id")
         .agg(*agreed)
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .orderBy(draw, "doc_id")
         .limit(max_examples)
     )
     texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))

@@ -114,11 +114,10 @@ def fingerprint_links(
         raise ValueError(f"The keys cover up to {golay.MAX_DISTANCE} bits, not {max_distance}.")
     if bucket_size < 2**max_distance:
         raise ValueError(f"Buckets cannot be split below {2**max_distance} fingerprints.")
-    keys = map_batches(fingerprints, _with_keys, "key bigint, fingerprint bigint")
+    keys = materialize(map_batches(fingerprints, _with_keys, "key bigint, fingerprint bigint"))
     verify = partial(_spanning_links, max_distance)
     links = []
     while True:
-        keys = materialize(keys)
         crowded = materialize(_crowded_buckets(keys, bucket_size, max_distance + 1))
         placed = join_stored(keys, crowded, ["key"], ["fingerprint"], "left")
         buckets = (
@@ -132,9 +131,10 @@ def fingerprint_links(
         if crowded.isEmpty():
             discard(keys)
             return union_all(links)
-        keys = placed.select("key", "fingerprint", F.explode("masks").alias("mask")).selectExpr(
-            "xxhash64(key, mask, fingerprint & mask) AS key", "fingerprint"
-        )
+        masked = placed.select("key", "fingerprint", F.explode("masks").alias("mask"))
+        finer = masked.selectExpr("xxhash64(key, mask, fingerprint & mask) AS key", "fingerprint")
+        coarser, keys = keys, materialize(finer)
+        discard(coarser)
 
 
 def _crowded_buckets(keys: DataFrame, bucket_size: int, parts: int) -> DataFrame:

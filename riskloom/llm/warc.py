@@ -52,8 +52,8 @@ def write_warc(
 
     A capture is a request, a response and a metadata record that holds the ``page-id``. Among equal
     payloads of at least ``min_revisit_bytes``, only the page with the largest id stores its own;
-    the others get a revisit record that refers to it. Spark's committer publishes the files, so a
-    retried task leaves no doubles.
+    the others get a revisit record that refers to it. Spark's committer names and publishes the
+    files, so a retried task leaves no doubles.
 
     Null html is an empty payload. A null URL is written as ``about:blank``. A null id ranks lowest
     and gets no field, and equal ids rank by URL. Repeated rows are the same capture written again.
