@@ -76,8 +76,9 @@ def metric_report(evaluation: DataFrame) -> DataFrame:
     """One row per ``metric`` of an evaluation: its ``value``, or the ``problem`` with it."""
     metrics = [*WEIGHTED_METRICS, *FRAUD_METRICS, "auc"]
     nothing_tested = F.col("frauds") + F.col("legit") == 0
+    short = F.when(F.least("frauds", "legit") == 0, "test").otherwise("training")
     problem = F.when(nothing_tested, "there are no test rows").when(
-        F.col("value").isNull(), "the training or test rows hold only one class"
+        F.col("value").isNull(), F.format_string("the %s rows hold only one class", short)
     )
     return evaluation.unpivot(["frauds", "legit"], metrics, "metric", "value").select(
         "metric", F.when(~nothing_tested, F.col("value")).alias("value"), problem.alias("problem")

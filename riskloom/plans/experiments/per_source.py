@@ -43,7 +43,7 @@ def train_per_source(lake: Lakehouse, feeds: FeedRows) -> DataFrame:
 
     The test ROC areas per source and model are logged, and stored as ``source_metrics``.
     """
-    carried = [name for feed in feeds for name in _CARRIED[feed]]
+    carried = [feed.name for feed in feeds]
     featured = with_features(materialize(clean(harmonise(feeds, _CARRIED))), kept=carried)
     examples = materialize(usable(featured).withColumn("subset", side_of_split()))
     shared = score(fit_oversampled(examples.where(F.col("subset") == TRAIN)), examples)
@@ -73,7 +73,8 @@ def train_source_models(
 def _with_own_model(lake: Lakehouse, examples: DataFrame, feed: Feed, rows: DataFrame) -> DataFrame:
     """A source's examples with ``own_probability``, which is null if it has only one class."""
     of_source = examples.where(F.col("source_tag") == feed.source_tag)
-    own = materialize(_with_past(of_source, feed, rows))
+    unpacked = of_source.select("*", f"{feed.name}.*").drop(*(other.name for other in _CARRIED))
+    own = materialize(_with_past(unpacked, feed, rows))
     training = own.where(F.col("subset") == TRAIN)
     if not all(class_sizes(training)):
         return own.withColumn("own_probability", F.lit(None).cast("double"))

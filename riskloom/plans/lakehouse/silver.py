@@ -38,14 +38,13 @@ def harmonise(feeds: FeedRows, carried: Mapping[Feed, Sequence[str]] | None = No
     """Bring feeds, as tables or streams, into the common payment columns. No row is dropped.
 
     Anonymised rows carry a fingerprint of their values as id until :func:`give_ids` completes it.
-    ``carried`` names columns of each feed that go along unchanged.
+    ``carried`` names columns of each feed that go along, in a struct that is named after the feed.
     """
 
     def mapped(feed: Feed, rows: DataFrame) -> DataFrame:
-        own = carried[feed] if carried else ()
-        schema = StructType([*PAYMENTS, *(feed.schema[name] for name in own)])
-        tag = F.lit(feed.source_tag).alias("source_tag")
-        return rows.select(*_MAPPINGS[feed](), tag, *own).to(schema)
+        own = [F.struct(*carried[feed]).alias(feed.name)] if carried else []
+        rows = rows.select(*own, *_MAPPINGS[feed](), F.lit(feed.source_tag).alias("source_tag"))
+        return rows.to(StructType([*PAYMENTS, *rows.schema[: len(own)]]))
 
     return union_all(mapped(feed, rows) for feed, rows in feeds.items())
 

@@ -46,7 +46,7 @@ class VelocityStore:
         Velocities are recomputed only in the cells and hours that a payment entered or left. An
         update that changes just a label or an amount moves nothing.
         """
-        stored = self.table.read_near(updates, VELOCITY_HORIZON)
+        stored = self.table.read(self.table.days_near(updates, VELOCITY_HORIZON))
         named = updates.select(*PAYMENT_KEY).distinct()
         before = materialize(join_nulls_equal(stored, named, PAYMENT_KEY, "left_semi"))
         offered = union_all([before, update_entries(updates).to(_STORED)]).drop("tx_velocity")

@@ -49,19 +49,20 @@ def own_folder(parent: Location, purpose: str) -> Iterator[Location]:
         _remove(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them back without their lineage.
 
     Unlike a checkpoint, the Parquet copy lets later steps prune columns and plan with its real
     size. It lasts to the end of the enclosing :func:`scratch_scope`, or else of the application.
     The shuffle files that led to it are given up at once, since nothing is recomputed from them.
+    ``reader`` is the session that reads the copy, if not that of the rows.
     """
     spark = rows.sparkSession
     folder = Location(spark, scratch_folder(spark, "rows"))
     _COPIES_IN_SCOPE.get([]).append(folder)
     with setting(spark, _DROP_SHUFFLE_FILES, "true"):
         rows.write.mode("append").parquet(folder.path)
-    copy = spark.read.schema(rows.schema).parquet(folder.path)
+    copy = (reader or spark).read.schema(rows.schema).parquet(folder.path)
     _FOLDER_OF_COPY[copy] = folder
     return copy
 

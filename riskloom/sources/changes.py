@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from riskloom.operators.duplicates import keep_greatest
 from riskloom.operators.joins import join_nulls_equal
 from riskloom.schemas import PAYMENT_KEY
-from riskloom.session import as_struct
+from riskloom.session import as_struct, setting
 from riskloom.sources.storage import Location
 from riskloom.sources.versions import VersionedFolder
 
@@ -21,6 +21,8 @@ REVISION = "revision"
 
 _BASE = "base"
 
+Days = Collection[date | None]
+
 
 class ChangeTable:
     """Plain Parquet in folders ``load=NAME/day=DATE``. A load writes its own rows and no others.
@@ -62,13 +64,18 @@ class ChangeTable:
         if not self.load_count():
             self.append(rows(), _BASE)
 
-    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
-        """The resolved rows, of some days or of all. Only keys with a change are resolved."""
+    def entries(self, days: Days | None = None) -> DataFrame:
+        """All that was appended, on some days or on all, unresolved and with its ``load``."""
         layout = StructType(list(self.schema)).add("load", "string").add("day", "date")
         rows = self.spark.read.schema(layout).parquet(self.storage.current().path)
-        if days is not None:
-            day = F.col("day")
-            rows = rows.where(day.isin([*filter(None, days)]) | day.isNull() & F.lit(None in days))
+        if days is None:
+            return rows
+        day = F.col("day")
+        return rows.where(day.isin([*filter(None, days)]) | day.isNull() & F.lit(None in days))
+
+    def read(self, days: Days | None = None) -> DataFrame:
+        """The resolved rows, of some days or of all. Only keys with a change are resolved."""
+        rows = self.entries(days)
         is_base = F.col("load") == _BASE
         base, changes = (rows.where(part).select(self.schema.names) for part in (is_base, ~is_base))
         if not self.has(_BASE):
@@ -78,11 +85,11 @@ class ChangeTable:
         untouched = join_nulls_equal(base, changed, self.keys, "left_anti")
         return untouched.unionByName(self.resolve(rivals))
 
-    def read_near(self, rows: DataFrame, seconds: int) -> DataFrame:
-        """Read the days that come within that many seconds, at most a day, of one of ``rows``."""
+    def days_near(self, rows: DataFrame, seconds: int) -> Days:
+        """The days that come within that many seconds, at most a day, of one of ``rows``."""
         time, reach = F.col(self.time_column), F.expr(f"INTERVAL {seconds} SECONDS")
         days = F.explode(F.array(time - reach, time, time + reach).cast("array<date>"))
-        return self.read({day for (day,) in rows.select(days).distinct().collect()})
+        return {day for (day,) in rows.select(days).distinct().collect()}
 
     def fold(self) -> None:
         """Replace all loads by their resolved rows. Their names stay, as empty folders."""
@@ -96,10 +103,15 @@ class ChangeTable:
         self.storage.replace(fill)
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        days = {"day": F.col(self.time_column).cast("date")} if self.time_column else {}
-        # Rebalancing gives a quiet day one file, and splits a busy one over many tasks.
-        balanced = rows.to(self.schema).withColumns(days).hint("rebalance", *days)
-        balanced.write.partitionBy(*days).parquet(folder.path)
+        rows = rows.to(self.schema)
+        if self.time_column is None:
+            rows.hint("rebalance").write.parquet(folder.path)
+            return
+        # Rebalancing gives a quiet day one file, and splits a busy one over many tasks. A small
+        # file takes as long to open as a large one, so quiet days are spread over all cores.
+        dated = rows.withColumn("day", F.col(self.time_column).cast("date"))
+        with setting(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+            dated.hint("rebalance", "day").write.partitionBy("day").parquet(folder.path)
 
 
 def last_revisions(payments: DataFrame) -> DataFrame:

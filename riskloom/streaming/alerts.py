@@ -63,7 +63,7 @@ class ChargebackMatchStream(StreamJob):
 
     @cached_property
     def matches(self) -> ChangeTable:
-        return self._table("confirmed_alerts", _MATCHES, lambda matches: matches)
+        return self._table("confirmed_alerts", _MATCHES, lambda matches: matches, time_column=None)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self.matches.append(rows, batch.name)

@@ -67,7 +67,8 @@ class StreamJob(ABC):
             query_id = json.loads((checkpoint / "metadata").read_text())["id"]
             with scratch_scope():
                 # Computed once, and in full even on a replay, so that the state store commits it.
-                self.apply(materialize(rows), Batch(query_id, number))
+                # The stream's own session may have adaptive execution switched off.
+                self.apply(materialize(rows, self.spark), Batch(query_id, number))
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(apply_batch).trigger(**trigger)

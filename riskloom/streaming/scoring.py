@@ -10,11 +10,12 @@ from pyspark.sql.types import StructType
 from riskloom.functions.risk import is_alert
 from riskloom.jobs import job
 from riskloom.models.fitting import score
+from riskloom.operators.duplicates import keep_greatest
 from riskloom.operators.joins import join_nulls_equal, union_all
 from riskloom.operators.velocity import VELOCITY_HORIZON, payments_near, with_velocity
 from riskloom.plans.experiments.holdout import save_history_model
 from riskloom.plans.lakehouse.gold import with_row_features
-from riskloom.plans.lakehouse.silver import fill_gaps, harmonise, survivors
+from riskloom.plans.lakehouse.silver import SURVIVOR_ORDER, fill_gaps, harmonise
 from riskloom.schemas import PAYMENT_KEY, PAYMENTS, SCORES
 from riskloom.scratch import materialize
 from riskloom.sources.changes import REVISION, ChangeTable, last_revisions
@@ -58,12 +59,13 @@ class ScoringStream(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         if self.scores.has(batch.name):
             return
-        known = materialize(self.scores.read_near(rows, VELOCITY_HORIZON).select(*PAYMENTS.names))
+        days = self.scores.days_near(rows, VELOCITY_HORIZON)
+        known = self.scores.entries(days).select(*PAYMENTS.names)
         restated = with_velocity(materialize(_affected(known, rows))).where("affected")
         rescored = score(self.model, with_row_features(restated))
         revised = rescored.withColumn(REVISION, F.lit(self.scores.load_count()))
         fresh = materialize(revised.select(*_SCORED_PAYMENTS.names))
-        alerted = self.alerts.read_near(rows, VELOCITY_HORIZON).select(*PAYMENT_KEY)
+        alerted = self.alerts.read(days).select(*PAYMENT_KEY)
         cleared = join_nulls_equal(fresh.where(~is_alert()), alerted, PAYMENT_KEY, "left_semi")
         # The scores go last: until they are stored, a replay revises the same payments.
         self.alerts.append(fresh.where(is_alert()).union(cleared), batch.name)
@@ -91,8 +93,18 @@ def _standing_alerts(scores: DataFrame) -> DataFrame:
 
 
 def _affected(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The payments, as they now stand, around every place that an arrival may enter or vacate."""
-    named = arrived.select(*PAYMENT_KEY).distinct()
-    rivals = union_all([join_nulls_equal(known, named, PAYMENT_KEY, "left_semi"), arrived])
-    # Each rival lies near its own place, so all of them meet when the survivors are chosen.
-    return survivors(payments_near(union_all([known, arrived]), rivals))
+    """The payments, as they now stand, around every place that an arrival may enter or vacate.
+
+    ``known`` holds outdated rows too. It is only scanned: just the few rows nearby are resolved.
+    """
+
+    def rows_of(payments: DataFrame) -> DataFrame:
+        keys = payments.select(*PAYMENT_KEY).distinct()
+        return join_nulls_equal(offered, keys, PAYMENT_KEY, "left_semi")
+
+    offered = union_all([known, arrived])
+    nearby = materialize(payments_near(offered, rows_of(arrived)))
+    # Of equal rows the one marked as nearby is kept. An unmarked survivor lies somewhere else.
+    rivals = union_all([nearby, rows_of(nearby)])
+    standing = keep_greatest(rivals, PAYMENT_KEY, [*SURVIVOR_ORDER, "affected"])
+    return standing.where("affected IS NOT NULL")

@@ -183,7 +183,7 @@ def test_the_better_model_serves_and_neither_saw_the_future(spark, training_data
         past.execute(f"CREATE TABLE known AS FROM txn_updates WHERE received_at < '{known_until}'")
         past.execute("CREATE OR REPLACE VIEW txn_updates AS FROM known")
         rows = past.sql(statement("merge_updates")).filter(f"fraud_label IN (0, 1) AND {period}")
-        return rows.aggregate("count(*), sum(fraud_label)").fetchone()
+        return rows.aggregate("count(*), sum(fraud_label)").fetchall()[0]
 
     for row in contest:
         assert (row.train_rows, row.train_frauds) == sizes(row.cutoff, f"ts < '{row.cutoff}'")

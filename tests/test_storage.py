@@ -196,7 +196,9 @@ def test_a_failed_load_is_not_seen_and_can_be_sent_again(spark, by_day):
 def test_only_the_days_within_reach_are_read(spark, by_day, reach, found):
     rows = payments(spark, ("x", DAY - 10, 0.0), ("y", None, 0.0))
 
-    assert {row.transaction_id for row in by_day.read_near(rows, reach).collect()} == found
+    near = by_day.read(by_day.days_near(rows, reach))
+
+    assert {row.transaction_id for row in near.collect()} == found
 
 
 # The junk below is deliberate damage, made up for the test.
