@@ -99,7 +99,7 @@ def test_a_hot_key_is_joined_by_all_tasks(spark, monkeypatch):
 
 
 def test_a_giant_group_uses_as_many_tasks_as_the_session_has(spark):
-    rows = spark.range(5000, numPartitions=1).selectExpr("id", "id div 5000 AS key")
+    rows = spark.range(5000, numPartitions=2).selectExpr("id", "id div 5000 AS key")
 
     with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
         sized = with_group_figures(rows, ["key"], [F.count("*").alias("size")], ["id"])
