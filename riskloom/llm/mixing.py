@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.draws import DEFAULT_SEED, uniform
 from riskloom.llm.arrays import Words
 from riskloom.llm.corpus import text_or_empty
-from riskloom.llm.workers import SLICE_BYTES, ship_library, slices
+from riskloom.llm.workers import SLICE_BYTES, prepare_workers, slices
 from riskloom.operators.hot_keys import join_stored
 from riskloom.operators.joins import fits_a_broadcast, with_group_figures
 from riskloom.scratch import discard, materialize
@@ -89,7 +89,7 @@ def with_text_profile(docs: DataFrame, name: str = "profile") -> DataFrame:
     The topic is the side of a few fixed random hyperplanes on which the counts of the text's longer
     words lie, so texts with like vocabulary tend to share it. A null text has no words and topic 0.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     profile = F.arrow_udf(_profiles, "struct<words: bigint, topic: bigint>")
     return docs.withColumn(name, profile(text_or_empty().cast("binary")))
 

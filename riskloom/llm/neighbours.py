@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.workers import Columns, grouped, map_batches, ship_library
+from riskloom.llm.workers import Columns, grouped, map_batches, prepare_workers
 from riskloom.operators.duplicates import first_per_group
 from riskloom.scratch import materialize
 from riskloom.session import shuffle_tasks
@@ -65,7 +65,7 @@ def nearest_neighbours(
     is there. Other columns are ignored, and an empty side gives no rows.
     """
     spark = queries.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     asked = materialize(_usable(queries).distinct())
     offered = materialize(_without_surplus_copies(_usable(candidates), k))
     rows, parts = (_block_count(side, block_values) for side in (asked, offered))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from riskloom.llm.corpus import text_or_empty
-from riskloom.llm.workers import ship_library
+from riskloom.llm.workers import prepare_workers
 from riskloom.session import as_struct
 
 
@@ -117,7 +117,7 @@ def judge_urls(
     repeated rows pass through, and other columns are ignored.
     """
     vocabulary = vocabulary or UrlVocabulary()
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     url, terms = text_or_empty("url"), F.col("terms")
     suspect = (F.size(terms.strict) > 0) | (
         (F.size(terms.soft) >= vocabulary.min_soft_terms)

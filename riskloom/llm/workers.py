@@ -20,13 +20,23 @@ from riskloom.sources.storage import Location
 
 # Working arrays take some tens of bytes per byte of text. At this size they stay in the CPU cache.
 SLICE_BYTES = 1 << 18
+# A batch lies in several buffers outside the heap, on both sides. Spark's default is 64 MiB.
+BATCH_BYTES = 1 << 23
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]
 
 _SHIPPED_TO: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the workers this library, and small batches unless the session has chosen a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library without having it installed. Done once per context."""
     if spark.sparkContext in _SHIPPED_TO:
         return
@@ -50,7 +60,7 @@ def map_batches(
     schema: str | StructType,
 ) -> DataFrame:
     """``mapInArrow`` for work that yields plain arrays or lists by column name."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = as_struct(schema)
     layout = to_arrow_schema(struct)
 
