@@ -88,9 +88,9 @@ def read_records(
     """One row per record of the plain or gzipped archives at ``path``.
 
     ``payload_bytes`` and ``payload_digest`` (SHA-1 in base 32) are measured on what was read, also
-    where ``payloads`` is off and the bytes are left out. A task holds a few compressed files at a
-    time. A damaged file stops the job; with ``skip_damage`` its records up to the damage are read,
-    followed by a row of the type ``damage``.
+    where ``payloads`` is off and the bytes are left out. Requests and metadata get no digest. A
+    task holds a few compressed files at a time. A damaged file stops the job; with ``skip_damage``
+    its records up to the damage are read, followed by a row of the type ``damage``.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     parse = partial(_parse_files, payloads, skip_damage)
@@ -183,7 +183,7 @@ def _spell_capture(
 
     described = [("Content-Type", "text/html; charset=utf-8"), ("Content-Length", len(text))]
     head = b"HTTP/1.1 200 OK\r\n" + field_lines(described) + b"\r\n"
-    more = [("WARC-Payload-Digest", f"sha1:{base64.b32encode(digest).decode()}")]
+    more = [("WARC-Payload-Digest", f"sha1:{_base32(digest)}")]
     if original:
         more += [
             ("WARC-Profile", _REVISIT_PROFILE),
@@ -232,6 +232,7 @@ def _records_of(path: str, content: bytes, skip_damage: bool) -> Iterator[Record
 
 def _as_row(path: str, record: Record, payloads: bool) -> dict[str, object]:
     head, status, payload = record.message()
+    is_companion = record.field("warc-type") in ("request", "metadata")
     has_fields = record.field("content-type") == "application/warc-fields"
     fields = parse_fields(payload.splitlines()) if has_fields else {}
     return {
@@ -246,6 +247,10 @@ def _as_row(path: str, record: Record, payloads: bool) -> dict[str, object]:
         "status": status,
         "payload": payload if payloads else None,
         "payload_bytes": len(payload),
-        "payload_digest": base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+        "payload_digest": None if is_companion else _base32(hashlib.sha1(payload).digest()),
         "fields": [(name, value) for name, values in fields.items() for value in values],
     }
+
+
+def _base32(digest: bytes) -> str:
+    return base64.b32encode(digest).decode()

@@ -9,6 +9,7 @@ from typing import BinaryIO, NamedTuple
 
 _LINE_END = b"\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_FRAME = 16
 _CONTROL_CHARACTERS = re.compile(r"[\x00-\x20\x7f]")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _STATUS = re.compile(rb"HTTP/\S+ +(\d{3})")
@@ -49,7 +50,11 @@ def field_lines(fields: Iterable[tuple[str, object]]) -> bytes:
 def gzipped_record(fields: Iterable[tuple[str, object]], block: bytes, level: int) -> bytes:
     """A record as a gzip member of its own, so that a reader can start at any record."""
     header = field_lines([*fields, ("Content-Length", len(block))])
-    return zlib.compress(_LINE_END.join([b"WARC/1.1", header, block, _LINE_END]), level, wbits=31)
+    record = _LINE_END.join([b"WARC/1.1", header, block, _LINE_END])
+    # Clearing tables of the usual size would take longer than deflating a small record.
+    bits = min(max(len(record).bit_length() + 1, 9), zlib.MAX_WBITS)
+    deflater = zlib.compressobj(level, wbits=_GZIP_FRAME + bits, memLevel=bits - 7)
+    return deflater.compress(record) + deflater.flush()
 
 
 def parse_archive(content: bytes) -> Iterator[Record]:
