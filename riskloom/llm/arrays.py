@@ -14,6 +14,7 @@ WORD_BYTES = bytes(
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 _WORDS_AT_ONCE = 1 << 16
+_PLACE_BITS = np.uint64(0xFFFFFFFF)
 
 
 def packed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,14 +77,25 @@ def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     Hashes are ranked by their upper halves. The choice depends on the window's content alone, so
     equal windows choose the same place within themselves.
     """
-    places = np.uint64(0xFFFFFFFF)
-    least = hashes & ~places | np.arange(len(hashes), dtype=np.uint64)
-    covered = 1
+    least, covered = _with_places(hashes), 1
     while covered < width:
         step = min(covered, width - covered)
         least = np.minimum(least[:-step], least[step:])
         covered += step
-    return (least & places).view(np.int64)
+    return (least & _PLACE_BITS).view(np.int64)
+
+
+def uneven_window_minima(hashes: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """:func:`window_minima` with a width for each start. Windows stop at the last hash."""
+    widths = np.minimum(widths, np.arange(len(hashes), 0, -1))
+    least, covered = _with_places(hashes), 1
+    chosen, narrowest, widest = least.copy(), widths.min(initial=len(hashes)), widths.max(initial=0)
+    while 2 * covered <= widest:
+        least, covered = np.minimum(least[:-covered], least[covered:]), 2 * covered
+        if 2 * covered > narrowest:
+            starts = np.flatnonzero((widths >= covered) & (widths < 2 * covered))
+            chosen[starts] = np.minimum(least[starts], least[starts + widths[starts] - covered])
+    return (chosen & _PLACE_BITS).view(np.int64)
 
 
 class Words:
@@ -121,6 +133,10 @@ class Words:
         return b" ".join(self._content[self.starts[first] : self.ends[end - 1]].split())
 
 
+def _with_places(hashes: np.ndarray) -> np.ndarray:
+    return hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
+
+
 @lru_cache(maxsize=12)
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))

@@ -1,10 +1,10 @@
 """Removing repeated passages with per-shard suffix arrays.
 
-A *window* is the string of ``length`` bytes at some place in a document. It is repeated if an equal
-one starts anywhere else. Comparing every shard with every other would grow with the square of the
-corpus, so shards are formed by content:
+A *window* is the string of ``length`` bytes at some place in a document, or of a given number of
+words if that is shorter. It is repeated if an equal one starts anywhere else. Comparing every shard
+with every other would grow with the square of the corpus, so shards are formed by content:
 
-1. Each window has an *anchor*, the least hash among its substrings of half its length. Equal
+1. Each window has an *anchor*, the least hash among its substrings of one fixed length. Equal
    windows have equal anchors, so one whose anchor occurs once in the corpus is proven unique.
 2. The *stretches* of text that hold all other windows are sorted by their least anchor and cut
    into shards of even size. Like stretches lie together, and a hot passage fills many shards.
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from riskloom.llm.arrays import SpanHasher, changes, packed, ranges, true_runs, window_minima
+from riskloom.llm.arrays import SpanHasher, changes, packed, ranges, true_runs, uneven_window_minima
 from riskloom.llm.corpus import (
     DOC_KEY,
     DOC_KEY_SCHEMA,
@@ -34,6 +34,7 @@ from riskloom.llm.corpus import (
     with_findings,
 )
 from riskloom.llm.suffix_arrays import MAX_SHARD_BYTES, common_prefixes, sort_suffixes
+from riskloom.llm.windows import WindowRule
 from riskloom.llm.workers import SLICE_BYTES, Columns, grouped, map_batches, map_texts, slices
 from riskloom.operators.hot_keys import join_stored
 from riskloom.scratch import discard, materialize
@@ -50,13 +51,17 @@ _STRETCHES = f"""{DOC_KEY_SCHEMA}, home bigint, offset int, text binary,
 # A shard reports three kinds of rows, each of which fills one of the structs.
 _SHARD_REPORT = f"""shard bigint,
     layout struct<{DOC_KEY_SCHEMA}, offset int, at int>,
-    repeated struct<start int, end int>,
-    run struct<range bigint, settled binary, lonely binary, places array<int>>"""
+    repeated struct<start int, end int, last_size int>,
+    run struct<range bigint, settled binary, lonely binary, places array<int>, sizes array<int>>"""
+_TWINS = "shard bigint, places array<int>, sizes array<int>"
 _REPORT_KINDS = ("layout", "repeated", "run")
 
 
 def repeated_spans(
-    docs: DataFrame, length: int = REPEAT_BYTES, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    length: int = REPEAT_BYTES,
+    shard_bytes: int = SHARD_BYTES,
+    words: int | None = None,
 ) -> DataFrame:
     """Per key of a document with repeated windows: ``spans``, the maximal runs of their bytes.
 
@@ -64,18 +69,24 @@ def repeated_spans(
     counts as repeated, the first too, whether the other lies in the same document, overlaps it or
     is in a repeated row. Windows never cross documents, so null, empty and short texts have none.
     Long texts are spread over many shards. Ids may be null, and other columns are ignored.
+
+    With ``words``, a run of that many words is a window too, however few bytes it has. Words lie
+    between ASCII white space, of which all kinds then match each other.
     """
     if not 0 < length <= MAX_SHARD_BYTES - 2 * shard_bytes:
         raise ValueError(f"Windows of {length} bytes do not fit shards of {shard_bytes}.")
-    texts = keyed_texts(docs).where(F.length("text") >= length)
-    stretches = _stretches_to_sort(texts, length, max(shard_bytes // 8, 1))
+    if words is not None and words < 1:
+        raise ValueError(f"A window must have at least one word, not {words}.")
+    rule = WindowRule(length, words)
+    texts = keyed_texts(docs).where(F.length("text") + len(rule.prepared(b"")) >= rule.shortest)
+    stretches = _stretches_to_sort(texts, rule, max(shard_bytes // 8, 1))
     (size,) = stretches.agg(F.sum(F.length("text"))).first()
     tasks = shuffle_tasks(docs.sparkSession)
     in_shards = ["home", "text_hash", "id_hash", "offset"]
     reports = materialize(
         map_batches(
             stretches.repartitionByRange(tasks, *in_shards).sortWithinPartitions(*in_shards),
-            partial(_report_shards, length, shard_bytes, max(tasks, (size or 0) // RANGE_WINDOWS)),
+            partial(_report_shards, rule, shard_bytes, max(tasks, (size or 0) // RANGE_WINDOWS)),
             _SHARD_REPORT,
         )
     )
@@ -84,7 +95,7 @@ def repeated_spans(
     def part(name: str) -> DataFrame:
         return reports.where(F.isnotnull(name)).select(F.col("shard").alias("shard"), f"{name}.*")
 
-    across = part("run").groupBy("range").applyInArrow(_merge_runs, "shard bigint, at array<int>")
+    across = part("run").groupBy("range").applyInArrow(_merge_runs, _TWINS)
     repeated = part("repeated").unionByName(across, allowMissingColumns=True)
     spans = (
         part("layout")
@@ -113,7 +124,9 @@ def cut_repeats(
     return found.select("doc_id", spans.alias("spans"), kept.cast("binary").alias("kept"))
 
 
-def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = REPEAT_BYTES, words: int | None = None
+) -> DataFrame:
     """The documents with their :func:`repeated_spans` cut out of ``text``.
 
     A character that a span covers only in part stays, so texts remain valid UTF-8. A document of
@@ -124,19 +137,19 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     text, spans = F.col("text"), F.col(found)["spans"]
     rest = _on_bytes(text, lambda content: _outside(content, _within_characters(content, spans)))
     return (
-        with_findings(docs, repeated_spans(docs, length), found)
+        with_findings(docs, repeated_spans(docs, length, words=words), found)
         .withColumn("text", F.when(spans.isNull(), text).otherwise(rest))
         .where(spans.isNull() | text.rlike(r"\S"))
         .drop(found)
     )
 
 
-def _stretches_to_sort(texts: DataFrame, length: int, longest: int) -> DataFrame:
+def _stretches_to_sort(texts: DataFrame, rule: WindowRule, longest: int) -> DataFrame:
     """The stored stretches of text whose windows have an anchor that occurs more than once."""
     pieces = materialize(
         map_batches(
             texts,
-            partial(_pieces_of_texts, length, longest),
+            partial(_pieces_of_texts, rule, longest),
             f"{DOC_KEY_SCHEMA}, start int, windows int, anchor bigint, places int",
         )
     )
@@ -152,7 +165,7 @@ def _stretches_to_sort(texts: DataFrame, length: int, longest: int) -> DataFrame
     stretches = materialize(
         map_texts(
             texts.join(suspects.hint("shuffle_hash"), list(DOC_KEY)),
-            partial(_cut_stretches, length, longest),
+            partial(_cut_stretches, rule, longest),
             _STRETCHES,
         )
     )
@@ -161,28 +174,29 @@ def _stretches_to_sort(texts: DataFrame, length: int, longest: int) -> DataFrame
 
 
 def _pieces_of_texts(
-    length: int, longest: int, batches: Iterator[pa.RecordBatch]
+    rule: WindowRule, longest: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     """Work on overlapping segments of ``longest`` windows, so that no text is too long."""
     for some in slices(batches, SLICE_BYTES):
         segments = [
-            (row, offset, text[offset : offset + longest + length - 1])
-            for row, text in enumerate(some["text"].to_pylist())
-            for offset in range(0, len(text) - length + 1, longest)
+            (row, offset, text[offset : offset + longest + rule.length - 1])
+            for row, text in enumerate(map(rule.prepared, some["text"].to_pylist()))
+            for offset in range(0, len(text) - rule.shortest + 1, longest)
         ]
         rows, offsets, texts = map(pa.array, zip(*segments, strict=True))
         keys = some.select(DOC_KEY).take(rows)
         cut = keys.append_column("offset", offsets).append_column("text", texts)
-        yield from map(partial(_anchored_pieces, length), slices([cut], 2 * SLICE_BYTES))
+        yield from map(partial(_anchored_pieces, rule, longest), slices([cut], 2 * SLICE_BYTES))
 
 
-def _anchored_pieces(length: int, batch: pa.RecordBatch) -> Columns:
+def _anchored_pieces(rule: WindowRule, longest: int, batch: pa.RecordBatch) -> Columns:
     """Runs of windows with one anchor, and at how many ``places`` they find it."""
     content, offsets = packed(batch["text"])
-    anchor_bytes = (length + 1) // 2
+    anchor_bytes = (rule.shortest + 1) // 2
     hashes = SpanHasher(content).sliding(anchor_bytes)
-    chosen = window_minima(hashes, length - anchor_bytes + 1)
-    ends = offsets[1:] - length + 1
+    reach = rule.ends(content)[: len(hashes)]
+    chosen = uneven_window_minima(hashes, reach - np.arange(anchor_bytes - 1, len(content)))
+    ends = np.searchsorted(reach, offsets[1:], "right").clip(offsets[:-1], offsets[:-1] + longest)
     borders = np.zeros(len(chosen) + 1, bool)
     borders[offsets[:-1]] = borders[ends] = True
 
@@ -202,55 +216,58 @@ def _anchored_pieces(length: int, batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _cut_stretches(length: int, longest: int, batch: pa.RecordBatch) -> Columns:
+def _cut_stretches(rule: WindowRule, longest: int, batch: pa.RecordBatch) -> Columns:
     """Join each document's adjacent pieces, and cut out the text that their windows cover."""
-    content, offsets = packed(batch["text"])
+    texts = [rule.prepared(text) for text in batch["text"].to_pylist()]
     pieces, rows = batch["pieces"].flatten(), batch["pieces"].value_parent_indices().to_numpy()
     starts = pieces.field("start").to_numpy()
     ends = starts + pieces.field("windows").to_numpy()
     opens = changes(rows, starts // longest) | (starts != np.roll(ends, 1))
     firsts = np.flatnonzero(opens)
     rows, begins = rows[firsts], starts[firsts]
-    sizes = np.maximum.reduceat(ends, firsts) - begins + length - 1
+    stops = np.maximum.reduceat(ends, firsts) + rule.length - 1
     return {
         **{name: batch[name].take(rows) for name in DOC_KEY},
         "home": np.minimum.reduceat(pieces.field("anchor").to_numpy(), firsts),
         "offset": begins,
-        "text": [
-            content[at : at + size].tobytes()
-            for at, size in zip(offsets[rows] + begins, sizes, strict=True)
-        ],
+        "text": [texts[row][at:stop] for row, at, stop in zip(rows, begins, stops, strict=True)],
         "pieces": grouped(pieces, np.cumsum(opens) - 1, len(firsts)),
     }
 
 
 def _report_shards(
-    length: int, shard_bytes: int, range_count: int, batches: Iterator[pa.RecordBatch]
+    rule: WindowRule, shard_bytes: int, range_count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     first_shard = TaskContext.get().partitionId() << 32
     for shard, stretches in enumerate(slices(batches, shard_bytes), first_shard):
-        for kind, fields in _examine_shard(length, range_count, stretches).items():
+        for kind, fields in _examine_shard(rule, range_count, stretches).items():
             rows = pa.RecordBatch.from_pydict(fields).to_struct_array()
             blank = dict.fromkeys(_REPORT_KINDS, pa.nulls(len(rows)))
             yield {"shard": np.full(len(rows), shard), **blank, kind: rows}
 
 
-def _examine_shard(length: int, range_count: int, stretches: pa.RecordBatch) -> dict[str, Columns]:
+def _examine_shard(
+    rule: WindowRule, range_count: int, stretches: pa.RecordBatch
+) -> dict[str, Columns]:
     """Where the stretches lie in the shard, the windows repeated within it, and its run."""
     content, offsets = packed(stretches["text"])
     is_window, is_open = _windows_of(stretches, offsets)
-    suffixes = sort_suffixes(content, length)
-    classes = np.cumsum(common_prefixes(content, suffixes, length) < length)
+    suffixes, reach = sort_suffixes(content, rule.length), rule.ends(content)
+    needed = reach[suffixes.order] - suffixes.order
+    classes = np.cumsum(common_prefixes(content, suffixes, rule.length) < needed)
     whole = is_window[suffixes.order]
     windows, classes = suffixes.order[whole], classes[whole]
 
     repeated = np.zeros(len(content), bool)
     repeated[windows] = np.bincount(classes)[classes] > 1
     handed_on = windows[changes(classes) & is_open[windows]]
+    starts, ends = true_runs(repeated)
+    last_sizes = rule.bytes_to_cut(content, ends - 1, reach[ends - 1])
+    run = _sorted_run(content, rule, handed_on, reach[handed_on], repeated[handed_on], range_count)
     return {
         "layout": {**{name: stretches[name] for name in (*DOC_KEY, "offset")}, "at": offsets[:-1]},
-        "repeated": dict(zip(("start", "end"), true_runs(repeated), strict=True)),
-        "run": _sorted_run(content, length, handed_on, repeated[handed_on], range_count),
+        "repeated": {"start": starts, "end": ends, "last_size": last_sizes},
+        "run": run,
     }
 
 
@@ -268,16 +285,22 @@ def _windows_of(stretches: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndar
 
 
 def _sorted_run(
-    content: np.ndarray, length: int, places: np.ndarray, settled: np.ndarray, range_count: int
+    content: np.ndarray,
+    rule: WindowRule,
+    places: np.ndarray,
+    ends: np.ndarray,
+    settled: np.ndarray,
+    range_count: int,
 ) -> Columns:
     """The windows' digests in order, cut into ranges. Only the lonely ones need their place."""
-    text = content.tobytes()
-    joined = b"".join([xxh3_128_digest(text[at : at + length]) for at in places.tolist()])
+    text, windows = content.tobytes(), zip(places.tolist(), ends.tolist(), strict=True)
+    joined = b"".join([xxh3_128_digest(text[at:end]) for at, end in windows])
     leading = np.frombuffer(joined, ">u8")[::2].astype(np.uint64)
     order = np.argsort(leading)
     digests, places, settled = np.frombuffer(joined, _DIGEST)[order], places[order], settled[order]
     numbers = ((leading[order] >> 32) * range_count >> 32).view(np.int64)
     present = numbers[changes(numbers)]
+    sizes = rule.bytes_to_cut(content, places[~settled], ends[order][~settled])
 
     def cuts(chosen: np.ndarray) -> np.ndarray:
         return np.searchsorted(numbers[chosen], np.append(present, range_count))
@@ -291,35 +314,45 @@ def _sorted_run(
         "settled": by_range(settled),
         "lonely": by_range(~settled),
         "places": pa.ListArray.from_arrays(cuts(~settled), places[~settled]),
+        "sizes": pa.ListArray.from_arrays(cuts(~settled), sizes),
     }
 
 
 def _merge_runs(runs: pa.Table) -> pa.Table:
-    """Per shard, the places of its lonely windows that another shard's run also holds."""
+    """Per shard, the places and sizes of its lonely windows that another shard's run also holds."""
     settled, lonely = (
         packed(runs[name].combine_chunks())[0].view(_DIGEST) for name in ("settled", "lonely")
     )
     merged = np.sort(np.concatenate([settled, lonely]), kind="stable")
     has_twin = np.append(merged[1:] == merged[:-1], False)
     found = has_twin[np.searchsorted(merged, lonely)]
-    places = runs["places"].combine_chunks()
-    rows = places.value_parent_indices().to_numpy()[found]
-    at = grouped(places.flatten().filter(found), rows, len(runs))
-    return pa.table({"shard": runs["shard"], "at": at}).take(np.unique(rows))
+    rows = runs["places"].combine_chunks().value_parent_indices().to_numpy()[found]
+    twins = {
+        name: grouped(_flat(runs[name])[found], rows, len(runs)) for name in ("places", "sizes")
+    }
+    return pa.table({"shard": runs["shard"], **twins}).take(np.unique(rows))
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
 
 
 def _document_spans(length: int, layout: pa.Table, found: pa.Table) -> pa.Table:
     """Turn the repeated windows of one shard into spans of bytes in their documents."""
-    layout, runs = layout.sort_by("at"), found.select(["start", "end"]).drop_null()
-    starts, ends = runs["start"].to_numpy(), runs["end"].to_numpy()
-    singles = found["at"].combine_chunks().flatten().to_numpy()
-    windows = np.sort(np.append(ranges(starts, ends - starts), singles))
+    layout, runs = layout.sort_by("at"), found.select(["start", "end", "last_size"]).drop_null()
+    starts, ends, last_sizes = (column.to_numpy() for column in runs.columns)
+    in_runs, singles = ranges(starts, ends - starts), _flat(found["places"])
+    # No window of a run reaches further than its last one.
+    run_reach = np.minimum(in_runs + length, np.repeat(ends - 1 + last_sizes, ends - starts))
+    windows = np.append(in_runs, singles)
+    order = np.argsort(windows)
+    windows, reach = windows[order], np.append(run_reach, singles + _flat(found["sizes"]))[order]
     rows = np.searchsorted(layout["at"].to_numpy(), windows, side="right") - 1
     firsts = np.flatnonzero(changes(rows, windows - np.arange(len(windows))))
 
     stretches = layout.take(rows[firsts])
     starts = windows[firsts] - stretches["at"].to_numpy() + stretches["offset"].to_numpy()
-    ends = starts + np.diff(firsts, append=len(windows)) + length - 1
+    ends = starts + np.maximum.reduceat(reach, firsts) - windows[firsts]
     return (
         stretches.select(DOC_KEY)
         .append_column("start", pa.array(starts, pa.int32()))

@@ -55,6 +55,27 @@ def repeated_spans(texts: Sequence[str | None], length: int) -> list[list[tuple[
     return spans
 
 
+def repeated_word_spans(
+    texts: Sequence[str | None], length: int, words: int
+) -> list[list[tuple[int, int]]]:
+    """Windows end after ``length`` bytes, or with the blank after so many words."""
+    window = re.compile(rb"(?: *+[^ ]++ ){%d}|.{%d}" % (words, length))
+    contents = [re.sub(rb"\s", b" ", (text or "").encode()) + b" " for text in texts]
+    windows = [
+        [found for at in range(len(own)) if (found := window.match(own, at, at + length))]
+        for own in contents
+    ]
+    counts = Counter(found[0] for own in windows for found in own)
+    spans = []
+    for content, own in zip(contents, windows, strict=True):
+        marks = bytearray(len(content))
+        for found in (found for found in own if counts[found[0]] > 1):
+            size = len(found[0].removesuffix(b" "))
+            marks[found.start() : found.start() + size] = b"x" * size
+        spans.append([found.span() for found in re.finditer(b"x+", marks)])
+    return spans
+
+
 def kept_bytes(text: str | None, spans: Sequence[tuple[int, int]]) -> bytes:
     content = bytearray((text or "").encode())
     for start, end in reversed(spans):

@@ -9,7 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm.repeats import cut_repeats, remove_repeats
+from riskloom.llm.arrays import uneven_window_minima
+from riskloom.llm.corpus import with_findings
+from riskloom.llm.repeats import cut_repeats, remove_repeats, repeated_spans
 from riskloom.llm.suffix_arrays import common_prefixes, sort_suffixes
 from tests.llm import brute_force
 from tests.llm.support import bag, odd_documents, prose, with_clashes
@@ -72,6 +74,43 @@ def test_a_passage_in_most_documents_is_merged_across_shards(spark, nothing_is_s
     assert_cut_as_defined(spark, docs, 50, shard_bytes=1000)
 
 
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(1, 40)), max_size=60))
+def test_uneven_windows_choose_their_leftmost_least_hash(pairs):
+    values, widths = np.array(pairs, np.int64).reshape(-1, 2).T
+
+    chosen = uneven_window_minima(values.astype(np.uint64) << 32, widths)
+
+    assert list(chosen) == [at + values[at : at + own].argmin() for at, own in enumerate(widths)]
+
+
+@pytest.mark.parametrize(("length", "words", "shard_bytes"), [(20, 5, 200), (400, 51, 20_000)])
+def test_windows_end_after_so_many_bytes_or_words(spark, length, words, shard_bytes):
+    chance = random.Random(length)
+    sizes = [chance.randint(0, 6 * length) for _ in range(60)]
+    texts = ["".join(chance.choices("aaabbé \n", k=size)) for size in sizes]
+    texts += [own[chance.randint(0, 30) : length + 9] + chance.choice(texts) for own in texts[:40]]
+    rows = [*enumerate(texts), *(odd_documents() if words > 5 else [])]
+    docs = with_clashes(spark, rows)
+
+    found = with_findings(docs, repeated_spans(docs, length, shard_bytes, words), "cuts").collect()
+
+    expected = brute_force.repeated_word_spans([text for _, text in rows], length, words)
+    assert bag((row.doc_id, *map(tuple, row.cuts.spans)) for row in found if row.cuts) == bag(
+        (doc_id, *spans) for (doc_id, _), spans in zip(rows, expected, strict=True) if spans
+    )
+
+
+def test_over_fifty_short_words_go_however_they_are_wrapped_and_fifty_stay(spark):
+    letters = " ".join(random.Random(1).choices("abcdefgh", k=101))
+    long, short = letters[:101], letters[102:]
+    cut = [(1, f"one {long} two"), (2, "six\n" + long.replace(" ", "\n")), (3, long)]
+    spared = [(4, f"one {short} two"), (5, f"six {short} ten"), (6, None), (7, "")]
+
+    cleaned = remove_repeats(with_clashes(spark, cut + spared), words=51)
+
+    assert bag(cleaned.select("doc_id", "text")) == bag([(1, "one two"), (2, "six"), *spared])
+
+
 def test_removal_keeps_characters_whole_and_drops_what_is_left_empty(spark):
     passage = "0123456789"
     rows = [(1, f"aé{passage}éb"), (2, f"cĩ{passage}èd"), (3, f" {passage}"), (4, None), (5, "")]
