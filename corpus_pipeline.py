@@ -28,8 +28,12 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long repeat, drop documents that were nothing else, and recount ``n_chars``."""
-    return remove_repeats(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Cut out every repeat of 400 bytes or of over fifty words, and recount ``n_chars``.
+
+    Documents that were nothing else go. Null and empty texts stay as they are.
+    """
+    cleaned = remove_repeats(docs, words=settings.REPEAT_WORDS)
+    return cleaned.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
