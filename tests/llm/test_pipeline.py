@@ -22,21 +22,23 @@ def planted_texts(corpus_data):
     lines = dict.fromkeys("\n".join(good.text).splitlines())
     words = " ".join(lines).split()[::-1]
     passage, one, other, third, clean = map(" ".join, batched(words[:600], 120))
+    # Just over fifty words, in far fewer than 400 bytes.
+    brief = " ".join(word[:3] for word in words[1800:1851])
     original = " ".join(words[600:1800])
-    return passage, {
+    return (passage, brief), {
         JUNK: "Buy### now$$$ " * 80,
         ORIGINAL: original,
         COPY: original,
         NEAR_COPY: f"{original} end",
-        QUOTING: f"{one}\n{passage}",
-        ALSO_QUOTING: f"{passage}\n{other}",
+        QUOTING: f"{brief}\n{one}\n{passage}",
+        ALSO_QUOTING: f"{passage}\n{other}\n{brief}",
         LEAKING: f"{third}\n{min(benchmark.text.dropna(), key=len)}",
         CLEAN: clean,
     }
 
 
 def test_each_stage_catches_its_case_and_leaves_the_rest(spark, corpus_data):
-    passage, planted = planted_texts(corpus_data)
+    (passage, brief), planted = planted_texts(corpus_data)
     given = pq.read_table(f"{corpus_data}/documents.parquet")
     rows = [tuple(row.values()) for row in given.to_pylist()]
     rows += [(doc_id, text, "en", "src0", len(text)) for doc_id, text in planted.items()]
@@ -53,7 +55,7 @@ def test_each_stage_catches_its_case_and_leaves_the_rest(spark, corpus_data):
     assert after["quality"].keys() == planted.keys() - {JUNK}
     assert after["near_duplicates"].keys() == after["quality"].keys() - {COPY, NEAR_COPY}
     for doc_id, row in after["repeated_passages"].items():
-        assert row.text.strip() == planted[doc_id].replace(passage, "").strip()
+        assert row.text.strip() == planted[doc_id].replace(passage, "").replace(brief, "").strip()
         assert row.n_chars == len(row.text)
     assert after["decontamination"].keys() == {ORIGINAL, QUOTING, ALSO_QUOTING, CLEAN}
     assert 0 < counts[-1] < 0.8 * counts[-2]
