@@ -1,6 +1,6 @@
 """Running sums, row numbers and neighbours within groups that may be too large for one task.
 
-The rows are range-partitioned on (group, order) into blocks of even size, whatever the sizes of
+The rows are cut into ranges of (group, order), or blocks, of even size, whatever the sizes of
 the groups and the spread of the values. Windows run inside a block. Only the groups that a block
 border cuts need anything from outside it, and that is one summary row per piece.
 """
@@ -9,14 +9,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from riskloom.operators.joins import join_nulls_equal
 from riskloom.scratch import materialize
+from riskloom.session import shuffle_tasks
 
 BLOCK, POSITION = "_block", "_position"
 # A position is the block number followed by this many bits of row number within the block.
 BLOCK_BITS = 33
 
+_PLACE = "_place"
+_SAMPLED_PER_BLOCK = 32
+
 Order = Sequence[Column | str]
 
 
@@ -34,7 +39,7 @@ def sort_into_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> Data
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add ``row_no``, from 1 within each group, and ``group_rows``, the size of the group."""
     blocks = sort_into_blocks(rows, keys, order)
-    across = _across_blocks(keys)
+    across = Window.partitionBy(*keys).orderBy(BLOCK)
     rows_before = F.sum("_rows").over(_so_far(across)) - F.col("_rows")
     pieces = (
         blocks.groupBy(*keys, BLOCK)
@@ -54,21 +59,25 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
 def scan_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Order,
+    order: Sequence[str],
     *,
+    descending: bool = False,
     sums: Sequence[str] = (),
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
 ) -> DataFrame:
-    """Walk through each group in order.
+    """Walk through each group in order, with one shuffle and one sort of the rows.
 
     Each column ``x`` of ``sums`` gives ``x_so_far``, which includes the row itself, and
     ``x_total``. The columns of ``previous`` and ``following`` are taken from the neighbouring
     rows into structs of those two names, which are null at the ends of a group.
     """
-    blocks = sort_into_blocks(rows, keys, order)
-    across = _across_blocks(keys)
-    inside = Window.partitionBy(*keys, BLOCK).orderBy(POSITION)
+    # The neighbours' columns break ties, so that both sides of a border agree on who lies at it.
+    order = list(dict.fromkeys([*order, *previous, *following]))
+    blocks, at_a_border = mark_blocks(rows, keys, order)
+    way, first, last = (F.desc, F.max_by, F.min_by) if descending else (F.asc, F.min_by, F.max_by)
+    across = Window.partitionBy(*keys).orderBy(way(BLOCK))
+    inside = Window.partitionBy(*keys, BLOCK).orderBy(*map(way, order))
     summary: dict[str, Column] = {}
     outside: dict[str, Column] = {}
     result: dict[str, Column] = {}
@@ -81,28 +90,64 @@ def scan_groups(
         result[f"{name}_so_far"] = before + F.sum(name).over(_so_far(inside))
         result[f"{name}_total"] = F.coalesce(f"_{name}_all", F.sum(name).over(_whole(inside)))
     for name, columns, edge, step in (
-        ("previous", previous, F.max_by, F.lag),
-        ("following", following, F.min_by, F.lead),
+        ("previous", previous, last, F.lag),
+        ("following", following, first, F.lead),
     ):
         if columns:
-            summary[name] = edge(F.struct(*columns), POSITION)
+            summary[name] = edge(F.struct(*columns), F.struct(*order))
             outside[f"_{name}"] = step(name).over(across)
             result[name] = F.coalesce(step(F.struct(*columns)).over(inside), f"_{name}")
 
     cut_groups = (
-        blocks.groupBy(*keys, BLOCK)
+        blocks.where(at_a_border)
+        .groupBy(*keys, BLOCK)
         .agg(*_named(summary))
-        .select(*keys, BLOCK, *_named(outside), F.count("*").over(_whole(across)).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
+        .select(*keys, BLOCK, *_named(outside))
     )
     # Only a block's first and last group can be cut, so this has at most two rows per block.
     joined = join_nulls_equal(blocks, F.broadcast(cut_groups), [*keys, BLOCK], "left")
     return joined.select(*rows.columns, *_named(result))
 
 
-def _across_blocks(keys: Sequence[str]) -> WindowSpec:
-    """Over one summary row per block of a group."""
-    return Window.partitionBy(*keys).orderBy(BLOCK)
+def mark_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, Column]:
+    """The stored rows with their ``BLOCK``, and the test whether a border lies in a row's group.
+
+    No row moves: each finds its block by a binary search among the borders. The search takes a
+    projection per step, because Spark generates no code for a loop in a lambda.
+    """
+    stored = materialize(rows)
+    blocks = stored.withColumns({_PLACE: F.struct(*keys, *order), BLOCK: F.lit(0)})
+    borders, border_groups = _borders(blocks, keys, stored.count())
+    for bit in reversed(range(len(border_groups).bit_length())):
+        passed = F.get(borders, F.col(BLOCK) + (2**bit - 1)) <= F.col(_PLACE)
+        blocks = blocks.withColumn(BLOCK, F.col(BLOCK) + F.when(passed, 2**bit).otherwise(0))
+    return blocks.drop(_PLACE), F.xxhash64(F.lit(0), *keys).isin(border_groups)
+
+
+def _borders(placed: DataFrame, keys: Sequence[str], row_count: int) -> tuple[Column, list[int]]:
+    """About one evenly spaced place per shuffle task, as a sorted constant, and their keys' hashes.
+
+    They come from a sample, which only decides where rows are sent.
+    """
+    one_in = max(row_count // (_SAMPLED_PER_BLOCK * shuffle_tasks(placed.sparkSession)), 1)
+    sample = F.sort_array(F.collect_set(_PLACE))
+    spaced = F.filter(sample, lambda _, number: (number + 1) % _SAMPLED_PER_BLOCK == 0)
+
+    def parsed(text: Column) -> Column:
+        return F.sort_array(F.from_json(text, ArrayType(placed.schema[_PLACE].dataType)))
+
+    def group_of(border: Column) -> Column:
+        return F.xxhash64(F.lit(0), *(border[key] for key in keys))
+
+    text, groups = (
+        placed.where(F.xxhash64(_PLACE) % one_in == 0)
+        .agg(F.to_json(spaced).alias("text"))
+        .select("text", F.transform(parsed(F.col("text")), group_of))
+        .first()
+    )
+    return parsed(F.lit(text)), groups
 
 
 def _before(window: WindowSpec) -> WindowSpec:

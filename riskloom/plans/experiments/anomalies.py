@@ -45,7 +45,7 @@ def flag_highest(scored: DataFrame, percent: int = ANOMALY_PERCENT) -> DataFrame
     ).first()
     highest = scored.where(F.col("anomaly_score") >= floor).groupBy("anomaly_score").count()
     (cut,) = (
-        scan_groups(highest, [], [F.desc("anomaly_score")], sums=["count"])
+        scan_groups(highest, [], ["anomaly_score"], descending=True, sums=["count"])
         .where(F.expr("(count_so_far - count) * 100") < row_count * percent)
         .agg(F.min("anomaly_score"))
         .first()

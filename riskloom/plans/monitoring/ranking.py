@@ -23,7 +23,7 @@ def operating_points(outcomes: DataFrame) -> DataFrame:
     """Per version and threshold: what flagging every score from that threshold up would give."""
     levels = score_levels(outcomes, _VERSION, caught=total(F.col("amount"), where=is_fraud()))
     flagged = scan_groups(
-        levels, _VERSION, [F.desc("fraud_probability")], sums=["frauds", "legit", "caught"]
+        levels, _VERSION, ["fraud_probability"], descending=True, sums=["frauds", "legit", "caught"]
     )
     return flagged.selectExpr(
         "model_version",
@@ -46,7 +46,7 @@ def best_thresholds(outcomes: DataFrame, costs: Sequence[int] = REVIEW_COSTS) ->
     cents = total(hundredths(F.col("amount")), where=is_fraud())
     levels = score_levels(outcomes, _VERSION, cents=cents)
     flagged = scan_groups(
-        levels, _VERSION, [F.desc("fraud_probability")], sums=["frauds", "legit", "cents"]
+        levels, _VERSION, ["fraud_probability"], descending=True, sums=["frauds", "legit", "cents"]
     )
     choice = """struct(
         cents_so_far - 100L * review_cost * (frauds_so_far + legit_so_far) AS saved_cents,

@@ -17,7 +17,13 @@ from riskloom.operators.hot_keys import HotKeys, join_in_tiles
 from riskloom.operators.isotonic import isotonic_rates
 from riskloom.operators.joins import join_nulls_equal, with_group_figures
 from riskloom.operators.lookup import GROUP_ROWS, GroupLookup
-from riskloom.operators.ordered import BLOCK, number_rows, scan_groups, sort_into_blocks
+from riskloom.operators.ordered import (
+    BLOCK,
+    mark_blocks,
+    number_rows,
+    scan_groups,
+    sort_into_blocks,
+)
 from riskloom.operators.random_walk import walk_with_restart
 from riskloom.operators.trailing import prior_days, trailing_sums
 from riskloom.operators.velocity import restate_velocity, with_velocity
@@ -154,6 +160,17 @@ def test_a_hot_group_is_cut_into_even_blocks(spark):
     assert max(sizes) < 200
 
 
+def test_rows_are_marked_with_even_blocks_where_they_lie(spark):
+    rows = small_frame(spark, keyed_rows(range(800)), KEYED)
+
+    blocks, _ = mark_blocks(rows, ["key"], ["place"])
+
+    in_order = [row[BLOCK] for row in blocks.orderBy("key", "place").collect()]
+    assert in_order == sorted(in_order)
+    assert max(Counter(in_order).values()) < 200
+    assert "Exchange" not in physical_plan(blocks)
+
+
 def test_row_numbers_run_on_across_blocks(spark):
     rows = keyed_rows(range(300))
 
@@ -163,20 +180,23 @@ def test_row_numbers_run_on_across_blocks(spark):
     assert_same_rows(numbered, expected)
 
 
-def test_sums_and_neighbours_reach_across_blocks(spark):
+@pytest.mark.parametrize("descending", [False, True])
+def test_sums_and_neighbours_reach_across_blocks(spark, descending):
     rows = keyed_rows(range(300))
 
     scanned = scan_groups(
         small_frame(spark, rows, KEYED),
         ["key"],
         ["place"],
+        descending=descending,
         sums=["value"],
         previous=["place"],
         following=["place"],
     ).select("key", "place", "value_so_far", "value_total", "previous.place", "following.place")
 
     expected = []
-    for group in groups_of(rows):
+    for ascending in groups_of(rows):
+        group = ascending[::-1] if descending else ascending
         places = [None, *(row[1] for row in group), None]
         sums = list(accumulate(row[2] for row in group))
         expected += [
