@@ -2,6 +2,8 @@
 
 Shape is what no language changes: the mix of characters, the length of words and lines, and how
 much repeats. Stems are learned per criterion, as those most typical of the documents that fail it.
+A stem that begins several different words of a text counts as a further one: a harmless text may
+have one word of a family, and few labels cannot show all its forms one by one.
 """
 
 from collections.abc import Sequence
@@ -25,11 +27,12 @@ from riskloom.scratch import materialize
 MAX_EXAMPLES = 20_000
 MAX_STEMS = 128
 
-# A word gives two stems: its beginning, and practically all of it.
-_STEM_BYTES = (4, 32)
+# A word gives three stems: two beginnings, and practically all of it.
+_STEM_BYTES = (4, 6, 32)
+_FAMILY_SIZES = (2, 3, 4)
 _CANDIDATE_STEMS = 1024
 _MIN_STEM_DOCUMENTS = 3
-_STEMS_PER_EXAMPLE = 6
+_STEMS_PER_EXAMPLE = 12
 _SHARE_STEPS = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9])
 _RIDGE, _MAX_NEWTON_STEPS = 0.1, 50
 
@@ -196,7 +199,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
     for length in _REPEAT_LENGTHS:
         owners = words.owners[length - 1 :]
         inside = owners == words.owners[: len(owners)]
-        distinct, _ = _distinct_per_text(owners[inside], phrases.sliding(length)[inside])
+        distinct = _distinct(_owned(owners[inside], phrases.sliding(length)[inside])) >> 32
         present = np.maximum(words.counts - length + 1, 0)
         repeats.append(present - np.bincount(distinct, minlength=count))
     stutters = np.bincount(words.owners[~changes(words.owners, words.hashes)], minlength=count)
@@ -206,15 +209,29 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
             np.column_stack([*repeats, stutters, np.ones(count)]) / (words.counts + 1)[:, None],
         ]
     )
-    hashes = words.stem_hashes(*_STEM_BYTES).ravel()
-    owners, stems = _distinct_per_text(np.tile(words.owners, len(_STEM_BYTES)), hashes)
-    return shapes, grouped(stems, owners, count)
+    return shapes, _stems(words)
 
 
-def _distinct_per_text(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(owners << 32 | (hashes >> 33).view(np.int64))
-    pairs = pairs[changes(pairs)]
-    return pairs >> 32, pairs.astype(np.int32)
+def _stems(words: Words) -> pa.ListArray:
+    """Per text: its stems, and a variant of each for every family size that it reaches there."""
+    *beginnings, whole = _owned(words.owners, words.stem_hashes(*_STEM_BYTES))
+    forms, firsts = np.unique(whole, return_index=True)
+    found = [forms]
+    for beginning in beginnings:
+        stems, sizes = np.unique(beginning[firsts], return_counts=True)
+        found += [stems, *(stems[sizes >= size] ^ size for size in _FAMILY_SIZES)]
+    pairs = _distinct(np.concatenate(found))
+    return grouped(pairs.astype(np.int32), pairs >> 32, len(words.counts))
+
+
+def _owned(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The number of a text in the upper half of a value, and 31 bits of a hash in the lower."""
+    return owners << 32 | (hashes >> 33).view(np.int64)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[changes(ordered)]
 
 
 def _describe(texts: pa.Array) -> Columns:

@@ -40,6 +40,18 @@ def test_held_out_documents_are_judged_rightly(spark, data_root):
     assert kept[1, 1] <= 0.1
 
 
+def test_a_word_family_is_known_in_forms_that_no_label_shows(spark):
+    def with_forms(number, forms):
+        return " ".join([prose(number, 80), *(f"grobb{number}x{form}" for form in range(forms))])
+
+    rows = [(n, with_forms(n, 1 if n % 4 else 3), "site", "en") for n in range(160)]
+    labels = small_frame(spark, [(n, n % 4 > 0) for n in range(80)], LABELS)
+
+    kept = drop_low_quality(with_clashes(spark, rows, SITED), labels, *settings.document_site())
+
+    assert bag(kept.select("doc_id")) == bag((n,) for n in range(160) if n % 4)
+
+
 def test_sparse_sites_shrink_towards_the_level_above(spark):
     large = [(f"good{n}", path, 90 + n, 10 - n) for n in range(6) for path in "ab"]
     mixed = [("mixed", "forum", 20, 80), ("mixed", "news", 95, 5), ("tiny", "a", 0, 1)]
