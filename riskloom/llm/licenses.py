@@ -11,6 +11,7 @@ and so must what is left of both after the first shared word (positional filter)
 pass all three are verified, and no matching pair fails them.
 """
 
+import json
 import math
 import re
 import string
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 from riskloom.llm.corpus import DOC_KEY, doc_key, text_or_empty
 from riskloom.operators.joins import broadcast_if_few
 from riskloom.scratch import materialize
-from riskloom.session import small_frame
 
 CONTAINMENT = 0.85
 
@@ -94,6 +94,8 @@ TEMPLATES = (
 # After lower-casing, words are runs of digits, ASCII letters and anything outside ASCII.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_INDEX = """array<struct<
+    rank bigint, remaining int, needed int, label string, whole array<long>, name array<long>>>"""
 
 
 def scan_licenses(
@@ -152,12 +154,9 @@ def containment_join(
     by_frequency = sorted(vocabulary, key=lambda word: (-counted.get(word, 0), word))
     ranks = {word: -place for place, word in enumerate(by_frequency, 1)}
     entries = [entry for template in templates for entry in _prefix(template, ranks, containment)]
-    index = small_frame(
-        blocks.sparkSession,
-        entries,
-        "rank bigint, remaining int, needed int, label string, whole array<long>, name array<long>",
-    )
-    fewest = min((needed for _, _, needed, *_ in entries), default=1)
+    listed = F.from_json(F.lit(json.dumps(entries)), _INDEX)
+    index = blocks.sparkSession.range(0, 1, numPartitions=1).select(F.inline(listed))
+    fewest = min((entry["needed"] for entry in entries), default=1)
 
     known = F.lit(by_frequency).cast("array<string>")
     ranked = F.sort_array(F.transform("words", lambda word: -F.array_position(known, word)))
@@ -186,13 +185,14 @@ def block_step(templates: Sequence[Template]) -> int:
     return max([1, *(len(words_in(template.text)) for template in templates)])
 
 
-def _prefix(template: Template, ranks: Mapping[str, int], containment: float) -> list[tuple]:
+def _prefix(template: Template, ranks: Mapping[str, int], containment: float) -> list[dict]:
     """A template's rarest words, as many that every match must hold one of them."""
     whole = sorted({ranks[word] for word in words_in(template.text)})
     name = [ranks[word] for word in words_in(template.name)]
     needed = math.ceil(round(containment * len(whole), 9))
+    about = {"needed": needed, "label": template.label, "whole": whole, "name": name}
     return [
-        (rank, len(whole) - place, needed, template.label, whole, name)
+        {"rank": rank, "remaining": len(whole) - place, **about}
         for place, rank in enumerate(whole[: len(whole) - needed + 1])
     ]
 
