@@ -1,11 +1,10 @@
 """The records of WARC 1.1 (ISO 28500): spelling them out, and reading them from an archive."""
 
-import gzip
 import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 
 _LINE_END = b"\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -13,6 +12,9 @@ _GZIP_FRAME = 16
 _CONTROL_CHARACTERS = re.compile(r"[\x00-\x20\x7f]")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _STATUS = re.compile(rb"HTTP/\S+ +(\d{3})")
+_NO_PADDING = re.compile(rb"[^\0]")
+# Deflate shrinks data at most a thousandfold, so this many bytes give a few megabytes at worst.
+_INFLATED_AT_ONCE = 1 << 12
 
 
 class DamagedArchive(ValueError):
@@ -59,20 +61,20 @@ def gzipped_record(fields: Iterable[tuple[str, object]], block: bytes, level: in
 
 def parse_archive(content: bytes) -> Iterator[Record]:
     """The records of a plain or gzipped archive, inflated one at a time."""
-    stream: BinaryIO = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16)
-    try:
-        for line in filter(bytes.strip, stream):
-            if not line.startswith(b"WARC/"):
-                raise DamagedArchive(f"A record starts with {line[:40]!r}.")
-            fields = parse_fields(stream)
-            length = fields.get("content-length", [""])[0]
-            if not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
-                raise DamagedArchive("A record's block is cut short or has no length.")
-            yield Record(fields, block)
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-        raise DamagedArchive(str(error)) from error
+    return parse_pieces(_inflated(content) if content.startswith(_GZIP_MAGIC) else [content])
+
+
+def parse_pieces(pieces: Iterable[bytes]) -> Iterator[Record]:
+    """The records of a plain archive that arrives in pieces, cut anywhere."""
+    stream = io.BufferedReader(_Joined(pieces), 1 << 16)
+    for line in filter(None, map(bytes.strip, stream)):
+        if not line.startswith(b"WARC/"):
+            raise DamagedArchive(f"A record starts with {line[:40]!r}.")
+        fields = parse_fields(stream)
+        length = fields.get("content-length", [""])[0]
+        if not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
+            raise DamagedArchive("A record's block is cut short or has no length.")
+        yield Record(fields, block)
 
 
 def parse_fields(lines: Iterable[bytes]) -> dict[str, list[str]]:
@@ -90,3 +92,34 @@ def parse_fields(lines: Iterable[bytes]) -> dict[str, list[str]]:
             values = fields.setdefault(name.lower(), [])
             values.append(value.strip(" \t"))
     return fields
+
+
+def _inflated(content: bytes) -> Iterator[bytes]:
+    """All gzip members in turn. The ``gzip`` module would copy a large buffer for each one."""
+    at = 0
+    while found := _NO_PADDING.search(content, at):
+        at, member = found.start(), zlib.decompressobj(_GZIP_FRAME + zlib.MAX_WBITS)
+        while not member.eof:
+            if not (some := content[at : at + _INFLATED_AT_ONCE]):
+                raise DamagedArchive("A gzip member breaks off.")
+            try:
+                yield member.decompress(some)
+            except zlib.error as error:
+                raise DamagedArchive(str(error)) from error
+            at += len(some) - len(member.unused_data)
+
+
+class _Joined(io.RawIOBase):
+    """Pieces of bytes as one stream."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        piece = self._rest or memoryview(next(self._pieces, b""))
+        size = min(len(piece), len(buffer))
+        buffer[:size], self._rest = piece[:size], piece[size:]
+        return size
