@@ -8,9 +8,11 @@ them together again as one nested row per capture.
 import base64
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,7 @@ from riskloom.llm.warc_format import (
     gzipped_record,
     parse_archive,
     parse_fields,
+    parse_pieces,
 )
 from riskloom.llm.workers import Columns, map_batches, map_texts
 from riskloom.operators.hot_keys import join_stored
@@ -88,13 +91,24 @@ def read_records(
     """One row per record of the plain or gzipped archives at ``path``.
 
     ``payload_bytes`` and ``payload_digest`` (SHA-1 in base 32) are measured on what was read, also
-    where ``payloads`` is off and the bytes are left out. Requests and metadata get no digest. A
-    task holds a few compressed files at a time. A damaged file stops the job; with ``skip_damage``
-    its records up to the damage are read, followed by a row of the type ``damage``.
+    where ``payloads`` is off and the bytes are left out. A chunked HTTP body is put together first.
+    Requests and metadata get no digest.
+
+    Files named ``*.gz``, as crawlers write them, are streamed and may have any size. Of the others
+    a task holds a few whole. A damaged file stops the job. With ``skip_damage`` all files are held
+    whole, and a damaged one gives its records up to the damage, then a row of the type ``damage``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    parse = partial(_parse_files, payloads, skip_damage)
-    return map_batches(files.select("path", "content"), parse, _RECORDS)
+    file = F.col("_metadata.file_path")
+    streamed = file.endswith(".gz") & F.lit(not skip_damage)
+    whole = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(~streamed)
+    # Spark inflates such a file in one task and in order. Each row gets its separator back.
+    lines = spark.read.text(path, lineSep="\r", recursiveFileLookup=True).where(streamed)
+    pieces = lines.select(file, F.concat(F.lit("\r"), "value").cast("binary").alias("content"))
+    return map_batches(pieces, partial(_parse_streams, payloads), _RECORDS).union(
+        map_batches(
+            whole.select(file, "content"), partial(_parse_files, payloads, skip_damage), _RECORDS
+        )
+    )
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -205,25 +219,37 @@ def _record_id(role: str, page: dict, digest: bytes) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
+def _parse_streams(payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    pieces = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    for path, own in groupby(pieces, itemgetter(0)):
+        records = _up_to_damage(path, parse_pieces(map(itemgetter(1), own)), skip_damage=False)
+        yield from _in_batches(path, records, payloads)
+
+
 def _parse_files(
     payloads: bool, skip_damage: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+        for path, content in zip(batch["file_path"].to_pylist(), batch["content"], strict=True):
+            records = _up_to_damage(path, parse_archive(content.as_py()), skip_damage)
+            yield from _in_batches(path, records, payloads)
+
+
+def _in_batches(path: str, records: Iterable[Record], payloads: bool) -> Iterator[Columns]:
+    rows, size = [], 0
+    for record in records:
+        rows.append(_as_row(path, record, payloads))
+        size += len(record.block) + 1024
+        if size >= _BYTES_PER_BATCH:
+            yield {name: [row[name] for row in rows] for name in rows[0]}
             rows, size = [], 0
-            for record in _records_of(path, content.as_py(), skip_damage):
-                rows.append(_as_row(path, record, payloads))
-                size += len(record.block) + 1024
-                if size >= _BYTES_PER_BATCH:
-                    yield {name: [row[name] for row in rows] for name in rows[0]}
-                    rows, size = [], 0
-            if rows:
-                yield {name: [row[name] for row in rows] for name in rows[0]}
+    if rows:
+        yield {name: [row[name] for row in rows] for name in rows[0]}
 
 
-def _records_of(path: str, content: bytes, skip_damage: bool) -> Iterator[Record]:
+def _up_to_damage(path: str, records: Iterable[Record], skip_damage: bool) -> Iterator[Record]:
     try:
-        yield from parse_archive(content)
+        yield from records
     except DamagedArchive as damage:
         if not skip_damage:
             raise DamagedArchive(f"{path}: {damage}") from damage

@@ -12,6 +12,8 @@ _GZIP_FRAME = 16
 _CONTROL_CHARACTERS = re.compile(r"[\x00-\x20\x7f]")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _STATUS = re.compile(rb"HTTP/\S+ +(\d{3})")
+_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
 _NO_PADDING = re.compile(rb"[^\0]")
 # Deflate shrinks data at most a thousandfold, so this many bytes give a few megabytes at worst.
 _INFLATED_AT_ONCE = 1 << 12
@@ -34,9 +36,9 @@ class Record(NamedTuple):
         """The head, the status and the payload of an HTTP block. Any other block is all payload."""
         if not (self.field("content-type") or "").lower().startswith("application/http"):
             return b"", None, self.block
-        head, *payload = _HEAD_END.split(self.block, maxsplit=1)
-        status = _STATUS.match(head)
-        return head, status and int(status[1]), b"".join(payload)
+        head, *rest = _HEAD_END.split(self.block, maxsplit=1)
+        status, body = _STATUS.match(head), b"".join(rest)
+        return head, status and int(status[1]), _unchunked(body) if _CHUNKED.search(head) else body
 
 
 def escaped_uri(uri: str) -> str:
@@ -94,6 +96,17 @@ def parse_fields(lines: Iterable[bytes]) -> dict[str, list[str]]:
     return fields
 
 
+def _unchunked(body: bytes) -> bytes:
+    """Undo the chunked transfer coding. Some crawlers have done so already, and keep its header."""
+    chunks, at = [], 0
+    while found := _CHUNK_SIZE.match(body, at):
+        if not (size := int(found[1], 16)):
+            return b"".join(chunks)
+        at = min(found.end() + size, len(body))
+        chunks.append(body[found.end() : at])
+    return body
+
+
 def _inflated(content: bytes) -> Iterator[bytes]:
     """All gzip members in turn. The ``gzip`` module would copy a large buffer for each one."""
     at = 0

@@ -1,13 +1,15 @@
 """Writing, reading and assembling web archives. All pages and damage are made up."""
 
 import gzip
+import random
 import zlib
 from datetime import UTC, datetime
 
 import pytest
 
 from riskloom.llm.warc import assemble_captures, read_records, write_warc
-from riskloom.llm.warc_format import DamagedArchive, parse_archive
+from riskloom.llm.warc_format import DamagedArchive, gzipped_record, parse_archive
+from riskloom.session import setting
 from tests.llm.support import bag, prose, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
@@ -82,6 +84,52 @@ def test_captures_are_assembled_across_files_whichever_way_they_link(spark, tmp_
     ]
 
 
+def test_streamed_archives_give_the_same_bytes_as_whole_ones(spark, tmp_path):
+    chance = random.Random(3)
+    sizes = [*range(40), 70_000, 300_000]
+    blocks = [bytes(chance.choices(b"\r\n\0\xff\xc3W", k=size)) for size in sizes]
+    members = [gzipped_record([("WARC-Type", "resource")], block, 1) for block in blocks]
+    for number in range(3):
+        (tmp_path / f"crawl {number}.warc.gz").write_bytes(b"".join(members[number::3]))
+
+    streamed = read_records(spark, str(tmp_path))
+    whole = read_records(spark, str(tmp_path), skip_damage=True)
+
+    assert bag(streamed.select("payload")) == bag((block,) for block in blocks)
+    assert bag(streamed.select("file", "payload")) == bag(whole.select("file", "payload"))
+
+
+def test_a_streamed_archive_is_never_loaded_whole(spark, tmp_path):
+    (tmp_path / "large.warc.gz").write_bytes(gzip.compress(record("request", "q", "GET /")) * 500)
+
+    with setting(spark, "spark.sql.sources.binaryFile.maxLength", "1000"):
+        assert read_records(spark, str(tmp_path)).count() == 500
+
+
+def test_a_streamed_archive_that_breaks_off_stops_the_job(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record("request", "q", "GET /"))[:-20])
+
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        read_records(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize(
+    ("body", "payload"),
+    [
+        ("3\r\nab\n\r\nA;note=1\r\n0123\r\n0\r\n9\r\n0\r\n\r\n", "ab\n0123\r\n0\r\n9"),
+        ("0\r\n\r\n", ""),
+        ("<p>put together by the crawler</p>", None),
+        ("f" * 40 + "\r\nno chunk", None),
+    ],
+)
+def test_a_chunked_body_is_put_together_and_any_other_left_alone(body, payload):
+    block = f"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n{body}"
+
+    (response,) = parse_archive(record("response", "r", block))
+
+    assert response.message()[2].decode() == (body if payload is None else payload)
+
+
 @pytest.mark.parametrize(
     "content", [b"junk", record("request", "q", "GET /")[:-7], gzip.compress(b"WARC/1.1")[:-9]]
 )
