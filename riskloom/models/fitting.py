@@ -31,6 +31,8 @@ MODEL_INPUTS = (*NUMERIC_INPUTS, "transaction_type")
 
 FOREST_TREES = 30
 FOREST_DEPTH = 8
+# The encoding holds every type in memory, and each one is a further input of the model.
+MAX_TYPES = 10_000
 
 WEIGHT = "weight"
 _ROWS_PER_PARTITION = (10_000, 500_000)
@@ -50,6 +52,10 @@ class NothingToLearn(ValueError):
     """There are no rows to fit a model on."""
 
 
+class TooManyTypes(ValueError):
+    """The transaction types are too many to be categories, as when a feed puts free text there."""
+
+
 def forest(
     trees: int = FOREST_TREES,
     depth: int = FOREST_DEPTH,
@@ -118,9 +124,11 @@ def fit_each(
     rows = usable(training).select(
         F.xxhash64(*PAYMENT_KEY).alias("_order"), label, *MODEL_INPUTS, *optional_inputs, *extra
     )
-    row_count = rows.count()
+    row_count, types = rows.agg(F.count("*"), F.approx_count_distinct("transaction_type")).first()
     if not row_count:
         raise NothingToLearn("No labelled row with complete inputs is available for training.")
+    if types > MAX_TYPES:
+        raise TooManyTypes(f"About {types} transaction types were found; {MAX_TYPES} fit a model.")
     spread = rows.repartition(_partitions(row_count), "_order")
     with cached(spread.sortWithinPartitions(*rows.columns).drop("_order")) as stable:
         encoding = Pipeline(stages=_encoding(optional_inputs)).fit(stable)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.models import fitting
 from riskloom.models.fitting import MODEL_INPUTS, NothingToLearn, fit, forest, logistic, score
 from riskloom.models.metrics import evaluate, metric_report
 from riskloom.plans.experiments.anomalies import anomaly_scores
@@ -93,6 +94,14 @@ def test_nothing_is_fitted_without_labelled_rows(spark):
         fit(featured(spark, [USED[0] | {"fraud_label": None}]))
 
 
+def test_free_text_in_place_of_types_stops_the_fit(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_TYPES", 20)
+    rows = [row | {"transaction_type": f"note {n}"} for n, row in enumerate(USED[:60])]
+
+    with pytest.raises(fitting.TooManyTypes):
+        fit(featured(spark, rows))
+
+
 def test_a_linear_model_that_saw_no_fraud_suspects_none(spark):
     honest = featured(spark, [row for row in USED[:60] if not row["fraud_label"]])
 
