@@ -3,6 +3,8 @@
 Each stage takes all that the one before it kept, and returns documents with the same columns.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from riskloom.llm.quality import drop_low_quality
 from riskloom.llm.repeats import remove_repeats
 from riskloom.llm.simhash import drop_near_duplicates
 from riskloom.scratch import discard, materialize, scratch_scope
+from riskloom.session import build_session
+from riskloom.sources.storage import Location
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +72,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if earlier is not documents:
             discard(earlier)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Write the training mix as Parquet, to a folder that does not exist yet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("output_dir", help="where the mix is written")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    if Location(spark, options.output_dir).exists():
+        parser.error(f"{options.output_dir} exists already.")
+    run(spark, options.data_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
