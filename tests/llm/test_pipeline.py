@@ -3,6 +3,7 @@
 from itertools import batched
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from riskloom.scratch import materialize
@@ -61,6 +62,18 @@ def test_each_stage_catches_its_case_and_leaves_the_rest(spark, corpus_data):
     assert 0 < counts[-1] < 0.8 * counts[-2]
 
 
+def test_the_command_writes_the_mix_and_never_over_an_earlier_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    monkeypatch.setattr(corpus_pipeline, "run", lambda spark, data_dir: spark.range(3))
+    arguments = [str(tmp_path), str(tmp_path / "mix")]
+
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+
+    assert len(pq.read_table(tmp_path / "mix")) == 3
+
+
 def test_an_empty_corpus_runs_through(spark, empty_corpus):
     mixed = corpus_pipeline.run(spark, empty_corpus)
 
