@@ -4,6 +4,7 @@ Adaptive execution cannot be relied on for this. It goes by compressed bytes, of
 similar rows take few, and it never splits a join whose other side was just aggregated on the key.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ HOT_MIN_ROWS = 20_000
 # Where both sides of a join have many rows of a key, a task pairs at most about this many of each.
 TILE_ROWS = 2_000
 
+# A chain of aggregations holds a task's rows once per link, so a task gets only about this many.
+CHAIN_ROWS = 200_000
+
 _LANE = "_lane"
 
 Spread = Sequence[Column | str]
@@ -36,10 +40,10 @@ class HotKeys:
         self.keys = list(keys)
         sketch = f"approx_top_k(key, {HOT_ONE_IN}, {4 * HOT_ONE_IN})"
         hot = f"top.count >= greatest({HOT_MIN_ROWS}, total / {HOT_ONE_IN})"
-        (self.hashes,) = (
+        self.hashes, self.row_count = (
             rows.select(F.xxhash64(*keys).alias("key"))
             .selectExpr(f"{sketch} AS commonest", "count(*) AS total")
-            .selectExpr(f"filter(commonest, top -> {hot}).item")
+            .selectExpr(f"filter(commonest, top -> {hot}).item", "total")
             .first()
         )
 
@@ -61,12 +65,15 @@ class HotKeys:
     def within_keys(self, rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply ``work``, a chain of ever coarser aggregations and windows within the keys.
 
-        Ordinary keys are shuffled once for the whole chain. The hot ones take a shuffle per step,
-        so that each step thins their rows before the next one gathers them.
+        Ordinary keys are shuffled once for the whole chain, into more tasks the more rows there
+        are. The hot ones take a shuffle per step, so that each step thins their rows before the
+        next one gathers them.
         """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(self.row_count / CHAIN_ROWS))
         if not self.hashes:
-            return work(rows.repartition(*self.keys))
-        ordinary = rows.where(~self._is_hot()).repartition(*self.keys)
+            return work(rows.repartition(tasks, *self.keys))
+        ordinary = rows.where(~self._is_hot()).repartition(tasks, *self.keys)
         return work(ordinary).unionByName(work(rows.where(self._is_hot())))
 
     def _is_hot(self) -> Column:

@@ -22,6 +22,28 @@ def recipient_activity(wallet_feed: DataFrame) -> DataFrame:
     """
     known = wallet_feed.dropna(subset=["step", "name_dest"])
     visits = HotKeys(known, _PAIR).within_keys(known, _visits)
+    return HotKeys(known, ["name_dest"]).within_keys(visits, _running_figures)
+
+
+@job
+def recipient_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments, senders and money that reached each mobile-money recipient in the last day."""
+    return recipient_activity(read_input(spark, data_dir, "wallet_txns"))
+
+
+def _visits(rows: DataFrame) -> DataFrame:
+    """Per recipient, sender and step: payments, cents, and the step of that sender's next visit."""
+    cents = hundredths(nan_as_null(F.col("amount")))
+    return (
+        rows.distinct()
+        .groupBy(*_PAIR, F.col("step").cast("long").alias("step"))
+        .agg(F.count("*").alias("payments"), total(cents).alias("cents"))
+        .withColumn("next_visit", F.lead("step").over(Window.partitionBy(*_PAIR).orderBy("step")))
+    )
+
+
+def _running_figures(visits: DataFrame) -> DataFrame:
+    """Per recipient and step with a visit: what all visits so far have added and taken off."""
     changes = visits.withColumns(
         {
             "expiry": F.col("step") + _WINDOW_STEPS,
@@ -47,20 +69,3 @@ def recipient_activity(wallet_feed: DataFrame) -> DataFrame:
         .where("occurs")
         .select("name_dest", F.col("step").cast("int"), *figures)
     )
-
-
-@job
-def recipient_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments, senders and money that reached each mobile-money recipient in the last day."""
-    return recipient_activity(read_input(spark, data_dir, "wallet_txns"))
-
-
-def _visits(rows: DataFrame) -> DataFrame:
-    """Per recipient, sender and step: payments, cents, and the step of that sender's next visit."""
-    cents = hundredths(nan_as_null(F.col("amount")))
-    return (
-        rows.distinct()
-        .groupBy(*_PAIR, F.col("step").cast("long").alias("step"))
-        .agg(F.count("*").alias("payments"), total(cents).alias("cents"))
-        .withColumn("next_visit", F.lead("step").over(Window.partitionBy(*_PAIR).orderBy("step")))
-    )
