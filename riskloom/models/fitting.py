@@ -1,18 +1,19 @@
 """Fitting a classifier together with the encoding of its inputs, and scoring with the result."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import DEFAULT_SEED
 from riskloom.functions.risk import DECISION_THRESHOLD, is_labelled
+from riskloom.models.pruning import cut_back
 from riskloom.schemas import PAYMENT_KEY
 from riskloom.scratch import cached
 from riskloom.session import concurrently
@@ -112,9 +113,15 @@ def fit(
 
 
 def fit_each(
-    training: DataFrame, learners: Sequence[Learner], optional_inputs: Sequence[str] = ()
+    training: DataFrame,
+    learners: Sequence[Learner],
+    optional_inputs: Sequence[str] = (),
+    at_once: int | None = None,
 ) -> list[PipelineModel]:
-    """Fit several learners side by side, on one copy of the rows and with one encoding.
+    """Fit several learners on one copy of the rows and with one encoding.
+
+    Forests that differ only in depth are grown once. ``at_once`` fits run side by side, by default
+    as many as :func:`fits_at_once` allows.
 
     MLlib draws its samples per partition and in row order. The rows are therefore laid out in a
     way that depends on nothing but themselves, so the same rows always give the same model.
@@ -134,9 +141,21 @@ def fit_each(
         encoding = Pipeline(stages=_encoding(optional_inputs)).fit(stable)
         declared = F.col("label").alias(_FOREST_LABEL, metadata=_TWO_CLASSES)
         encoded = encoding.transform(stable).select("*", declared)
-        fits = [partial(Pipeline(stages=list(learner)).fit, encoded) for learner in learners]
-        fitted = concurrently(training.sparkSession, fits)
-    return [PipelineModel([*encoding.stages, *model.stages]) for model in fitted]
+        spark = training.sparkSession
+        fits = [partial(_fit_family, family, encoded) for family in _families(learners)]
+        per_family = concurrently(spark, fits, at_once or fits_at_once(spark, row_count))
+    fitted = {place: stages for family in per_family for place, stages in family.items()}
+    return [PipelineModel([*encoding.stages, *fitted[place]]) for place in sorted(fitted)]
+
+
+def fits_at_once(spark: SparkSession, row_count: int) -> int:
+    """How many fits of that many rows it takes to give each core two full partitions.
+
+    Each fit keeps some hundred bytes per row on the executors. Further ones would find no idle
+    core, and would only push the others' rows out to disk.
+    """
+    rows_at_once = 2 * spark.sparkContext.defaultParallelism * max(_ROWS_PER_PARTITION)
+    return math.ceil(rows_at_once / max(row_count, 1))
 
 
 def score(model: PipelineModel, featured: DataFrame) -> DataFrame:
@@ -154,6 +173,32 @@ def input_at(slot: int) -> str:
     return MODEL_INPUTS[min(slot, len(NUMERIC_INPUTS))]
 
 
+def _families(learners: Sequence[Learner]) -> list[dict[int, Learner]]:
+    """The learners by their place. Forests that differ in nothing but depth come together."""
+    families: dict[Hashable, dict[int, Learner]] = {}
+    for place, learner in enumerate(learners):
+        kind: Hashable = place
+        if len(learner) == 1 and isinstance(learner[0], RandomForestClassifier):
+            values = learner[0].extractParamMap().items()
+            kind = frozenset((key.name, value) for key, value in values if key.name != "maxDepth")
+        families.setdefault(kind, {})[place] = learner
+    return list(families.values())
+
+
+def _fit_family(family: Mapping[int, Learner], encoded: DataFrame) -> dict[int, list[Transformer]]:
+    """The fitted stages of each member. Of several forests, only the deepest reads the rows."""
+    if len(family) == 1:
+        ((place, learner),) = family.items()
+        return {place: Pipeline(stages=list(learner)).fit(encoded).stages}
+    depths = {place: learner[0].getMaxDepth() for place, learner in family.items()}
+    deepest = max(depths, key=depths.get)
+    grown = family[deepest][0].fit(encoded)
+    return {
+        place: [grown if place == deepest else cut_back(encoded.sparkSession, grown, depth)]
+        for place, depth in depths.items()
+    }
+
+
 def _encoding(optional_inputs: Sequence[str]) -> list[Estimator | Transformer]:
     """Stages that build ``features``. A type unseen in training is encoded as all zeros."""
     filled = {

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.models.fitting import Learner, NothingToLearn, fit_each, score
+from riskloom.models.fitting import Learner, NothingToLearn, fit_each, fits_at_once, score
 from riskloom.models.metrics import roc_area
 from riskloom.operators.joins import union_all
 from riskloom.session import concurrently
@@ -34,11 +34,16 @@ def run_trials(
 
     A learner that has nothing to learn from, or nothing to be tested on, has no area.
     """
+    if not trials:
+        return {}
     names = [name for trial in trials for name in trial.learners]
+    fits = fits_at_once(spark, max(concurrently(spark, [t.training.count for t in trials])))
+    at_once = min(fits, len(trials), TRIALS_AT_ONCE)
 
     def holdout_scores(trial: Trial) -> list[DataFrame]:
+        learners = list(trial.learners.values())
         try:
-            models = fit_each(trial.training, list(trial.learners.values()))
+            models = fit_each(trial.training, learners, at_once=fits // at_once)
         except NothingToLearn:
             return []
         return [
@@ -51,7 +56,7 @@ def run_trials(
             for name, model in zip(trial.learners, models, strict=True)
         ]
 
-    per_trial = concurrently(spark, [partial(holdout_scores, t) for t in trials], TRIALS_AT_ONCE)
+    per_trial = concurrently(spark, [partial(holdout_scores, t) for t in trials], at_once)
     scores = [scored for of_trial in per_trial for scored in of_trial]
     results = {name: {"auc": None, **dict.fromkeys(counts, 0)} for name in names}
     if scores:

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from riskloom.models import fitting
@@ -110,6 +111,29 @@ def test_a_linear_model_that_saw_no_fraud_suspects_none(spark):
     assert set(rows_of(scored.select("fraud_probability"))) == {(0.0,)}
 
 
+def test_forests_of_two_depths_are_grown_once_and_equal_separate_fits(spark, monkeypatch):
+    rows, grow, grown = featured(spark, USED), RandomForestClassifier.fit, []
+    alone = fit(rows, forest(trees=6, depth=3))
+
+    def noting_fit(learner, *arguments):
+        grown.append((learner.getNumTrees(), learner.getMaxDepth()))
+        return grow(learner, *arguments)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", noting_fit)
+
+    shallow, _, deep = fitting.fit_each(rows, [forest(6, 3), forest(2, 3), forest(6, 7)])
+
+    assert sorted(grown) == [(2, 3), (6, 7)]
+    sizes = [model.stages[-1].totalNumNodes for model in (alone, shallow, deep)]
+    assert sizes[0] == sizes[1] < sizes[2]
+    assert score(shallow, rows).collect() == score(alone, rows).collect()
+
+
+def test_fits_that_fill_all_cores_take_turns(spark):
+    assert fitting.fits_at_once(spark, 1000) > 12
+    assert fitting.fits_at_once(spark, 10**6 * spark.sparkContext.defaultParallelism) == 1
+
+
 def test_no_fold_has_an_area_if_all_fraud_lies_in_one(spark):
     records = [row | {"fraud_label": int(row["transaction_id"] == "shared")} for row in USED[:150]]
 
