@@ -14,6 +14,7 @@ from riskloom.functions.geo import grid
 from riskloom.functions.numbers import floor_div
 from riskloom.operators.hot_keys import HotKeys
 from riskloom.operators.lookup import GROUP_ROWS, GroupLookup
+from riskloom.operators.sieve import sift
 from riskloom.operators.trailing import SECOND, trailing_sums
 from riskloom.schemas import PAYMENT_KEY
 from riskloom.scratch import materialize
@@ -65,8 +66,9 @@ def payments_near(payments: DataFrame, moves: DataFrame) -> DataFrame:
     """
     placing = cell_and_second()
     placed = _with_hour(payments.withColumns(placing))
-    hours = _hours_near(moves.withColumns(placing))
-    nearby = HotKeys(placed, _CELL_HOUR).join(placed, hours, spread_by=PAYMENT_KEY)
+    hours = materialize(_hours_near(moves.withColumns(placing)))
+    candidates = sift(placed, hours, _CELL_HOUR)
+    nearby = HotKeys(placed, _CELL_HOUR).join(candidates, hours, spread_by=PAYMENT_KEY)
     return nearby.select(*payments.columns, "affected")
 
 

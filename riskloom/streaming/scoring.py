@@ -12,6 +12,7 @@ from riskloom.jobs import job
 from riskloom.models.fitting import score
 from riskloom.operators.duplicates import keep_greatest
 from riskloom.operators.joins import join_nulls_equal, union_all
+from riskloom.operators.sieve import sift
 from riskloom.operators.velocity import VELOCITY_HORIZON, payments_near, with_velocity
 from riskloom.plans.experiments.holdout import save_history_model
 from riskloom.plans.lakehouse.gold import with_row_features
@@ -65,8 +66,9 @@ class ScoringStream(StreamJob):
         rescored = score(self.model, with_row_features(restated))
         revised = rescored.withColumn(REVISION, F.lit(self.scores.load_count()))
         fresh = materialize(revised.select(*_SCORED_PAYMENTS.names))
-        alerted = self.alerts.read(days).select(*PAYMENT_KEY)
-        cleared = join_nulls_equal(fresh.where(~is_alert()), alerted, PAYMENT_KEY, "left_semi")
+        alerted = materialize(self.alerts.read(days).select(*PAYMENT_KEY))
+        calm = sift(fresh.where(~is_alert()), alerted, PAYMENT_KEY)
+        cleared = join_nulls_equal(calm, alerted, PAYMENT_KEY, "left_semi")
         # The scores go last: until they are stored, a replay revises the same payments.
         self.alerts.append(fresh.where(is_alert()).union(cleared), batch.name)
         self.scores.append(fresh, batch.name)
@@ -95,16 +97,18 @@ def _standing_alerts(scores: DataFrame) -> DataFrame:
 def _affected(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """The payments, as they now stand, around every place that an arrival may enter or vacate.
 
-    ``known`` holds outdated rows too. It is only scanned: just the few rows nearby are resolved.
+    ``known`` holds outdated rows too. It is only scanned: just the few rows nearby are shuffled
+    and resolved. Keys are looked up by their hash, since a row too many changes no score.
     """
 
-    def rows_of(payments: DataFrame) -> DataFrame:
-        keys = payments.select(*PAYMENT_KEY).distinct()
-        return join_nulls_equal(offered, keys, PAYMENT_KEY, "left_semi")
+    def known_rows_of(payments: DataFrame) -> DataFrame:
+        key = F.xxhash64(*PAYMENT_KEY)
+        wanted = payments.select(key.alias("_key")).distinct()
+        return sift(known, payments, PAYMENT_KEY).join(wanted, key == F.col("_key"), "left_semi")
 
-    offered = union_all([known, arrived])
-    nearby = materialize(payments_near(offered, rows_of(arrived)))
+    resent = materialize(known_rows_of(arrived))
+    nearby = materialize(payments_near(known, union_all([arrived, resent])))
     # Of equal rows the one marked as nearby is kept. An unmarked survivor lies somewhere else.
-    rivals = union_all([nearby, rows_of(nearby)])
+    rivals = union_all([arrived.withColumn("affected", F.lit(True)), nearby, known_rows_of(nearby)])
     standing = keep_greatest(rivals, PAYMENT_KEY, [*SURVIVOR_ORDER, "affected"])
     return standing.where("affected IS NOT NULL")
