@@ -1,15 +1,17 @@
 """A model per source, on what the common schema drops, set against the shared model."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.jobs import job
-from riskloom.models.fitting import fit, score, usable
+from riskloom.models.fitting import MODEL_INPUTS, fit, fits_at_once, score, usable
 from riskloom.models.metrics import roc_area
-from riskloom.operators.hot_keys import join_stored
+from riskloom.operators.hot_keys import HotKeys
 from riskloom.operators.joins import join_nulls_equal, union_all
 from riskloom.operators.sampling import TEST, TRAIN, class_sizes, poisson_copies, repeat_rows
 from riskloom.plans.experiments.holdout import fit_oversampled, side_of_split
@@ -35,6 +37,7 @@ OWN_INPUTS = {
 # The feeds' columns that are these inputs or lead to them. They go along with the surviving row.
 _CARRIED = {CARD: ("card_id",), ANON: MEASUREMENTS, WALLET: (*_BALANCES, "name_dest", "step")}
 _SHOWN = (*PAYMENT_KEY, "amount", "source_tag", "fraud_label", "subset")
+_COMMON = tuple(dict.fromkeys((*_SHOWN, *MODEL_INPUTS)))
 _PROBABILITIES = ("shared_probability", "own_probability")
 
 
@@ -43,15 +46,9 @@ def train_per_source(lake: Lakehouse, feeds: FeedRows) -> DataFrame:
 
     The test ROC areas per source and model are logged, and stored as ``source_metrics``.
     """
-    carried = [feed.name for feed in feeds]
-    featured = with_features(materialize(clean(harmonise(feeds, _CARRIED))), kept=carried)
-    examples = materialize(usable(featured).withColumn("subset", side_of_split()))
-    shared = score(fit_oversampled(examples.where(F.col("subset") == TRAIN)), examples)
-    shared = shared.withColumnRenamed("fraud_probability", "shared_probability").drop("prediction")
-
-    trainings = [partial(_with_own_model, lake, shared, *source) for source in feeds.items()]
-    scored = union_all(concurrently(lake.spark, trainings))
-    scored = materialize(scored.select(*_SHOWN, *_PROBABILITIES))
+    examples = _stored_examples(lake.spark, feeds)
+    shared, own = _fit_models(lake, examples)
+    scored = materialize(union_all(map(partial(_score_twice, shared), own, examples.values())))
     tested = scored.where(F.col("subset") == TEST).unpivot(
         ["source_tag", "fraud_label"], list(_PROBABILITIES), "model", "fraud_probability"
     )
@@ -70,17 +67,30 @@ def train_source_models(
     return train_per_source(Lakehouse(spark, output_dir), read_feeds(spark, data_dir))
 
 
-def _with_own_model(lake: Lakehouse, examples: DataFrame, feed: Feed, rows: DataFrame) -> DataFrame:
-    """A source's examples with ``own_probability``, which is null if it has only one class."""
-    of_source = examples.where(F.col("source_tag") == feed.source_tag)
-    unpacked = of_source.select("*", f"{feed.name}.*").drop(*(other.name for other in _CARRIED))
-    own = materialize(_with_past(unpacked, feed, rows))
-    training = own.where(F.col("subset") == TRAIN)
-    if not all(class_sizes(training)):
-        return own.withColumn("own_probability", F.lit(None).cast("double"))
-    store = ModelStore(lake.spark, f"{lake.root}/model_{feed.name}")
-    store.save(fit(repeat_rows(training, poisson_copies()), optional_inputs=OWN_INPUTS[feed]))
-    return score(store.load(), own).withColumnRenamed("fraud_probability", "own_probability")
+def _stored_examples(spark: SparkSession, feeds: FeedRows) -> dict[Feed, DataFrame]:
+    """Each source's usable payments, stored with just the columns that are shown or learnt from."""
+    featured = with_features(_stored_silver(spark, feeds), kept=[feed.name for feed in feeds])
+    split = usable(featured).withColumn("subset", side_of_split())
+
+    def stored(feed: Feed) -> DataFrame:
+        of_source = split.where(F.col("source_tag") == feed.source_tag)
+        own = _with_past(of_source.select(*_COMMON, f"{feed.name}.*"), feed, feeds[feed])
+        return materialize(own.select(*_COMMON, *OWN_INPUTS[feed]))
+
+    examples = concurrently(spark, [partial(stored, feed) for feed in feeds])
+    return dict(zip(feeds, examples, strict=True))
+
+
+def _stored_silver(spark: SparkSession, feeds: FeedRows) -> DataFrame:
+    """The Silver rows with their carried columns.
+
+    Cleaning never sets an anonymised row against another source's. Storing them apart spares every
+    other payment a null for each measurement.
+    """
+    anonymised = {feed: rows for feed, rows in feeds.items() if feed is ANON}
+    others = {feed: rows for feed, rows in feeds.items() if feed is not ANON}
+    parts = [clean(harmonise(some, _CARRIED)) for some in (others, anonymised) if some]
+    return union_all(concurrently(spark, [partial(materialize, part) for part in parts]))
 
 
 def _with_past(examples: DataFrame, feed: Feed, rows: DataFrame) -> DataFrame:
@@ -88,6 +98,38 @@ def _with_past(examples: DataFrame, feed: Feed, rows: DataFrame) -> DataFrame:
         past = spend_history(rows).withColumnRenamed("trans_num", "transaction_id")
         return join_nulls_equal(examples, past.drop("amount"), ["card_id", *PAYMENT_KEY], "left")
     if feed is WALLET:
-        activity = materialize(recipient_activity(rows))
-        return join_stored(examples, activity, ["name_dest", "step"], PAYMENT_KEY, "left")
+        visits = HotKeys(rows, ["name_dest", "step"])
+        return visits.join(examples, recipient_activity(rows), PAYMENT_KEY, "left")
     return examples
+
+
+def _fit_models(
+    lake: Lakehouse, examples: Mapping[Feed, DataFrame]
+) -> tuple[PipelineModel, list[PipelineModel | None]]:
+    """The shared model and each source's own, which together hold as many rows as the shared."""
+    training = {feed: rows.where(F.col("subset") == TRAIN) for feed, rows in examples.items()}
+    pooled = union_all(rows.select(*_COMMON) for rows in training.values())
+    own_fits = [partial(_own_model, lake, *source) for source in training.items()]
+    fits = [partial(fit_oversampled, pooled), partial(concurrently, lake.spark, own_fits)]
+    shared, own = concurrently(lake.spark, fits, fits_at_once(lake.spark, pooled.count()))
+    return shared, own
+
+
+def _own_model(lake: Lakehouse, feed: Feed, training: DataFrame) -> PipelineModel | None:
+    """Fit and save a source's model, and load it again. There is none if a class is absent."""
+    if not all(class_sizes(training)):
+        return None
+    store = ModelStore(lake.spark, f"{lake.root}/model_{feed.name}")
+    store.save(fit(repeat_rows(training, poisson_copies()), optional_inputs=OWN_INPUTS[feed]))
+    return store.load()
+
+
+def _score_twice(shared: PipelineModel, own: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    """Both probabilities of a source's payments, in one pass. An absent model gives nulls."""
+    for name, model in zip(_PROBABILITIES, (shared, own), strict=True):
+        if model is None:
+            rows = rows.withColumn(name, F.lit(None).cast("double"))
+        else:
+            rows = score(model, rows).withColumnRenamed("fraud_probability", name)
+            rows = rows.drop("prediction")
+    return rows.select(*_SHOWN, *_PROBABILITIES)
