@@ -65,6 +65,11 @@ class SpanHasher:
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return _scrambled((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
 
+    def up_to(self, ends: np.ndarray) -> np.ndarray:
+        """The hashes of the spans that start at 0, 1, 2 and so on, each with its own end."""
+        differences = self._sums[ends] - self._sums[: len(ends)]
+        return _scrambled(differences * self._inverses[: len(ends)])
+
     def sliding(self, length: int) -> np.ndarray:
         """The hashes of all spans of one length, by their start."""
         differences = self._sums[length:] - self._sums[:-length]

@@ -59,14 +59,20 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages, and a digest of what is left."""
-    removed = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")
-    return cut_repeats(read_table(spark, data_dir, "documents")).select(
+    """How much of each document is cut as a repeat of 400 bytes, and a digest of what is left.
+
+    ``n_passage_bytes`` and ``n_passages`` measure the repeats that start with a word and have 400
+    bytes or over fifty words, however they are wrapped. So they show those too short to be cut.
+    """
+    docs, removed = read_table(spark, data_dir, "documents"), _covered("spans")
+    return cut_repeats(docs, passage_words=settings.REPEAT_WORDS).select(
         "doc_id",
         (F.length("kept") + removed).alias("n_bytes"),
         removed.alias("n_removed"),
         _count("spans").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _covered("passages").alias("n_passage_bytes"),
+        _count("passages").alias("n_passages"),
     )
 
 
@@ -124,5 +130,9 @@ def _count(array: str) -> Column:
     return F.size(array).cast("long")
 
 
+def _covered(spans: str) -> Column:
+    return F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)")
+
+
 def _listed(strings: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(strings)), ",")

@@ -4,18 +4,23 @@ A *window* is the string of ``length`` bytes at some place in a document, or of
 words if that is shorter. It is repeated if an equal one starts anywhere else. Comparing every shard
 with every other would grow with the square of the corpus, so shards are formed by content:
 
-1. Each window has an *anchor*, the least hash among its substrings of one fixed length. Equal
+1. Each window has an *anchor*, the least hash among its substrings of half its limits. Equal
    windows have equal anchors, so one whose anchor occurs once in the corpus is proven unique.
 2. The *stretches* of text that hold all other windows are sorted by their least anchor and cut
    into shards of even size. Like stretches lie together, and a hot passage fills many shards.
-3. A shard's suffix array and common prefixes put its equal windows side by side.
+3. A shard's suffix array and common prefixes put its equal windows side by side. Copies of a
+   stretch enter it once, and share what is found.
 4. Where an anchor also occurs in other shards, the shard hands on each distinct window once, as a
    sorted run of 128-bit digests. Binary search cuts the runs into ranges. Each range merges its
    parts of all runs, and binary search finds there the windows that were alone in their shard.
+
+A repeat of ``length`` bytes begins with a repeated window under any limit in words. So the same
+stretches and suffix arrays can give both results, for which a shard reports under two numbers.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from riskloom.llm.arrays import SpanHasher, changes, packed, ranges, true_runs, uneven_window_minima
+from riskloom.llm.arrays import SpanHasher, changes, packed, ranges, uneven_window_minima
 from riskloom.llm.corpus import (
     DOC_KEY,
     DOC_KEY_SCHEMA,
@@ -46,12 +51,12 @@ SHARD_BYTES = 1 << 18
 RANGE_WINDOWS = 1 << 21
 
 _DIGEST = np.dtype("S16")
-_STRETCHES = f"""{DOC_KEY_SCHEMA}, home bigint, offset int, text binary,
+_STRETCHES = f"""{DOC_KEY_SCHEMA}, home bigint, offset int, text binary, after_space boolean,
     pieces array<struct<start: int, windows: int, anchor: bigint, places: int, total: bigint>>"""
 # A shard reports three kinds of rows, each of which fills one of the structs.
 _SHARD_REPORT = f"""shard bigint,
-    layout struct<{DOC_KEY_SCHEMA}, offset int, at int>,
-    repeated struct<start int, end int, last_size int>,
+    layout struct<{DOC_KEY_SCHEMA}, offset int, at int, listed boolean>,
+    repeated struct<start int, end int>,
     run struct<range bigint, settled binary, lonely binary, places array<int>, sizes array<int>>"""
 _TWINS = "shard bigint, places array<int>, sizes array<int>"
 _REPORT_KINDS = ("layout", "repeated", "run")
@@ -62,6 +67,7 @@ def repeated_spans(
     length: int = REPEAT_BYTES,
     shard_bytes: int = SHARD_BYTES,
     words: int | None = None,
+    list_only: bool = False,
 ) -> DataFrame:
     """Per key of a document with repeated windows: ``spans``, the maximal runs of their bytes.
 
@@ -72,21 +78,27 @@ def repeated_spans(
 
     With ``words``, a run of that many words is a window too, however few bytes it has. Words lie
     between ASCII white space, of which all kinds then match each other.
+
+    With ``list_only``, ``words`` has no bearing on ``spans``. It gives a further column instead:
+    ``passages``, the spans when only those of its windows count that start where a word starts.
     """
     if not 0 < length <= MAX_SHARD_BYTES - 2 * shard_bytes:
         raise ValueError(f"Windows of {length} bytes do not fit shards of {shard_bytes}.")
     if words is not None and words < 1:
         raise ValueError(f"A window must have at least one word, not {words}.")
+    if list_only and words is None:
+        raise ValueError("Passages can be listed only for a number of words.")
     rule = WindowRule(length, words)
-    texts = keyed_texts(docs).where(F.length("text") + len(rule.prepared(b"")) >= rule.shortest)
+    texts = keyed_texts(docs).where(F.length("text") + len(rule.ending) >= rule.shortest)
     stretches = _stretches_to_sort(texts, rule, max(shard_bytes // 8, 1))
     (size,) = stretches.agg(F.sum(F.length("text"))).first()
     tasks = shuffle_tasks(docs.sparkSession)
+    range_count = max(tasks, (size or 0) // RANGE_WINDOWS)
     in_shards = ["home", "text_hash", "id_hash", "offset"]
     reports = materialize(
         map_batches(
             stretches.repartitionByRange(tasks, *in_shards).sortWithinPartitions(*in_shards),
-            partial(_report_shards, rule, shard_bytes, max(tasks, (size or 0) // RANGE_WINDOWS)),
+            partial(_report_shards, rule, list_only, shard_bytes, range_count),
             _SHARD_REPORT,
         )
     )
@@ -103,25 +115,41 @@ def repeated_spans(
         .cogroup(repeated.groupBy("shard"))
         .applyInArrow(
             lambda layout, found: _document_spans(length, layout, found),
-            f"{DOC_KEY_SCHEMA}, start int, end int",
+            f"{DOC_KEY_SCHEMA}, listed boolean, start int, end int",
         )
     )
-    gathered = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    return spans.groupBy(*DOC_KEY).agg(gathered).withColumn("spans", _joined_up(F.col("spans")))
+    results = {"spans": ~F.col("listed")}
+    if list_only:
+        results["passages"] = F.col("listed")
+    gathered = [
+        F.sort_array(F.collect_set(F.when(own, F.struct("start", "end")))).alias(name)
+        for name, own in results.items()
+    ]
+    joined = {name: _joined_up(F.col(name)) for name in results}
+    return spans.groupBy(*DOC_KEY).agg(*gathered).withColumns(joined)
 
 
 def cut_repeats(
-    docs: DataFrame, length: int = REPEAT_BYTES, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    length: int = REPEAT_BYTES,
+    shard_bytes: int = SHARD_BYTES,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, its :func:`repeated_spans` and the ``kept`` bytes.
 
     A null text counts as empty. A cut may fall inside a character, so ``kept`` is binary.
+
+    ``passage_words`` adds ``passages``, the spans of repeats that start with a word and have that
+    many words or ``length`` bytes. They are only listed: ``kept`` goes by ``spans`` alone.
     """
-    narrow = docs.select("doc_id", "text")
-    found = with_findings(narrow, repeated_spans(narrow, length, shard_bytes), "found")
+    narrow, listing = docs.select("doc_id", "text"), passage_words is not None
+    repeats = repeated_spans(narrow, length, shard_bytes, passage_words, list_only=listing)
     spans = F.coalesce("found.spans", F.array())
+    passages = [F.coalesce("found.passages", F.array()).alias("passages")] if listing else []
     kept = _on_bytes(text_or_empty(), lambda content: _outside(content, spans))
-    return found.select("doc_id", spans.alias("spans"), kept.cast("binary").alias("kept"))
+    return with_findings(narrow, repeats, "found").select(
+        "doc_id", spans.alias("spans"), kept.cast("binary").alias("kept"), *passages
+    )
 
 
 def remove_repeats(
@@ -192,16 +220,17 @@ def _pieces_of_texts(
 def _anchored_pieces(rule: WindowRule, longest: int, batch: pa.RecordBatch) -> Columns:
     """Runs of windows with one anchor, and at how many ``places`` they find it."""
     content, offsets = packed(batch["text"])
-    anchor_bytes = (rule.shortest + 1) // 2
-    hashes = SpanHasher(content).sliding(anchor_bytes)
+    anchor_ends = rule.halved.ends(content)
+    anchors_up_to = np.cumsum(np.bincount(anchor_ends, minlength=len(content) + rule.length))
+    hashes = SpanHasher(content).up_to(anchor_ends[: anchors_up_to[len(content)]])
     reach = rule.ends(content)[: len(hashes)]
-    chosen = uneven_window_minima(hashes, reach - np.arange(anchor_bytes - 1, len(content)))
+    chosen = uneven_window_minima(hashes, anchors_up_to[reach] - np.arange(len(hashes)))
     ends = np.searchsorted(reach, offsets[1:], "right").clip(offsets[:-1], offsets[:-1] + longest)
-    borders = np.zeros(len(chosen) + 1, bool)
+    borders = np.zeros(len(content) + 1, bool)
     borders[offsets[:-1]] = borders[ends] = True
 
     # A step is where the windows move on to another place; a piece joins steps with equal hashes.
-    steps = np.flatnonzero(changes(chosen) | borders[:-1])
+    steps = np.flatnonzero(changes(chosen) | borders[: len(chosen)])
     anchors = hashes[chosen[steps]]
     firsts = np.flatnonzero(changes(anchors) | borders[steps])
     starts = steps[firsts]
@@ -218,66 +247,152 @@ def _anchored_pieces(rule: WindowRule, longest: int, batch: pa.RecordBatch) -> C
 
 def _cut_stretches(rule: WindowRule, longest: int, batch: pa.RecordBatch) -> Columns:
     """Join each document's adjacent pieces, and cut out the text that their windows cover."""
-    texts = [rule.prepared(text) for text in batch["text"].to_pylist()]
+    texts = [text + rule.ending for text in batch["text"].to_pylist()]
     pieces, rows = batch["pieces"].flatten(), batch["pieces"].value_parent_indices().to_numpy()
     starts = pieces.field("start").to_numpy()
     ends = starts + pieces.field("windows").to_numpy()
     opens = changes(rows, starts // longest) | (starts != np.roll(ends, 1))
     firsts = np.flatnonzero(opens)
     rows, begins = rows[firsts], starts[firsts]
-    stops = np.maximum.reduceat(ends, firsts) + rule.length - 1
+    # Every stretch has room for the ending, so a shard need not know which ones end their text.
+    stops = np.maximum.reduceat(ends, firsts) + rule.length - 1 + len(rule.ending)
+    cuts = [(texts[row], at, stop) for row, at, stop in zip(rows, begins, stops, strict=True)]
     return {
         **{name: batch[name].take(rows) for name in DOC_KEY},
         "home": np.minimum.reduceat(pieces.field("anchor").to_numpy(), firsts),
         "offset": begins,
-        "text": [texts[row][at:stop] for row, at, stop in zip(rows, begins, stops, strict=True)],
+        "text": [text[at:stop] for text, at, stop in cuts],
+        "after_space": [not at or text[at - 1 : at].isspace() for text, at, _ in cuts],
         "pieces": grouped(pieces, np.cumsum(opens) - 1, len(firsts)),
     }
 
 
 def _report_shards(
-    rule: WindowRule, shard_bytes: int, range_count: int, batches: Iterator[pa.RecordBatch]
+    rule: WindowRule,
+    list_only: bool,
+    shard_bytes: int,
+    range_count: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
     first_shard = TaskContext.get().partitionId() << 32
-    for shard, stretches in enumerate(slices(batches, shard_bytes), first_shard):
-        for kind, fields in _examine_shard(rule, range_count, stretches).items():
+    examine = partial(_examine_shard, rule, list_only, range_count)
+    reports = chain.from_iterable(map(examine, slices(batches, shard_bytes)))
+    for shard, report in enumerate(reports, first_shard):
+        for kind, fields in report.items():
             rows = pa.RecordBatch.from_pydict(fields).to_struct_array()
             blank = dict.fromkeys(_REPORT_KINDS, pa.nulls(len(rows)))
             yield {"shard": np.full(len(rows), shard), **blank, kind: rows}
 
 
 def _examine_shard(
-    rule: WindowRule, range_count: int, stretches: pa.RecordBatch
-) -> dict[str, Columns]:
-    """Where the stretches lie in the shard, the windows repeated within it, and its run."""
-    content, offsets = packed(stretches["text"])
-    is_window, is_open = _windows_of(stretches, offsets)
-    suffixes, reach = sort_suffixes(content, rule.length), rule.ends(content)
-    needed = reach[suffixes.order] - suffixes.order
-    classes = np.cumsum(common_prefixes(content, suffixes, rule.length) < needed)
-    whole = is_window[suffixes.order]
-    windows, classes = suffixes.order[whole], classes[whole]
-
-    repeated = np.zeros(len(content), bool)
-    repeated[windows] = np.bincount(classes)[classes] > 1
-    handed_on = windows[changes(classes) & is_open[windows]]
-    starts, ends = true_runs(repeated)
-    last_sizes = rule.bytes_to_cut(content, ends - 1, reach[ends - 1])
-    run = _sorted_run(content, rule, handed_on, reach[handed_on], repeated[handed_on], range_count)
-    return {
-        "layout": {**{name: stretches[name] for name in (*DOC_KEY, "offset")}, "at": offsets[:-1]},
-        "repeated": {"start": starts, "end": ends, "last_size": last_sizes},
-        "run": run,
-    }
+    rule: WindowRule, list_only: bool, range_count: int, shard: pa.RecordBatch
+) -> Iterator[dict[str, Columns]]:
+    """Per result: where the stretches lie in the shard, the windows repeated in it, and its run."""
+    stretches, rows, copies = _distinct_stretches(shard)
+    original, offsets = packed(stretches["text"])
+    copied = np.repeat(copies > 1, np.diff(offsets))
+    folded = np.frombuffer(rule.folded(original.tobytes()), np.uint8)
+    is_window, is_open = _windows_of(stretches, offsets, copies)
+    suffixes, reach = sort_suffixes(folded, rule.length), rule.ends(folded)
+    shared = common_prefixes(folded, suffixes, rule.length)
+    layout = {**{name: shard[name] for name in (*DOC_KEY, "offset")}, "at": offsets[rows]}
+
+    def equal_windows(needed: np.ndarray | int, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        whole = valid[suffixes.order]
+        return suffixes.order[whole], np.cumsum(shared < needed)[whole]
+
+    def report(
+        content: np.ndarray, own: WindowRule, windows: np.ndarray, classes: np.ndarray, listed: bool
+    ) -> dict[str, Columns]:
+        ends, repeated = own.ends(content), np.zeros(len(content), bool)
+        repeated[windows] = (np.bincount(classes)[classes] > 1) | copied[windows]
+        found, handed = np.flatnonzero(repeated), windows[changes(classes) & is_open[windows]]
+        stops = found + own.bytes_to_cut(content, found, ends[found])
+        _, starts, stops = _united(offsets, found, stops)
+        run = _sorted_run(content, own, handed, ends[handed], repeated[handed], range_count)
+        return {
+            "layout": {**layout, "listed": np.full(len(shard), listed)},
+            "repeated": {"start": starts, "end": stops},
+            # Each result has its own ranges, or a window could meet itself in the merge.
+            "run": {**run, "range": run["range"] + listed * range_count},
+        }
+
+    wanted = is_window & _word_starts(stretches, folded, offsets) if list_only else is_window
+    equal = equal_windows(reach[suffixes.order] - suffixes.order, wanted)
+    yield report(folded, rule, *equal, listed=list_only)
+    if list_only:
+        room = np.repeat(offsets[1:] - len(rule.ending), np.diff(offsets)) - np.arange(len(folded))
+        windows, classes = equal_windows(rule.length, is_window & (room >= rule.length))
+        equal = _split_classes(windows, classes, _spacings(original, folded, rule.length)[windows])
+        yield report(original, WindowRule(rule.length), *equal, listed=False)
+
+
+def _distinct_stretches(shard: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """Each stretch of copied texts once, which of them each row is, and their numbers of rows."""
+    texts = shard["text"].dictionary_encode().indices
+    keys = np.column_stack([texts, shard["text_hash"], shard["offset"]])
+    _, firsts, rows = np.unique(keys, axis=0, return_index=True, return_inverse=True)
+    return shard.take(firsts), rows.ravel(), np.bincount(rows.ravel())
+
+
+def _word_starts(stretches: pa.RecordBatch, folded: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per byte of a shard: whether a word starts there in its document."""
+    blank = folded == ord(" ")
+    after_space = np.roll(blank, 1)
+    after_space[offsets[:-1]] = stretches["after_space"].to_numpy(zero_copy_only=False)
+    return after_space & ~blank
+
+
+def _united(
+    offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join a shard's sorted spans where they meet within a stretch: its row, start and end."""
+    starts, ends = starts[starts < ends], ends[starts < ends]
+    rows = np.searchsorted(offsets, starts, side="right") - 1
+    firsts = np.flatnonzero(changes(rows) | (starts > np.roll(np.maximum.accumulate(ends), 1)))
+    return rows[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)
+
 
+def _spacings(original: np.ndarray, folded: np.ndarray, length: int) -> np.ndarray:
+    """Per start of ``length`` bytes, a number that tells apart windows that only fold alike.
 
-def _windows_of(stretches: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    It stands for the place of the first byte that folding changed, and the text from there to the
+    last such byte. That text is the same for many windows in a row, so it is digested once.
+    """
+    places = np.flatnonzero(original != folded)
+    steps = np.union1d((places - length + 1).clip(0), places + 1)
+    firsts, ends = np.searchsorted(places, steps), np.searchsorted(places, steps + length)
+    some = np.flatnonzero(firsts < ends)
+    begins, stops, counts = places[firsts[some]], places[ends[some] - 1] + 1, np.diff(steps)[some]
+    _, texts = np.unique(_digests(original, begins, stops), return_inverse=True)
+    starts, spacings = ranges(steps[some], counts), np.zeros(len(original), np.int64)
+    spacings[starts] = np.repeat(1 + texts * length + begins, counts) - starts
+    return spacings
+
+
+def _split_classes(
+    windows: np.ndarray, classes: np.ndarray, marks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The windows in ascending classes again, now of those that also have the same mark."""
+    keys = classes * (marks.max(initial=0) + 1) + marks
+    order = np.argsort(keys, kind="stable")
+    return windows[order], np.cumsum(changes(keys[order]))
+
+
+def _digests(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    text, spans = content.tobytes(), zip(starts.tolist(), ends.tolist(), strict=True)
+    return np.frombuffer(b"".join([xxh3_128_digest(text[at:end]) for at, end in spans]), _DIGEST)
+
+
+def _windows_of(
+    stretches: pa.RecordBatch, offsets: np.ndarray, copies: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Per byte of a shard: whether a window starts there, and if other shards have its anchor."""
     pieces = stretches["pieces"].flatten()
     rows = stretches["pieces"].value_parent_indices().to_numpy()
     starts, windows, anchors, places, totals = (field.to_numpy() for field in pieces.flatten())
     _, anchors = np.unique(anchors, return_inverse=True)
-    elsewhere = np.bincount(anchors, places)[anchors] < totals
+    elsewhere = np.bincount(anchors, places * copies[rows])[anchors] < totals
     at = ranges(starts + (offsets[:-1] - stretches["offset"].to_numpy())[rows], windows)
     is_window, is_open = np.zeros((2, offsets[-1]), bool)
     is_window[at], is_open[at] = True, np.repeat(elsewhere, windows)
@@ -293,11 +408,10 @@ def _sorted_run(
     range_count: int,
 ) -> Columns:
     """The windows' digests in order, cut into ranges. Only the lonely ones need their place."""
-    text, windows = content.tobytes(), zip(places.tolist(), ends.tolist(), strict=True)
-    joined = b"".join([xxh3_128_digest(text[at:end]) for at, end in windows])
-    leading = np.frombuffer(joined, ">u8")[::2].astype(np.uint64)
+    digests = _digests(content, places, ends)
+    leading = digests.view(">u8")[::2].astype(np.uint64)
     order = np.argsort(leading)
-    digests, places, settled = np.frombuffer(joined, _DIGEST)[order], places[order], settled[order]
+    digests, places, settled = digests[order], places[order], settled[order]
     numbers = ((leading[order] >> 32) * range_count >> 32).view(np.int64)
     present = numbers[changes(numbers)]
     sizes = rule.bytes_to_cut(content, places[~settled], ends[order][~settled])
@@ -339,24 +453,21 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
 
 def _document_spans(length: int, layout: pa.Table, found: pa.Table) -> pa.Table:
     """Turn the repeated windows of one shard into spans of bytes in their documents."""
-    layout, runs = layout.sort_by("at"), found.select(["start", "end", "last_size"]).drop_null()
-    starts, ends, last_sizes = (column.to_numpy() for column in runs.columns)
-    in_runs, singles = ranges(starts, ends - starts), _flat(found["places"])
-    # No window of a run reaches further than its last one.
-    run_reach = np.minimum(in_runs + length, np.repeat(ends - 1 + last_sizes, ends - starts))
-    windows = np.append(in_runs, singles)
-    order = np.argsort(windows)
-    windows, reach = windows[order], np.append(run_reach, singles + _flat(found["sizes"]))[order]
-    rows = np.searchsorted(layout["at"].to_numpy(), windows, side="right") - 1
-    firsts = np.flatnonzero(changes(rows, windows - np.arange(len(windows))))
-
-    stretches = layout.take(rows[firsts])
-    starts = windows[firsts] - stretches["at"].to_numpy() + stretches["offset"].to_numpy()
-    ends = starts + np.maximum.reduceat(reach, firsts) - windows[firsts]
+    layout, within = layout.sort_by("at"), found.select(["start", "end"]).drop_null()
+    singles = _flat(found["places"])
+    starts = np.append(within["start"].to_numpy(), singles)
+    ends = np.append(within["end"].to_numpy(), singles + _flat(found["sizes"]))
+    order = np.argsort(starts)
+    offsets, firsts, copies = np.unique(layout["at"], return_index=True, return_counts=True)
+    rows, starts, ends = _united(offsets, starts[order], ends[order])
+
+    stretches = layout.take(ranges(firsts[rows], copies[rows]))
+    starts, ends = np.repeat(starts, copies[rows]), np.repeat(ends, copies[rows])
+    shifts = stretches["offset"].to_numpy() - stretches["at"].to_numpy()
     return (
-        stretches.select(DOC_KEY)
-        .append_column("start", pa.array(starts, pa.int32()))
-        .append_column("end", pa.array(ends, pa.int32()))
+        stretches.select([*DOC_KEY, "listed"])
+        .append_column("start", pa.array(starts + shifts, pa.int32()))
+        .append_column("end", pa.array(ends + shifts, pa.int32()))
     )
 
 

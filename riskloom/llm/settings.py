@@ -9,7 +9,7 @@ from riskloom.llm.urls import Rule
 TOKEN_LIMIT = 1024
 # Every row of ``embeddings`` whose id is a multiple of this is a query.
 QUERY_EVERY = 20
-# The pipeline cuts repeats of over fifty words, also where they are short in bytes.
+# Repeats of over fifty words count however short in bytes: the pipeline cuts, the query lists them.
 REPEAT_WORDS = 51
 
 URL_RULES = (

@@ -23,9 +23,23 @@ class WindowRule(NamedTuple):
         """The fewest bytes that a window can have."""
         return min(self.length, 2 * self.words) if self.words else self.length
 
+    @property
+    def halved(self) -> "WindowRule":
+        """The rule with half the limits. Each window holds at least one of its windows."""
+        return WindowRule((self.length + 1) // 2, self.words and (self.words + 1) // 2)
+
+    @property
+    def ending(self) -> bytes:
+        """Where words count, a blank follows each text, to complete its last word."""
+        return b" " if self.words else b""
+
+    def folded(self, text: bytes) -> bytes:
+        """Where words count, all ASCII white space reads as blanks."""
+        return text.translate(_SPACE_TO_BLANK) if self.words else text
+
     def prepared(self, text: bytes) -> bytes:
-        """Where words count, all ASCII white space reads as blanks, and one follows the text."""
-        return text.translate(_SPACE_TO_BLANK) + b" " if self.words else text
+        """A whole text as its windows are compared."""
+        return self.folded(text) + self.ending
 
     def ends(self, content: np.ndarray) -> np.ndarray:
         """Per byte of prepared text: where its window ends, perhaps past the text. They ascend."""

@@ -56,10 +56,11 @@ def repeated_spans(texts: Sequence[str | None], length: int) -> list[list[tuple[
 
 
 def repeated_word_spans(
-    texts: Sequence[str | None], length: int, words: int
+    texts: Sequence[str | None], length: int, words: int, whole_words: bool = False
 ) -> list[list[tuple[int, int]]]:
     """Windows end after ``length`` bytes, or with the blank after so many words."""
-    window = re.compile(rb"(?: *+[^ ]++ ){%d}|.{%d}" % (words, length))
+    start = rb"(?<![^ ])(?! )" if whole_words else b""
+    window = re.compile(rb"%b(?:(?: *+[^ ]++ ){%d}|.{%d})" % (start, words, length))
     contents = [re.sub(rb"\s", b" ", (text or "").encode()) + b" " for text in texts]
     windows = [
         [found for at in range(len(own)) if (found := window.match(own, at, at + length))]

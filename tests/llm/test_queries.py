@@ -6,6 +6,7 @@ import inspect
 import os
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -78,14 +79,29 @@ def test_token_counts(spark, corpus_data):
 def test_repeated_passages(spark, corpus_data):
     ids, texts = zip(*rows(corpus_data, "documents", "doc_id", "text"), strict=True)
 
-    def report(doc_id, text, spans):
+    def report(doc_id, text, spans, passages):
         size, kept = len((text or "").encode()), brute_force.kept_bytes(text, spans)
-        return doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        cut = size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        return doc_id, size, *cut, sum(end - start for start, end in passages), len(passages)
 
-    expected = map(report, ids, texts, brute_force.repeated_spans(texts, 400))
+    by_words = brute_force.repeated_word_spans(texts, 400, 51, whole_words=True)
+    expected = map(report, ids, texts, brute_force.repeated_spans(texts, 400), by_words)
     assert bag(queries.repeated_passages(spark, corpus_data)) == bag(expected)
 
 
+def test_over_fifty_repeated_words_are_reported_even_if_too_short_to_cut(spark, tmp_path):
+    words = [f"w{number:03}" for number in range(101)]
+    long, short = " ".join(words[:51]), " ".join(words[51:])
+    texts = [f"{long} one", long.replace(" ", "\n"), f"{short} two", f"{short} six"]
+    pq.write_table(pa.table({"doc_id": range(4), "text": texts}), tmp_path / "documents.parquet")
+
+    found = queries.repeated_passages(spark, str(tmp_path))
+
+    assert bag(found.select("doc_id", "n_removed", "n_passage_bytes", "n_passages")) == bag(
+        [(0, 0, len(long), 1), (1, 0, len(long), 1), (2, 0, 0, 0), (3, 0, 0, 0)]
+    )
+
+
 @pytest.mark.parametrize("query", [queries.document_quality, queries.source_mixture])
 def test_every_document_gets_a_decision(spark, corpus_data, query):
     decided = query(spark, corpus_data).collect()

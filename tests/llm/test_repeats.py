@@ -100,6 +100,38 @@ def test_windows_end_after_so_many_bytes_or_words(spark, length, words, shard_by
     )
 
 
+@pytest.mark.parametrize(
+    ("length", "words", "shard_bytes"), [(9, 2, 100), (20, 4, 300), (400, 51, 20_000)]
+)
+def test_listing_passages_changes_nothing_that_is_cut(spark, length, words, shard_bytes):
+    chance = random.Random(length)
+    sizes = [chance.randint(0, 4 * length) for _ in range(40)]
+    texts = ["".join(chance.choices("aaaabbbé  \n", k=size)) for size in sizes]
+    texts += [own[chance.randint(0, 9) : length + 5] + chance.choice(texts) for own in texts[:15]]
+    texts += [own.replace("\n", chance.choice(" \t"), chance.randint(1, 40)) for own in texts[9:35]]
+    line = "".join(chance.choices("cde ", k=length))
+    texts += [line[1:], line[1:], f"{line[1:]} ", f"{line[1:]}\r", f"{line}\n {line}"]
+    texts += [f"{line} \n{line}", f"{line}  {line}", None]
+    docs = with_clashes(spark, list(enumerate(texts)))
+
+    found = sorted(cut_repeats(docs, length, shard_bytes, passage_words=words).collect())
+
+    spans = brute_force.repeated_spans(texts, length)
+    passages = brute_force.repeated_word_spans(texts, length, words, whole_words=True)
+    assert [list(map(tuple, row.spans)) for row in found] == spans
+    assert [bytes(row.kept) for row in found] == list(map(brute_force.kept_bytes, texts, spans))
+    assert [list(map(tuple, row.passages)) for row in found] == passages
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_copies_with_too_few_bytes_and_words_hold_no_passage(spark, copies):
+    docs = with_clashes(spark, enumerate(["x" * 150] * copies)).coalesce(1)
+
+    found = cut_repeats(docs, passage_words=51).collect()
+
+    assert [row[1:] for row in found] == [([], b"x" * 150, [])] * copies
+
+
 def test_over_fifty_short_words_go_however_they_are_wrapped_and_fifty_stay(spark):
     letters = " ".join(random.Random(1).choices("abcdefgh", k=101))
     long, short = letters[:101], letters[102:]
